@@ -1,0 +1,4 @@
+-- uses: archive_figures
+SELECT steam_app_id, month_label, count(*) AS row_count
+FROM archive_figures WHERE activity_month IS NULL
+GROUP BY ALL
