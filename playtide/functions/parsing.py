@@ -59,3 +59,8 @@ def complete_json(text: Expression, schema: str) -> Column:
     wrapped = F.concat(F.lit("["), as_column(text), F.lit(",null]"))
     items = F.try_variant_get(F.try_parse_json(wrapped), "$", f"ARRAY<{schema}>")
     return F.when(F.array_size(items) == 2, F.get(items, 0))
+
+
+def _date(text: Expression, shape: str, pattern: str) -> Column:
+    raw = as_column(text)
+    return F.when(raw.rlike(shape), F.try_to_date(raw, pattern))
