@@ -11,9 +11,11 @@ WITH closing AS (
     FROM closing c JOIN closing e ON e.steam_app_id = c.steam_app_id AND e.changed_on <= c.changed_on
     GROUP BY ALL
 ), days AS (
-    SELECT steam_app_id AS game,
+    SELECT steam_app_id, list(changed_on) AS changes,
            unnest(generate_series(min(changed_on), DATE '2026-10-05', INTERVAL 1 DAY))::DATE AS day
     FROM closing GROUP BY 1
+), dated AS (
+    SELECT steam_app_id, day, list_max([c FOR c IN changes IF c <= day]) AS changed_on FROM days
 )
 SELECT steam_app_id, day AS price_date, md5(concat_ws('|', steam_app_id, day)) AS price_day_key,
        game_key, price_amount, regular_amount, discount_pct, is_on_sale,
@@ -22,5 +24,5 @@ SELECT steam_app_id, day AS price_date, md5(concat_ws('|', steam_app_id, day)) A
           IF(day - changed_on > 400, 'long_static', IF(day - changed_on > 120, 'aging', 'recent')))
            AS price_freshness,
        currency
-FROM days ASOF JOIN states ON game = steam_app_id AND day >= changed_on
+FROM dated JOIN states USING (steam_app_id, changed_on)
 WHERE price_amount IS NOT NULL
