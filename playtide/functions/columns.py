@@ -21,6 +21,15 @@ def named(**expressions: Expression) -> list[Column]:
     ]
 
 
+def computed_once(expression: Expression) -> Column:
+    """A costly expression that later filters will test; at most one per ``select``.
+
+    The optimizer pushes a filter below a projection by copying the expression into it, so text
+    would be parsed once for the filter and again for the value. It leaves a generator alone.
+    """
+    return F.explode(F.array(as_column(expression)))
+
+
 def sort_order(terms: Sequence[str]) -> list[Column]:
     """Sort columns from terms like ``"price"`` or ``"votes DESC"``. Nulls always come last."""
     return [

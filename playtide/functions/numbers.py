@@ -5,8 +5,6 @@ from pyspark.sql import functions as F
 
 from playtide.functions.columns import Expression, as_column
 
-MICROS_PER_HOUR = 3_600_000_000
-
 
 def rounded_ratio(numerator: Expression, denominator: Expression, places: int) -> Column:
     """The exact quotient of two integers, rounded half up; null on a zero denominator."""
@@ -14,11 +12,6 @@ def rounded_ratio(numerator: Expression, denominator: Expression, places: int) -
     return F.round(quotient, places).cast("double")
 
 
-def hours_between(start: Expression, end: Expression) -> Column:
-    """Fractional hours from one instant to another, to the microsecond."""
-    return (F.unix_micros(as_column(end)) - F.unix_micros(as_column(start))) / MICROS_PER_HOUR
-
-
 def sorted_median(values: Expression) -> Column:
     """The median of an array that is already sorted; null if it is empty."""
     items = as_column(values)

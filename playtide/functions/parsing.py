@@ -4,6 +4,8 @@ Each parser checks the shape of the text first, because Spark's casts accept mor
 mean: ``1d`` and ``NaN`` as numbers, or a bare year or time of day as an instant.
 """
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,15 +13,30 @@ from playtide.functions.columns import Expression, as_column
 
 DECIMAL_NUMBER = r"^\s*[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\s*\z"
 
-# Two-digit years run from 1969 to this year.
-LAST_TWO_DIGIT_YEAR = 2068
+MONTH_NAMES = (
+    "january",
+    "february",
+    "march",
+    "april",
+    "may",
+    "june",
+    "july",
+    "august",
+    "september",
+    "october",
+    "november",
+    "december",
+)
+
+# Two-digit years stand for the hundred years from this one.
+FIRST_TWO_DIGIT_YEAR = 1969
 
 
 def finite_number(text: Expression) -> Column:
     """A double from text with an optional sign and padding."""
     raw = as_column(text)
-    value = raw.try_cast("double")
-    return F.when(raw.rlike(DECIMAL_NUMBER) & (F.abs(value) < float("inf")), value)
+    value = F.when(raw.rlike(DECIMAL_NUMBER), raw).try_cast("double")
+    return F.nullif(F.nullif(value, F.lit(math.inf)), F.lit(-math.inf))
 
 
 def iso_instant(text: Expression) -> Column:
@@ -28,20 +45,21 @@ def iso_instant(text: Expression) -> Column:
     return F.when(raw.rlike(r"^\s*\d{4}-\d\d?-\d\d?"), raw.try_cast("timestamp"))
 
 
-def long_month(text: Expression) -> Column:
+def long_month(text: str) -> Column:
     """The first day of a month written like ``March 2020``."""
-    return _date(text, r"^[A-Za-z]+ \d{4}\z", "MMMM yyyy")
+    return _month(text, MONTH_NAMES, " ", 4, "{}")
 
 
-def short_month(text: Expression) -> Column:
+def short_month(text: str) -> Column:
     """The first day of a month written like ``Sep-25``."""
-    month = _date(text, r"^[A-Za-z]{3}-\d\d\z", "MMM-yy")
-    return F.add_months(month, F.when(F.year(month) > LAST_TWO_DIGIT_YEAR, -1200).otherwise(0))
+    year = f"{FIRST_TWO_DIGIT_YEAR} + pmod({{}} - {FIRST_TWO_DIGIT_YEAR}, 100)"
+    return _month(text, tuple(name[:3] for name in MONTH_NAMES), "-", 2, year)
 
 
 def store_date(text: Expression) -> Column:
     """A day written like ``5 Mar, 2020``."""
-    return _date(text, r"^\d\d? [A-Za-z]{3}, \d{4}\z", "d MMM, yyyy")
+    raw = as_column(text)
+    return F.when(raw.rlike(r"^\d\d? [A-Za-z]{3}, \d{4}\z"), F.try_to_date(raw, "d MMM, yyyy"))
 
 
 def strip_white_space(text: Expression) -> Column:
@@ -61,6 +79,10 @@ def complete_json(text: Expression, schema: str) -> Column:
     return F.when(F.array_size(items) == 2, F.get(items, 0))
 
 
-def _date(text: Expression, shape: str, pattern: str) -> Column:
-    raw = as_column(text)
-    return F.when(raw.rlike(shape), F.try_to_date(raw, pattern))
+def _month(text: str, names: tuple[str, ...], separator: str, digits: int, year: str) -> Column:
+    """A month's name and a number, which the template ``year`` turns into the year."""
+    shape = rf"^[A-Za-z]+{separator}\d{{{digits}}}\z"
+    number = f"try_cast(right({text}, {digits}) AS INT)"
+    month = f"array_position(array{names}, lower(substring_index({text}, '{separator}', 1)))"
+    day = f"make_date({year.format(number)}, CAST(nullif({month}, 0) AS INT), 1)"
+    return F.expr(f"IF({text} RLIKE r'{shape}', {day}, NULL)")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtide.domain import BACKFILL_LOG, GAME
-from playtide.functions.columns import named
+from playtide.functions.columns import computed_once, named
 from playtide.ingest.answers import append_ingestion_log
 from playtide.session import materialize
 from playtide.sources.files import scan_csv
@@ -17,14 +17,18 @@ HISTORY_SCHEMA = "time STRING, playercount STRING"
 # A game's history is ``<id>.csv``, or several files in a folder ``<id>`` or ``game=<id>``.
 GAME_IN_PATH = r"[/=](-?\d+)(?:\.csv|/[^/\d-][^/]*\.csv)$"
 
+# Up to this many files are read by name. A larger load scans the whole data set instead.
+MAX_NAMED_FILES = 10_000
+
 # At this instant the data set reports zero players for games that had some.
 FALSE_ZERO_AT = datetime(2017, 12, 14, 1, 5, tzinfo=UTC)
 
 
-def games_with_history(spark: SparkSession, history_dir: str) -> DataFrame:
-    """The games that the data set covers, from its file listing alone."""
-    files = spark.read.format("binaryFile").load(history_dir, recursiveFileLookup=True)
-    return files.select(_game_in("path")).distinct()
+def history_files(spark: SparkSession, history_dir: str) -> DataFrame:
+    """Each file of the data set and its game, from the listing alone."""
+    listing = spark.read.format("binaryFile").load(history_dir, recursiveFileLookup=True)
+    game = F.regexp_extract("path", GAME_IN_PATH, 1).try_cast("bigint")
+    return listing.select(game.alias(GAME), "path", "_metadata.file_path")
 
 
 def backfill_gaps(games: DataFrame, loaded: DataFrame, covered: DataFrame) -> DataFrame:
@@ -36,15 +40,20 @@ def backfill_gaps(games: DataFrame, loaded: DataFrame, covered: DataFrame) -> Da
     return marked.select(GAME, *named(status=status))
 
 
+def read_history(files: DataFrame, history_dir: str) -> DataFrame:
+    """The rows of some ``history_files``, each with the game of its file."""
+    paths = [path for (path,) in files.select("path").limit(MAX_NAMED_FILES + 1).collect()]
+    games = files.select("file_path", GAME)
+    if len(paths) > MAX_NAMED_FILES:
+        return scan_csv(files.sparkSession, history_dir, HISTORY_SCHEMA).join(games, "file_path")
+    return scan_csv(files.sparkSession, paths, HISTORY_SCHEMA).join(F.broadcast(games), "file_path")
+
+
 def clean_backfill(history: DataFrame) -> DataFrame:
-    """Typed readings from scanned CSV rows, without empty values and the known false zero."""
-    typed = history.select(
-        _game_in("file_path"),
-        *named(
-            recorded_at="try_cast(time AS TIMESTAMP)",
-            player_count="try_cast(rint(try_cast(playercount AS DOUBLE)) AS BIGINT)",
-        ),
-    )
+    """Typed readings from ``read_history``, without empty values and the known false zero."""
+    reading = """struct(try_cast(time AS TIMESTAMP) AS recorded_at,
+                        try_cast(rint(try_cast(playercount AS DOUBLE)) AS BIGINT) AS player_count)"""
+    typed = history.select(GAME, computed_once(reading).alias("reading")).select(GAME, "reading.*")
     is_false_zero = (F.col("recorded_at") == FALSE_ZERO_AT) & (F.col("player_count") == 0)
     return typed.dropna().where(~is_false_zero).withColumn("data_resolution", F.lit("5min"))
 
@@ -57,15 +66,13 @@ def ingest_backfill(
     A receipt per game is written after all readings are in place, and only a receipt counts as
     loaded. So a load that stopped half-way is done again, and one that kept no row is not.
     """
-    spark = zone.spark
-    plan = materialize(
-        backfill_gaps(games, zone.read(BACKFILL_RECEIPTS), games_with_history(spark, history_dir))
-    )
-    due = plan.where("status = 'success'").select(GAME, F.lit(loaded_at).alias("ingested_at"))
+    files = history_files(zone.spark, history_dir)
+    plan = materialize(backfill_gaps(games, zone.read(BACKFILL_RECEIPTS), files))
+    due, stamp = plan.where("status = 'success'").select(GAME), F.lit(loaded_at).alias("ingested_at")
     if not due.isEmpty():
-        history = clean_backfill(scan_csv(spark, history_dir, HISTORY_SCHEMA))
-        zone.append(BACKFILL_READINGS, history.join(due, GAME))
-        zone.append(BACKFILL_RECEIPTS, due)
+        history = read_history(files.join(due, GAME), history_dir)
+        zone.append(BACKFILL_READINGS, clean_backfill(history).select("*", stamp))
+        zone.append(BACKFILL_RECEIPTS, due.select("*", stamp))
 
     this_load = zone.read(BACKFILL_READINGS).where(
         (F.col("landed_date") == F.to_date(F.lit(loaded_at))) & (F.col("ingested_at") == loaded_at)
@@ -90,7 +97,3 @@ def ingest_backfill(
     )
     append_ingestion_log(zone, BACKFILL_LOG, outcomes.select("*", *log_columns))
     return outcomes
-
-
-def _game_in(path: str):
-    return F.regexp_extract(path, GAME_IN_PATH, 1).try_cast("bigint").alias(GAME)

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtide.domain import GAME
+from playtide.functions.clock import utc_day
 from playtide.marts.activity import DAY_KEY, DAY_STATISTICS, activity_daily
 from playtide.session import materialize
 from playtide.sources.tables import KeyedTable
-from playtide.staging.readings import READING_KEY, READING_ORDER
+from playtide.staging.readings import READING_KEY, best_readings
 
 GAME_DAY = [GAME, "activity_date"]
-HOURLY_FIRST = "data_resolution != 'hourly'"
 
 
 class ActivityStore:
@@ -46,14 +46,14 @@ class ActivityStore:
             raise ValueError(f"Batch {batch_no} cannot be applied before batch {expected}")
 
         batch = counts.join(games.select(GAME), GAME, "left_semi")
-        days = materialize(batch.select(GAME, F.to_date("recorded_at").alias("activity_date")).distinct())
+        day = utc_day("recorded_at").alias("activity_date")
+        days = materialize(batch.select(GAME, day).distinct())
         periods = self.daily.partitions_of(days)
-        self.readings.keep_best(batch, [HOURLY_FIRST, *READING_ORDER], periods)
+        both = self.readings.read_partitions(periods, like=batch).unionByName(batch)
+        self.readings.rewrite(periods, best_readings(both))
 
         stored = self.readings.read_partitions(periods, like=batch)
-        touched = stored.withColumn("activity_date", F.to_date("recorded_at")).join(
-            days, GAME_DAY, "left_semi"
-        )
+        touched = stored.select("*", day).join(days, GAME_DAY, "left_semi")
         fresh = activity_daily(touched).select(
             *DAY_KEY, *DAY_STATISTICS, "is_complete_day", F.lit(batch_no).alias("last_batch")
         )

@@ -1,15 +1,15 @@
 """Player activity at three grains: reading, UTC day and month."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from playtide.domain import GAME, READINGS_PER_DAY
+from playtide.functions.clock import utc_day
 from playtide.functions.columns import lookup, named
 from playtide.functions.keys import instant_text, surrogate_key
 from playtide.functions.numbers import rounded_ratio
 from playtide.marts.games import with_game_key
 from playtide.operators.dedup import priority_merge
-from playtide.staging.monthly import ARCHIVE, HIGHEST_FIGURES, MONTH_KEY, SCRAPE
+from playtide.staging.monthly import ARCHIVE, FIGURES, MONTH_KEY, MONTH_ORDER, SCRAPE
 
 DAY_KEY = (GAME, "activity_date", "data_resolution")
 DAY_STATISTICS = {
@@ -37,7 +37,7 @@ def fact_player_activity(readings: DataFrame, games: DataFrame) -> DataFrame:
 
 def activity_daily(readings: DataFrame, **more_aggregates: str) -> DataFrame:
     """Deduplicated readings summed up per game, UTC day and resolution."""
-    dated = readings.withColumn("activity_date", F.to_date("recorded_at"))
+    dated = readings.withColumn("activity_date", utc_day("recorded_at"))
     days = dated.groupBy(*DAY_KEY).agg(*named(**DAY_STATISTICS, **more_aggregates))
     return with_completeness(days)
 
@@ -75,18 +75,20 @@ def complete_fine_days(daily: DataFrame) -> DataFrame:
 
 
 def fact_activity_monthly(scrape: DataFrame, archive: DataFrame, games: DataFrame) -> DataFrame:
-    """One row per game in scope and month: the scrape's if it has one, else the archive's."""
-    figures = ("avg_players", "peak_players", "gain", "gain_percent")
+    """One row per game in scope and month: the scrape's if it has one, else the archive's.
+
+    Both inputs may repeat a month, so one shuffle settles repeats and sources alike.
+    """
     sources = [
-        months.select(*MONTH_KEY, *figures, F.lit(name).alias("source"))
-        for name, months in ((SCRAPE, scrape), (ARCHIVE, archive))
+        months.selectExpr(*MONTH_KEY, *FIGURES, f"'{name}' AS source", f"{time} AS fetched_at_utc")
+        for name, months, time in ((SCRAPE, scrape, "fetched_at_utc"), (ARCHIVE, archive, "NULL"))
     ]
-    merged = priority_merge(sources, MONTH_KEY, HIGHEST_FIGURES)
+    merged = priority_merge(sources, MONTH_KEY, MONTH_ORDER)
     return with_game_key(merged.where("activity_month IS NOT NULL"), games).select(
         *MONTH_KEY,
         surrogate_key(*MONTH_KEY).alias("activity_monthly_key"),
         "game_key",
-        *figures,
+        *FIGURES,
         *named(data_resolution="'monthly'"),
         "source",
     )

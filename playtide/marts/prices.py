@@ -10,6 +10,7 @@ from playtide.functions.columns import named
 from playtide.functions.keys import instant_text, surrogate_key
 from playtide.marts.games import with_game_key
 from playtide.operators.dedup import best_per_key
+from playtide.operators.frames import spread
 from playtide.operators.timeseries import each_day, forward_fill, with_run_number
 from playtide.staging.prices import PRICE_KEY
 
@@ -55,7 +56,9 @@ def price_spans(snapshot: DataFrame, today: date, shop: int = MAIN_SHOP) -> Data
 
 def fact_price_daily(spans: DataFrame, recent_days: int = 120, aging_days: int = 400) -> DataFrame:
     """One row per game and day from its first known price, with the age of that price."""
-    days = spans.withColumn("price_date", each_day("span_start", "span_end"))
+    days = spread(spans, GAME, "span_start").withColumn(
+        "price_date", each_day("span_start", "span_end")
+    )
     return days.select(
         GAME,
         "price_date",

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtide.domain import GAME, HOURLY_COMPONENT
+from playtide.functions.clock import hours_between
 from playtide.functions.columns import named
-from playtide.functions.numbers import hours_between
 from playtide.operators.dedup import best_per_key
 from playtide.operators.frames import union_all
 from playtide.operators.timeseries import long_gaps

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtide.functions.columns import sort_order
+from playtide.functions.clock import MICROS_PER_HOUR, MICROS_PER_MINUTE, utc_day
+from playtide.functions.columns import named, sort_order
 from playtide.operators.frames import union_all
 
 
@@ -25,3 +26,53 @@ def priority_merge(
     """Per key, the whole row of the first source that has it; ``order`` decides within a source."""
     ranked = (source.withColumn("_priority", F.lit(rank)) for rank, source in enumerate(sources))
     return best_per_key(union_all(ranked), keys, ["_priority", *order]).drop("_priority")
+
+
+def best_samples(
+    df: DataFrame,
+    series: str,
+    instant: str,
+    value: str,
+    origin_order: Sequence[str],
+    step_minutes: int = 5,
+) -> DataFrame:
+    """One sample per series and instant: that of the best origin, then the highest value.
+
+    Every other column of ``df`` describes where a sample came from, and ``origin_order`` must rank
+    those origins without ties. The rows are those of ``best_per_key`` without null values, but a
+    densely sampled series shuffles one row per hour instead of one per sample:
+
+    1. Before the shuffle, an origin's samples of one hour are folded into a block with a slot per
+       step. Copies within the origin collapse there, however many they are. A block starts at its
+       samples' own offset from the step, so instants off the grid are kept exactly.
+    2. Each block gives up the slots that a better origin has filled, found from a bit mask.
+    3. The slots that remain become rows again, with each day of a series in one partition.
+    """
+    if step_minutes < 1 or 60 % step_minutes:
+        raise ValueError("The step must divide an hour into whole minutes")
+    step, origin = step_minutes * MICROS_PER_MINUTE, df.drop(series, instant, value).columns
+    placed = df.where(f"{value} IS NOT NULL").select(
+        "*",
+        *named(
+            _slot=f"CAST(pmod(unix_micros({instant}), {MICROS_PER_HOUR}) DIV {step} AS INT)",
+            _start=f"unix_micros({instant}) - _slot * {step}L",
+        ),
+    )
+    slots = (f"max({value}) FILTER (WHERE _slot = {slot})" for slot in range(60 // step_minutes))
+    blocks = placed.groupBy(series, "_start", *origin).agg(
+        *named(_values=f"array({', '.join(slots)})", _filled="bit_or(shiftleft(1L, _slot))")
+    )
+    better_origins = (
+        Window.partitionBy("_start", series, "_day")
+        .orderBy(*sort_order(origin_order))
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    return (
+        blocks.withColumn("_day", utc_day("timestamp_micros(_start)"))
+        .repartition(series, "_day")
+        .withColumn("_taken", F.bit_or("_filled").over(better_origins))
+        .selectExpr("*", f"posexplode(_values) AS (_slot, {value})")
+        .where("getbit(_filled & ~coalesce(_taken, 0), _slot) = 1")
+        .withColumn(instant, F.expr(f"timestamp_micros(_start + _slot * {step}L)"))
+        .select(*df.columns)
+    )

@@ -30,6 +30,19 @@ def union_all(frames: Iterable[DataFrame], *, fill_missing: bool = False) -> Dat
     return reduce(lambda left, right: left.unionByName(right, fill_missing), frames)
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's estimate of a frame's size, which for a scan follows its files."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out to all shuffle partitions before a step that multiplies them.
+
+    Adaptive execution would otherwise size that step's tasks by its small input.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def side_by_side(*single_rows: DataFrame) -> DataFrame:
     """One row with the columns of several one-row frames, without joining them."""
     stacked = union_all(single_rows, fill_missing=True)

@@ -9,8 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playtide.functions.clock import hours_between
 from playtide.functions.columns import Expression, as_column, named
-from playtide.functions.numbers import hours_between
 
 BIN_DAYS = 32
 
@@ -61,18 +61,22 @@ def join_days_to_intervals(
 ) -> DataFrame:
     """Pair each row of ``days`` with the intervals of its key that hold it, ends included.
 
-    ``between`` gives the first and last day of an interval, and ``how`` is ``inner`` or ``left``.
+    ``between`` gives the first and last day of an interval. ``how`` is ``inner``, ``left`` to keep
+    all days, or ``right`` to keep all intervals, which may then have several rows without a day.
     Both sides are cut into bins of a few weeks and joined on key and bin, so a day is compared
     only with the intervals near it and not with all those of its key.
     """
     start, end = between
     first_bin, last_bin, day_bin = (f"unix_date({date}) DIV {BIN_DAYS}" for date in (*between, day))
     binned = intervals.withColumn("_bin", F.expr(f"explode(sequence({first_bin}, {last_bin}))"))
-    renamed = {key: f"_interval_{key}" for key in keys}
+    renamed = {key: f"_other_{key}" for key in keys}
+    if how == "right":
+        days = days.withColumnsRenamed(renamed)
+    else:
+        binned = binned.withColumnsRenamed(renamed)
     conditions = [f"{key} = {other}" for key, other in renamed.items()]
     conditions += [f"{day_bin} = _bin", f"{day} BETWEEN {start} AND {end}"]
-    joined = days.join(binned.withColumnsRenamed(renamed), F.expr(" AND ".join(conditions)), how)
-    return joined.drop("_bin", *renamed.values())
+    return days.join(binned, F.expr(" AND ".join(conditions)), how).drop("_bin", *renamed.values())
 
 
 def long_gaps(df: DataFrame, keys: Sequence[str], instant: str, hours: float) -> DataFrame:

@@ -37,14 +37,12 @@ STAGING = {
     "source_id_mapping": lambda w: games.source_id_mapping(w["stage_overrides"], w["resolved_ids"]),
     "stage_app_list": lambda w: catalogue.stage_app_list(w["app_list"]),
     "stage_app_details": lambda w: catalogue.stage_app_details(w["detail_fetches"]),
-    "stage_hourly_counts": lambda w: readings.stage_player_counts(
-        readings.hourly_counts(w["hourly_readings"])
-    ),
+    "stage_hourly_counts": lambda w: readings.stage_hourly_counts(w["hourly_readings"]),
     "stage_player_counts": lambda w: readings.stage_player_counts(
-        readings.hourly_counts(w["hourly_readings"]),
-        readings.backfill_counts(w["backfill_readings"]),
+        w["hourly_readings"], w["backfill_readings"]
     ),
-    "stage_monthly_scrape": lambda w: monthly.stage_monthly_scrape(w["monthly_players"]),
+    "scraped_figures": lambda w: monthly.scraped_figures(w["monthly_players"]),
+    "stage_monthly_scrape": lambda w: monthly.stage_monthly_scrape(w["scraped_figures"]),
     "stage_monthly_archive": lambda w: monthly.stage_monthly_archive(w["monthly_players"]),
     "unreadable_archive_months": lambda w: monthly.unreadable_archive_months(w["monthly_players"]),
     "monthly_source_reconciliation": lambda w: monthly.monthly_source_reconciliation(
@@ -83,7 +81,7 @@ MARTS = {
     ),
     "fact_activity_daily": lambda w: activity.fact_activity_daily(w["readings"], w["game_scope"]),
     "fact_activity_monthly": lambda w: activity.fact_activity_monthly(
-        w["stage_monthly_scrape"], w["stage_monthly_archive"], w["game_scope"]
+        w["scraped_figures"], w["stage_monthly_archive"], w["game_scope"]
     ),
     "fact_price_snapshot": lambda w: price_marts.fact_price_snapshot(
         w["stage_price_history"], w["game_scope"]
@@ -229,5 +227,12 @@ MONITORING = {
 
 PLANS = STAGING | SHORTCUTS | MARTS | REPORTS | MONITORING
 
+# Tables that reach the same inputs by many routes. Those inputs are computed first, and only once.
+SHARED_INPUTS = {
+    "baseline_spread": (DAILY, MONTHLY, EPISODES),
+    "warehouse_profile": (DAILY, "fact_price_snapshot"),
+    "game_question_coverage": (DAILY, MONTHLY, "price_spans"),
+}
+
 # In this order, every table comes after the ones it is made of.
 STAR_SCHEMA = tuple(MARTS)

@@ -10,7 +10,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from playtide.domain import COLLECTION_END
-from playtide.plans.lineage import PLANS
+from playtide.plans.lineage import PLANS, SHARED_INPUTS
 from playtide.session import configure, materialize
 from playtide.sources.raw import read_raw
 from playtide.sources.schemas import RAW_SCHEMAS
@@ -56,7 +56,7 @@ class Warehouse:
     def plan(self, name: str) -> DataFrame:
         """The table as read or derived from its inputs, even if it has been supplied."""
         if name in PLANS:
-            return PLANS[name](self)
+            return PLANS[name](self.pinned(*SHARED_INPUTS.get(name, ())))
         if name in RAW_SCHEMAS and self.data_dir is not None:
             return read_raw(self.spark, self.data_dir, name)
         raise KeyError(f"This warehouse has no table {name!r}")
@@ -90,7 +90,7 @@ class Warehouse:
     def pinned(self, *names: str) -> Self:
         """A warehouse with these tables checkpointed, for work that reads them several times."""
         unstored = [name for name in names if name not in self._supplied]
-        return self.keeping(unstored, lambda _, table: materialize(table))
+        return self.keeping(unstored, lambda _, table: materialize(table)) if unstored else self
 
     def sql(self, statement: str, **parameters: object) -> DataFrame:
         """Run SQL with ``:name`` parameters bound. Tables that it names become temporary views."""

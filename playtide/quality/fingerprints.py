@@ -34,9 +34,16 @@ def row_hash(df: DataFrame) -> Column:
 
 
 def table_fingerprint(df: DataFrame) -> DataFrame:
-    """One row with the number of rows and the sum of their hashes, which no order can change."""
-    return df.select(row_hash(df).cast("decimal(28,0)").alias("hash")).agg(
-        *named(row_count="count(*)", fingerprint="CAST(coalesce(sum(hash), 0) AS STRING)")
+    """One row with the number of rows and the sum of their hashes, which no order can change.
+
+    Hashes are added up in 16-bit pieces, since decimals are slow and whole ones overflow a long.
+    """
+    total = " + ".join(
+        f"CAST(sum(shiftright(hash, {bit}) & 65535) AS DECIMAL(19,0)) * {1 << bit}BD"
+        for bit in range(0, 64, 16)
+    )
+    return df.select(row_hash(df).alias("hash")).agg(
+        *named(row_count="count(*)", fingerprint=f"CAST(coalesce({total}, 0) AS STRING)")
     )
 
 

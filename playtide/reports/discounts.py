@@ -61,12 +61,11 @@ def discount_effect(
     means = {f"{p}_avg": f"avg(avg_players) FILTER (WHERE {test})" for p, test in in_phase.items()}
     days = {f"{p}_days": f"count_if({test})" for p, test in in_phase.items()}
     lifts = {f"lift_{p}": f"try_divide({p}_avg, baseline_avg) - 1" for p in list(in_phase)[1:]}
-    phases = (
-        _days_around(episodes.select(*EPISODE_KEY, "sale_end"), daily)
-        .groupBy(*EPISODE_KEY)
+    measured = (
+        _days_around(episodes, daily, "right")
+        .groupBy(*episodes.drop("game_key").columns)
         .agg(*named(**means, **days))
     )
-    measured = episodes.join(phases, EPISODE_KEY, "left").fillna(0, list(days))
     return measured.select(
         *EPISODE_KEY,
         "sale_episode_key",
@@ -217,7 +216,7 @@ def top_discount_lifts(effect: DataFrame, games: DataFrame, n: int = 10) -> Data
     )
 
 
-def _days_around(episodes: DataFrame, daily: DataFrame) -> DataFrame:
+def _days_around(episodes: DataFrame, daily: DataFrame, how: str = "inner") -> DataFrame:
     """Each episode's trusted days with their ``phase``. One day may serve several episodes."""
     window = (f"date_sub(sale_start, {BASELINE_DAYS})", f"date_add(sale_end, {FOLLOW_UP_DAYS})")
     days = complete_fine_days(daily)
@@ -225,6 +224,6 @@ def _days_around(episodes: DataFrame, daily: DataFrame) -> DataFrame:
         CASE WHEN activity_date < sale_start THEN 'before'
              WHEN activity_date <= sale_end THEN 'during'
              WHEN datediff(activity_date, sale_end) <= {FIRST_WEEK_DAYS} THEN 'first_week_after'
-             ELSE 'weeks_2_4_after' END"""
-    joined = join_days_to_intervals(days, episodes, [GAME], "activity_date", window)
+             WHEN activity_date IS NOT NULL THEN 'weeks_2_4_after' END"""
+    joined = join_days_to_intervals(days, episodes, [GAME], "activity_date", window, how)
     return joined.select("*", *named(phase=phase))

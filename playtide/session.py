@@ -3,14 +3,31 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+# These can only be set when a session starts.
+STARTUP = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every expression takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One build generates far more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+}
+
 # Applied only where the session has no value of its own.
 SQL_DEFAULTS = {
     # A reading compresses to about a byte, so Spark's 4 MB floor on the size of a split would put
     # millions of rows into one task while other cores idle.
     "spark.sql.files.openCostInBytes": str(256 * 1024),
+    # Likewise after a shuffle, where a megabyte holds tens of thousands of rows.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": str(128 * 1024),
+    # The extra first-level hash map of an aggregation pays off for a few thousand short keys. Ours
+    # have millions of keys, often with a file name in them, and run faster without it.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     # Unlike INT96, this type has min/max statistics, which time filters use to skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A key that comes twice is legal JSON and must not cost the whole document.
@@ -20,15 +37,11 @@ SQL_DEFAULTS = {
 _checkpoint_setup = threading.Lock()
 
 
-def create_session(master: str | None = None, **settings: str) -> SparkSession:
+def create_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start or join a session that is set up for this library."""
-    builder = (
-        SparkSession.builder.appName("playtide")
-        .config("spark.ui.enabled", "false")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config(map=settings)
-    )
+    builder = SparkSession.builder.appName("playtide").config(map={**STARTUP, **(settings or {})})
     return configure((builder.master(master) if master else builder).getOrCreate())
 
 

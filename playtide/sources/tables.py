@@ -7,8 +7,7 @@ no file that a reader may be using is ever changed or removed. A table has one w
 
 import json
 import uuid
-from collections.abc import Collection, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,22 +91,19 @@ class KeyedTable(StoredTable):
 
     def upsert(self, batch: DataFrame) -> None:
         """Insert the batch's rows, replacing stored rows that have the same key."""
-        with _cached(batch):
-            touched = self.partitions_of(batch)
-            stored = self.read_partitions(touched, like=batch)
-            self.rewrite(touched, priority_merge([batch, stored], self.keys))
+        self._merge(batch, lambda stored: priority_merge([batch, stored], self.keys))
 
-    def keep_best(
-        self, batch: DataFrame, order: Sequence[str], touched: Collection[str] | None = None
-    ) -> None:
-        """Keep each key's first row under ``order``, whichever batch brought it and however often.
+    def keep_best(self, batch: DataFrame, order: Sequence[str]) -> None:
+        """Keep each key's first row under ``order``, whichever batch brings it and how often."""
+        self._merge(batch, lambda stored: best_per_key(stored.unionByName(batch), self.keys, order))
 
-        A caller that knows the ``touched`` partitions saves a pass over the batch.
-        """
-        if touched is None:
+    def _merge(self, batch: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+        batch.persist()
+        try:
             touched = self.partitions_of(batch)
-        both = self.read_partitions(touched, like=batch).unionByName(batch)
-        self.rewrite(touched, best_per_key(both, self.keys, order))
+            self.rewrite(touched, combine(self.read_partitions(touched, like=batch)))
+        finally:
+            batch.unpersist()
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` fall into: a list of dates or buckets, never of keys."""
@@ -138,14 +134,5 @@ def hash_bucket(column: str, buckets: int) -> str:
     return f"pmod(xxhash64({column}), {buckets})"
 
 
-@contextmanager
-def _cached(df: DataFrame) -> Iterator[None]:
-    df.persist()
-    try:
-        yield
-    finally:
-        df.unpersist()
-
-
 def _schema_text(df: DataFrame) -> str:
     return df.schema.toNullable().toDDL()

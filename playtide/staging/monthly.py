@@ -13,7 +13,8 @@ logger = logging.getLogger(__name__)
 
 SCRAPE, ARCHIVE = "steamcharts", "kaggle"
 MONTH_KEY = (GAME, "activity_month")
-HIGHEST_FIGURES = ("avg_players DESC", "peak_players DESC", "gain DESC", "gain_percent DESC")
+FIGURES = ("avg_players", "peak_players", "gain", "gain_percent")
+MONTH_ORDER = tuple(f"{column} DESC" for column in ("fetched_at_utc", *FIGURES))
 
 
 def scraped_months(monthly: DataFrame) -> DataFrame:
@@ -23,9 +24,9 @@ def scraped_months(monthly: DataFrame) -> DataFrame:
     )
 
 
-def stage_monthly_scrape(monthly: DataFrame) -> DataFrame:
-    """The newest scraped figures per game and month. Unreadable labels stay, as a null month."""
-    typed = scraped_months(monthly).select(
+def scraped_figures(monthly: DataFrame) -> DataFrame:
+    """The typed rows of every scrape. Unreadable labels stay, as a null month."""
+    return scraped_months(monthly).select(
         GAME,
         long_month("month_label").alias("activity_month"),
         "month_label",
@@ -37,7 +38,11 @@ def stage_monthly_scrape(monthly: DataFrame) -> DataFrame:
         ),
         "fetched_at_utc",
     )
-    return best_per_key(typed, MONTH_KEY, ["fetched_at_utc DESC", *HIGHEST_FIGURES, "month_label"])
+
+
+def stage_monthly_scrape(figures: DataFrame) -> DataFrame:
+    """The newest of the ``scraped_figures`` per game and month; each scrape repeats all months."""
+    return best_per_key(figures, MONTH_KEY, [*MONTH_ORDER, "month_label"])
 
 
 def stage_monthly_archive(monthly: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from playtide.domain import GAME
-from playtide.functions.columns import named
+from playtide.functions.columns import computed_once, named
 from playtide.functions.parsing import iso_instant
 from playtide.operators.dedup import best_per_key
 
@@ -31,7 +31,7 @@ def price_records(fetches: DataFrame) -> DataFrame:
         *named(
             itad_game_id="record.itad_game_id",
             shop_id="record.shop.id",
-            observed_at=iso_instant("record.timestamp"),
+            observed_at=computed_once(iso_instant("record.timestamp")),
             shop_name="record.shop.name",
             price_amount="record.deal.price.amount",
             price_amount_int="record.deal.price.amount_int",

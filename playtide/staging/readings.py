@@ -4,13 +4,17 @@ from pyspark.sql import DataFrame
 
 from playtide.domain import GAME
 from playtide.functions.columns import named
-from playtide.operators.dedup import priority_merge
+from playtide.operators.dedup import best_per_key, best_samples
+from playtide.operators.frames import estimated_bytes
 
 READING_KEY = (GAME, "recorded_at")
 
 # Later uploads sort later, and they correct earlier ones.
 READING_ORDER = ("source_file DESC", "player_count DESC")
 
+# Folding readings into hours costs an extra stage, which pays from about ten million of them.
+FOLD_FROM_BYTES = 16 * 1024 * 1024
+
 
 def hourly_counts(hourly: DataFrame) -> DataFrame:
     """The hourly collector's rows that hold a count. A missing count is unknown, not zero."""
@@ -22,9 +26,22 @@ def backfill_counts(backfill: DataFrame) -> DataFrame:
     return _counts(backfill, game=GAME, resolution="5min")
 
 
-def stage_player_counts(*feeds: DataFrame) -> DataFrame:
-    """One reading per game and instant. Where feeds overlap, the one named first wins."""
-    return priority_merge(feeds, READING_KEY, READING_ORDER).drop("source_file")
+def stage_hourly_counts(hourly: DataFrame) -> DataFrame:
+    """The hourly rows of ``stage_player_counts``, which the five-minute history cannot change."""
+    return best_per_key(hourly_counts(hourly), READING_KEY, READING_ORDER).drop("source_file")
+
+
+def stage_player_counts(hourly: DataFrame, backfill: DataFrame) -> DataFrame:
+    """One reading per game and instant."""
+    return best_readings(hourly_counts(hourly).union(backfill_counts(backfill))).drop("source_file")
+
+
+def best_readings(counts: DataFrame, fold_from_bytes: int = FOLD_FROM_BYTES) -> DataFrame:
+    """Of a reading's copies: the hourly one, then that of the latest file, then the highest."""
+    *origins, highest = "data_resolution != 'hourly'", *READING_ORDER
+    if estimated_bytes(counts) < fold_from_bytes:
+        return best_per_key(counts, READING_KEY, [*origins, highest])
+    return best_samples(counts, GAME, "recorded_at", "player_count", origins)
 
 
 def _counts(raw: DataFrame, game: str, resolution: str) -> DataFrame:
