@@ -27,6 +27,7 @@ from playtide.quality.fingerprints import fingerprint_diff, fingerprints
 from playtide.quality.suite import ALL_RULES, BUILD_RULES
 from playtide.session import create_session
 from playtide.sources.landing import LandingZone
+from playtide.sources.raw import uploads_and_gaps
 from playtide.sources.schemas import RAW_SCHEMAS
 from playtide.sources.tables import StoredTable
 from playtide.staging.games import InactiveGameError, active_games
@@ -55,7 +56,7 @@ class Commands:
 
     def __init__(self, spark: SparkSession, args: argparse.Namespace):
         self.spark, self.args = spark, args
-        self.raw = Warehouse(spark, args.data, args.as_of)
+        self.raw = Warehouse(spark, args.data, args.as_of, uploads_and_gaps(spark, args.data))
         self.zone = LandingZone(spark, f"{args.home}/landing")
         self.store = f"{args.home}/warehouse"
 
@@ -232,10 +233,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit code."""
     args = argument_parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    commands = Commands(create_session(args.master), args)
     try:
+        commands = Commands(create_session(args.master), args)
         return 0 if getattr(commands, args.command)() else 1
-    except (InactiveGameError, build.BuildError) as error:
+    except (InactiveGameError, build.BuildError, FileNotFoundError) as error:
         logger.error("%s", error)
         return 1
 

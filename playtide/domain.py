@@ -12,6 +12,9 @@ COLLECTION_END = datetime(2026, 10, 5, 12, tzinfo=UTC)
 # The price source's id of the store whose players are counted.
 MAIN_SHOP = 61
 
+# The two sources of monthly figures.
+SCRAPE, ARCHIVE = "steamcharts", "kaggle"
+
 # Readings in a full day, by resolution.
 READINGS_PER_DAY = {"5min": 288, "hourly": 24}
 

@@ -21,11 +21,17 @@ def named(**expressions: Expression) -> list[Column]:
     ]
 
 
+def all_filled(*columns: str) -> str:
+    """A condition that none of the columns is null. Unlike ``dropna``, it reaches the scan."""
+    return " AND ".join(f"{column} IS NOT NULL" for column in columns)
+
+
 def computed_once(expression: Expression) -> Column:
-    """A costly expression that later filters will test; at most one per ``select``.
+    """A column that no filter is pushed below; at most one per ``select``.
 
-    The optimizer pushes a filter below a projection by copying the expression into it, so text
-    would be parsed once for the filter and again for the value. It leaves a generator alone.
+    The optimizer moves a filter down by copying the column's expression into it. Text is then parsed
+    twice, and two branches of a plan stop sharing the shuffle beneath them. It leaves a generator
+    alone, so this is a generator of one row.
     """
     return F.explode(F.array(as_column(expression)))
 

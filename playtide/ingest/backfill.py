@@ -9,7 +9,7 @@ from playtide.domain import BACKFILL_LOG, GAME
 from playtide.functions.columns import computed_once, named
 from playtide.ingest.answers import append_ingestion_log
 from playtide.session import materialize
-from playtide.sources.files import scan_csv
+from playtide.sources.files import list_files, scan_csv
 from playtide.sources.landing import BACKFILL_READINGS, BACKFILL_RECEIPTS, LandingZone
 
 HISTORY_SCHEMA = "time STRING, playercount STRING"
@@ -26,9 +26,8 @@ FALSE_ZERO_AT = datetime(2017, 12, 14, 1, 5, tzinfo=UTC)
 
 def history_files(spark: SparkSession, history_dir: str) -> DataFrame:
     """Each file of the data set and its game, from the listing alone."""
-    listing = spark.read.format("binaryFile").load(history_dir, recursiveFileLookup=True)
-    game = F.regexp_extract("path", GAME_IN_PATH, 1).try_cast("bigint")
-    return listing.select(game.alias(GAME), "path", "_metadata.file_path")
+    game = F.regexp_extract("file", GAME_IN_PATH, 1).try_cast("bigint")
+    return list_files(spark, history_dir).withColumn(GAME, game)
 
 
 def backfill_gaps(games: DataFrame, loaded: DataFrame, covered: DataFrame) -> DataFrame:
@@ -42,7 +41,7 @@ def backfill_gaps(games: DataFrame, loaded: DataFrame, covered: DataFrame) -> Da
 
 def read_history(files: DataFrame, history_dir: str) -> DataFrame:
     """The rows of some ``history_files``, each with the game of its file."""
-    paths = [path for (path,) in files.select("path").limit(MAX_NAMED_FILES + 1).collect()]
+    paths = [path for (path,) in files.select("file").limit(MAX_NAMED_FILES + 1).collect()]
     games = files.select("file_path", GAME)
     if len(paths) > MAX_NAMED_FILES:
         return scan_csv(files.sparkSession, history_dir, HISTORY_SCHEMA).join(games, "file_path")

@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtide.domain import GAME, MONTHLY_LOG
+from playtide.domain import GAME, MONTHLY_LOG, SCRAPE
 from playtide.functions.columns import named
 from playtide.functions.markup import element_texts, elements, without_hidden_parts
 from playtide.ingest import answers
 from playtide.session import materialize
 from playtide.sources.landing import MONTHLY_PAGES, MONTHLY_PLAYERS, LandingZone
-from playtide.staging.monthly import SCRAPE
 
 SOURCE = "monthly_page"
 

@@ -1,4 +1,7 @@
-"""Each collector run over the stored responses in ``data_dir``, landing into a new work folder."""
+"""Each collector run over the stored responses in ``data_dir``, landing into a new work folder.
+
+All active games are collected, unless ``games`` names some of them.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,11 +11,12 @@ from playtide.ingest.source_ids import ingest_source_ids
 from playtide.plans.warehouse import Warehouse
 from playtide.session import work_folder
 from playtide.sources.landing import LandingZone
+from playtide.staging.games import Games, active_games
 
 
-def hourly_counts_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_counts_ingest(spark: SparkSession, data_dir: str, games: Games = None) -> DataFrame:
     """Land the hourly player counts; one row per run and game."""
-    w, zone = _start(spark, data_dir)
+    w, zone = _start(spark, data_dir, games)
     outcomes = player_counts.ingest_player_counts(w["api_responses"], w["active_games"], zone)
     return outcomes.selectExpr(
         "run_at AS recorded_at",
@@ -26,21 +30,21 @@ def hourly_counts_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def resolve_source_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_source_ids(spark: SparkSession, data_dir: str, games: Games = None) -> DataFrame:
     """Land each active game's id at the price source; one row per run and game."""
-    return _resolve(*_start(spark, data_dir)).drop("rows_affected", "error_message")
+    return _resolve(*_start(spark, data_dir, games)).drop("rows_affected", "error_message")
 
 
-def price_history_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_history_ingest(spark: SparkSession, data_dir: str, games: Games = None) -> DataFrame:
     """Resolve ids, then land the price histories; one row per run and matched game."""
-    w, zone = _start(spark, data_dir)
+    w, zone = _start(spark, data_dir, games)
     outcomes = prices.ingest_price_histories(w["api_responses"], _resolve(w, zone), zone)
     return prices.describe_price_histories(outcomes)
 
 
-def app_details_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def app_details_ingest(spark: SparkSession, data_dir: str, games: Games = None) -> DataFrame:
     """Land the store descriptions; one row per run and game."""
-    w, zone = _start(spark, data_dir)
+    w, zone = _start(spark, data_dir, games)
     outcomes = details.ingest_app_details(w["api_responses"], w["active_games"], zone)
     return outcomes.selectExpr(
         "run_at",
@@ -53,31 +57,33 @@ def app_details_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def review_pages_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_pages_ingest(spark: SparkSession, data_dir: str, games: Games = None) -> DataFrame:
     """Land a sample of each game's player reviews; one row per run and game."""
-    w, zone = _start(spark, data_dir)
+    w, zone = _start(spark, data_dir, games)
     outcomes = reviews.ingest_reviews(w["api_responses"], w["active_games"], zone)
     return reviews.describe_review_samples(outcomes)
 
 
-def monthly_pages_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_pages_ingest(spark: SparkSession, data_dir: str, games: Games = None) -> DataFrame:
     """Land the scraped pages and their tables; one row per run, game and table row."""
-    w, zone = _start(spark, data_dir)
+    w, zone = _start(spark, data_dir, games)
     outcomes = monthly_pages.ingest_monthly_pages(w["api_responses"], w["active_games"], zone)
     return monthly_pages.monthly_rows(outcomes).drop("fetched_at_utc")
 
 
-def critic_reviews_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def critic_reviews_ingest(spark: SparkSession, data_dir: str, games: Games = None) -> DataFrame:
     """Land the press reviews of hand-matched games; one row per run and game."""
-    w, zone = _start(spark, data_dir)
+    w, zone = _start(spark, data_dir, games)
     outcomes = critics.ingest_critic_reviews(w["api_responses"], w["critic_targets"], zone)
     return outcomes.selectExpr(
         "run_at", GAME, "opencritic_id", "status", "http_status", "rows_affected AS review_count"
     )
 
 
-def _start(spark: SparkSession, data_dir: str) -> tuple[Warehouse, LandingZone]:
-    return Warehouse(spark, data_dir), LandingZone(spark, work_folder(spark, "landing"))
+def _start(spark: SparkSession, data_dir: str, games: Games) -> tuple[Warehouse, LandingZone]:
+    w = Warehouse(spark, data_dir)
+    chosen = w.with_tables({"active_games": active_games(w["stage_tracked_games"], games)})
+    return chosen, LandingZone(spark, work_folder(spark, "landing"))
 
 
 def _resolve(w: Warehouse, zone: LandingZone) -> DataFrame:

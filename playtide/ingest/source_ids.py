@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from playtide.domain import GAME, HAND_MATCHED, ID_LOOKUP_LOG, MATCHED
 from playtide.functions.columns import named
 from playtide.ingest import answers
+from playtide.operators.joins import join_lookup
 from playtide.session import materialize
 from playtide.sources.landing import ID_MAPPINGS, LandingZone
 from playtide.staging.games import overrides_at
@@ -57,7 +58,7 @@ def ingest_source_ids(
     """Land each run's mappings, one per line, so that no run has to fit into a single row."""
     outcomes = materialize(resolve_ids(responses, games, overrides))
     run_sizes = outcomes.groupBy("run_at").agg(*named(game_count="count(*)"))
-    snapshot = outcomes.join(run_sizes, "run_at").selectExpr(
+    snapshot = join_lookup(outcomes, run_sizes, "run_at", spread_by=GAME).selectExpr(
         "run_at AS resolved_at_utc", f"'{ID_LOOKUP_LOG.source}' AS source", "*"
     )
     zone.append(ID_MAPPINGS, snapshot.drop("is_matched", "rows_affected"))

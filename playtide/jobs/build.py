@@ -60,11 +60,14 @@ class Build:
     sizes: DataFrame
     tests: DataFrame
 
+    def failed_tests(self) -> list[str]:
+        """The names of the tests that neither passed nor only warned."""
+        return sorted(row.rule_name for row in self.tests.where(FAILS_BUILD).collect())
+
     def raise_on_failed_tests(self) -> None:
-        """Stop whatever comes next, such as publishing, unless all tests passed or only warned."""
-        failed = self.tests.where(FAILS_BUILD).select("rule_name").collect()
-        if failed:
-            raise BuildError(f"Data tests failed: {', '.join(sorted(name for (name,) in failed))}")
+        """Stop whatever comes next, such as publishing, if there are ``failed_tests``."""
+        if failed := self.failed_tests():
+            raise BuildError(f"Data tests failed: {', '.join(failed)}")
 
 
 def write_tables(
@@ -137,7 +140,7 @@ def run_data_tests(warehouse: Warehouse, rules: Sequence[Rule]) -> DataFrame:
         return materialize(quality_report(warehouse.spark, warehouse, table_rules))
 
     jobs = [partial(test, table_rules) for table_rules in by_table.values() or [[]]]
-    return union_all(run_together(warehouse.spark, jobs)).coalesce(1)
+    return union_all(run_together(warehouse.spark, jobs)).hint("rebalance")
 
 
 def table_sizes(tables: Mapping[str, DataFrame]) -> DataFrame:

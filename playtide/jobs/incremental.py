@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from playtide.domain import GAME
 from playtide.functions.clock import utc_day
 from playtide.marts.activity import DAY_KEY, DAY_STATISTICS, activity_daily
+from playtide.operators.joins import join_lookup
 from playtide.session import materialize
 from playtide.sources.tables import KeyedTable
 from playtide.staging.readings import READING_KEY, best_readings
@@ -45,7 +46,7 @@ class ActivityStore:
         if batch_no > expected:
             raise ValueError(f"Batch {batch_no} cannot be applied before batch {expected}")
 
-        batch = counts.join(games.select(GAME), GAME, "left_semi")
+        batch = join_lookup(counts, games.select(GAME), GAME, spread_by="recorded_at")
         day = utc_day("recorded_at").alias("activity_date")
         days = materialize(batch.select(GAME, day).distinct())
         periods = self.daily.partitions_of(days)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from playtide.domain import COLLECTION_START, GAME
 from playtide.functions.columns import lookup, named
 from playtide.jobs.build import table_sizes
-from playtide.marts.activity import fact_player_activity
 from playtide.operators.frames import scalar
 from playtide.parallel import run_together
 from playtide.plans.warehouse import Warehouse
@@ -39,9 +38,7 @@ PUBLIC_TABLES = {
 # The tables whose public form differs: no five-minute readings, nothing that identifies a review,
 # and the two halves of a game's life in one row.
 PUBLIC_FORMS = {
-    "fact_player_activity": lambda w: fact_player_activity(
-        w["hourly_activity"].where("data_resolution != '5min'").drop("game_key"), w["game_scope"]
-    ),
+    "fact_player_activity": lambda w: w["hourly_activity"].where("data_resolution != '5min'"),
     "fact_reviews": lambda w: w["fact_reviews"].select(
         "game_key", GAME, "voted_up", "playtime_at_review_minutes"
     ),

@@ -8,14 +8,15 @@ from playtide.plans.warehouse import Warehouse
 from playtide.quality.suite import ALL_RULES
 from playtide.session import work_folder
 from playtide.sources.landing import LandingZone
+from playtide.staging.games import Games
 from playtide.staging.logs import stage_runs
 
 
-def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_refresh(spark: SparkSession, data_dir: str, games: Games = None) -> DataFrame:
     """Collect from all daily sources and build if that went well; a row per run and stage."""
     root = work_folder(spark, "refresh")
     zone = LandingZone(spark, f"{root}/landing")
-    stages = refresh.daily_refresh(Warehouse(spark, data_dir), zone, f"{root}/warehouse")
+    stages = refresh.daily_refresh(Warehouse(spark, data_dir), zone, f"{root}/warehouse", games)
     return stages.select("run_at", "stage", "status", "records_in", "records_out")
 
 

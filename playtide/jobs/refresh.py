@@ -2,7 +2,7 @@
 
 import logging
 import time
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Mapping
 from datetime import UTC, datetime
 from functools import partial
 
@@ -22,7 +22,7 @@ from playtide.parallel import run_together
 from playtide.plans.warehouse import Warehouse
 from playtide.session import materialize
 from playtide.sources.landing import LandingZone
-from playtide.staging.games import active_games
+from playtide.staging.games import Games, active_games
 
 logger = logging.getLogger(__name__)
 
@@ -35,9 +35,7 @@ STAGE_ROW = """run_at TIMESTAMP, stage STRING, status STRING, records_in BIGINT,
 Stage = Callable[[DataFrame], DataFrame]
 
 
-def daily_refresh(
-    warehouse: Warehouse, zone: LandingZone, root: str, games: Collection[int] | None = None
-) -> DataFrame:
+def daily_refresh(warehouse: Warehouse, zone: LandingZone, root: str, games: Games = None) -> DataFrame:
     """Work through every run in the stored responses and return one row per run and stage.
 
     All runs go through a stage together, so a backlog takes no more jobs than a single run. The
@@ -48,9 +46,9 @@ def daily_refresh(
 
 
 class _Refresh:
-    def __init__(
-        self, warehouse: Warehouse, zone: LandingZone, root: str, games: Collection[int] | None
-    ):
+    """One pass through the stages, and what they hand to each other."""
+
+    def __init__(self, warehouse: Warehouse, zone: LandingZone, root: str, games: Games):
         self.warehouse, self.zone, self.root = warehouse, zone, root
         self.spark = warehouse.spark
         self.history = RunHistory(self.spark, root)
@@ -108,7 +106,9 @@ class _Refresh:
         newest = runs.agg(*named(run_at="max(run_at)"))
         run_at, run_id = newest.selectExpr("CAST(run_at AS STRING)", RUN_ID).first()
         until = datetime.fromisoformat(run_at).replace(tzinfo=UTC)
-        build_warehouse(with_landed(self.warehouse, self.zone, until), self.root, run_id=run_id)
+        build = build_warehouse(with_landed(self.warehouse, self.zone, until), self.root, run_id=run_id)
+        if failed := build.failed_tests():
+            logger.warning("The warehouse was built, but data tests failed: %s", ", ".join(failed))
         return runs
 
     def _run_gated(self, gate: DataFrame, name: str, stage: Stage) -> DataFrame:

@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame
 
-from playtide.domain import GAME, READINGS_PER_DAY
+from playtide.domain import ARCHIVE, GAME, READINGS_PER_DAY, SCRAPE
 from playtide.functions.clock import utc_day
 from playtide.functions.columns import lookup, named
 from playtide.functions.keys import instant_text, surrogate_key
 from playtide.functions.numbers import rounded_ratio
 from playtide.marts.games import with_game_key
 from playtide.operators.dedup import priority_merge
-from playtide.staging.monthly import ARCHIVE, FIGURES, MONTH_KEY, MONTH_ORDER, SCRAPE
+from playtide.staging.monthly import FIGURES, MONTH_KEY, MONTH_ORDER
 
 DAY_KEY = (GAME, "activity_date", "data_resolution")
 DAY_STATISTICS = {
@@ -25,7 +25,7 @@ COMPLETE_SHARE = 0.8
 
 def fact_player_activity(readings: DataFrame, games: DataFrame) -> DataFrame:
     """One row per game in scope and instant."""
-    return with_game_key(readings, games).select(
+    return with_game_key(readings, games, "recorded_at").select(
         GAME,
         "recorded_at",
         surrogate_key(GAME, instant_text("recorded_at")).alias("activity_key"),

@@ -10,6 +10,7 @@ from playtide.domain import GAME
 from playtide.functions.columns import named
 from playtide.functions.keys import surrogate_key
 from playtide.functions.parsing import store_date
+from playtide.operators.joins import join_lookup
 
 
 def game_scope(tracked: DataFrame, detail_fetches: DataFrame) -> DataFrame:
@@ -19,13 +20,14 @@ def game_scope(tracked: DataFrame, detail_fetches: DataFrame) -> DataFrame:
     return in_scope.select(GAME, surrogate_key(GAME).alias("game_key"))
 
 
-def with_game_key(df: DataFrame, games: DataFrame) -> DataFrame:
+def with_game_key(df: DataFrame, games: DataFrame, spread_by: str | None = None) -> DataFrame:
     """Keep the rows of games in scope and add their ``game_key``.
 
-    The dimension grows with the data, so it carries no broadcast hint: Spark broadcasts it while
-    its measured size allows, and otherwise shuffles and splits the partitions of hot games.
+    Where a game can have any number of rows, rather than one per day or month, ``spread_by`` must
+    name a column that tells them apart, so that a hot game can be split.
     """
-    return df.join(games.select(GAME, "game_key"), GAME)
+    keys = games.select(GAME, "game_key")
+    return join_lookup(df, keys, GAME, spread_by) if spread_by else df.join(keys, GAME)
 
 
 def described_games(tracked: DataFrame, details: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ PRICE_STATE = ("price_amount", "regular_amount", "discount_pct", "is_on_sale", "
 
 def fact_price_snapshot(changes: DataFrame, games: DataFrame) -> DataFrame:
     """One row per price change of a game in scope, in every shop and in the shop's currency."""
-    return with_game_key(changes, games).select(
+    return with_game_key(changes, games, "observed_at").select(
         *PRICE_KEY,
         surrogate_key("itad_game_id", "shop_id", instant_text("observed_at")).alias("snapshot_id"),
         "game_key",

@@ -10,14 +10,14 @@ from playtide.marts.games import with_game_key
 def fact_reviews(reviews: DataFrame, games: DataFrame) -> DataFrame:
     """One row per game and player review."""
     key = (GAME, "recommendation_id")
-    return with_game_key(reviews, games).select(
+    return with_game_key(reviews, games, "recommendation_id").select(
         *key, surrogate_key(*key).alias("review_key"), "game_key", *reviews.drop(*key).columns
     )
 
 
 def fact_critic_review(reviews: DataFrame, games: DataFrame) -> DataFrame:
     """One row per English, scored press review."""
-    return with_game_key(reviews, games).select(
+    return with_game_key(reviews, games, "review_id").select(
         "review_id",
         surrogate_key("review_id", GAME).alias("critic_review_key"),
         "game_key",

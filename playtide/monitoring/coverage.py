@@ -5,8 +5,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtide.domain import GAME, MATCHED
+from playtide.domain import BACKFILL_LOG, GAME, MATCHED
 from playtide.functions.columns import named
+from playtide.operators.dedup import best_per_key
 from playtide.operators.frames import side_by_side, union_all, with_all_labels
 from playtide.reports.anomalies import scorable_days
 from playtide.reports.trend import JUDGED_CLASSES
@@ -105,6 +106,25 @@ def missing_sources(missing: DataFrame) -> DataFrame:
     )
 
 
+def backfill_gap_audit(games: DataFrame, backfill: DataFrame, log: DataFrame) -> DataFrame:
+    """Per game, its landed five-minute rows against what the backfill last logged for it.
+
+    ``never_tried`` and ``rows_missing`` are gaps that another load may close.
+    """
+    loads = log.where(f"source = '{BACKFILL_LOG.source}' AND stage = '{BACKFILL_LOG.stage}'")
+    last_load = best_per_key(loads, [GAME], ["logged_at DESC", "log_id DESC"])
+    joined = _per_game(
+        games.select(GAME),
+        backfill.groupBy(GAME).agg(*named(landed_rows="count(*)")),
+        last_load.select(GAME, *named(last_logged_at="logged_at", last_status="status")),
+    )
+    finding = """CASE WHEN landed_rows > 0 THEN 'loaded'
+                      WHEN last_logged_at IS NULL THEN 'never_tried'
+                      WHEN last_status = 'no_coverage' THEN 'not_in_data_set'
+                      ELSE 'rows_missing' END"""
+    return joined.fillna(0, ["landed_rows"]).select("*", *named(finding=finding))
+
+
 def game_source_coverage(
     *,
     tracked: DataFrame,

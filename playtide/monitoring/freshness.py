@@ -50,6 +50,7 @@ def hourly_freshness_check(
 ) -> DataFrame:
     """For every full hour from ``start`` to ``end``: was the feed fresh, stale or missing?
 
+    ``files`` is ``hourly_files``, or a ``list_files`` of the feed to go by the times of the storage.
     A check sees the files that had landed by then in that day's and the previous day's folder.
     Only the newest file of each hour can decide a check, so the rest are dropped first.
     """

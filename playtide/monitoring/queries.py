@@ -71,6 +71,11 @@ def games_missing_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse(spark, data_dir)["games_missing_sources"]
 
 
+def backfill_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per active game, whether its five-minute history is loaded, and if not, whether it should be."""
+    return Warehouse(spark, data_dir)["backfill_gap_audit"]
+
+
 def game_source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every tracked game has received from each source."""
     return Warehouse(spark, data_dir)["game_source_coverage"]

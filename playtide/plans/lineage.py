@@ -44,7 +44,7 @@ STAGING = {
     "scraped_figures": lambda w: monthly.scraped_figures(w["monthly_players"]),
     "stage_monthly_scrape": lambda w: monthly.stage_monthly_scrape(w["scraped_figures"]),
     "stage_monthly_archive": lambda w: monthly.stage_monthly_archive(w["monthly_players"]),
-    "unreadable_archive_months": lambda w: monthly.unreadable_archive_months(w["monthly_players"]),
+    "unreadable_month_labels": lambda w: monthly.unreadable_month_labels(w["monthly_players"]),
     "monthly_source_reconciliation": lambda w: monthly.monthly_source_reconciliation(
         w["stage_monthly_scrape"], w["stage_monthly_archive"]
     ),
@@ -65,7 +65,7 @@ SHORTCUTS = {
         w["tracked_games"], w["stage_app_details"]
     ),
     "named_games": lambda w: game_marts.named_games(w["described_games"], w["stage_app_list"]),
-    "hourly_in_scope": lambda w: game_marts.with_game_key(w["stage_hourly_counts"], w["game_scope"]),
+    "hourly_in_scope": lambda w: activity.fact_player_activity(w["stage_hourly_counts"], w["game_scope"]),
     "game_scope": lambda w: w.stored_or("dim_game", "tracked_scope").select(GAME, "game_key"),
     "game_details": lambda w: w.stored_or("dim_game", "described_games"),
     "game_names": lambda w: w.stored_or("dim_game", "named_games"),
@@ -114,6 +114,7 @@ REPORTS = {
     "discount_typical": lambda w: discounts.discount_typical(w["discount_effect"]),
     "discount_by_depth": lambda w: discounts.discount_by_depth(w["discount_effect"]),
     "discount_outcome_shares": lambda w: discounts.discount_outcome_shares(w["discount_effect"]),
+    "discount_pool_weights": lambda w: discounts.discount_pool_weights(w["discount_effect"]),
     "game_discount_summary": lambda w: discounts.game_discount_summary(w["discount_effect"]),
     "top_discount_lifts": lambda w: discounts.top_discount_lifts(
         w["discount_effect"], w["game_names"]
@@ -133,6 +134,7 @@ REPORTS = {
     ),
     "scored_days": lambda w: w.stored_or("market_anomalies", "anomaly_breadth"),
     "surge_rates": lambda w: events.surge_rates(w["market_anomalies"]),
+    "surge_rate_sensitivity": lambda w: events.surge_rate_sensitivity(w["market_anomalies"]),
     "anomaly_kinds": lambda w: events.anomaly_kinds(w["market_anomalies"]),
     "top_anomalies": lambda w: events.top_anomalies(w["scored_days"], w["game_names"]),
     "biggest_moment": lambda w: events.biggest_moment(w["scored_days"]),
@@ -200,6 +202,9 @@ MONITORING = {
     "games_missing_sources": lambda w: coverage.games_missing_sources(
         w["game_names"], w[MONTHLY], w["fact_price_snapshot"]
     ),
+    "backfill_gap_audit": lambda w: coverage.backfill_gap_audit(
+        w["active_games"], w["backfill_readings"], w["stage_ingestion_log"]
+    ),
     "missing_sources": lambda w: coverage.missing_sources(w["games_missing_sources"]),
     "game_source_coverage": lambda w: coverage.game_source_coverage(
         tracked=w["stage_tracked_games"],

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from playtide.domain import GAME
-from playtide.functions.columns import named
+from playtide.functions.columns import all_filled, named
 from playtide.operators.frames import union_all
 from playtide.quality.rules import Tables
 from playtide.staging.prices import PRICE_KEY, price_records
@@ -24,7 +24,7 @@ class KeyedRows(NamedTuple):
 
     def with_whole_key(self) -> DataFrame:
         """The rows that can be audited."""
-        return self.rows.where(" AND ".join(f"{key} IS NOT NULL" for key in self.keys))
+        return self.rows.where(all_filled(*self.keys))
 
 
 def raw_sources(raw: Tables) -> dict[str, KeyedRows]:

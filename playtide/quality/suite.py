@@ -4,7 +4,6 @@ from playtide import domain
 from playtide.domain import GAME
 from playtide.quality.rules import Accepted, InRange, Known, NotNull, Rule, Unique
 from playtide.reports import discounts, lifecycle, trend
-from playtide.staging.monthly import ARCHIVE, SCRAPE
 
 COMPONENTS = tuple(part.name for part in domain.COMPONENTS)
 LOGGED_COMPONENTS = tuple(part.name for part in domain.COMPONENTS if part.log_tag)
@@ -105,7 +104,7 @@ MART_RULES = (
     *_fact("fact_activity_monthly", "activity_monthly_key"),
     Unique("fact_activity_monthly", f"{GAME}, activity_month"),
     *_filled("fact_activity_monthly", GAME, "activity_month"),
-    *_label("fact_activity_monthly", "source", (SCRAPE, ARCHIVE)),
+    *_label("fact_activity_monthly", "source", (domain.SCRAPE, domain.ARCHIVE)),
     *_fact("fact_price_snapshot", "snapshot_id"),
     *_filled("fact_price_snapshot", GAME, "shop_id", "observed_at", "discount_pct", "is_on_sale"),
     *_fact("fact_price_daily", "price_day_key"),

@@ -7,7 +7,7 @@ from playtide.domain import GAME
 from playtide.functions.columns import named
 from playtide.functions.keys import surrogate_key
 from playtide.marts.activity import complete_fine_days
-from playtide.operators.frames import with_all_labels
+from playtide.operators.frames import scalar, with_all_labels
 from playtide.operators.median import aggregate_with_median
 from playtide.operators.ranking import median_row, top_n
 from playtide.operators.timeseries import join_days_to_intervals
@@ -184,6 +184,12 @@ def discount_outcome_shares(effect: DataFrame) -> DataFrame:
     )
 
 
+def discount_pool_weights(effect: DataFrame) -> DataFrame:
+    """Each game's share of the clean discounts, which is its weight in every pooled figure."""
+    games = materialize(clean_episodes(effect).groupBy(GAME).agg(*named(clean_episodes="count(*)")))
+    return games.withColumn("pool_share", F.col("clean_episodes") / scalar(games, "sum(clean_episodes)"))
+
+
 def game_discount_summary(effect: DataFrame, min_lift: float = MIN_LIFT) -> DataFrame:
     """Per game: its valid discounts, how many lifted players, and the middle one.
 

@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtide.domain import GAME
-from playtide.functions.columns import named
+from playtide.functions.clock import utc_day
+from playtide.functions.columns import computed_once, named
 from playtide.functions.keys import surrogate_key
 from playtide.operators.dedup import best_per_key
-from playtide.operators.frames import constant_table, with_all_labels
+from playtide.operators.frames import constant_table, scalar, with_all_labels
 from playtide.operators.ranking import top_n
 from playtide.operators.timeseries import each_day, join_days_to_intervals
+from playtide.session import materialize
 
 KINDS = ("market_wide", "surge", "drop")
 GAME_DAY = [GAME, "activity_date"]
@@ -87,12 +89,47 @@ def surge_rates(anomalies: DataFrame, without_games: Collection[int] = ()) -> Da
     Games that were never on sale are no fair comparison and are left out. ``without_games`` leaves
     out more, to check that a few games do not carry the result.
     """
+    rates = (
+        _surges_per_game(anomalies.where(~F.col(GAME).isin(list(without_games))))
+        .groupBy("bucket")
+        .agg(*named(days="sum(days)", surges="sum(surges)", surge_rate="sum(surges) / sum(days)"))
+    )
+    # These windows see the three buckets.
+    deep, none = (f"max(IF(bucket = '{b}', surge_rate, NULL)) OVER ()" for b in ("50_or_more", "none"))
+    return rates.select("*", *named(deep_to_none_ratio=f"try_divide({deep}, {none})"))
+
+
+def surge_rate_sensitivity(anomalies: DataFrame) -> DataFrame:
+    """The ratio of ``surge_rates`` with each game left out in turn.
+
+    A game's counts are taken away from the totals, so all games together cost a single pass.
+    """
+    counts = {
+        f"{label}_{measure}": f"sum(IF(bucket = '{bucket}', {measure}, 0))"
+        for label, bucket in (("deep", "50_or_more"), ("regular", "none"))
+        for measure in ("surges", "days")
+    }
+    games = materialize(_surges_per_game(anomalies).groupBy(GAME).agg(*named(**counts)))
+    totals = scalar(games, F.struct(*(F.sum(name).alias(name) for name in counts)))
+    ratio = "try_divide(try_divide({}, {}), try_divide({}, {}))"
+    return games.withColumn("total", totals).select(
+        GAME,
+        "deep_days",
+        "deep_surges",
+        *named(
+            deep_to_none_ratio=ratio.format(*(f"total.{name}" for name in counts)),
+            ratio_without_game=ratio.format(*(f"total.{name} - {name}" for name in counts)),
+        ),
+    )
+
+
+def _surges_per_game(anomalies: DataFrame) -> DataFrame:
+    """Scored days and own surges per game and depth of discount, for games that were ever on sale."""
     bucket = """CASE WHEN sale_discount_pct >= 50 THEN '50_or_more'
                      WHEN sale_discount_pct IS NULL THEN 'none'
                      ELSE 'under_50' END"""
-    per_game = (
-        anomalies.where(~F.col(GAME).isin(list(without_games)))
-        .groupBy(GAME, *named(bucket=bucket))
+    return (
+        anomalies.groupBy(GAME, *named(bucket=bucket))
         .agg(
             *named(
                 days="count_if(anomaly_status = 'scored')",
@@ -100,15 +137,8 @@ def surge_rates(anomalies: DataFrame, without_games: Collection[int] = ()) -> Da
             )
         )
         .select("*", *named(ever_on_sale=f"bool_or(bucket != 'none') OVER (PARTITION BY {GAME})"))
+        .where("ever_on_sale AND days > 0")
     )
-    rates = (
-        per_game.where("ever_on_sale AND days > 0")
-        .groupBy("bucket")
-        .agg(*named(days="sum(days)", surges="sum(surges)", surge_rate="sum(surges) / sum(days)"))
-    )
-    # These windows see the three buckets.
-    deep, none = (f"max(IF(bucket = '{b}', surge_rate, NULL)) OVER ()" for b in ("50_or_more", "none"))
-    return rates.select("*", *named(deep_to_none_ratio=f"try_divide({deep}, {none})"))
 
 
 def anomaly_kinds(anomalies: DataFrame) -> DataFrame:
@@ -163,10 +193,12 @@ def day_boundary_shift(
     scores: DataFrame, readings: DataFrame, zone: str = "Europe/Berlin", min_readings: int = 230
 ) -> DataFrame:
     """How much each anomaly's mean would move if its day were cut in ``zone`` instead of UTC."""
-    local_date = F.to_date(F.from_utc_timestamp("recorded_at", zone))
+    local_date = computed_once(utc_day("local_time"))
     local_days = (
         readings.where("data_resolution = '5min'")
-        .groupBy(GAME, local_date.alias("activity_date"))
+        .withColumn("local_time", F.from_utc_timestamp("recorded_at", zone))
+        .withColumn("activity_date", local_date)
+        .groupBy(*GAME_DAY)
         .agg(*named(local_readings="count(*)", local_avg_players="avg(player_count)"))
     )
     compared = scores.where("is_anomaly").join(local_days, GAME_DAY, "left")

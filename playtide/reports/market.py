@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtide.domain import GAME
-from playtide.functions.columns import named, sort_order
+from playtide.functions.columns import computed_once, named, sort_order
 from playtide.operators.frames import scalar
 from playtide.operators.ranking import top_n
 from playtide.session import materialize
@@ -79,4 +79,5 @@ def genre_counts(games: DataFrame, n: int = 10) -> DataFrame:
 
 
 def _latest_month(monthly: DataFrame) -> DataFrame:
-    return monthly.where(F.col("activity_month") == scalar(monthly, "max(activity_month)"))
+    latest = computed_once(scalar(monthly, "max(activity_month)"))
+    return monthly.withColumn("latest", latest).where("activity_month >= latest").drop("latest")

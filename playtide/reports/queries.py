@@ -86,6 +86,11 @@ def discount_outcome_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse(spark, data_dir)["discount_outcome_shares"]
 
 
+def discount_pool_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each game weighs in the figures that pool all clean discounts."""
+    return Warehouse(spark, data_dir)["discount_pool_weights"]
+
+
 def game_discount_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per game: measurable discounts, how many lifted players, and the typical one."""
     return Warehouse(spark, data_dir)["game_discount_summary"]
@@ -141,6 +146,11 @@ def surge_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse(spark, data_dir)["surge_rates"]
 
 
+def surge_rate_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The surge ratio with each game left out in turn, to see whether one game carries it."""
+    return Warehouse(spark, data_dir)["surge_rate_sensitivity"]
+
+
 def anomaly_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unusual days counted as market-wide, a game's own surge, or its own drop."""
     return Warehouse(spark, data_dir)["anomaly_kinds"]

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtide.domain import GAME
-from playtide.functions.columns import named
+from playtide.functions.columns import computed_once, named
 from playtide.operators.frames import scalar
 from playtide.operators.ranking import with_rank
 
@@ -161,7 +161,7 @@ def _newest_month(monthly: DataFrame) -> Column:
 
 def _numbered_months(monthly: DataFrame, newest_number: int) -> DataFrame:
     known = monthly.where("avg_players IS NOT NULL")
-    return known.withColumn("newest_month", _newest_month(monthly)).select(
+    return known.withColumn("newest_month", computed_once(_newest_month(monthly))).select(
         GAME,
         "activity_month",
         "newest_month",

@@ -28,6 +28,8 @@ SQL_DEFAULTS = {
     # The extra first-level hash map of an aggregation pays off for a few thousand short keys. Ours
     # have millions of keys, often with a file name in them, and run faster without it.
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    # Split a join's oversized partitions even where the next step then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike INT96, this type has min/max statistics, which time filters use to skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A key that comes twice is legal JSON and must not cost the whole document.

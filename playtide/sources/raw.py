@@ -2,10 +2,37 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playtide.operators.frames import empty_table
 from playtide.session import configure
+from playtide.sources import filesystem, uploads
 from playtide.sources.schemas import RAW_SCHEMAS
 
+LIST_FILES = ("games.csv", "overrides.csv", "release_contexts.csv")
+
 
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The raw table ``name``, read from ``<data_dir>/<name>.parquet`` with its declared schema."""
     return configure(spark).read.schema(RAW_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def uploads_and_gaps(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The raw tables that ``data_dir`` does not simply hold as Parquet.
+
+    CSV uploads take the place of the hand-kept lists and the catalogue and add to the monthly
+    figures. A source that has delivered nothing yet is empty; only the list of games is required.
+    """
+    found = {path.rpartition("/")[2]: path for path in filesystem.glob(spark, f"{data_dir}/*")}
+    absent = [name for name in RAW_SCHEMAS if f"{name}.parquet" not in found]
+    tables = {name: empty_table(spark, RAW_SCHEMAS[name]) for name in absent}
+    if LIST_FILES[0] in found:
+        paths = (f"{data_dir}/{name}" for name in LIST_FILES)
+        tables["tracked_games"] = uploads.read_hand_kept_lists(spark, *paths)
+    elif "tracked_games" in absent:
+        raise FileNotFoundError(f"{data_dir} holds no list of tracked games")
+    if path := found.get("app_list.csv"):
+        tables["app_list"] = uploads.read_app_list(spark, path)
+    if path := found.get("monthly_archive.csv"):
+        name = "monthly_players"
+        figures = tables[name] if name in absent else read_raw(spark, data_dir, name)
+        tables[name] = figures.unionByName(uploads.read_monthly_archive(spark, path))
+    return tables

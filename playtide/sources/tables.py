@@ -12,7 +12,7 @@ from collections.abc import Callable, Collection, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtide.operators.dedup import best_per_key, priority_merge
+from playtide.operators.dedup import best_per_key
 from playtide.operators.frames import empty_table
 from playtide.sources import filesystem
 
@@ -91,13 +91,19 @@ class KeyedTable(StoredTable):
 
     def upsert(self, batch: DataFrame) -> None:
         """Insert the batch's rows, replacing stored rows that have the same key."""
-        self._merge(batch, lambda stored: priority_merge([batch, stored], self.keys))
+
+        def newer_wins(stored: DataFrame) -> DataFrame:
+            both = stored.selectExpr("*", "1 AS _age").unionByName(batch.selectExpr("*", "0 AS _age"))
+            return best_per_key(both, self.keys, ["_age"]).drop("_age")
+
+        self._merge(batch, newer_wins)
 
     def keep_best(self, batch: DataFrame, order: Sequence[str]) -> None:
         """Keep each key's first row under ``order``, whichever batch brings it and how often."""
         self._merge(batch, lambda stored: best_per_key(stored.unionByName(batch), self.keys, order))
 
     def _merge(self, batch: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """``combine`` starts from the stored rows: a stream's own frames lack adaptive execution."""
         batch.persist()
         try:
             touched = self.partitions_of(batch)

@@ -13,6 +13,9 @@ from playtide.operators.dedup import best_per_key, priority_merge
 # Spellings of the flag that mean "collect this game"; so does no flag at all.
 ACTIVE_FLAGS = ("true", "1", "yes")
 
+# Some games by id; ``None`` stands for all active ones.
+Games = Collection[int] | None
+
 
 class InactiveGameError(ValueError):
     """A request named games that are not tracked, or not active."""
@@ -63,7 +66,7 @@ def _override_problems(overrides: Column) -> Column:
     return F.transform(overrides, problem)
 
 
-def active_games(games: DataFrame, requested: Collection[int] | None = None) -> DataFrame:
+def active_games(games: DataFrame, requested: Games = None) -> DataFrame:
     """The games to collect: all active ones, or the ``requested`` ones, which must be active."""
     active = games.where("is_active").select(GAME, "game_name")
     if not requested:

@@ -4,14 +4,13 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from playtide.domain import GAME
-from playtide.functions.columns import named
+from playtide.domain import ARCHIVE, GAME, SCRAPE
+from playtide.functions.columns import computed_once, named
 from playtide.functions.parsing import finite_number, long_month, short_month
 from playtide.operators.dedup import best_per_key
 
 logger = logging.getLogger(__name__)
 
-SCRAPE, ARCHIVE = "steamcharts", "kaggle"
 MONTH_KEY = (GAME, "activity_month")
 FIGURES = ("avg_players", "peak_players", "gain", "gain_percent")
 MONTH_ORDER = tuple(f"{column} DESC" for column in ("fetched_at_utc", *FIGURES))
@@ -28,7 +27,7 @@ def scraped_figures(monthly: DataFrame) -> DataFrame:
     """The typed rows of every scrape. Unreadable labels stay, as a null month."""
     return scraped_months(monthly).select(
         GAME,
-        long_month("month_label").alias("activity_month"),
+        computed_once(long_month("month_label")).alias("activity_month"),
         "month_label",
         *named(
             avg_players=finite_number("avg_players"),
@@ -50,7 +49,7 @@ def stage_monthly_archive(monthly: DataFrame) -> DataFrame:
     return _archived_months(monthly).select(
         GAME,
         *named(
-            activity_month=short_month("month_label"),
+            activity_month=computed_once(short_month("month_label")),
             avg_players=finite_number("avg_players"),
             peak_players=finite_number("peak_players"),
             gain=finite_number("gain"),
@@ -60,17 +59,19 @@ def stage_monthly_archive(monthly: DataFrame) -> DataFrame:
     )
 
 
-def unreadable_archive_months(monthly: DataFrame) -> DataFrame:
-    """Archive labels that name no month, with the number of rows per game and label."""
-    unreadable = _archived_months(monthly).where(short_month("month_label").isNull())
-    return unreadable.groupBy(GAME, "month_label").agg(*named(row_count="count(*)"))
+def unreadable_month_labels(monthly: DataFrame) -> DataFrame:
+    """Labels that name no month, and so never reach the fact, counted per source and game."""
+    unreadable = scraped_months(monthly).where(long_month("month_label").isNull())
+    unreadable = unreadable.union(_archived_months(monthly).where(short_month("month_label").isNull()))
+    return unreadable.groupBy("source", GAME, "month_label").agg(*named(row_count="count(*)"))
 
 
-def warn_of_unreadable_months(unreadable: DataFrame) -> None:
-    """Log how many ``unreadable_archive_months`` there are, if any, with one example."""
-    rows, example = unreadable.selectExpr("sum(row_count)", "min(month_label)").first()
+def warn_of_unreadable_months(unreadable: DataFrame, source: str) -> None:
+    """Log how many ``unreadable_month_labels`` a source has, if any, with one example."""
+    labels = unreadable.where(f"source = '{source}'")
+    rows, example = labels.selectExpr("sum(row_count)", "min(month_label)").first()
     if rows:
-        logger.warning("%d archive row(s) have an unreadable month, such as %r", rows, example)
+        logger.warning("%d row(s) from %s have an unreadable month, such as %r", rows, source, example)
 
 
 def monthly_source_reconciliation(scrape: DataFrame, archive: DataFrame) -> DataFrame:

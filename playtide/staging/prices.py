@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from playtide.domain import GAME
-from playtide.functions.columns import computed_once, named
+from playtide.functions.columns import all_filled, computed_once, named
 from playtide.functions.parsing import iso_instant
 from playtide.operators.dedup import best_per_key
 
@@ -43,7 +43,7 @@ def price_records(fetches: DataFrame) -> DataFrame:
         "fetched_at_utc",
         "source_file",
         "record_no",
-    ).where(" AND ".join(f"{key} IS NOT NULL" for key in PRICE_KEY))
+    ).where(all_filled(*PRICE_KEY))
 
 
 def stage_price_history(fetches: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playtide.domain import ARCHIVE
 from playtide.plans.warehouse import Warehouse
 from playtide.staging.monthly import warn_of_unreadable_months
 
@@ -24,13 +25,13 @@ def stage_monthly_scrape(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_monthly_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived monthly player figures, typed. Unreadable month labels are warned about."""
     warehouse = Warehouse(spark, data_dir)
-    warn_of_unreadable_months(warehouse["unreadable_archive_months"])
+    warn_of_unreadable_months(warehouse["unreadable_month_labels"], ARCHIVE)
     return warehouse["stage_monthly_archive"]
 
 
-def unreadable_archive_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive's month labels that name no month, per game."""
-    return Warehouse(spark, data_dir)["unreadable_archive_months"]
+def unreadable_month_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The month labels that name no month, per source and game."""
+    return Warehouse(spark, data_dir)["unreadable_month_labels"]
 
 
 def monthly_source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from playtide.domain import GAME
-from playtide.functions.columns import named
+from playtide.functions.columns import all_filled, named
 from playtide.operators.dedup import best_per_key, best_samples
 from playtide.operators.frames import estimated_bytes
 
@@ -45,7 +45,7 @@ def best_readings(counts: DataFrame, fold_from_bytes: int = FOLD_FROM_BYTES) ->
 
 
 def _counts(raw: DataFrame, game: str, resolution: str) -> DataFrame:
-    return raw.where("player_count IS NOT NULL").select(
+    return raw.where(all_filled(game, "recorded_at", "player_count")).select(
         *named(steam_app_id=game),
         "recorded_at",
         "player_count",

@@ -256,6 +256,10 @@ def test_the_backfill_cleans_files_and_loads_each_game_once(
     }
     (history / "3.csv").write_text("Time,Playercount\n2018-01-01 00:00,1\n")
     second = backfill.ingest_backfill(str(history), games, zone, instant("2026-10-02"))
-    assert by_game(second, "status", "rows_loaded") == {1: ("skipped", 0), 2: ("skipped", 0), 3: ("success", 1)}
+    assert by_game(second, "status", "rows_loaded") == {
+        1: ("skipped", 0),
+        2: ("skipped", 0),
+        3: ("success", 1),
+    }
     assert zone.read(landing.BACKFILL_READINGS).count() == 4
     assert len(logged(zone)) == 6

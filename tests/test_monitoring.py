@@ -110,7 +110,8 @@ def test_a_run_is_fresh_up_to_exactly_three_hours_after_a_reading(spark):
 def test_blockers_are_listed_in_the_order_of_the_stages(spark):
     passed = ("ingest_prices", "ingest_app_details", "ingest_steamcharts", "dbt_build")
     writes = [stage(name, "05 09:00") for name in passed]
-    writes += [stage("ingest_reviews", "05 09:00", "running"), stage("resolve_ids", "05 09:00", records_out=0)]
+    writes.append(stage("ingest_reviews", "05 09:00", "running"))
+    writes.append(stage("resolve_ids", "05 09:00", records_out=0))
     assert tuples(warehouse(spark, stage_log=writes)["run_readiness"]) == [
         ("r", 3, False, "resolve_ids, ingest_reviews, freshness_check")
     ]

@@ -10,9 +10,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from playtide.operators import dedup, frames, ranking, timeseries
+from playtide.operators.joins import join_lookup
 from playtide.operators.median import aggregate_with_median
 from playtide.session import materialize
-from tests.rows import by_key, day, frame, instant, tuples
+from tests.rows import BROADCAST_LIMIT, by_key, day, frame, instant, session_settings, tuples
 
 few_examples = settings(max_examples=10, deadline=None, derandomize=True, database=None)
 
@@ -143,3 +144,14 @@ def test_small_frames_combine_without_a_join(spark):
     counts = frame(spark, "label STRING, n BIGINT", [("y", 2), ("unlisted", 1)])
     filled = frames.with_all_labels(counts, "label", ["x", "y"], ["n"])
     assert tuples(filled) == [("x", 1, 0), ("y", 2, 2)]
+
+
+@pytest.mark.parametrize("limit", ["-1", "10MB"])
+def test_a_lookup_join_splits_a_hot_key_whether_or_not_it_broadcasts(spark, limit):
+    rows = spark.range(30_000, numPartitions=8).selectExpr("id", "IF(id % 2 = 0, 0, id) AS k")
+    lookup = spark.range(20_000).selectExpr("id AS k", "-id AS v")
+    with session_settings(spark, {BROADCAST_LIMIT: limit, "spark.sql.adaptive.enabled": "false"}):
+        joined = join_lookup(rows, lookup, "k", spread_by="id")
+        sizes = [size for _, size in tuples(joined.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 25_000
+    assert max(sizes) < 7_500

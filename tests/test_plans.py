@@ -8,7 +8,7 @@ import pytest
 from playtide import Warehouse, session
 from playtide.plans.lineage import PLANS
 from playtide.reports.explorer import GAME_SERIES
-from tests.rows import tuples
+from tests.rows import BROADCAST_LIMIT, session_settings, tuples
 
 # Broadcast hints on frames that the calendar or a fixed list bounds.
 HINTED = {"anomaly_breadth", "market_anomalies", "curve_endpoints"}
@@ -36,9 +36,8 @@ def explain(spark, capsys):
         df.explain(mode)
         return capsys.readouterr().out
 
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield physical_plan
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    with session_settings(spark, {BROADCAST_LIMIT: "-1"}):
+        yield physical_plan
 
 
 @pytest.mark.parametrize("name", PLANS)
@@ -55,7 +54,7 @@ def test_no_plan_has_a_step_that_cannot_scale(tiny_build, explain, name):
 def test_copies_are_dropped_before_the_shuffle_and_scans_read_what_they_need(spark, tiny_data, explain):
     plan = explain(Warehouse(spark, tiny_data)["stage_player_counts"], "formatted")
     assert re.search(r"row_number\(\), 1, Partial", plan)
-    assert plan.count("PushedFilters: [IsNotNull(player_count)]") == 2
+    assert len(re.findall(r"PushedFilters: .*IsNotNull\(player_count\)", plan)) == 2
     assert "ingested_at" not in plan
     assert "game_name" not in plan
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from playtide import Warehouse
 from playtide.sources import files, inventory, landing
+from playtide.sources.raw import uploads_and_gaps
 from playtide.sources.tables import KeyedTable, StoredTable
 from tests.rows import frame, instant, tuples
 
@@ -105,3 +106,27 @@ def test_an_upsert_replaces_whole_rows_and_rewrites_only_its_partitions(spark, t
     after = table.manifest()["folders"]
     assert tuples(table.read()) == [(monday, 1), (tuesday, None), (evening, 3), (None, 4)]
     assert [name for name in after if after[name] != before[name]] == ["2026-10-06"]
+
+
+def test_a_folder_of_uploads_is_enough_to_start_from(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        uploads_and_gaps(spark, str(tmp_path))
+    uploads = {
+        "games": 'steam_app_id,game_name,is_active\n1,"A, B",\n2,C,no',
+        "overrides": "steam_app_id,source,source_game_id,status,note\n1,itad,z,matched_manual,\n1,itad,a,,",
+        "release_contexts": "steam_app_id,steam_release_context,context_note\n2,rerelease,again",
+        "app_list": "appid,name\n1,A",
+        "monthly_archive": "month,avg_players,gain,gain_percent,peak_players,name,steam_appid\n"
+        "Sep-25,1.5,-,0.5,3,A,1",
+    }
+    for name, text in uploads.items():
+        (tmp_path / f"{name}.csv").write_text(text)
+    w = Warehouse(spark, str(tmp_path), tables=uploads_and_gaps(spark, str(tmp_path)))
+    assert tuples(w["stage_tracked_games"]) == [
+        (1, "A, B", True, None, 2, 1),
+        (2, "C", False, "rerelease", 0, 0),
+    ]
+    assert tuples(w["source_id_mapping"], "source_game_id") == [("a",)]
+    assert tuples(w["stage_app_list"]) == [(1, "A")]
+    assert tuples(w["stage_monthly_archive"]) == [(1, date(2025, 9, 1), 1.5, 3.0, None, 0.5, True)]
+    assert w["dim_game"].isEmpty()

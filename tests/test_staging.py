@@ -159,9 +159,9 @@ def test_unreadable_archive_months_are_kept_and_reported(spark, caplog):
     archive = [{"steam_app_id": 1, "source": "kaggle", "month_label": label} for label in labels]
     w = warehouse(spark, monthly_players=archive)
     assert w["stage_monthly_archive"].count() == 3
-    assert tuples(w["unreadable_archive_months"]) == [(1, "13-25", 2)]
-    warn_of_unreadable_months(w["unreadable_archive_months"])
-    assert "2 archive row(s)" in caplog.text
+    assert tuples(w["unreadable_month_labels"]) == [("kaggle", 1, "13-25", 2)]
+    warn_of_unreadable_months(w["unreadable_month_labels"], "kaggle")
+    assert "2 row(s) from kaggle" in caplog.text
 
 
 def test_result_files_are_rejected_whole_with_a_reason(spark):
