@@ -1,4 +1,4 @@
-"""Short ways to write lists of columns, sort orders and lookups."""
+"""Short ways to write lists of columns, sort orders, windows and lookups."""
 
 from collections.abc import Mapping, Sequence
 
@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 Expression = Column | str
 
+EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
 
 def as_column(expression: Expression) -> Column:
     """A column as it is, or SQL text as a column."""
@@ -46,6 +48,12 @@ def sort_order(terms: Sequence[str]) -> list[Column]:
     ]
 
 
+def over(keys: Sequence[str], order: Sequence[str] = (), frame: str = "") -> str:
+    """A window clause for SQL text, ordered like ``sort_order``."""
+    ordering = f"ORDER BY {', '.join(f'{term} NULLS LAST' for term in order)}" if order else ""
+    return f"OVER (PARTITION BY {', '.join(keys)} {ordering} {frame})"
+
+
 def lookup(key: Expression, table: Mapping[str, object]) -> Column:
     """The value that a small constant ``table`` holds for ``key``; null for any other key."""
     entries = F.create_map(*(F.lit(item) for entry in table.items() for item in entry))

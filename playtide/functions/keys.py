@@ -3,17 +3,13 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from playtide.functions.columns import Expression, as_column
 
+def surrogate_key(*parts: str) -> Column:
+    """MD5 hex of SQL expressions joined by ``|``; null if any of them is null."""
+    text = " || '|' || ".join(f"CAST({part} AS STRING)" for part in parts)
+    return F.expr(f"md5({text})")
 
-def surrogate_key(first: Expression, *others: Expression) -> Column:
-    """MD5 hex of the parts joined by ``|``; null if any part is null."""
-    pieces = [as_column(first).cast("string")]
-    for part in others:
-        pieces += [F.lit("|"), as_column(part).cast("string")]
-    return F.md5(F.concat(*pieces))
 
-
-def instant_text(instant: Expression) -> Column:
-    """An instant as keys spell it, such as ``2026-09-24 16:05:07.12+00``."""
-    return F.concat(as_column(instant).cast("string"), F.lit("+00"))
+def instant_text(instant: str) -> str:
+    """The part of a key for an instant, which spells it like ``2026-09-24 16:05:07.12+00``."""
+    return f"CAST({instant} AS STRING) || '+00'"

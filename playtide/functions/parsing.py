@@ -4,8 +4,6 @@ Each parser checks the shape of the text first, because Spark's casts accept mor
 mean: ``1d`` and ``NaN`` as numbers, or a bare year or time of day as an instant.
 """
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,11 +30,10 @@ MONTH_NAMES = (
 FIRST_TWO_DIGIT_YEAR = 1969
 
 
-def finite_number(text: Expression) -> Column:
+def finite_number(text: str) -> Column:
     """A double from text with an optional sign and padding."""
-    raw = as_column(text)
-    value = F.when(raw.rlike(DECIMAL_NUMBER), raw).try_cast("double")
-    return F.nullif(F.nullif(value, F.lit(math.inf)), F.lit(-math.inf))
+    value = f"try_cast(IF({text} RLIKE r'{DECIMAL_NUMBER}', {text}, NULL) AS DOUBLE)"
+    return F.expr(f"nullif(nullif({value}, double('inf')), double('-inf'))")
 
 
 def iso_instant(text: Expression) -> Column:

@@ -1,12 +1,9 @@
 """What all collectors share: picking the answer that counts, and logging what came of it."""
 
-import logging
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playtide.bookkeeping import best_effort
 from playtide.domain import GAME, LogTag
 from playtide.functions.columns import named
 from playtide.functions.parsing import complete_json
@@ -14,8 +11,6 @@ from playtide.operators.dedup import best_per_key
 from playtide.operators.frames import scalar
 from playtide.sources.landing import INGESTION_LOG, LandingZone
 
-logger = logging.getLogger(__name__)
-
 RUN_GAME = ["run_at", GAME]
 
 
@@ -51,17 +46,8 @@ def failure_reason(bad_body: str = "'the body is not the expected JSON'") -> str
                     ELSE coalesce(error, 'HTTP ' || http_status, 'no answer') END"""
 
 
-@contextmanager
-def best_effort(what: str) -> Iterator[None]:
-    """Bookkeeping must never cost data: a failure inside is reported and goes no further."""
-    try:
-        yield
-    except Exception:
-        logger.warning("Could not %s; carrying on", what, exc_info=True)
-
-
 def append_ingestion_log(zone: LandingZone, tag: LogTag, outcomes: DataFrame) -> None:
-    """Log one row per outcome. A row's id follows from its content, so reruns can be told."""
+    """Log one row per outcome. A row's id follows from its content, so a rerun's rows are known as copies."""
     with best_effort(f"log the requests of {tag.source}/{tag.stage}"):
         rows = outcomes.select(
             *named(

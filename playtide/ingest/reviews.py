@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtide.domain import GAME, REVIEW_LOG
-from playtide.functions.columns import named
+from playtide.functions.columns import EARLIER_ROWS, named, over
 from playtide.ingest import answers
 from playtide.session import materialize
 from playtide.sources.landing import REVIEW_FETCHES, LandingZone
@@ -21,8 +21,8 @@ REVIEWS_PER_RUN = 1000
 # The cursor that asks for the first page.
 FIRST_CURSOR = "*"
 
-IN_PAGE_ORDER = f"PARTITION BY run_at, {GAME} ORDER BY page_no"
-EARLIER_PAGES = f"OVER ({IN_PAGE_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+IN_PAGE_ORDER = over(answers.RUN_GAME, ["page_no"])
+EARLIER_PAGES = over(answers.RUN_GAME, ["page_no"], EARLIER_ROWS)
 
 
 def assemble_review_pages(
@@ -70,7 +70,7 @@ def _pages_read(responses: DataFrame, games: DataFrame, cap: int) -> DataFrame:
     """
     reachable = (
         answers.latest_answers(responses, SOURCE, paged=True)
-        .selectExpr("*", f"row_number() OVER ({IN_PAGE_ORDER}) AS place")
+        .selectExpr("*", f"row_number() {IN_PAGE_ORDER} AS place")
         .where(f"place <= {cap}")
         .join(games.select(GAME), GAME)
     )
@@ -91,7 +91,7 @@ def _pages_read(responses: DataFrame, games: DataFrame, cap: int) -> DataFrame:
             reviews=flattened,
         ),
     )
-    previous_cursor = f"lag(cursor, 1, '{FIRST_CURSOR}') OVER ({IN_PAGE_ORDER})"
+    previous_cursor = f"lag(cursor, 1, '{FIRST_CURSOR}') {IN_PAGE_ORDER}"
     return (
         pages.select("*", *named(is_last=f"size = 0 OR cursor <=> {previous_cursor}"))
         .select(

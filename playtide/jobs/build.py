@@ -12,9 +12,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playtide.bookkeeping import best_effort
 from playtide.domain import GAME
 from playtide.functions.columns import named
-from playtide.ingest.answers import best_effort
 from playtide.jobs.history import RunHistory
 from playtide.operators.frames import constant_table, empty_table, union_all
 from playtide.parallel import run_together
@@ -70,25 +70,24 @@ class Build:
             raise BuildError(f"Data tests failed: {', '.join(failed)}")
 
 
-def write_tables(
-    warehouse: Warehouse, root: str, names: Sequence[str], seconds: dict[str, float] | None = None
-) -> Warehouse:
-    """Replace each table under ``root``; later ones are made from the stored earlier ones."""
+class TableWriter:
+    """Replaces tables under ``root``, for ``Warehouse.keeping``, and times each write."""
 
-    def write(name: str, table: DataFrame) -> DataFrame:
+    def __init__(self, root: str):
+        self.root = root
+        self.seconds: dict[str, float] = {}
+
+    def __call__(self, name: str, table: DataFrame) -> DataFrame:
         started = time.monotonic()
-        target = StoredTable(warehouse.spark, f"{root}/{name}")
+        target = StoredTable(table.sparkSession, f"{self.root}/{name}")
         stored = target.replace(table, PARTITION_COLUMNS.get(name, ()))
-        if seconds is not None:
-            seconds[name] = time.monotonic() - started
+        self.seconds[name] = time.monotonic() - started
         return stored
 
-    return warehouse.keeping(names, write)
-
 
 def load_hand_kept_lists(warehouse: Warehouse, root: str) -> Warehouse:
     """Store games, overrides and release contexts. Bad overrides are warned about, and kept."""
-    loaded = write_tables(warehouse, root, HAND_KEPT_LISTS)
+    loaded = warehouse.keeping(HAND_KEPT_LISTS, TableWriter(root))
     _, overrides, _ = (loaded[name] for name in HAND_KEPT_LISTS)
     for problem, entries in overrides.groupBy("problem").count().dropna().collect():
         logger.warning("%d override(s) break a rule: %s", entries, problem)
@@ -109,9 +108,9 @@ def build_warehouse(
     Each table changes at once or not at all, so a build that stopped is simply run again. Failed
     data tests are recorded and remove no rows.
     """
-    spark, seconds = warehouse.spark, {}
-    built = write_tables(warehouse, root, BUILT_TABLES, seconds)
-    outcomes, errors = _table_outcomes(built, seconds)
+    spark, writer = warehouse.spark, TableWriter(root)
+    built = warehouse.keeping(BUILT_TABLES, writer)
+    outcomes, errors = _table_outcomes(built, writer.seconds)
     if errors:
         _record(root, outcomes, run_id)
         raise BuildError(f"The build stopped: {errors[0]}") from errors[0]

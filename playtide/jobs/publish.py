@@ -90,7 +90,7 @@ def publish_snapshot(
 
 
 def open_snapshot(spark: SparkSession, root: str) -> Warehouse:
-    """The newest snapshot under ``root``, with every report that needs no private table."""
+    """The newest snapshot under ``root``. Further reports work on it, but see only what is public."""
     manifest = VersionedFolder(spark, root).manifest()
     if not manifest:
         raise FileNotFoundError(f"No snapshot has been published to {root}")

@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playtide.bookkeeping import best_effort
 from playtide.domain import BUILD_STAGE, FAILED
 from playtide.functions.columns import named
 from playtide.ingest import answers, details, monthly_pages, prices, reviews, source_ids
@@ -162,7 +163,7 @@ class _Refresh:
         return template.unionByName(rows, allowMissingColumns=True)
 
     def _log(self, rows: DataFrame) -> None:
-        with answers.best_effort("write the stage history"):
+        with best_effort("write the stage history"):
             writes = rows.select(
                 *named(write_id=f"{time.time_ns()}L", run_id=RUN_ID, flow_name=F.lit(FLOW_NAME)),
                 "stage",

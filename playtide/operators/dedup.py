@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtide.functions.clock import MICROS_PER_HOUR, MICROS_PER_MINUTE, utc_day
-from playtide.functions.columns import named, sort_order
+from playtide.functions.columns import EARLIER_ROWS, named, over
 from playtide.operators.frames import union_all
 
 
@@ -16,15 +16,15 @@ def best_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
     Spark plans this as a group limit on both sides of the shuffle: each input task sends at most
     one row per key, so a key with billions of copies is no burden on the task that receives it.
     """
-    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*sort_order(order)))
-    return df.withColumn("_position", position).where("_position = 1").drop("_position")
+    position = f"row_number() {over(keys, order)} AS _position"
+    return df.selectExpr("*", position).where("_position = 1").drop("_position")
 
 
 def priority_merge(
     sources: Sequence[DataFrame], keys: Sequence[str], order: Sequence[str] = ()
 ) -> DataFrame:
     """Per key, the whole row of the first source that has it; ``order`` decides within a source."""
-    ranked = (source.withColumn("_priority", F.lit(rank)) for rank, source in enumerate(sources))
+    ranked = (source.selectExpr("*", f"{rank} AS _priority") for rank, source in enumerate(sources))
     return best_per_key(union_all(ranked), keys, ["_priority", *order]).drop("_priority")
 
 
@@ -62,15 +62,11 @@ def best_samples(
     blocks = placed.groupBy(series, "_start", *origin).agg(
         *named(_values=f"array({', '.join(slots)})", _filled="bit_or(shiftleft(1L, _slot))")
     )
-    better_origins = (
-        Window.partitionBy("_start", series, "_day")
-        .orderBy(*sort_order(origin_order))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+    better_origins = over(["_start", series, "_day"], origin_order, EARLIER_ROWS)
     return (
         blocks.withColumn("_day", utc_day("timestamp_micros(_start)"))
         .repartition(series, "_day")
-        .withColumn("_taken", F.bit_or("_filled").over(better_origins))
+        .selectExpr("*", f"bit_or(_filled) {better_origins} AS _taken")
         .selectExpr("*", f"posexplode(_values) AS (_slot, {value})")
         .where("getbit(_filled & ~coalesce(_taken, 0), _slot) = 1")
         .withColumn(instant, F.expr(f"timestamp_micros(_start + _slot * {step}L)"))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtide.functions.clock import hours_between
-from playtide.functions.columns import Expression, as_column, named
+from playtide.functions.columns import Expression, as_column, named, over
 
 BIN_DAYS = 32
 
@@ -40,15 +40,15 @@ def forward_fill(
     df: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str]
 ) -> DataFrame:
     """Replace nulls by the last non-null value of the same column and key."""
-    so_far = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    return df.withColumns({name: F.last(name, ignorenulls=True).over(so_far) for name in columns})
+    so_far = over(keys, [order], "ROWS UNBOUNDED PRECEDING")
+    return df.withColumns({name: F.expr(f"last({name}) IGNORE NULLS {so_far}") for name in columns})
 
 
 def with_run_number(df: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
     """Add ``run_number``, shared by disjoint intervals of days that follow without a break."""
-    in_order = Window.partitionBy(*keys).orderBy(start)
-    continues = F.datediff(start, F.lag(end).over(in_order)).eqNullSafe(1)
-    return df.withColumn("run_number", F.count_if(~continues).over(in_order))
+    in_order = over(keys, [start])
+    continues = f"datediff({start}, lag({end}) {in_order}) <=> 1"
+    return df.selectExpr("*", f"count_if(NOT {continues}) {in_order} AS run_number")
 
 
 def join_days_to_intervals(

@@ -234,6 +234,9 @@ PLANS = STAGING | SHORTCUTS | MARTS | REPORTS | MONITORING
 
 # Tables that reach the same inputs by many routes. Those inputs are computed first, and only once.
 SHARED_INPUTS = {
+    "class_counts": (MONTHLY,),
+    "curve_endpoints": (MONTHLY,),
+    "game_profile": (MONTHLY,),
     "baseline_spread": (DAILY, MONTHLY, EPISODES),
     "warehouse_profile": (DAILY, "fact_price_snapshot"),
     "game_question_coverage": (DAILY, MONTHLY, "price_spans"),

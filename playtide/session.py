@@ -30,6 +30,8 @@ SQL_DEFAULTS = {
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     # Split a join's oversized partitions even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A task that writes to a few date folders keeps them open instead of sorting all its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Unlike INT96, this type has min/max statistics, which time filters use to skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A key that comes twice is legal JSON and must not cost the whole document.
