@@ -22,7 +22,7 @@ from playtide.jobs.incremental import ActivityStore
 from playtide.jobs.landed import with_history, with_landed
 from playtide.jobs.refresh import daily_refresh
 from playtide.plans.lineage import PLANS, STAR_SCHEMA
-from playtide.plans.warehouse import Warehouse
+from playtide.plans.warehouse import UnknownTableError, Warehouse
 from playtide.quality.fingerprints import fingerprint_diff, fingerprints
 from playtide.quality.suite import ALL_RULES, BUILD_RULES
 from playtide.session import create_session
@@ -111,8 +111,8 @@ class Commands:
 
     def stream(self) -> bool:
         """Fold the files that have arrived in a folder into a stored table."""
-        name = self.args.name
-        self._show(STREAMS[name](self.spark, self.args.folder, f"{self.args.home}/streams/{name}"))
+        name, source = self.args.name, folds.Arrivals(self.args.folder, self.args.format)
+        self._show(STREAMS[name](self.spark, source, f"{self.args.home}/streams/{name}"))
         return True
 
     def publish(self) -> bool:
@@ -209,7 +209,8 @@ def argument_parser() -> argparse.ArgumentParser:
 
     stream = command("stream")
     stream.add_argument("name", choices=STREAMS)
-    stream.add_argument("folder", help="where the Parquet files arrive")
+    stream.add_argument("folder", help="where the files arrive, such as a feed of the landing zone")
+    stream.add_argument("--format", choices=["parquet", "json"], default="parquet")
 
     fingerprint = command("fingerprint")
     fingerprint.add_argument("name", help="name to store the fingerprints under")
@@ -221,7 +222,8 @@ def argument_parser() -> argparse.ArgumentParser:
     fingerprint.add_argument("--rename", type=_pair, nargs="+", default=[], metavar="OLD=NEW")
 
     show, sql = command("show"), command("sql")
-    show.add_argument("table", choices=sorted([*PLANS, *RAW_SCHEMAS]), metavar="TABLE", help="%(choices)s")
+    tables = sorted([*PLANS, *RAW_SCHEMAS, "data_tests"])
+    show.add_argument("table", choices=tables, metavar="TABLE", help="%(choices)s")
     sql.add_argument("statement", help="SQL with :name parameters")
     sql.add_argument("--param", type=_pair, nargs="+", default=[], metavar="NAME=VALUE")
     for reader in (show, sql):
@@ -236,7 +238,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         commands = Commands(create_session(args.master), args)
         return 0 if getattr(commands, args.command)() else 1
-    except (InactiveGameError, build.BuildError, FileNotFoundError) as error:
+    except (InactiveGameError, build.BuildError, FileNotFoundError, UnknownTableError) as error:
         logger.error("%s", error)
         return 1
 

@@ -1,7 +1,6 @@
 """Building the warehouse: writing its tables, testing them and recording how that went."""
 
 import logging
-import time
 import uuid
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
@@ -9,7 +8,7 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtide.bookkeeping import best_effort
@@ -23,7 +22,7 @@ from playtide.plans.warehouse import Warehouse
 from playtide.quality.rules import Rule, quality_report
 from playtide.quality.suite import BUILD_RULES
 from playtide.session import materialize
-from playtide.sources.tables import StoredTable
+from playtide.sources.tables import Draft, TableSet
 
 logger = logging.getLogger(__name__)
 
@@ -70,34 +69,24 @@ class Build:
             raise BuildError(f"Data tests failed: {', '.join(failed)}")
 
 
-class TableWriter:
-    """Replaces tables under ``root``, for ``Warehouse.keeping``, and times each write."""
-
-    def __init__(self, root: str):
-        self.root = root
-        self.seconds: dict[str, float] = {}
-
-    def __call__(self, name: str, table: DataFrame) -> DataFrame:
-        started = time.monotonic()
-        target = StoredTable(table.sparkSession, f"{self.root}/{name}")
-        stored = target.replace(table, PARTITION_COLUMNS.get(name, ()))
-        self.seconds[name] = time.monotonic() - started
-        return stored
-
-
 def load_hand_kept_lists(warehouse: Warehouse, root: str) -> Warehouse:
     """Store games, overrides and release contexts. Bad overrides are warned about, and kept."""
-    loaded = warehouse.keeping(HAND_KEPT_LISTS, TableWriter(root))
-    _, overrides, _ = (loaded[name] for name in HAND_KEPT_LISTS)
-    for problem, entries in overrides.groupBy("problem").count().dropna().collect():
+    draft = Draft(TableSet(warehouse.spark, f"{root}/lists"))
+    lists = {name: draft.write(name, warehouse[name]) for name in HAND_KEPT_LISTS}
+    draft.commit()
+    for problem, entries in lists["stage_overrides"].groupBy("problem").count().dropna().collect():
         logger.warning("%d override(s) break a rule: %s", entries, problem)
-    return loaded
+    return warehouse.with_tables(lists)
+
+
+def built_tables(spark: SparkSession, root: str) -> TableSet:
+    """Where the builds under ``root`` keep their tables, ``data_tests`` among them."""
+    return TableSet(spark, f"{root}/tables")
 
 
 def with_built_tables(warehouse: Warehouse, root: str) -> Warehouse:
-    """``warehouse`` reading whichever tables have been built under ``root``."""
-    tables = {name: StoredTable(warehouse.spark, f"{root}/{name}") for name in BUILT_TABLES}
-    return warehouse.with_tables({name: t.read for name, t in tables.items() if t.exists()})
+    """``warehouse`` reading the tables of the last build under ``root``, if there was one."""
+    return warehouse.with_tables(built_tables(warehouse.spark, root).tables())
 
 
 def build_warehouse(
@@ -105,12 +94,15 @@ def build_warehouse(
 ) -> Build:
     """Rebuild every table from all raw history, test them, and record the results under ``root``.
 
-    Each table changes at once or not at all, so a build that stopped is simply run again. Failed
-    data tests are recorded and remove no rows.
+    Later tables are made from the stored earlier ones. Readers switch to the new tables only when
+    all are written, so a build that stopped has changed nothing and is simply run again. Failed data
+    tests are recorded and remove no rows.
     """
-    spark, writer = warehouse.spark, TableWriter(root)
-    built = warehouse.keeping(BUILT_TABLES, writer)
-    outcomes, errors = _table_outcomes(built, writer.seconds)
+    spark, draft = warehouse.spark, Draft(built_tables(warehouse.spark, root))
+    built = warehouse.keeping(
+        BUILT_TABLES, lambda name, table: draft.write(name, table, PARTITION_COLUMNS.get(name, ()))
+    )
+    outcomes, errors = _table_outcomes(built, draft.seconds)
     if errors:
         _record(root, outcomes, run_id)
         raise BuildError(f"The build stopped: {errors[0]}") from errors[0]
@@ -118,9 +110,10 @@ def build_warehouse(
         spark,
         [
             lambda: materialize(table_sizes({name: built[name] for name in BUILT_TABLES})),
-            lambda: StoredTable(spark, f"{root}/data_tests").replace(run_data_tests(built, rules)),
+            lambda: draft.write("data_tests", run_data_tests(built, rules)),
         ],
     )
+    draft.commit()
     results = [
         outcomes.join(sizes.selectExpr("table_name AS name", "row_count"), "name"),
         tests.selectExpr("'test' AS resource_type", "rule_name AS name", "status", "failures"),

@@ -1,6 +1,7 @@
 """The public snapshot: only what the sources allow to be passed on."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from playtide.jobs.build import table_sizes
 from playtide.operators.frames import scalar
 from playtide.parallel import run_together
 from playtide.plans.warehouse import Warehouse
-from playtide.sources.tables import VersionedFolder
+from playtide.sources.tables import Draft, TableSet
 
 # An allow-list, so that a new table stays private until it is named here.
 PUBLIC_TABLES = {
@@ -55,20 +56,12 @@ def publish_snapshot(
 
     Readers switch to the new snapshot only when all of it is written.
     """
-    spark = warehouse.spark
-    versions = VersionedFolder(spark, root)
-    previous, folder = versions.manifest(), versions.new_folder()
-
-    def export(name: str, table: DataFrame) -> DataFrame:
-        path = f"{root}/{folder}/{name}"
-        table.write.parquet(path)
-        return spark.read.schema(table.schema).parquet(path)
-
+    draft = Draft(TableSet(warehouse.spark, root))
     unchanged = [name for name in PUBLIC_TABLES if name not in PUBLIC_FORMS]
-    partly = warehouse.keeping(unchanged, export)
+    partly = warehouse.keeping(unchanged, draft.write)
     exported = {name: partly[name] for name in unchanged}
-    jobs = [lambda n=name: export(n, PUBLIC_FORMS[n](partly)) for name in PUBLIC_FORMS]
-    exported.update(zip(PUBLIC_FORMS, run_together(spark, jobs), strict=True))
+    jobs = [partial(draft.write, name, form(partly)) for name, form in PUBLIC_FORMS.items()]
+    exported.update(zip(PUBLIC_FORMS, run_together(warehouse.spark, jobs), strict=True))
 
     fine_days = partly["fact_activity_daily"].where("data_resolution = '5min'")
     withheld = scalar(fine_days, "coalesce(sum(observation_count), 0)")
@@ -83,19 +76,15 @@ def publish_snapshot(
             collection_end=F.lit(warehouse.as_of),
         ),
     )
-    stored = export(MANIFEST_TABLE, manifest)
-    folders = {name: f"{folder}/{name}" for name in (*PUBLIC_TABLES, MANIFEST_TABLE)}
-    versions.commit(previous, folders=folders, as_of=warehouse.as_of.isoformat())
+    stored = draft.write(MANIFEST_TABLE, manifest)
+    draft.commit(as_of=warehouse.as_of.isoformat())
     return stored
 
 
 def open_snapshot(spark: SparkSession, root: str) -> Warehouse:
     """The newest snapshot under ``root``. Further reports work on it, but see only what is public."""
-    manifest = VersionedFolder(spark, root).manifest()
-    if not manifest:
+    snapshots = TableSet(spark, root)
+    if not snapshots.exists():
         raise FileNotFoundError(f"No snapshot has been published to {root}")
-    tables = {
-        name: lambda folder=folder: spark.read.parquet(f"{root}/{folder}")
-        for name, folder in manifest["folders"].items()
-    }
-    return Warehouse(spark, as_of=datetime.fromisoformat(manifest["as_of"]), tables=tables)
+    as_of = datetime.fromisoformat(snapshots.manifest()["as_of"])
+    return Warehouse(spark, as_of=as_of, tables=snapshots.tables())

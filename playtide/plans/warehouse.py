@@ -19,6 +19,10 @@ from playtide.sources.schemas import RAW_SCHEMAS
 Supplied = DataFrame | Callable[[], DataFrame]
 
 
+class UnknownTableError(KeyError):
+    """A table is neither supplied nor derived, nor is there raw data to read it from."""
+
+
 class Warehouse:
     """Tables by name, as in ``Warehouse(spark, data_dir)["discount_effect"]``.
 
@@ -59,7 +63,7 @@ class Warehouse:
             return PLANS[name](self.pinned(*SHARED_INPUTS.get(name, ())))
         if name in RAW_SCHEMAS and self.data_dir is not None:
             return read_raw(self.spark, self.data_dir, name)
-        raise KeyError(f"This warehouse has no table {name!r}")
+        raise UnknownTableError(f"This warehouse has no table {name!r}")
 
     def stored_or(self, name: str, fallback: str) -> DataFrame:
         """Table ``name`` if it has been supplied, otherwise table ``fallback``."""

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtide.domain import GAME
-from playtide.functions.columns import named
+from playtide.functions.columns import computed_once, named
 from playtide.operators.frames import union_all
 from playtide.quality.rules import Tables
 
@@ -63,7 +63,8 @@ def fingerprints(
     for name, rows in tables.items():
         cut_on = CUTOFF_COLUMNS.get(name) if cutoff else None
         if cut_on:
-            rows = rows.where(F.col(cut_on) < F.lit(cutoff).cast(rows.schema[cut_on].dataType))
+            is_early = F.col(cut_on) < F.lit(cutoff).cast(rows.schema[cut_on].dataType)
+            rows = rows.withColumn("_early", computed_once(is_early)).where("_early").drop("_early")
         if without_games and GAME in rows.columns:
             rows = rows.where(~F.col(GAME).isin(*without_games) | F.col(GAME).isNull())
         kept = [column for column in rows.columns if f"{name}.{column}" not in without_columns]

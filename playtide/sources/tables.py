@@ -6,11 +6,14 @@ no file that a reader may be using is ever changed or removed. A table has one w
 """
 
 import json
+import time
 import uuid
 from collections.abc import Callable, Collection, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from playtide.operators.dedup import best_per_key
 from playtide.operators.frames import empty_table
@@ -52,6 +55,13 @@ class VersionedFolder:
         text = json.dumps({**content, "version": version})
         filesystem.create_text(self.spark, f"{self.path}/manifest-{version:010d}.json", text)
 
+    def scan(self, schema: str, folders: Collection[str]) -> DataFrame:
+        """The rows in some data folders, with their columns in the order of ``schema``."""
+        if not folders:
+            return empty_table(self.spark, schema)
+        struct, paths = StructType.fromDDL(schema), (f"{self.path}/{folder}" for folder in folders)
+        return self.spark.read.schema(struct).parquet(*paths).to(struct)
+
 
 class StoredTable(VersionedFolder):
     """A table that is replaced whole."""
@@ -61,21 +71,47 @@ class StoredTable(VersionedFolder):
         manifest = self.manifest()
         if not manifest:
             raise FileNotFoundError(f"No table has been written to {self.path}")
-        return self._scan(manifest["schema"], manifest["folders"].values())
+        return self.scan(manifest["schema"], manifest["folders"].values())
 
-    def replace(self, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def replace(self, df: DataFrame) -> DataFrame:
         """Make ``df`` the whole table, and return it as read back."""
         previous, folder, schema = self.manifest(), self.new_folder(), _schema_text(df)
-        df.write.partitionBy(*partition_by).parquet(f"{self.path}/{folder}")
+        df.write.parquet(f"{self.path}/{folder}")
         self.commit(previous, schema=schema, folders={"all": folder})
-        return self._scan(schema, [folder])
+        return self.scan(schema, [folder])
 
-    def _scan(self, schema: str, folders: Collection[str]) -> DataFrame:
-        empty = empty_table(self.spark, schema)
-        if not folders:
-            return empty
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        return self.spark.read.schema(schema).parquet(*paths).select(*empty.columns)
+
+class TableSet(VersionedFolder):
+    """Tables that are replaced together, so that a reader never sees a mix of old and new."""
+
+    def tables(self) -> dict[str, Callable[[], DataFrame]]:
+        """For each current table, a function that reads it."""
+        manifest = self.manifest()
+        return {
+            name: partial(self.scan, manifest["schemas"][name], [folder])
+            for name, folder in manifest.get("folders", {}).items()
+        }
+
+
+class Draft:
+    """The next version of a ``TableSet``. Several threads may write tables to it."""
+
+    def __init__(self, target: TableSet):
+        self.target, self.previous, self.folder = target, target.manifest(), target.new_folder()
+        self.schemas: dict[str, str] = {}
+        self.seconds: dict[str, float] = {}
+
+    def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Write one table, note how many ``seconds`` that took, and return it as read back."""
+        started, folder = time.monotonic(), f"{self.folder}/{name}"
+        df.write.partitionBy(*partition_by).parquet(f"{self.target.path}/{folder}")
+        self.schemas[name], self.seconds[name] = _schema_text(df), time.monotonic() - started
+        return self.target.scan(self.schemas[name], [folder])
+
+    def commit(self, **notes: object) -> None:
+        """Make the written tables the current ones."""
+        folders = {name: f"{self.folder}/{name}" for name in self.schemas}
+        self.target.commit(self.previous, schemas=self.schemas, folders=folders, **notes)
 
 
 class KeyedTable(StoredTable):
@@ -118,7 +154,7 @@ class KeyedTable(StoredTable):
     def read_partitions(self, partitions: Collection[str], like: DataFrame) -> DataFrame:
         """The stored rows of some partitions; none, with the columns of ``like``, in a new table."""
         stored = self.manifest().get("folders", {})
-        return self._scan(_schema_text(like), [stored[p] for p in partitions if p in stored])
+        return self.scan(_schema_text(like), [stored[p] for p in partitions if p in stored])
 
     def rewrite(self, partitions: Collection[str], rows: DataFrame, **notes: object) -> None:
         """Make ``rows`` the content of ``partitions``. ``notes`` are committed along with them."""

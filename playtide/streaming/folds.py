@@ -1,11 +1,12 @@
 """Four streams, each of which ends up equal to its batch twin.
 
-A call handles the Parquet files that arrived under ``source`` since the last one, then stops and
-returns the table. ``target`` holds that table and the stream's checkpoint. Spark may hand over a
-batch again after a failure, and every merge here gives the same result when it is repeated.
+A call handles the files that arrived since the last one, then stops and returns the table.
+``target`` holds that table and the stream's checkpoint. Spark may hand over a batch again after a
+failure, and every merge here gives the same result when it is repeated.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,111 +16,112 @@ from playtide.functions.columns import named
 from playtide.marts.activity import DAY_STATISTICS, with_completeness
 from playtide.monitoring.ingestion import hourly_outcomes
 from playtide.operators.frames import empty_table, scalar
-from playtide.session import configure
+from playtide.session import configure, session_settings
 from playtide.sources.schemas import RAW_SCHEMAS
 from playtide.sources.tables import KeyedTable, hash_bucket
 from playtide.staging.logs import stage_ingestion_log
 from playtide.staging.prices import PRICE_KEY, PRICE_ORDER, price_records
 from playtide.staging.readings import READING_KEY, READING_ORDER, hourly_counts
 
-# Bounds the work that one failure can cost when there is a backlog.
-FILES_PER_BATCH = 10_000
-
 STAGED_READINGS = f"{GAME} BIGINT, recorded_at TIMESTAMP, player_count BIGINT"
 
 
-def stream_latest_readings(
-    spark: SparkSession, source: str, target: str, files_per_batch: int = FILES_PER_BATCH
-) -> DataFrame:
+@dataclass(frozen=True)
+class Arrivals:
+    """A folder in which files arrive. ``files_per_batch`` bounds what a failure in a backlog costs."""
+
+    folder: str
+    format: str = "parquet"
+    files_per_batch: int | None = 10_000
+
+    def read(self, spark: SparkSession, schema: str) -> DataFrame:
+        """The rows of all files under the folder, as a stream."""
+        reader = configure(spark).readStream.format(self.format).schema(schema)
+        if self.files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        # By default Spark ignores a file that is a week older than the newest, as a copied one may be.
+        return reader.load(self.folder, recursiveFileLookup=True, maxFileAge="36500d")
+
+
+def stream_latest_readings(spark: SparkSession, source: Arrivals, target: str) -> DataFrame:
     """The best hourly reading per game and instant. No file is too late, and no state is kept.
 
     ``dropDuplicates`` would keep the first reading to arrive rather than the corrected one, so the
     stored table itself decides between copies.
     """
     table = KeyedTable(spark, f"{target}/table", READING_KEY, "date(recorded_at)")
-    files = _read_files(spark, source, RAW_SCHEMAS["hourly_readings"], files_per_batch)
-    counts = hourly_counts(files).drop("data_resolution")
+    counts = hourly_counts(source.read(spark, RAW_SCHEMAS["hourly_readings"])).drop("data_resolution")
     return _fold(counts, target, table, lambda batch: table.keep_best(batch, READING_ORDER))
 
 
-def stream_price_changes(
-    spark: SparkSession,
-    source: str,
-    target: str,
-    files_per_batch: int = FILES_PER_BATCH,
-    buckets: int = 16,
-) -> DataFrame:
+def stream_price_changes(spark: SparkSession, source: Arrivals, target: str, buckets: int = 16) -> DataFrame:
     """The distinct price changes, each as its latest fetch reported it, whenever that arrived.
 
     A file spans all dates of one game, so the table is bucketed by game and not by date.
     """
     table = KeyedTable(spark, f"{target}/table", PRICE_KEY, hash_bucket("itad_game_id", buckets))
-    records = price_records(_read_files(spark, source, RAW_SCHEMAS["price_fetches"], files_per_batch))
+    records = price_records(source.read(spark, RAW_SCHEMAS["price_fetches"]))
     return _fold(records, target, table, lambda batch: table.keep_best(batch, PRICE_ORDER))
 
 
 def stream_activity_daily(
     spark: SparkSession,
-    source: str,
+    source: Arrivals,
     target: str,
-    files_per_batch: int | None = None,
     delay_hours: int = 48,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Daily statistics of deduplicated hourly readings, open days included.
 
     A day closes ``delay_hours`` after its end. Its state is then dropped, and a reading that comes
-    later still needs the batch rebuild. So set ``files_per_batch`` only if files are landed in the
-    order of their readings.
+    later still needs the batch rebuild. A backlog is taken as one batch, since its files may be in
+    any order. The first call fixes ``state_partitions``, by default at one per core.
     """
     table = KeyedTable(spark, f"{target}/table", [GAME, "activity_date"], "activity_date")
+    readings = replace(source, files_per_batch=None).read(spark, STAGED_READINGS)
     days = (
-        _read_files(spark, source, STAGED_READINGS, files_per_batch)
-        .withWatermark("recorded_at", f"{delay_hours} hours")
+        readings.withWatermark("recorded_at", f"{delay_hours} hours")
         .groupBy(GAME, F.window("recorded_at", "1 day"))
         .agg(*named(**DAY_STATISTICS, last_recorded_at="max(recorded_at)"))
         .select("*", *named(activity_date="date(window.start)", data_resolution="'hourly'"))
     )
     columns = [*table.keys, *DAY_STATISTICS, "is_complete_day"]
     changes = with_completeness(days).select(*columns, "last_recorded_at")
-    stored = _fold(changes, target, table, table.upsert)
+    partitions = state_partitions or spark.sparkContext.defaultParallelism
+    stored = _fold(changes, target, table, table.upsert, partitions)
     closes_at = F.expr(f"timestamp(activity_date + 1) + INTERVAL {delay_hours} HOURS")
     is_closed = closes_at <= scalar(stored, "max(last_recorded_at)")
     return stored.select(*columns, is_closed.alias("is_closed"))
 
 
-def stream_ingestion_monitor(
-    spark: SparkSession, source: str, target: str, files_per_batch: int = FILES_PER_BATCH
-) -> DataFrame:
+def stream_ingestion_monitor(spark: SparkSession, source: Arrivals, target: str) -> DataFrame:
     """Each monitored source's outcome per clock hour.
 
-    The state is five small rows an hour whatever the traffic, so it needs no watermark and a row
-    counts in its own hour however late it comes.
+    Rows are counted before the shuffle, and the state is five small rows an hour whatever the
+    traffic. So it needs few partitions and no watermark: a row counts however late it comes.
     """
-    table = KeyedTable(
-        spark, f"{target}/table", ["component", "hour_start"], "trunc(hour_start, 'month')"
-    )
-    log = _read_files(spark, source, RAW_SCHEMAS["ingestion_log"], files_per_batch)
-    return _fold(hourly_outcomes(stage_ingestion_log(log)), target, table, table.upsert)
-
-
-def _read_files(spark: SparkSession, source: str, schema: str, per_batch: int | None) -> DataFrame:
-    reader = configure(spark).readStream.schema(schema).option("recursiveFileLookup", True)
-    if per_batch:
-        reader = reader.option("maxFilesPerTrigger", per_batch)
-    # By default Spark ignores a file that is a week older than the newest, as a copied one may be.
-    return reader.option("maxFileAge", "36500d").parquet(source)
+    table = KeyedTable(spark, f"{target}/table", ["component", "hour_start"], "trunc(hour_start, 'month')")
+    log = stage_ingestion_log(source.read(spark, RAW_SCHEMAS["ingestion_log"]))
+    return _fold(hourly_outcomes(log), target, table, table.upsert, state_partitions=4)
 
 
 def _fold(
-    stream: DataFrame, target: str, table: KeyedTable, merge: Callable[[DataFrame], None]
+    stream: DataFrame,
+    target: str,
+    table: KeyedTable,
+    merge: Callable[[DataFrame], None],
+    state_partitions: int | None = None,
 ) -> DataFrame:
-    query = (
+    writer = (
         stream.writeStream.outputMode("update")
         .foreachBatch(lambda batch, _: merge(batch))
         .option("checkpointLocation", f"{target}/checkpoint")
         .trigger(availableNow=True)
-        .start()
     )
+    # A stream copies the session's settings as it starts, and keeps a state store per partition.
+    sizing = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
+    with session_settings(table.spark, sizing):
+        query = writer.start()
     query.awaitTermination()
     if not table.exists():
         return empty_table(table.spark, stream.schema.toNullable().toDDL())

@@ -1,7 +1,6 @@
 """Building small frames and reading them back. All rows in these tests are made up for them."""
 
 import json
-from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 from functools import partial
 
@@ -17,17 +16,6 @@ RUN = "2026-10-01T09:00:00Z"
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: dict[str, str]):
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in settings:
-            spark.conf.unset(key)
-
-
 def day(number: int) -> date:
     return DAY_ZERO + timedelta(days=number)
 

@@ -65,7 +65,7 @@ def test_reports_over_a_built_warehouse_need_no_raw_data(spark, tiny_data, tiny_
         assert_matches_sql(stored[name], plain_sql.statement(name), tiny_data)
 
 
-def test_a_table_that_fails_skips_only_those_made_of_it(spark, tmp_path):
+def test_a_table_that_fails_skips_those_made_of_it_and_nothing_is_switched(spark, tmp_path):
     broken = warehouse(spark, [1]).with_tables({"price_fetches": refuse})
     with pytest.raises(build.BuildError, match="storage is away"):
         build.build_warehouse(broken, str(tmp_path))
@@ -74,6 +74,7 @@ def test_a_table_that_fails_skips_only_those_made_of_it(spark, tmp_path):
     assert status["fact_price_snapshot"] == "error"
     assert status["fact_price_daily"] == status["discount_typical"] == "skipped"
     assert status["dim_game"] == status["activity_health"] == "success"
+    assert not build.built_tables(spark, str(tmp_path)).exists()
 
 
 def test_the_refresh_builds_as_of_the_last_good_run_and_can_be_rerun(spark, tmp_path):

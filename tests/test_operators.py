@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from playtide.operators import dedup, frames, ranking, timeseries
 from playtide.operators.joins import join_lookup
 from playtide.operators.median import aggregate_with_median
-from playtide.session import materialize
-from tests.rows import BROADCAST_LIMIT, by_key, day, frame, instant, session_settings, tuples
+from playtide.session import materialize, session_settings
+from tests.rows import BROADCAST_LIMIT, by_key, day, frame, instant, tuples
 
 few_examples = settings(max_examples=10, deadline=None, derandomize=True, database=None)
 

@@ -8,7 +8,7 @@ import pytest
 from playtide import Warehouse, session
 from playtide.plans.lineage import PLANS
 from playtide.reports.explorer import GAME_SERIES
-from tests.rows import BROADCAST_LIMIT, session_settings, tuples
+from tests.rows import BROADCAST_LIMIT, tuples
 
 # Broadcast hints on frames that the calendar or a fixed list bounds.
 HINTED = {"anomaly_breadth", "market_anomalies", "curve_endpoints"}
@@ -36,7 +36,7 @@ def explain(spark, capsys):
         df.explain(mode)
         return capsys.readouterr().out
 
-    with session_settings(spark, {BROADCAST_LIMIT: "-1"}):
+    with session.session_settings(spark, {BROADCAST_LIMIT: "-1"}):
         yield physical_plan
 
 

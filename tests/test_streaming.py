@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from playtide import Warehouse
+from playtide.sources.landing import PRICE_FETCHES, LandingZone
 from playtide.sources.tables import KeyedTable
 from playtide.streaming import folds
 from tests.rows import tuples
@@ -13,7 +14,7 @@ from tests.rows import tuples
 def deliver(spark, tmp_path):
     def land_and_run(fold, rows, **options):
         rows.repartition(2).write.mode("append").parquet(f"{tmp_path}/landed")
-        return fold(spark, f"{tmp_path}/landed", f"{tmp_path}/target", **options)
+        return fold(spark, folds.Arrivals(f"{tmp_path}/landed", **options), f"{tmp_path}/target")
 
     return land_and_run
 
@@ -34,10 +35,12 @@ def test_readings_may_come_late_and_twice(deliver, batch):
     assert_same_rows(streamed, batch["stage_hourly_counts"].drop("data_resolution"))
 
 
-def test_the_latest_price_fetch_wins_even_if_it_comes_first(deliver, batch):
-    fetches = batch["price_fetches"]
-    deliver(folds.stream_price_changes, fetches.where("fetched_at_utc >= '2026-10-01'"))
-    streamed = deliver(folds.stream_price_changes, fetches.where("fetched_at_utc < '2026-10-01'"))
+def test_the_latest_landed_price_fetch_wins_even_if_it_comes_first(spark, batch, tmp_path):
+    zone = LandingZone(spark, str(tmp_path))
+    source = folds.Arrivals(zone.path(PRICE_FETCHES), PRICE_FETCHES.format)
+    for period in (">= '2026-10-01'", "< '2026-10-01'"):
+        zone.append(PRICE_FETCHES, batch["price_fetches"].where(f"fetched_at_utc {period}"))
+        streamed = folds.stream_price_changes(spark, source, f"{tmp_path}/target")
     assert_same_rows(streamed, batch["stage_price_history"])
 
 
@@ -71,4 +74,5 @@ def test_a_batch_that_is_handed_over_again_is_not_counted_twice(deliver, batch,
 
 def test_a_stream_without_files_gives_an_empty_table(spark, tmp_path):
     (tmp_path / "landed").mkdir()
-    assert folds.stream_activity_daily(spark, f"{tmp_path}/landed", f"{tmp_path}/target").isEmpty()
+    nothing = folds.Arrivals(f"{tmp_path}/landed")
+    assert folds.stream_activity_daily(spark, nothing, f"{tmp_path}/target").isEmpty()
