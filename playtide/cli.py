@@ -9,6 +9,7 @@ import logging
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ from playtide.ingest.backfill import ingest_backfill
 from playtide.ingest.source_ids import ingest_source_ids
 from playtide.jobs import build, publish
 from playtide.jobs.history import RunHistory
-from playtide.jobs.incremental import ActivityStore
+from playtide.jobs.incremental import ActivityStore, BatchOrderError
 from playtide.jobs.landed import with_history, with_landed
 from playtide.jobs.refresh import daily_refresh
 from playtide.plans.lineage import PLANS, STAR_SCHEMA
@@ -50,6 +51,16 @@ STREAMS = {
 }
 READING_FEEDS = {"hourly_readings": hourly_counts, "backfill_readings": backfill_counts}
 
+# Their message says it all, so they are reported without a traceback.
+EXPECTED_ERRORS = (
+    AnalysisException,
+    BatchOrderError,
+    build.BuildError,
+    FileNotFoundError,
+    InactiveGameError,
+    UnknownTableError,
+)
+
 
 class Commands:
     """The commands, each a method that returns whether all is well."""
@@ -238,7 +249,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         commands = Commands(create_session(args.master), args)
         return 0 if getattr(commands, args.command)() else 1
-    except (InactiveGameError, build.BuildError, FileNotFoundError, UnknownTableError) as error:
+    except EXPECTED_ERRORS as error:
         logger.error("%s", error)
         return 1
 

@@ -2,11 +2,9 @@
 
 import logging
 import uuid
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +17,7 @@ from playtide.operators.frames import constant_table, empty_table, union_all
 from playtide.parallel import run_together
 from playtide.plans.lineage import STAR_SCHEMA
 from playtide.plans.warehouse import Warehouse
-from playtide.quality.rules import Rule, quality_report
+from playtide.quality.rules import Rule, run_data_tests
 from playtide.quality.suite import BUILD_RULES
 from playtide.session import materialize
 from playtide.sources.tables import Draft, TableSet
@@ -110,7 +108,7 @@ def build_warehouse(
         spark,
         [
             lambda: materialize(table_sizes({name: built[name] for name in BUILT_TABLES})),
-            lambda: draft.write("data_tests", run_data_tests(built, rules)),
+            lambda: draft.write("data_tests", run_data_tests(spark, built, rules)),
         ],
     )
     draft.commit()
@@ -122,19 +120,6 @@ def build_warehouse(
     return Build(built, sizes, tests)
 
 
-def run_data_tests(warehouse: Warehouse, rules: Sequence[Rule]) -> DataFrame:
-    """Evaluate ``rules`` now, as one job per table rather than one plan of hundreds of stages."""
-    by_table = defaultdict(list)
-    for rule in rules:
-        by_table[rule.table].append(rule)
-
-    def test(table_rules: Sequence[Rule]) -> DataFrame:
-        return materialize(quality_report(warehouse.spark, warehouse, table_rules))
-
-    jobs = [partial(test, table_rules) for table_rules in by_table.values() or [[]]]
-    return union_all(run_together(warehouse.spark, jobs)).hint("rebalance")
-
-
 def table_sizes(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows and distinct games of each table; ``games`` is null for a table without that column."""
     has_games = {name: GAME in table.columns for name, table in tables.items()}

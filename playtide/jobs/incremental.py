@@ -14,6 +14,10 @@ from playtide.staging.readings import READING_KEY, best_readings
 GAME_DAY = [GAME, "activity_date"]
 
 
+class BatchOrderError(ValueError):
+    """A batch came before the one that it has to follow."""
+
+
 class ActivityStore:
     """Deduplicated readings and their daily statistics under ``root``.
 
@@ -44,7 +48,7 @@ class ActivityStore:
         if batch_no < expected:
             return
         if batch_no > expected:
-            raise ValueError(f"Batch {batch_no} cannot be applied before batch {expected}")
+            raise BatchOrderError(f"Batch {batch_no} cannot be applied before batch {expected}")
 
         batch = join_lookup(counts, games.select(GAME), GAME, spread_by="recorded_at")
         day = utc_day("recorded_at").alias("activity_date")

@@ -5,17 +5,23 @@ from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import KW_ONLY, dataclass
+from functools import partial
+from itertools import chain
 from typing import ClassVar, Protocol
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from playtide.bookkeeping import best_effort
 from playtide.functions.columns import named
 from playtide.operators.frames import constant_table, empty_table, union_all
+from playtide.parallel import run_together
 
 logger = logging.getLogger(__name__)
 
+FAILURE_COUNTS = "rule_name STRING, failures BIGINT"
+
 
 class Tables(Protocol):
     """Anything that gives a frame for a table's name, such as a ``Warehouse`` or a dict."""
@@ -28,6 +34,8 @@ class Rule(ABC):
     """A test of ``column``, a SQL expression, on the rows of ``table`` that match ``where``."""
 
     kind: ClassVar[str]
+    # The aggregate that turns the violations into a number of failures.
+    tally: ClassVar[str] = "count(*)"
 
     table: str
     column: str
@@ -45,10 +53,6 @@ class Rule(ABC):
     def violations(self, tables: Tables) -> DataFrame:
         """The rows or keys that break the rule, for someone who has to fix them."""
 
-    def failures(self, tables: Tables) -> DataFrame:
-        """One row with the number of ``failures``."""
-        return self.violations(tables).agg(*named(failures="count(*)"))
-
     def _rows(self, tables: Tables) -> DataFrame:
         return tables[self.table].where(self.where)
 
@@ -114,37 +118,59 @@ class Known(Rule):
     """Every filled value occurs in the same column of ``parent``. Each row without one fails."""
 
     kind = "relationship"
+    tally = "coalesce(sum(orphans), 0)"
     parent: str
 
     def violations(self, tables: Tables) -> DataFrame:
         keys = self._rows(tables).groupBy(self.column).agg(*named(orphans="count(*)")).dropna()
         return keys.join(tables[self.parent].select(self.column), self.column, "left_anti")
 
-    def failures(self, tables: Tables) -> DataFrame:
-        return self.violations(tables).agg(*named(failures="coalesce(sum(orphans), 0)"))
-
 
 def quality_report(spark: SparkSession, tables: Tables, rules: Sequence[Rule]) -> DataFrame:
     """One row per rule with its ``failures`` and a ``status`` of pass, warn or fail.
 
-    A rule that names a missing table or column has the status ``error`` and stops no other.
+    This is one lazy plan, in which tables that are made of the same inputs share their shuffles. A
+    rule that names a missing table or column has the status ``error`` and stops no other.
     """
-    if len({rule.rule_name for rule in rules}) < len(rules):
-        raise ValueError("Two rules have the same name")
-    counts = [empty_table(spark, "rule_name STRING, failures BIGINT")]
-    row_rules = defaultdict(list)
+    return _judged(rules, _count_failures(spark, tables, rules))
+
+
+def run_data_tests(spark: SparkSession, tables: Tables, rules: Sequence[Rule]) -> DataFrame:
+    """``quality_report`` for many rules: computed now, as one job per table.
+
+    Only one count per rule comes back. A table that cannot be read fails its own rules alone.
+    """
+
+    def test(table: str) -> list[Row]:
+        with best_effort(f"test {table}"):
+            return _count_failures(spark, tables, [r for r in rules if r.table == table]).collect()
+        return []
+
+    jobs = [partial(test, table) for table in dict.fromkeys(rule.table for rule in rules)]
+    counts = chain.from_iterable(run_together(spark, jobs))
+    return _judged(rules, constant_table(spark, counts, FAILURE_COUNTS))
+
+
+def _count_failures(spark: SparkSession, tables: Tables, rules: Sequence[Rule]) -> DataFrame:
+    counts, row_rules = [empty_table(spark, FAILURE_COUNTS)], defaultdict(list)
     for rule in rules:
         try:
-            if isinstance(rule, RowRule):
-                rule.violations(tables)
-                row_rules[rule.table].append(rule)
-            else:
-                counts.append(rule.failures(tables).withColumn("rule_name", F.lit(rule.rule_name)))
+            violations = rule.violations(tables)
         except (AnalysisException, KeyError) as error:
             logger.error("Rule %s cannot be evaluated: %s", rule.rule_name, error)
-    counts += [_row_failures(tables[table], shared) for table, shared in row_rules.items()]
+            continue
+        if isinstance(rule, RowRule):
+            row_rules[rule.table].append(rule)
+        else:
+            counts.append(violations.agg(*named(rule_name=F.lit(rule.rule_name), failures=rule.tally)))
+    return union_all(counts + [_row_failures(tables[name], shared) for name, shared in row_rules.items()])
+
+
+def _judged(rules: Sequence[Rule], counts: DataFrame) -> DataFrame:
+    if len({rule.rule_name for rule in rules}) < len(rules):
+        raise ValueError("Two rules have the same name")
     declared = constant_table(
-        spark,
+        counts.sparkSession,
         [(rule.rule_name, rule.table, rule.kind, rule.severity) for rule in rules],
         "rule_name STRING, table_name STRING, kind STRING, severity STRING",
     )
@@ -152,7 +178,7 @@ def quality_report(spark: SparkSession, tables: Tables, rules: Sequence[Rule]) -
                      WHEN failures = 0 THEN 'pass'
                      WHEN severity = 'warn' THEN 'warn'
                      ELSE 'fail' END"""
-    return declared.join(union_all(counts), "rule_name", "left").select("*", *named(status=status))
+    return declared.join(counts, "rule_name", "left").select("*", *named(status=status))
 
 
 def _row_failures(rows: DataFrame, rules: Sequence[RowRule]) -> DataFrame:

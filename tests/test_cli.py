@@ -28,6 +28,28 @@ def test_a_report_is_printed(run, capsys):
     assert "steamcharts_monthly" in capsys.readouterr().out
 
 
+def test_a_build_keeps_its_tables_and_findings_although_a_data_test_failed(run, capsys, caplog):
+    assert run("show", "data_tests") == 1
+    assert run("build") == 1
+    assert "Data tests failed" in caplog.text
+    capsys.readouterr()
+    assert run("show", "data_tests") == 0
+    assert "game_name_filled" in capsys.readouterr().out
+
+
+def test_batches_are_merged_in_order(run, tiny_data, caplog):
+    batch = ("hourly_readings", f"{tiny_data}/hourly_readings.parquet")
+    assert run("merge", "1", *batch) == 0
+    assert run("merge", "3", *batch) == 1
+    assert "before batch 2" in caplog.text
+
+
+def test_a_stream_follows_what_a_collector_lands(run, tmp_path, capsys):
+    run("collect", "prices")
+    assert run("stream", "prices", f"{tmp_path}/landing/price_history", "--format", "json") == 0
+    assert "Main Store" in capsys.readouterr().out
+
+
 def test_an_unknown_game_is_refused(run, caplog):
     assert run("collect", "details", "--games", "5") == 1
     assert "not active: [5]" in caplog.text

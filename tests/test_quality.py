@@ -7,7 +7,7 @@ from playtide import Warehouse, plain_sql
 from playtide.jobs import queries as jobs
 from playtide.plans.lineage import STAR_SCHEMA
 from playtide.quality import duplicates, fingerprints, queries
-from playtide.quality.rules import Accepted, InRange, Known, NotNull, Unique, quality_report
+from playtide.quality.rules import Accepted, InRange, Known, NotNull, Unique, quality_report, run_data_tests
 from playtide.quality.suite import ALL_RULES
 from tests.compare import run_sql
 from tests.rows import by_key, frame, instant, tuples
@@ -53,6 +53,12 @@ def test_every_kind_of_rule_counts_its_failures_and_a_broken_rule_stops_no_other
         quality_report(spark, tables, [rules[0], rules[0]])
 
 
+def test_a_table_that_cannot_be_read_fails_only_its_own_rules(spark):
+    tables = {"good": spark.range(3), "bad": spark.range(3).selectExpr("raise_error(string(id)) = 1 AS id")}
+    report = run_data_tests(spark, tables, [Unique("good", "id"), Unique("bad", "id")])
+    assert by_key(report, "table_name", "status") == {"good": "pass", "bad": "error"}
+
+
 def test_the_full_suite_evaluates_every_rule_and_finds_the_known_faults(spark, small_data):
     report = jobs.full_data_test_suite(spark, small_data)
     failures = by_key(report, "rule_name", "failures")
