@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from playtide.domain import BACKFILL_LOG, GAME
 from playtide.functions.columns import computed_once, named
 from playtide.ingest.answers import append_ingestion_log
+from playtide.operators.joins import join_lookup
 from playtide.session import materialize
 from playtide.sources.files import list_files, scan_csv
 from playtide.sources.landing import BACKFILL_READINGS, BACKFILL_RECEIPTS, LandingZone
@@ -44,7 +45,8 @@ def read_history(files: DataFrame, history_dir: str) -> DataFrame:
     paths = [path for (path,) in files.select("file").limit(MAX_NAMED_FILES + 1).collect()]
     games = files.select("file_path", GAME)
     if len(paths) > MAX_NAMED_FILES:
-        return scan_csv(files.sparkSession, history_dir, HISTORY_SCHEMA).join(games, "file_path")
+        everything = scan_csv(files.sparkSession, history_dir, HISTORY_SCHEMA)
+        return join_lookup(everything, games, "file_path", spread_by="time, playercount")
     return scan_csv(files.sparkSession, paths, HISTORY_SCHEMA).join(F.broadcast(games), "file_path")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from playtide.domain import GAME
 from playtide.functions.clock import utc_day
 from playtide.marts.activity import DAY_KEY, DAY_STATISTICS, activity_daily
-from playtide.operators.joins import join_lookup
+from playtide.marts.games import with_game_key
 from playtide.session import materialize
 from playtide.sources.tables import KeyedTable
 from playtide.staging.readings import READING_KEY, best_readings
@@ -19,7 +19,7 @@ class BatchOrderError(ValueError):
 
 
 class ActivityStore:
-    """Deduplicated readings and their daily statistics under ``root``.
+    """Deduplicated readings of all games, and daily statistics of those in scope, under ``root``.
 
     Both tables are partitioned by ``period``: ``day``, ``week``, ``month`` or ``year``. Choose it
     so that a usual batch touches few partitions, and keep it for the life of the store.
@@ -39,7 +39,7 @@ class ActivityStore:
         return self.daily.manifest().get("last_batch", 0)
 
     def apply(self, batch_no: int, counts: DataFrame, games: DataFrame) -> None:
-        """Merge a batch of ``hourly_counts`` or ``backfill_counts`` for the ``games`` in scope.
+        """Merge a batch of ``hourly_counts`` or ``backfill_counts``, and redo its days of ``games``.
 
         Batches are numbered from 1. A finished one is ignored, and one that stopped between the two
         tables is safe to repeat, so after a failure the caller can start from any earlier batch.
@@ -50,16 +50,15 @@ class ActivityStore:
         if batch_no > expected:
             raise BatchOrderError(f"Batch {batch_no} cannot be applied before batch {expected}")
 
-        batch = join_lookup(counts, games.select(GAME), GAME, spread_by="recorded_at")
         day = utc_day("recorded_at").alias("activity_date")
-        days = materialize(batch.select(GAME, day).distinct())
+        days = materialize(counts.select(GAME, day).distinct())
         periods = self.daily.partitions_of(days)
-        both = self.readings.read_partitions(periods, like=batch).unionByName(batch)
+        both = self.readings.read_partitions(periods, like=counts).unionByName(counts)
         self.readings.rewrite(periods, best_readings(both))
 
-        stored = self.readings.read_partitions(periods, like=batch)
+        stored = self.readings.read_partitions(periods, like=counts)
         touched = stored.select("*", day).join(days, GAME_DAY, "left_semi")
-        fresh = activity_daily(touched).select(
+        fresh = with_game_key(activity_daily(touched), games).select(
             *DAY_KEY, *DAY_STATISTICS, "is_complete_day", F.lit(batch_no).alias("last_batch")
         )
         # Whole game-days are replaced, because a resolution can lose all its readings to the other.

@@ -29,6 +29,9 @@ class Warehouse:
     A table is planned from the raw tables in ``data_dir`` unless it is among ``tables``, which is
     how stored results, newly landed files or frames from any other source take its place. Nothing
     looks at the wall clock: "now" is always ``as_of``.
+
+    Most tables are lazy. One that reads an intermediate result twice, as a median or rank over all
+    games does, checkpoints that result when the table is first asked for.
     """
 
     def __init__(

@@ -5,6 +5,7 @@ import threading
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -79,13 +80,16 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
-    context = spark.sparkContext
+    context, named = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
     with _checkpoint_setup:
-        if context.getCheckpointDir() is None:
-            root = spark.conf.get("spark.checkpoint.dir", None)
-            if root is None and not context.master.startswith("local"):
+        current = context.getCheckpointDir()
+        if named:
+            if current is None or urlsplit(named).path not in current:
+                context.setCheckpointDir(named)
+        elif current is None:
+            if not context.master.startswith("local"):
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-            context.setCheckpointDir(root or tempfile.mkdtemp(prefix="playtide-"))
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="playtide-"))
     return context.getCheckpointDir()
 
 
