@@ -2,6 +2,7 @@
 
 from collections.abc import Collection, Mapping, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,9 @@ from pyspark.sql import functions as F
 from playtide.domain import GAME
 from playtide.functions.columns import computed_once, named
 from playtide.operators.frames import union_all
+from playtide.parallel import run_together
 from playtide.quality.rules import Tables
+from playtide.session import materialize
 
 # The tables that grow as time passes, and the column on which they are cut for a comparison.
 CUTOFF_COLUMNS = {
@@ -92,11 +95,16 @@ def fingerprint_diff(
 
 
 def compare_builds(
-    before: Tables, after: Tables, names: Sequence[str], without_games: Collection[int] = ()
+    spark: SparkSession,
+    before: Tables,
+    after: Tables,
+    names: Sequence[str],
+    without_games: Collection[int] = (),
 ) -> DataFrame:
     """``fingerprint_diff`` of the same tables in two builds, such as before and after a replay."""
-    prints = (
-        fingerprints({name: build[name] for name in names}, without_games=without_games)
-        for build in (before, after)
-    )
-    return fingerprint_diff(*prints)
+
+    def take(build: Tables) -> DataFrame:
+        tables = {name: build[name] for name in names}
+        return materialize(fingerprints(tables, without_games=without_games))
+
+    return fingerprint_diff(*run_together(spark, [partial(take, before), partial(take, after)]))

@@ -145,5 +145,15 @@ def test_landing_everything_twice_in_another_order_changes_nothing(spark, tiny_d
     fetched = ("price_fetches", "review_fetches", "detail_fetches", "critic_fetches")
     names = ("hourly_readings", "backfill_readings", "monthly_players", *fetched)
     replayed = w.with_tables({name: w[name].union(w[name]).repartition(5) for name in names})
-    verdicts = fingerprints.compare_builds(tiny_build.warehouse, replayed, STAR_SCHEMA)
+    verdicts = fingerprints.compare_builds(spark, tiny_build.warehouse, replayed, STAR_SCHEMA)
+    assert by_key(verdicts, "table_name", "verdict") == dict.fromkeys(STAR_SCHEMA, "identical")
+
+
+def test_tracking_one_more_game_leaves_the_others_unchanged(spark, tiny_data, tiny_build):
+    w, built = Warehouse(spark, tiny_data), tiny_build.warehouse
+    (game,) = tuples(built["dim_game"], "min(steam_app_id)")[0]
+    before = w.with_tables({"tracked_games": w["tracked_games"].where(f"steam_app_id != {game}")})
+    with_game = fingerprints.compare_builds(spark, before, built, ["dim_game"])
+    assert tuples(with_game, "verdict") == [("resized",)]
+    verdicts = fingerprints.compare_builds(spark, before, built, STAR_SCHEMA, without_games=[game])
     assert by_key(verdicts, "table_name", "verdict") == dict.fromkeys(STAR_SCHEMA, "identical")
