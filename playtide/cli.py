@@ -149,7 +149,8 @@ class Commands:
 
     def show(self) -> bool:
         """Show any table or report, or write it with --output."""
-        return self._deliver(self._current()[self.args.table])
+        table = self._current()[self.args.table]
+        return self._deliver(table.orderBy("position") if "position" in table.columns else table)
 
     def sql(self) -> bool:
         """Run SQL over the tables and reports, or write its result with --output."""

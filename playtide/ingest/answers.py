@@ -62,4 +62,5 @@ def append_ingestion_log(zone: LandingZone, tag: LogTag, outcomes: DataFrame) ->
             *named(rows_affected="try_cast(rows_affected AS INT)"),
         )
         identity = F.to_json(F.struct(F.unix_micros("run_timestamp"), *rows.columns))
-        zone.append(INGESTION_LOG, rows.select(F.md5(identity).alias("run_id"), "*"))
+        identified = rows.select(F.md5(identity).alias("run_id"), "*")
+        zone.append(INGESTION_LOG, identified, writer=f"{tag.source}-{tag.stage}")

@@ -39,14 +39,14 @@ def extract_monthly_tables(responses: DataFrame, games: DataFrame) -> DataFrame:
     flaw = """IF(array_size(tables) = 1,
                  'unexpected headers: ' || array_join(headers, ', '),
                  'expected one table, found ' || coalesce(array_size(tables), 0))"""
-    judged = pages.select(
+    checked = pages.select(
         "*", *named(status=f"IF({is_sound}, 'success', IF(http_status = 404, 'not_found', 'failed'))")
     )
     rows = elements("IF(status = 'success', tables[0], '')", "tr")
     cell_rows = F.filter(
         F.transform(rows, lambda row: element_texts(row, "td")), lambda cells: F.size(cells) > 0
     )
-    return judged.withColumn("cell_rows", cell_rows).select(
+    return checked.withColumn("cell_rows", cell_rows).select(
         *answers.RUN_GAME,
         "status",
         "http_status",

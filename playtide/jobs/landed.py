@@ -13,17 +13,17 @@ from playtide.sources.landing import INGESTION_LOG, RAW_FEEDS, LandingZone
 
 def with_landed(warehouse: Warehouse, zone: LandingZone, until: datetime | None = None) -> Warehouse:
     """``warehouse`` with the zone's files, leaving out those of runs later than ``until``."""
-    tables = {}
-    for name, feed in RAW_FEEDS.items():
-        if not zone.holds(feed):
-            continue
-        rows = zone.read(feed)
+
+    def extended(name: str) -> DataFrame:
+        rows = zone.read(RAW_FEEDS[name])
         if until:
             rows = rows.where(F.col("run_at").isNull() | (F.col("run_at") <= until))
-        if feed is INGESTION_LOG:
+        if RAW_FEEDS[name] is INGESTION_LOG:
             rows = rows.dropDuplicates(["run_id"])
-        tables[name] = partial(_extended, warehouse, name, rows.drop("run_at", "landed_date"))
-    return warehouse.with_tables(tables)
+        return _extended(warehouse, name, rows.drop("run_at", "landed_date"))
+
+    landed = [name for name, feed in RAW_FEEDS.items() if zone.holds(feed)]
+    return warehouse.with_tables({name: partial(extended, name) for name in landed})
 
 
 def with_history(warehouse: Warehouse, history: RunHistory) -> Warehouse:

@@ -86,11 +86,11 @@ class _Refresh:
         return counts.select("*", *named(error_message=problem))
 
     def _collect(self, ingest: Callable[..., DataFrame], runs: DataFrame) -> DataFrame:
-        return _judge_outcomes(runs, ingest(self.responses, self.games, self.zone))
+        return _rate_outcomes(runs, ingest(self.responses, self.games, self.zone))
 
     def _collect_prices(self, runs: DataFrame) -> DataFrame:
         outcomes = prices.ingest_price_histories(self.responses, self.resolved, self.zone)
-        return _judge_outcomes(runs, outcomes)
+        return _rate_outcomes(runs, outcomes)
 
     def _check_freshness(self, runs: DataFrame) -> DataFrame:
         hourly = with_landed(self.warehouse, self.zone)["hourly_readings"]
@@ -184,7 +184,7 @@ def _count_per_run(runs: DataFrame, rows: DataFrame, **conditions: str) -> DataF
     return runs.join(rows.groupBy("run_at").agg(*counts), "run_at", "left").fillna(0)
 
 
-def _judge_outcomes(runs: DataFrame, outcomes: DataFrame) -> DataFrame:
+def _rate_outcomes(runs: DataFrame, outcomes: DataFrame) -> DataFrame:
     """One failed game fails the stage, so that no build sees a half-refreshed source."""
     counts = _count_per_run(
         runs, outcomes, games="true", good="status = 'success'", bad=f"status IN {FAILED}"

@@ -9,7 +9,7 @@ from playtide.domain import GAME, HOURLY_COMPONENT
 from playtide.functions.clock import hours_between
 from playtide.functions.columns import named
 from playtide.operators.dedup import best_per_key
-from playtide.operators.frames import union_all
+from playtide.operators.frames import scalar, union_all
 from playtide.operators.timeseries import long_gaps
 from playtide.staging.monthly import scraped_months
 from playtide.staging.readings import hourly_counts
@@ -81,10 +81,11 @@ def hourly_freshness_check(
 
 def fresh_runs(runs: DataFrame, hourly: DataFrame, max_hours: int = MAX_SILENCE_HOURS) -> DataFrame:
     """The ``runs`` for which the feed recorded anything in the ``max_hours`` up to ``run_at``."""
-    hours = hourly.groupBy(*named(feed_hour="date_trunc('hour', recorded_at)")).agg(
+    since = f"run_at - INTERVAL {max_hours} HOURS"
+    recent = hourly.where(F.col("recorded_at") >= scalar(runs, f"min({since})"))
+    hours = recent.groupBy(*named(feed_hour="date_trunc('hour', recorded_at)")).agg(
         *named(first_at="min(recorded_at)", last_at="max(recorded_at)")
     )
-    since = f"run_at - INTERVAL {max_hours} HOURS"
     probes = runs.selectExpr(
         "run_at", f"explode(sequence(date_trunc('hour', {since}), run_at, INTERVAL 1 HOUR)) AS hour"
     )

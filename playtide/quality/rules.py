@@ -132,7 +132,7 @@ def quality_report(spark: SparkSession, tables: Tables, rules: Sequence[Rule]) -
     This is one lazy plan, in which tables that are made of the same inputs share their shuffles. A
     rule that names a missing table or column has the status ``error`` and stops no other.
     """
-    return _judged(rules, _count_failures(spark, tables, rules))
+    return _with_status(rules, _count_failures(spark, tables, rules))
 
 
 def run_data_tests(spark: SparkSession, tables: Tables, rules: Sequence[Rule]) -> DataFrame:
@@ -148,7 +148,7 @@ def run_data_tests(spark: SparkSession, tables: Tables, rules: Sequence[Rule]) -
 
     jobs = [partial(test, table) for table in dict.fromkeys(rule.table for rule in rules)]
     counts = chain.from_iterable(run_together(spark, jobs))
-    return _judged(rules, constant_table(spark, counts, FAILURE_COUNTS))
+    return _with_status(rules, constant_table(spark, counts, FAILURE_COUNTS))
 
 
 def _count_failures(spark: SparkSession, tables: Tables, rules: Sequence[Rule]) -> DataFrame:
@@ -166,7 +166,7 @@ def _count_failures(spark: SparkSession, tables: Tables, rules: Sequence[Rule])
     return union_all(counts + [_row_failures(tables[name], shared) for name, shared in row_rules.items()])
 
 
-def _judged(rules: Sequence[Rule], counts: DataFrame) -> DataFrame:
+def _with_status(rules: Sequence[Rule], counts: DataFrame) -> DataFrame:
     if len({rule.rule_name for rule in rules}) < len(rules):
         raise ValueError("Two rules have the same name")
     declared = constant_table(

@@ -1,5 +1,7 @@
 """Whether a discount brings players, and whether they stay once it is over."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,9 +15,6 @@ from playtide.operators.ranking import median_row, top_n
 from playtide.operators.timeseries import join_days_to_intervals
 from playtide.session import materialize
 
-# Days of the study window: before a discount's first day, and after its last.
-BASELINE_DAYS, FIRST_WEEK_DAYS, FOLLOW_UP_DAYS = 14, 7, 28
-
 # The four phases in order, each with the prefix of its columns in ``discount_effect``.
 PHASES = {
     "before": "baseline",
@@ -43,10 +42,22 @@ MIN_LIFT = 0.05
 EPISODE_KEY = [GAME, "sale_start"]
 
 
+class StudyWindow(NamedTuple):
+    """The days that are looked at before a discount's first day, and after its last."""
+
+    before: int = 14
+    first_week: int = 7
+    after: int = 28
+
+
+USUAL_WINDOW = StudyWindow()
+
+
 def discount_effect(
     episodes: DataFrame,
     daily: DataFrame,
     *,
+    window: StudyWindow = USUAL_WINDOW,
     min_baseline_days: int = 12,
     min_during_share: float = 0.8,
     min_late_days: int = 15,
@@ -62,7 +73,7 @@ def discount_effect(
     days = {f"{p}_days": f"count_if({test})" for p, test in in_phase.items()}
     lifts = {f"lift_{p}": f"try_divide({p}_avg, baseline_avg) - 1" for p in list(in_phase)[1:]}
     measured = (
-        _days_around(episodes, daily, "right")
+        _days_around(episodes, daily, window, "right")
         .groupBy(*episodes.drop("game_key").columns)
         .agg(*named(**means, **days))
     )
@@ -78,10 +89,10 @@ def discount_effect(
         *named(
             **lifts,
             post_window_confounded=f"""
-                coalesce(datediff(next_sale_start, sale_end) <= {FOLLOW_UP_DAYS}, false)""",
+                coalesce(datediff(next_sale_start, sale_end) <= {window.after}, false)""",
             episode_status=f"""
                 CASE WHEN {" + ".join(days)} = 0 THEN 'no_activity_data'
-                     WHEN datediff(sale_start, prev_sale_end) <= {BASELINE_DAYS}
+                     WHEN datediff(sale_start, prev_sale_end) <= {window.before}
                          THEN 'baseline_contaminated'
                      WHEN baseline_days < {min_baseline_days} THEN 'insufficient_baseline'
                      WHEN during_days / sale_days < {min_during_share} THEN 'insufficient_during'
@@ -107,9 +118,11 @@ def clean_episodes(effect: DataFrame) -> DataFrame:
     return valid_episodes(effect).where("NOT post_window_confounded")
 
 
-def discount_effect_daily(effect: DataFrame, daily: DataFrame) -> DataFrame:
+def discount_effect_daily(
+    effect: DataFrame, daily: DataFrame, window: StudyWindow = USUAL_WINDOW
+) -> DataFrame:
     """Each day around a valid discount, relative to that discount's baseline."""
-    return _days_around(valid_episodes(effect), daily).select(
+    return _days_around(valid_episodes(effect), daily, window).select(
         *EPISODE_KEY,
         "activity_date",
         surrogate_key("sale_episode_key", "activity_date").alias("episode_day_key"),
@@ -222,14 +235,14 @@ def top_discount_lifts(effect: DataFrame, games: DataFrame, n: int = 10) -> Data
     )
 
 
-def _days_around(episodes: DataFrame, daily: DataFrame, how: str = "inner") -> DataFrame:
+def _days_around(episodes: DataFrame, daily: DataFrame, window: StudyWindow, how: str = "inner") -> DataFrame:
     """Each episode's trusted days with their ``phase``. One day may serve several episodes."""
-    window = (f"date_sub(sale_start, {BASELINE_DAYS})", f"date_add(sale_end, {FOLLOW_UP_DAYS})")
+    bounds = (f"date_sub(sale_start, {window.before})", f"date_add(sale_end, {window.after})")
     days = complete_fine_days(daily)
     phase = f"""
         CASE WHEN activity_date < sale_start THEN 'before'
              WHEN activity_date <= sale_end THEN 'during'
-             WHEN datediff(activity_date, sale_end) <= {FIRST_WEEK_DAYS} THEN 'first_week_after'
+             WHEN datediff(activity_date, sale_end) <= {window.first_week} THEN 'first_week_after'
              WHEN activity_date IS NOT NULL THEN 'weeks_2_4_after' END"""
-    joined = join_days_to_intervals(days, episodes, [GAME], "activity_date", window, how)
+    joined = join_days_to_intervals(days, episodes, [GAME], "activity_date", bounds, how)
     return joined.select("*", *named(phase=phase))

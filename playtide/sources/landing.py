@@ -17,12 +17,17 @@ JSON_INSTANT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 @dataclass(frozen=True)
 class Feed:
-    """One kind of landed data. ``dated_by`` is the instant that decides a row's date folder."""
+    """One kind of landed data. ``dated_by`` is the instant that decides a row's date folder.
+
+    Two Spark jobs that append to one folder at once share its scratch space and destroy each other's
+    files. So a feed has one writer at a time, unless it ``is_shared``: each writer then has a folder.
+    """
 
     folder: str
     format: str
     dated_by: str
     schema: str
+    is_shared: bool = False
 
 
 HOURLY_READINGS = Feed("hourly", "parquet", "recorded_at", RAW_SCHEMAS["hourly_readings"])
@@ -32,7 +37,9 @@ PRICE_FETCHES = Feed("price_history", "json", "fetched_at_utc", RAW_SCHEMAS["pri
 DETAIL_FETCHES = Feed("app_details", "json", "fetched_at_utc", RAW_SCHEMAS["detail_fetches"])
 REVIEW_FETCHES = Feed("reviews", "json", "fetched_at", RAW_SCHEMAS["review_fetches"])
 CRITIC_FETCHES = Feed("critic_reviews", "json", "fetched_at_utc", RAW_SCHEMAS["critic_fetches"])
-INGESTION_LOG = Feed("ingestion_log", "parquet", "run_timestamp", RAW_SCHEMAS["ingestion_log"])
+INGESTION_LOG = Feed(
+    "ingestion_log", "parquet", "run_timestamp", RAW_SCHEMAS["ingestion_log"], is_shared=True
+)
 MONTHLY_PAGES = Feed(
     "monthly_pages",
     "parquet",
@@ -77,13 +84,14 @@ class LandingZone:
         """The folder that holds the feed's date folders."""
         return f"{self.root}/{feed.folder}"
 
-    def append(self, feed: Feed, rows: DataFrame) -> None:
+    def append(self, feed: Feed, rows: DataFrame, writer: str = "default") -> None:
         """Add ``rows``, with any columns that they have beyond the declared ones."""
         if "source_file" in feed.schema and "source_file" not in rows.columns:
             rows = rows.withColumn("source_file", _delivery_name(feed, GAME in rows.columns))
         dated = rows.withColumn("landed_date", F.to_date(feed.dated_by))
-        writer = dated.write.format(feed.format).mode("append").partitionBy("landed_date")
-        writer.option("timestampFormat", JSON_INSTANT).save(self.path(feed))
+        folder = f"{self.path(feed)}/writer={writer}" if feed.is_shared else self.path(feed)
+        output = dated.write.format(feed.format).mode("append").partitionBy("landed_date")
+        output.option("timestampFormat", JSON_INSTANT).save(folder)
 
     def holds(self, feed: Feed) -> bool:
         """Whether the feed was ever appended to."""
@@ -94,7 +102,7 @@ class LandingZone:
         schema = f"{feed.schema}, run_at TIMESTAMP, landed_date DATE"
         if not self.holds(feed):
             return empty_table(self.spark, schema)
-        return self.spark.read.format(feed.format).schema(schema).load(self.path(feed))
+        return self.spark.read.format(feed.format).schema(schema).load(self.path(feed)).drop("writer")
 
 
 def _delivery_name(feed: Feed, per_game: bool) -> Column:

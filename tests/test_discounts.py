@@ -91,6 +91,13 @@ def test_the_daily_path_adds_up_to_the_episode(spark):
     assert tuples(during, "avg(vs_baseline) - 1", "max(lift_during)") == [(1.5, 1.5)]
 
 
+def test_the_study_window_can_be_changed(spark):
+    episodes, daily = frame(spark, EPISODE, [episode(1, next_start=15)]), fine_days(spark, {1: levels()})
+    effect = discounts.discount_effect(episodes, daily, window=discounts.StudyWindow(3, 2, 10))
+    columns = ("baseline_days", "post_early_days", "post_late_days", "post_window_confounded")
+    assert tuples(effect, *columns) == [(3, 2, 8, False)]
+
+
 def test_without_clean_episodes_only_the_fixed_lists_have_rows(spark):
     nothing = effects(spark)
     assert tuples(discounts.discount_typical(nothing)) == []

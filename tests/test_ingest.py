@@ -2,11 +2,13 @@
 
 import json
 from decimal import Decimal
+from functools import partial
 from html.parser import HTMLParser
 
 import pytest
 
 from playtide import plain_sql
+from playtide.domain import LogTag
 from playtide.ingest import (
     backfill,
     critics,
@@ -18,10 +20,12 @@ from playtide.ingest import (
     reviews,
     source_ids,
 )
+from playtide.ingest.answers import append_ingestion_log
 from playtide.jobs.landed import with_landed
+from playtide.parallel import run_together
 from playtide.sources import landing
 from tests.compare import run_sql
-from tests.rows import by_game, instant, responses, tuples, warehouse
+from tests.rows import RUN, by_game, instant, responses, tuples, warehouse
 
 HEADERS = ["Month", "Avg. Players", "Gain", "% Gain", "Peak Players"]
 
@@ -77,6 +81,23 @@ def test_readings_are_landed_even_if_the_log_cannot_be_written(zone, tmp_path, c
     assert "Could not log the requests" in caplog.text
 
 
+def test_collectors_that_log_at_the_same_time_lose_no_rows(spark, zone):
+    def log(number):
+        outcomes = spark.range(4**number, numPartitions=2).selectExpr(
+            f"TIMESTAMP '{RUN}' AS run_at",
+            "id AS steam_app_id",
+            "'success' AS status",
+            "200 AS http_status",
+            "'' AS error_message",
+            "1 AS rows_affected",
+        )
+        append_ingestion_log(zone, LogTag("source", f"stage{number}"), outcomes)
+
+    run_together(spark, [partial(log, number) for number in range(8)])
+    counts = zone.read(landing.INGESTION_LOG).groupBy("stage").count()
+    assert tuples(counts) == [(f"stage{number}", 4**number) for number in range(8)]
+
+
 def test_ids_are_resolved_and_stamped_on_prices_that_staging_can_read(spark, zone):
     by_hand = [{"source": " ITAD ", "source_game_id": "hand", "status": "matched_manual"}]
     tracked = [{"steam_app_id": 1, "overrides": by_hand}, *({"steam_app_id": n} for n in (2, 3, 4, 5))]
