@@ -39,13 +39,17 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file that appears whole or not at all. An existing file is never replaced."""
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that appears whole or not at all, and refuse a path that is taken.
+
+    The refusal is a check before a rename. Object stores do not make those one step, so there it
+    catches a writer that finished earlier but not one that finishes at the same moment.
+    """
     filesystem, location = _locate(spark, path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     stream = filesystem.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if filesystem.exists(location) or not filesystem.rename(draft, location):

@@ -53,7 +53,7 @@ class VersionedFolder:
         """Publish the manifest that follows ``previous``; fails if another writer was faster."""
         version = previous.get("version", 0) + 1
         text = json.dumps({**content, "version": version})
-        filesystem.create_text(self.spark, f"{self.path}/manifest-{version:010d}.json", text)
+        filesystem.create_file(self.spark, f"{self.path}/manifest-{version:010d}.json", text.encode())
 
     def scan(self, schema: str, folders: Collection[str]) -> DataFrame:
         """The rows in some data folders, with their columns in the order of ``schema``."""
