@@ -15,9 +15,16 @@ from playtide.functions.parsing import strip_white_space
 ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 ANY_TAG = rf"</?[A-Za-z]{ATTRIBUTES}>"
 NOT_SHOWN = r"(?is)<(?:!--.*?(?:-->|\z)|(script|style)(?=[\s>]).*?(?:</\1\s*>|\z))"
-TEXT_OR_ENTITY = r"&#?\w++;|&|[^&]++"
 MAX_CODE_POINT = 0x10FFFF
 
+# A number, or one of HTML's oldest names, is a reference even without its semicolon.
+BARE_NAMES = "|".join(sorted((name for name in html5 if ";" not in name), key=len, reverse=True))
+TEXT_OR_ENTITY = rf"&#\d++;?|&#[xX]\p{{XDigit}}++;?|&\w++;|&(?:{BARE_NAMES})?|[^&]++"
+
+# The end tags of cells and rows are optional. Any of these tags, opening or closing, ends one.
+ENDS_A_ROW = "tr|thead|tbody|tfoot|caption|colgroup|table"
+ENDED_BY = {"tr": ENDS_A_ROW, "td": f"td|th|{ENDS_A_ROW}", "th": f"td|th|{ENDS_A_ROW}"}
+
 
 def without_hidden_parts(html: Expression) -> Column:
     """The page without comments, scripts and styles, which may hold text that looks like tags."""
@@ -25,9 +32,9 @@ def without_hidden_parts(html: Expression) -> Column:
 
 
 def elements(html: Expression, tag: str) -> Column:
-    """The inner HTML of every ``tag`` element. One that is left open ends where the next begins."""
-    name = rf"{tag}(?=[\s/>])"
-    pattern = rf"(?i)<{name}{ATTRIBUTES}>((?:[^<]++|<(?!/?{name}))*+)"
+    """The inner HTML of every ``tag`` element. One that is left open ends where HTML ends it."""
+    name, end = (rf"(?:{names})(?=[\s/>])" for names in (tag, ENDED_BY.get(tag, tag)))
+    pattern = rf"(?i)<{name}{ATTRIBUTES}>((?:[^<]++|<(?!/?{end}))*+)"
     return F.regexp_extract_all(as_column(html), F.lit(pattern), 1)
 
 
@@ -45,11 +52,11 @@ def decode_entities(text: Column) -> Column:
 
 
 def _entity_text(piece: Column) -> Column:
-    names = {f"&{name}": text for name, text in html5.items() if name.endswith(";")}
+    names = {f"&{name}": text for name, text in html5.items()}
     by_name = F.from_json(F.lit(json.dumps(names)), "MAP<STRING, STRING>")
     code_point = F.coalesce(
-        F.regexp_substr(piece, F.lit(r"(?<=^&#)\d{1,8}(?=;)")),
-        F.conv(F.regexp_substr(piece, F.lit(r"(?<=^&#[xX])\p{XDigit}{1,8}(?=;)")), 16, 10),
+        F.regexp_substr(piece, F.lit(r"(?<=^&#)\d{1,8}(?=;?$)")),
+        F.conv(F.regexp_substr(piece, F.lit(r"(?<=^&#[xX])\p{XDigit}{1,8}(?=;?$)")), 16, 10),
     ).cast("bigint")
     character = F.decode(F.unhex(F.lpad(F.hex(code_point), 8, "0")), "UTF-32")
     by_number = F.when(code_point.between(1, MAX_CODE_POINT), character)
