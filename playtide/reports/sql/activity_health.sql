@@ -19,13 +19,17 @@ WITH known AS (
            IF(n > 1, IF(is_flat, 0, exp(slope) - 1), NULL) AS trend_monthly_pct,
            IF(n > 1, IF(is_flat, 1, fit), NULL) AS trend_r2,
            list_stddev_samp([y[i + 1] - y[i] FOR i IN range(1, n)]) AS volatility,
-           ['small', 'medium', 'large', 'very_large'][
-               1 + (closing >= 1e3)::INT + (closing >= 1e4)::INT + (closing >= 1e5)::INT] AS size_tier,
-           IF(first_x IS NULL, 'no_monthly_data', IF(first_x > 0, 'too_recent',
-              IF(months_in_window < 9, 'insufficient_history',
-                 IF(trend_monthly_pct <= -0.03 AND trend_r2 >= 0.5, 'declining',
-                    IF(trend_monthly_pct >= 0.03 AND trend_r2 >= 0.5, 'growing',
-                       IF(abs(trend_monthly_pct) < 0.03, 'stable', 'volatile')))))) AS health_class
+           CASE WHEN closing < 1000 THEN 'small'
+                WHEN closing < 10000 THEN 'medium'
+                WHEN closing < 100000 THEN 'large'
+                WHEN closing IS NOT NULL THEN 'very_large' END AS size_tier,
+           CASE WHEN first_x IS NULL THEN 'no_monthly_data'
+                WHEN first_x > 0 THEN 'too_recent'
+                WHEN months_in_window < 9 THEN 'insufficient_history'
+                WHEN trend_monthly_pct <= -0.03 AND trend_r2 >= 0.5 THEN 'declining'
+                WHEN trend_monthly_pct >= 0.03 AND trend_r2 >= 0.5 THEN 'growing'
+                WHEN abs(trend_monthly_pct) < 0.03 THEN 'stable'
+                ELSE 'volatile' END AS health_class
     FROM tracked_scope
     LEFT JOIN (SELECT steam_app_id, min(activity_month) AS first_month, min(x) AS first_x
                FROM known GROUP BY 1) USING (steam_app_id)

@@ -9,6 +9,8 @@ WITH local_days AS (
     WHERE is_anomaly GROUP BY ALL
 )
 SELECT *, IF(local_readings < 230, NULL, abs(local_avg_players / utc_avg_players - 1)) AS shift,
-       ifnull(['under_2pct', '2_to_10pct', 'over_10pct'][1 + (shift >= 0.02)::INT + (shift > 0.1)::INT],
-              'too_few_readings') AS band
+       CASE WHEN shift IS NULL THEN 'too_few_readings'
+            WHEN shift < 0.02 THEN 'under_2pct'
+            WHEN shift <= 0.1 THEN '2_to_10pct'
+            ELSE 'over_10pct' END AS band
 FROM compared

@@ -14,11 +14,15 @@ SELECT steam_app_id, sale_start, sale_episode_key, sale_end, sale_days, max_disc
        mean[3] / nullif(mean[1], 0) - 1 AS lift_post_early,
        mean[4] / nullif(mean[1], 0) - 1 AS lift_post_late,
        (next_sale_start - sale_end <= 28) IS TRUE AS post_window_confounded,
-       ['no_activity_data', 'baseline_contaminated', 'insufficient_baseline', 'insufficient_during',
-        'insufficient_post', 'valid'][list_position(
-           [n IS NULL, sale_start - prev_sale_end <= 14, baseline_days < 12,
-            5 * during_days < 4 * sale_days, post_late_days < 15, true], true)] AS episode_status,
-       [NULL, 'no_lift', 'returned_to_baseline', 'elevated_after', 'below_baseline_after'][
-           list_position([episode_status != 'valid', lift_during < 0.05, abs(lift_post_late) <= 0.1,
-                          lift_post_late > 0.1, true], true)] AS sale_outcome
+       CASE WHEN n IS NULL THEN 'no_activity_data'
+            WHEN sale_start - prev_sale_end <= 14 THEN 'baseline_contaminated'
+            WHEN baseline_days < 12 THEN 'insufficient_baseline'
+            WHEN during_days < 0.8 * sale_days THEN 'insufficient_during'
+            WHEN post_late_days < 15 THEN 'insufficient_post'
+            ELSE 'valid' END AS episode_status,
+       CASE WHEN episode_status != 'valid' THEN NULL
+            WHEN lift_during < 0.05 THEN 'no_lift'
+            WHEN abs(lift_post_late) <= 0.1 THEN 'returned_to_baseline'
+            WHEN lift_post_late > 0.1 THEN 'elevated_after'
+            ELSE 'below_baseline_after' END AS sale_outcome
 FROM fact_discount_episode LEFT JOIN phases USING (steam_app_id, sale_start)

@@ -4,11 +4,11 @@ WITH known AS (
 ), games AS (
     SELECT steam_app_id, date_trunc('month', release_date)::DATE AS release_month,
            min(activity_month) AS first_month, max(activity_month) AS last_month,
-           IF(count(activity_month) = 0, 'no_monthly_data',
-              IF(count(month_index) = 0, 'no_release_date',
-                 IF(max(month_index) < 0, 'released_after_coverage',
-                    IF(min(month_index) > 1, 'launch_not_observed', 'launch_observed'))))
-               AS lifecycle_status,
+           CASE WHEN count(activity_month) = 0 THEN 'no_monthly_data'
+                WHEN count(month_index) = 0 THEN 'no_release_date'
+                WHEN max(month_index) < 0 THEN 'released_after_coverage'
+                WHEN min(month_index) > 1 THEN 'launch_not_observed'
+                ELSE 'launch_observed' END AS lifecycle_status,
            ifnull(steam_release_context, 'original_launch') AS steam_release_context
     FROM dim_game LEFT JOIN known USING (steam_app_id) GROUP BY ALL
 ), launches AS (
@@ -26,10 +26,11 @@ WITH known AS (
            level[6] / nullif(peak.level, 0) AS retention_m6,
            level[12] / nullif(peak.level, 0) AS retention_m12,
            level[24] / nullif(peak.level, 0) AS retention_m24,
-           IF(level[12] IS NULL, 'insufficient_history',
-              ifnull(['front_loaded', 'gradual_decline', 'sustained', 'growing'][
-                  1 + (retention_m12 >= 0.3)::INT + (retention_m12 >= 0.6)::INT
-                    + (retention_m12 > 1)::INT], 'growing')) AS lifecycle_pattern
+           CASE WHEN level[12] IS NULL THEN 'insufficient_history'
+                WHEN retention_m12 < 0.3 THEN 'front_loaded'
+                WHEN retention_m12 < 0.6 THEN 'gradual_decline'
+                WHEN retention_m12 <= 1 THEN 'sustained'
+                ELSE 'growing' END AS lifecycle_pattern
     FROM launches
 )
 SELECT games.*, ifnull(months_before, 0) AS pre_release_months,
