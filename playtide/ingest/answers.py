@@ -8,7 +8,7 @@ from playtide.domain import GAME, LogTag
 from playtide.functions.columns import named
 from playtide.functions.parsing import complete_json
 from playtide.operators.dedup import best_per_key
-from playtide.operators.frames import scalar
+from playtide.operators.joins import fits_broadcast
 from playtide.sources.landing import INGESTION_LOG, LandingZone
 
 RUN_GAME = ["run_at", GAME]
@@ -29,10 +29,10 @@ def runs_of(responses: DataFrame, source: str) -> DataFrame:
 def in_every_run(games: DataFrame, runs: DataFrame) -> DataFrame:
     """Each game once per run, for collectors to which a missing answer is an error.
 
-    The run times travel to the games as one list, which grows with the calendar only.
+    Every pair is a row of their result. The runs are broadcast while they fit; beyond that, each
+    partition of the games meets each partition of the runs.
     """
-    listed = games.withColumn("run_at", scalar(runs, "collect_list(run_at)"))
-    return listed.withColumn("run_at", F.explode("run_at"))
+    return games.crossJoin(F.broadcast(runs) if fits_broadcast(runs) else runs)
 
 
 def json_body(schema: str) -> Column:

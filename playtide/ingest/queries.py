@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playtide.domain import GAME
 from playtide.ingest import critics, details, monthly_pages, player_counts, prices, reviews
 from playtide.ingest.source_ids import ingest_source_ids
-from playtide.plans.warehouse import Warehouse
+from playtide.plans.warehouse import Warehouse, at_collection_end
 from playtide.session import work_folder
 from playtide.sources.landing import LandingZone
 from playtide.staging.games import Games, active_games
@@ -81,7 +81,7 @@ def critic_reviews_ingest(spark: SparkSession, data_dir: str, games: Games = Non
 
 
 def _start(spark: SparkSession, data_dir: str, games: Games) -> tuple[Warehouse, LandingZone]:
-    w = Warehouse(spark, data_dir)
+    w = at_collection_end(spark, data_dir)
     chosen = w.with_tables({"active_games": active_games(w["stage_tracked_games"], games)})
     return chosen, LandingZone(spark, work_folder(spark, "landing"))
 

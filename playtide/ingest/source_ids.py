@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from playtide.domain import GAME, HAND_MATCHED, ID_LOOKUP_LOG, MATCHED
 from playtide.functions.columns import named
 from playtide.ingest import answers
+from playtide.operators.frames import scalar
 from playtide.operators.joins import join_lookup
 from playtide.session import materialize
 from playtide.sources.landing import ID_MAPPINGS, LandingZone
@@ -16,7 +17,43 @@ LOOKUP = "STRUCT<found VARIANT, game STRUCT<id STRING, slug STRING, title STRING
 
 def resolve_ids(responses: DataFrame, games: DataFrame, overrides: DataFrame) -> DataFrame:
     """Outcomes for every game in every run. A hand-set override wins over the run's lookup."""
-    lookups = (
+    asked = answers.in_every_run(_with_overrides(games, overrides), answers.runs_of(responses, SOURCE))
+    return _outcomes(asked.join(_lookups(responses), answers.RUN_GAME, "left"))
+
+
+def stored_resolutions(responses: DataFrame, games: DataFrame, overrides: DataFrame) -> DataFrame:
+    """The rows of ``resolve_ids`` that can be a game's last good one, without games times runs.
+
+    Those are its stored lookups or, for a game with an override, its row of the newest run.
+    """
+    wanted = _with_overrides(games, overrides)
+    newest_run = scalar(responses.where(f"source = '{SOURCE}'"), "max(run_at)")
+    by_hand = wanted.where("by_hand").withColumn("run_at", newest_run).where("run_at IS NOT NULL")
+    looked_up = wanted.where("by_hand IS NULL").join(_lookups(responses), GAME)
+    return _outcomes(looked_up.unionByName(by_hand, allowMissingColumns=True))
+
+
+def ingest_source_ids(
+    responses: DataFrame, games: DataFrame, overrides: DataFrame, zone: LandingZone
+) -> DataFrame:
+    """Land each run's mappings, one per line, so that no run has to fit into a single row."""
+    outcomes = materialize(resolve_ids(responses, games, overrides))
+    run_sizes = outcomes.groupBy("run_at").agg(*named(game_count="count(*)"))
+    snapshot = join_lookup(outcomes, run_sizes, "run_at", spread_by=GAME).selectExpr(
+        "run_at AS resolved_at_utc", f"'{ID_LOOKUP_LOG.source}' AS source", "*"
+    )
+    zone.append(ID_MAPPINGS, snapshot.drop("is_matched", "rows_affected"))
+    answers.append_ingestion_log(zone, ID_LOOKUP_LOG, outcomes)
+    return outcomes
+
+
+def _with_overrides(games: DataFrame, overrides: DataFrame) -> DataFrame:
+    by_hand = overrides_at(overrides, "itad").selectExpr("*", "true AS by_hand")
+    return games.select(GAME).join(by_hand, GAME, "left")
+
+
+def _lookups(responses: DataFrame) -> DataFrame:
+    return (
         answers.latest_answers(responses, SOURCE)
         .withColumn("answer", answers.json_body(LOOKUP))
         .select(
@@ -32,11 +69,9 @@ def resolve_ids(responses: DataFrame, games: DataFrame, overrides: DataFrame) ->
             ),
         )
     )
-    by_hand = overrides_at(overrides, "itad").selectExpr("*", "true AS by_hand")
-    wanted = games.select(GAME).join(by_hand, GAME, "left")
-    decided = answers.in_every_run(wanted, answers.runs_of(responses, SOURCE)).join(
-        lookups, answers.RUN_GAME, "left"
-    )
+
+
+def _outcomes(decided: DataFrame) -> DataFrame:
     return decided.select(
         *answers.RUN_GAME,
         *named(
@@ -50,17 +85,3 @@ def resolve_ids(responses: DataFrame, games: DataFrame, overrides: DataFrame) ->
             error_message=f"IF(status = 'error', {answers.failure_reason()}, NULL)",
         ),
     )
-
-
-def ingest_source_ids(
-    responses: DataFrame, games: DataFrame, overrides: DataFrame, zone: LandingZone
-) -> DataFrame:
-    """Land each run's mappings, one per line, so that no run has to fit into a single row."""
-    outcomes = materialize(resolve_ids(responses, games, overrides))
-    run_sizes = outcomes.groupBy("run_at").agg(*named(game_count="count(*)"))
-    snapshot = join_lookup(outcomes, run_sizes, "run_at", spread_by=GAME).selectExpr(
-        "run_at AS resolved_at_utc", f"'{ID_LOOKUP_LOG.source}' AS source", "*"
-    )
-    zone.append(ID_MAPPINGS, snapshot.drop("is_matched", "rows_affected"))
-    answers.append_ingestion_log(zone, ID_LOOKUP_LOG, outcomes)
-    return outcomes

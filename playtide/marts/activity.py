@@ -9,7 +9,9 @@ from playtide.functions.keys import instant_text, surrogate_key
 from playtide.functions.numbers import rounded_ratio
 from playtide.marts.games import with_game_key
 from playtide.operators.dedup import priority_merge
+from playtide.operators.joins import drop_unlisted_early
 from playtide.staging.monthly import FIGURES, MONTH_KEY, MONTH_ORDER
+from playtide.staging.readings import best_readings
 
 DAY_KEY = (GAME, "activity_date", "data_resolution")
 DAY_STATISTICS = {
@@ -23,6 +25,11 @@ DAY_STATISTICS = {
 COMPLETE_SHARE = 0.8
 
 
+def wanted_readings(counts: DataFrame, games: DataFrame) -> DataFrame:
+    """The ``best_readings`` of the games in scope, and of others only where dropping them costs more."""
+    return best_readings(drop_unlisted_early(counts, games.select(GAME)))
+
+
 def fact_player_activity(readings: DataFrame, games: DataFrame) -> DataFrame:
     """One row per game in scope and instant."""
     return with_game_key(readings, games, "recorded_at").select(
@@ -37,8 +44,9 @@ def fact_player_activity(readings: DataFrame, games: DataFrame) -> DataFrame:
 
 def activity_daily(readings: DataFrame, **more_aggregates: str) -> DataFrame:
     """Deduplicated readings summed up per game, UTC day and resolution."""
-    dated = readings.withColumn("activity_date", utc_day("recorded_at"))
-    days = dated.groupBy(*DAY_KEY).agg(*named(**DAY_STATISTICS, **more_aggregates))
+    if "activity_date" not in readings.columns:
+        readings = readings.withColumn("activity_date", utc_day("recorded_at"))
+    days = readings.groupBy(*DAY_KEY).agg(*named(**DAY_STATISTICS, **more_aggregates))
     return with_completeness(days)
 
 

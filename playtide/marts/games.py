@@ -20,13 +20,18 @@ def game_scope(tracked: DataFrame, detail_fetches: DataFrame) -> DataFrame:
     return in_scope.select(GAME, surrogate_key(GAME).alias("game_key"))
 
 
+def game_keys(games: DataFrame) -> DataFrame:
+    """Only the id and key of some games."""
+    return games.select(GAME, "game_key")
+
+
 def with_game_key(df: DataFrame, games: DataFrame, spread_by: str | None = None) -> DataFrame:
     """Keep the rows of games in scope and add their ``game_key``.
 
     Where a game can have any number of rows, rather than one per day or month, ``spread_by`` must
     name a column that tells them apart, so that a hot game can be split.
     """
-    keys = games.select(GAME, "game_key")
+    keys = game_keys(games)
     return join_lookup(df, keys, GAME, spread_by) if spread_by else df.join(keys, GAME)
 
 

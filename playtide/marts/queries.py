@@ -2,54 +2,54 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playtide.plans.warehouse import Warehouse
+from playtide.plans.warehouse import at_collection_end
 
 
 def tracked_scope(spark: SparkSession, data_dir: str) -> DataFrame:
     """The games that every fact is limited to: tracked, and described by the store."""
-    return Warehouse(spark, data_dir)["tracked_scope"]
+    return at_collection_end(spark, data_dir)["tracked_scope"]
 
 
 def dim_game(spark: SparkSession, data_dir: str) -> DataFrame:
     """The games in scope with description, release date, review totals and context."""
-    return Warehouse(spark, data_dir)["dim_game"]
+    return at_collection_end(spark, data_dir)["dim_game"]
 
 
 def fact_player_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """One hourly or five-minute reading per game and instant."""
-    return Warehouse(spark, data_dir)["fact_player_activity"]
+    return at_collection_end(spark, data_dir)["fact_player_activity"]
 
 
 def fact_activity_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Players per game, UTC day and resolution, with the completeness of the day."""
-    return Warehouse(spark, data_dir)["fact_activity_daily"]
+    return at_collection_end(spark, data_dir)["fact_activity_daily"]
 
 
 def fact_activity_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Players per game and month: scraped where possible, otherwise from the archive."""
-    return Warehouse(spark, data_dir)["fact_activity_monthly"]
+    return at_collection_end(spark, data_dir)["fact_activity_monthly"]
 
 
 def fact_price_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every price change in every shop."""
-    return Warehouse(spark, data_dir)["fact_price_snapshot"]
+    return at_collection_end(spark, data_dir)["fact_price_snapshot"]
 
 
 def fact_price_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main store's price of each game on each day."""
-    return Warehouse(spark, data_dir)["fact_price_daily"]
+    return at_collection_end(spark, data_dir)["fact_price_daily"]
 
 
 def fact_discount_episode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each game's periods of discount in the main store."""
-    return Warehouse(spark, data_dir)["fact_discount_episode"]
+    return at_collection_end(spark, data_dir)["fact_discount_episode"]
 
 
 def fact_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest version of each player review."""
-    return Warehouse(spark, data_dir)["fact_reviews"]
+    return at_collection_end(spark, data_dir)["fact_reviews"]
 
 
 def fact_critic_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest version of each press review, if it is English and scored."""
-    return Warehouse(spark, data_dir)["fact_critic_review"]
+    return at_collection_end(spark, data_dir)["fact_critic_review"]

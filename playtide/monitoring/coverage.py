@@ -109,7 +109,8 @@ def missing_sources(missing: DataFrame) -> DataFrame:
 def backfill_gap_audit(games: DataFrame, backfill: DataFrame, log: DataFrame) -> DataFrame:
     """Per game, its landed five-minute rows against what the backfill last logged for it.
 
-    ``never_tried`` and ``rows_missing`` are gaps that another load may close.
+    ``never_tried`` and ``rows_missing`` are gaps. ``loaded_empty`` is none: that game's file was
+    loaded and held no usable row.
     """
     loads = log.where(f"source = '{BACKFILL_LOG.source}' AND stage = '{BACKFILL_LOG.stage}'")
     last_load = best_per_key(loads, [GAME], ["logged_at DESC", "log_id DESC"])
@@ -117,12 +118,14 @@ def backfill_gap_audit(games: DataFrame, backfill: DataFrame, log: DataFrame) ->
         games.select(GAME),
         backfill.groupBy(GAME).agg(*named(landed_rows="count(*)")),
         last_load.select(GAME, *named(last_logged_at="logged_at", last_status="status")),
+        loads.where("status = 'success'").groupBy(GAME).agg(*named(most_loaded="max(rows_affected)")),
     )
     finding = """CASE WHEN landed_rows > 0 THEN 'loaded'
                       WHEN last_logged_at IS NULL THEN 'never_tried'
+                      WHEN most_loaded = 0 THEN 'loaded_empty'
                       WHEN last_status = 'no_coverage' THEN 'not_in_data_set'
                       ELSE 'rows_missing' END"""
-    return joined.fillna(0, ["landed_rows"]).select("*", *named(finding=finding))
+    return joined.fillna(0, ["landed_rows"]).select("*", *named(finding=finding)).drop("most_loaded")
 
 
 def game_source_coverage(
@@ -132,13 +135,14 @@ def game_source_coverage(
     ids: DataFrame,
     prices: DataFrame,
     readings: DataFrame,
-    scrape: DataFrame,
-    archive: DataFrame,
+    months: DataFrame,
     reviews: DataFrame,
     critic_reviews: DataFrame,
 ) -> DataFrame:
-    """What each tracked game has from each source. Staged rows count, so games out of scope show."""
-    months = scrape.select(GAME, "activity_month").union(archive.select(GAME, "activity_month"))
+    """What each tracked game has from each source. Staged rows count, so games out of scope show.
+
+    Of readings, months and player reviews it needs only the distinct keys.
+    """
     joined = _per_game(
         tracked.select(GAME, "is_active"),
         scope.select(GAME, "game_key"),
@@ -159,7 +163,7 @@ def game_source_coverage(
                 last_hourly_at=f"max(recorded_at) {HOURLY}",
             )
         ),
-        months.distinct().groupBy(GAME).agg(*named(monthly_rows="count(*)")),
+        months.groupBy(GAME).agg(*named(monthly_rows="count(*)")),
         reviews.groupBy(GAME).agg(*named(review_rows="count(*)")),
         critic_reviews.groupBy(GAME).agg(*named(critic_review_rows="count(*)")),
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtide.domain import BUILD_COMPONENT, COMPONENTS, HOURLY_COMPONENT
+from playtide.functions.clock import hours_between
 from playtide.functions.columns import lookup, named
 from playtide.functions.numbers import rounded_ratio
 from playtide.monitoring.ingestion import OUTCOME_COUNTS, PERIOD_STATUS
@@ -60,6 +61,28 @@ def component_health(
     return described.select("*", *named(health_status=rating)).drop("build_has_error")
 
 
+def with_data_age(health: DataFrame, freshness: DataFrame, as_of: datetime) -> DataFrame:
+    """Each component's rating beside the age of its newest data, as the last build stored that.
+
+    A collector can be healthy while the warehouse is stale, so the age never changes the rating.
+    """
+    aged = health.join(freshness, "component", "left").withColumn("checked_at", F.lit(as_of))
+    return aged.select(
+        "component",
+        "health_status",
+        "last_status",
+        "last_success_at",
+        "hours_since_last_success",
+        "ok_hours",
+        *named(
+            expected_interval_hours=f"IF(component = '{HOURLY_COMPONENT}', 1, 24)",
+            latest_data_in_warehouse_at="latest_data_at",
+            data_age_hours=hours_between("latest_data_at", "checked_at"),
+        ),
+        "checked_at",
+    )
+
+
 def check_health_rules(health: DataFrame) -> DataFrame:
     """Add ``follows_rules``: do a row's rating and threshold agree with its other columns?
 

@@ -3,84 +3,93 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from playtide.monitoring.health import enforce_health_rules
-from playtide.plans.warehouse import Warehouse
+from playtide.plans.warehouse import at_collection_end
+from playtide.session import work_folder
+from playtide.sources.tables import StoredTable
 
 
 def component_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ok, warn or fail for each monitored component, checked against the health rules."""
-    return enforce_health_rules(Warehouse(spark, data_dir)["health_rule_check"])
+    return enforce_health_rules(at_collection_end(spark, data_dir)["health_rule_check"])
+
+
+def health_with_data_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each source's newest data time as a build does; each component's health beside its age."""
+    warehouse = at_collection_end(spark, data_dir)
+    stored = StoredTable(spark, work_folder(spark, "freshness")).replace(warehouse["source_freshness"])
+    return warehouse.with_tables({"source_freshness": stored})["health_with_data_age"]
 
 
 def ingestion_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attempts, failures and completeness per monitored source and day."""
-    return Warehouse(spark, data_dir)["ingestion_daily"]
+    return at_collection_end(spark, data_dir)["ingestion_daily"]
 
 
 def full_run_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Games collected against attempted, on the days when all four daily sources ran."""
-    return Warehouse(spark, data_dir)["full_run_matrix"]
+    return at_collection_end(spark, data_dir)["full_run_matrix"]
 
 
 def failed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests of the last 24 hours that did not succeed."""
-    return Warehouse(spark, data_dir)["failed_requests"]
+    return at_collection_end(spark, data_dir)["failed_requests"]
 
 
 def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time of the newest data from each monitored source."""
-    return Warehouse(spark, data_dir)["source_freshness"]
+    return at_collection_end(spark, data_dir)["source_freshness"]
 
 
 def hourly_freshness_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every hour of the collection period, whether the hourly feed was fresh."""
-    return Warehouse(spark, data_dir)["hourly_freshness_check"]
+    return at_collection_end(spark, data_dir)["hourly_freshness_check"]
 
 
 def collection_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outages of the hourly collector, per game and for the whole feed."""
-    return Warehouse(spark, data_dir)["collection_gaps"]
+    return at_collection_end(spark, data_dir)["collection_gaps"]
 
 
 def run_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every logged run, whether the warehouse could be built and what blocked it."""
-    return Warehouse(spark, data_dir)["run_readiness"]
+    return at_collection_end(spark, data_dir)["run_readiness"]
 
 
 def build_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every recorded build: its tables and tests by result, its time and its status."""
-    return Warehouse(spark, data_dir)["build_history"]
+    return at_collection_end(spark, data_dir)["build_history"]
 
 
 def recent_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest stages and builds, and the least complete day of hourly collection."""
-    return Warehouse(spark, data_dir)["recent_runs"]
+    return at_collection_end(spark, data_dir)["recent_runs"]
 
 
 def warehouse_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse's headline counts and the periods that its activity data covers."""
-    return Warehouse(spark, data_dir)["warehouse_profile"]
+    return at_collection_end(spark, data_dir)["warehouse_profile"]
 
 
 def missing_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names of the games without monthly history, and of those without prices."""
-    return Warehouse(spark, data_dir)["missing_sources"]
+    return at_collection_end(spark, data_dir)["missing_sources"]
 
 
 def games_missing_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per game in scope and source that it has no data from."""
-    return Warehouse(spark, data_dir)["games_missing_sources"]
+    return at_collection_end(spark, data_dir)["games_missing_sources"]
 
 
 def backfill_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per active game, whether its five-minute history is loaded, and if not, whether it should be."""
-    return Warehouse(spark, data_dir)["backfill_gap_audit"]
+    return at_collection_end(spark, data_dir)["backfill_gap_audit"]
 
 
 def game_source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every tracked game has received from each source."""
-    return Warehouse(spark, data_dir)["game_source_coverage"]
+    return at_collection_end(spark, data_dir)["game_source_coverage"]
 
 
 def game_question_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each of the four analyses includes a tracked game, and if not, why."""
-    return Warehouse(spark, data_dir)["game_question_coverage"]
+    return at_collection_end(spark, data_dir)["game_question_coverage"]

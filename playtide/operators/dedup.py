@@ -35,6 +35,7 @@ def best_samples(
     value: str,
     origin_order: Sequence[str],
     step_minutes: int = 5,
+    day: str | None = None,
 ) -> DataFrame:
     """One sample per series and instant: that of the best origin, then the highest value.
 
@@ -47,6 +48,8 @@ def best_samples(
        samples' own offset from the step, so instants off the grid are kept exactly.
     2. Each block gives up the slots that a better origin has filled, found from a bit mask.
     3. The slots that remain become rows again, with each day of a series in one partition.
+
+    ``day`` names a further column for that UTC day, by which the series can be grouped in place.
     """
     if step_minutes < 1 or 60 % step_minutes:
         raise ValueError("The step must divide an hour into whole minutes")
@@ -70,5 +73,5 @@ def best_samples(
         .selectExpr("*", f"posexplode(_values) AS (_slot, {value})")
         .where("getbit(_filled & ~coalesce(_taken, 0), _slot) = 1")
         .withColumn(instant, F.expr(f"timestamp_micros(_start + _slot * {step}L)"))
-        .select(*df.columns)
+        .select(*df.columns, *([F.col("_day").alias(day)] if day else []))
     )

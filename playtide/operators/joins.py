@@ -7,11 +7,22 @@ from playtide.operators.frames import estimated_bytes
 
 SALTS = 32
 
+# Estimates follow the size of compressed files, and rows take several times that in memory.
+EXPANSION = 8
+
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether ``df`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(df) <= limit
+    return EXPANSION * estimated_bytes(df) <= limit
+
+
+def drop_unlisted_early(rows: DataFrame, listed: DataFrame) -> DataFrame:
+    """``rows`` without those that a later join to ``listed`` would drop, if that needs no shuffle.
+
+    A list that is too large to broadcast leaves them all, so that join is still needed.
+    """
+    return rows.join(F.broadcast(listed), listed.columns, "left_semi") if fits_broadcast(listed) else rows
 
 
 def join_lookup(

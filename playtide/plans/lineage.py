@@ -1,17 +1,19 @@
-"""Every derived table, as a function of the warehouse ``w`` that supplies its inputs.
+"""Every derived table: the function that makes it, and the tables that it is made of.
 
-To add a table, write its transformation and name it here. ``w.stored_or(a, b)`` reads table ``a``
-where that has been built, and otherwise plans ``b``, a cheaper way to the columns that are needed.
+To add a table, write its transformation and name it here.
 """
 
-from playtide.domain import COLLECTION_START, GAME
+from collections.abc import Collection
+
+from playtide.domain import COLLECTION_START
 from playtide.ingest import critics, source_ids
 from playtide.marts import activity
 from playtide.marts import games as game_marts
 from playtide.marts import prices as price_marts
 from playtide.marts import reviews as review_marts
 from playtide.monitoring import coverage, freshness, health, ingestion, runs
-from playtide.quality import duplicates
+from playtide.plans.recipes import NOW, TODAY, Recipe, StoredOr, by_name
+from playtide.quality import duplicates, ledger
 from playtide.reports import (
     anomalies,
     comparisons,
@@ -26,208 +28,200 @@ from playtide.reports import (
 from playtide.staging import catalogue, games, logs, monthly, prices, readings, reviews
 
 STAGING = {
-    "stage_tracked_games": lambda w: games.stage_tracked_games(w["tracked_games"]),
-    "stage_overrides": lambda w: games.stage_overrides(w["tracked_games"]),
-    "stage_release_contexts": lambda w: games.stage_release_contexts(w["tracked_games"]),
-    "active_games": lambda w: games.active_games(w["stage_tracked_games"]),
-    "critic_targets": lambda w: critics.critic_targets(w["active_games"], w["stage_overrides"]),
-    "resolved_ids": lambda w: source_ids.resolve_ids(
-        w["api_responses"], w["active_games"], w["stage_overrides"]
-    ),
-    "source_id_mapping": lambda w: games.source_id_mapping(w["stage_overrides"], w["resolved_ids"]),
-    "stage_app_list": lambda w: catalogue.stage_app_list(w["app_list"]),
-    "stage_app_details": lambda w: catalogue.stage_app_details(w["detail_fetches"]),
-    "stage_hourly_counts": lambda w: readings.stage_hourly_counts(w["hourly_readings"]),
-    "stage_player_counts": lambda w: readings.stage_player_counts(
-        w["hourly_readings"], w["backfill_readings"]
-    ),
-    "scraped_figures": lambda w: monthly.scraped_figures(w["monthly_players"]),
-    "stage_monthly_scrape": lambda w: monthly.stage_monthly_scrape(w["scraped_figures"]),
-    "stage_monthly_archive": lambda w: monthly.stage_monthly_archive(w["monthly_players"]),
-    "unreadable_month_labels": lambda w: monthly.unreadable_month_labels(w["monthly_players"]),
-    "monthly_source_reconciliation": lambda w: monthly.monthly_source_reconciliation(
-        w["stage_monthly_scrape"], w["stage_monthly_archive"]
-    ),
-    "stage_price_history": lambda w: prices.stage_price_history(w["price_fetches"]),
-    "stage_reviews": lambda w: reviews.stage_reviews(w["review_fetches"]),
-    "stage_review_summary": lambda w: reviews.stage_review_summary(w["review_fetches"]),
-    "stage_critic_reviews": lambda w: reviews.stage_critic_reviews(w["critic_fetches"]),
-    "stage_ingestion_log": lambda w: logs.stage_ingestion_log(w["ingestion_log"]),
-    "stage_runs": lambda w: logs.stage_runs(logs.latest_stage_writes(w["stage_log"])),
-    "build_result_rows": lambda w: logs.result_rows(logs.result_files(w["stage_log"])),
-    "stage_build_results": lambda w: logs.stage_build_results(w["build_result_rows"]),
+    "stage_tracked_games": Recipe(games.stage_tracked_games, "tracked_games"),
+    "stage_overrides": Recipe(games.stage_overrides, "tracked_games"),
+    "stage_release_contexts": Recipe(games.stage_release_contexts, "tracked_games"),
+    "active_games": Recipe(games.active_games, "stage_tracked_games"),
+    "critic_targets": Recipe(critics.critic_targets, "active_games", "stage_overrides"),
+    "stored_resolutions": Recipe(
+        source_ids.stored_resolutions, "api_responses", "active_games", "stage_overrides"
+    ),
+    "source_id_mapping": Recipe(games.source_id_mapping, "stage_overrides", "stored_resolutions"),
+    "stage_app_list": Recipe(catalogue.stage_app_list, "app_list"),
+    "stage_app_details": Recipe(catalogue.stage_app_details, "detail_fetches"),
+    "stage_hourly_counts": Recipe(readings.stage_hourly_counts, "hourly_readings"),
+    "all_counts": Recipe(readings.all_counts, "hourly_readings", "backfill_readings"),
+    "stage_player_counts": Recipe(readings.stage_player_counts, "all_counts"),
+    "scraped_figures": Recipe(monthly.scraped_figures, "monthly_players"),
+    "stage_monthly_scrape": Recipe(monthly.stage_monthly_scrape, "scraped_figures"),
+    "stage_monthly_archive": Recipe(monthly.stage_monthly_archive, "monthly_players"),
+    "unreadable_month_labels": Recipe(monthly.unreadable_month_labels, "monthly_players"),
+    "monthly_source_reconciliation": Recipe(
+        monthly.monthly_source_reconciliation, "stage_monthly_scrape", "stage_monthly_archive"
+    ),
+    "stage_price_history": Recipe(prices.stage_price_history, "price_fetches"),
+    "stage_reviews": Recipe(reviews.stage_reviews, "review_fetches"),
+    "stage_review_summary": Recipe(reviews.stage_review_summary, "review_fetches"),
+    "stage_critic_reviews": Recipe(reviews.stage_critic_reviews, "critic_fetches"),
+    "stage_ingestion_log": Recipe(logs.stage_ingestion_log, "ingestion_log"),
+    "stage_runs": Recipe(logs.stage_runs, Recipe(logs.latest_stage_writes, "stage_log")),
+    "build_result_rows": Recipe(logs.result_rows, Recipe(logs.result_files, "stage_log")),
+    "stage_build_results": Recipe(logs.stage_build_results, "build_result_rows"),
 }
 
 # Narrow ways into the star schema, so that a report over raw data pays only for what it uses.
 SHORTCUTS = {
-    "tracked_scope": lambda w: game_marts.game_scope(w["tracked_games"], w["detail_fetches"]),
-    "described_games": lambda w: game_marts.described_games(
-        w["tracked_games"], w["stage_app_details"]
-    ),
-    "named_games": lambda w: game_marts.named_games(w["described_games"], w["stage_app_list"]),
-    "hourly_in_scope": lambda w: activity.fact_player_activity(w["stage_hourly_counts"], w["game_scope"]),
-    "game_scope": lambda w: w.stored_or("dim_game", "tracked_scope").select(GAME, "game_key"),
-    "game_details": lambda w: w.stored_or("dim_game", "described_games"),
-    "game_names": lambda w: w.stored_or("dim_game", "named_games"),
-    "readings": lambda w: w.stored_or("fact_player_activity", "stage_player_counts"),
-    "hourly_activity": lambda w: w.stored_or("fact_player_activity", "hourly_in_scope"),
-    "price_spans": lambda w: price_marts.price_spans(w["fact_price_snapshot"], w.today),
+    "tracked_scope": Recipe(game_marts.game_scope, "tracked_games", "detail_fetches"),
+    "described_games": Recipe(game_marts.described_games, "tracked_games", "stage_app_details"),
+    "named_games": Recipe(game_marts.named_games, "described_games", "stage_app_list"),
+    "hourly_in_scope": Recipe(activity.fact_player_activity, "stage_hourly_counts", "game_scope"),
+    "games_in_scope": StoredOr("dim_game", "tracked_scope"),
+    "game_scope": Recipe(game_marts.game_keys, "games_in_scope"),
+    "game_details": StoredOr("dim_game", "described_games"),
+    "game_names": StoredOr("dim_game", "named_games"),
+    "wanted_readings": Recipe(activity.wanted_readings, "all_counts", "game_scope"),
+    "readings": StoredOr("fact_player_activity", "wanted_readings"),
+    "reading_keys": Recipe(readings.reading_keys, "all_counts"),
+    "review_keys": Recipe(reviews.review_keys, "review_fetches"),
+    "month_keys": Recipe(monthly.month_keys, "scraped_figures", "stage_monthly_archive"),
+    "hourly_activity": StoredOr("fact_player_activity", "hourly_in_scope"),
+    "price_spans": Recipe(price_marts.price_spans, "fact_price_snapshot", TODAY),
 }
 
 MARTS = {
-    "dim_game": lambda w: game_marts.dim_game(w["named_games"], w["stage_review_summary"]),
-    "fact_player_activity": lambda w: activity.fact_player_activity(
-        w["stage_player_counts"], w["game_scope"]
-    ),
-    "fact_activity_daily": lambda w: activity.fact_activity_daily(w["readings"], w["game_scope"]),
-    "fact_activity_monthly": lambda w: activity.fact_activity_monthly(
-        w["scraped_figures"], w["stage_monthly_archive"], w["game_scope"]
-    ),
-    "fact_price_snapshot": lambda w: price_marts.fact_price_snapshot(
-        w["stage_price_history"], w["game_scope"]
-    ),
-    "fact_price_daily": lambda w: price_marts.fact_price_daily(w["price_spans"]),
-    "fact_discount_episode": lambda w: price_marts.fact_discount_episode(w["price_spans"]),
-    "fact_reviews": lambda w: review_marts.fact_reviews(w["stage_reviews"], w["game_scope"]),
-    "fact_critic_review": lambda w: review_marts.fact_critic_review(
-        w["stage_critic_reviews"], w["game_scope"]
-    ),
+    "dim_game": Recipe(game_marts.dim_game, "named_games", "stage_review_summary"),
+    "fact_player_activity": Recipe(activity.fact_player_activity, "wanted_readings", "game_scope"),
+    "fact_activity_daily": Recipe(activity.fact_activity_daily, "readings", "game_scope"),
+    "fact_activity_monthly": Recipe(
+        activity.fact_activity_monthly, "scraped_figures", "stage_monthly_archive", "game_scope"
+    ),
+    "fact_price_snapshot": Recipe(price_marts.fact_price_snapshot, "stage_price_history", "game_scope"),
+    "fact_price_daily": Recipe(price_marts.fact_price_daily, "price_spans"),
+    "fact_discount_episode": Recipe(price_marts.fact_discount_episode, "price_spans"),
+    "fact_reviews": Recipe(review_marts.fact_reviews, "stage_reviews", "game_scope"),
+    "fact_critic_review": Recipe(review_marts.fact_critic_review, "stage_critic_reviews", "game_scope"),
 }
 
 DAILY, MONTHLY, EPISODES = "fact_activity_daily", "fact_activity_monthly", "fact_discount_episode"
 
 REPORTS = {
-    "game_lifecycle": lambda w: lifecycle.game_lifecycle(w["game_details"], w[MONTHLY]),
-    "lifecycle_recovery": lambda w: lifecycle.lifecycle_recovery(w["game_lifecycle"], w[MONTHLY]),
-    "lifecycle_curve": lambda w: lifecycle.lifecycle_curve(w["game_lifecycle"], w[MONTHLY]),
-    "lifecycle_typical_curve": lambda w: lifecycle.lifecycle_typical_curve(w["lifecycle_curve"]),
-    "comeback_games": lambda w: lifecycle.comeback_games(w["lifecycle_recovery"]),
-    "activity_trend": lambda w: trend.activity_trend(w["game_scope"], w[MONTHLY]),
-    "activity_health": lambda w: trend.activity_health(w["activity_trend"]),
-    "trends": lambda w: w.stored_or("activity_health", "activity_trend"),
-    "indexed_trend": lambda w: trend.indexed_trend(w["trends"], w[MONTHLY]),
-    "activity_trend_backtest": lambda w: trend.activity_trend_backtest(w[MONTHLY]),
-    "discount_effect": lambda w: discounts.discount_effect(w[EPISODES], w[DAILY]),
-    "discount_effect_daily": lambda w: discounts.discount_effect_daily(
-        w["discount_effect"], w[DAILY]
-    ),
-    "discount_typical": lambda w: discounts.discount_typical(w["discount_effect"]),
-    "discount_by_depth": lambda w: discounts.discount_by_depth(w["discount_effect"]),
-    "discount_outcome_shares": lambda w: discounts.discount_outcome_shares(w["discount_effect"]),
-    "discount_pool_weights": lambda w: discounts.discount_pool_weights(w["discount_effect"]),
-    "game_discount_summary": lambda w: discounts.game_discount_summary(w["discount_effect"]),
-    "top_discount_lifts": lambda w: discounts.top_discount_lifts(
-        w["discount_effect"], w["game_names"]
-    ),
-    "current_discounts": lambda w: pricing.current_discounts(w["price_spans"], w["game_names"]),
-    "sale_starts": lambda w: pricing.sale_starts(w["fact_price_snapshot"]),
-    "sale_vs_regular_days": lambda w: pricing.sale_vs_regular_days(w["price_spans"], w[DAILY]),
-    "episodes_in_range": lambda w: pricing.episodes_in_range(
-        w[EPISODES], pricing.fine_history_ranges(w[DAILY])
-    ),
-    "anomaly_scores": lambda w: anomalies.anomaly_scores(w[DAILY]),
-    "anomalies_robust_baseline": lambda w: anomalies.anomalies_robust_baseline(w[DAILY]),
-    "anomalies_unmasked": lambda w: anomalies.anomalies_unmasked(w["anomaly_scores"]),
-    "anomaly_breadth": lambda w: events.with_market_breadth(w["anomaly_scores"]),
-    "market_anomalies": lambda w: events.market_anomalies(
-        w["anomaly_breadth"], w[EPISODES], w["game_details"]
-    ),
-    "scored_days": lambda w: w.stored_or("market_anomalies", "anomaly_breadth"),
-    "surge_rates": lambda w: events.surge_rates(w["market_anomalies"]),
-    "surge_rate_sensitivity": lambda w: events.surge_rate_sensitivity(w["market_anomalies"]),
-    "anomaly_kinds": lambda w: events.anomaly_kinds(w["market_anomalies"]),
-    "top_anomalies": lambda w: events.top_anomalies(w["scored_days"], w["game_names"]),
-    "biggest_moment": lambda w: events.biggest_moment(w["scored_days"]),
-    "day_boundary_shift": lambda w: events.day_boundary_shift(w["anomaly_scores"], w["readings"]),
-    "day_boundary_summary": lambda w: events.day_boundary_summary(w["day_boundary_shift"]),
-    "class_counts": lambda w: comparisons.class_counts(w["game_lifecycle"], w["trends"]),
-    "curve_endpoints": lambda w: comparisons.curve_endpoints(
-        w["lifecycle_curve"], w["indexed_trend"]
-    ),
-    "baseline_spread": lambda w: comparisons.baseline_spread(
-        w["game_lifecycle"], w["trends"], w["discount_effect"]
-    ),
-    "live_snapshot": lambda w: market.live_snapshot(
-        w["hourly_activity"], w[MONTHLY], w["game_details"]
-    ),
-    "top_movers": lambda w: market.top_movers(w["live_snapshot"], w["game_names"]),
-    "busiest_games": lambda w: market.busiest_games(w[MONTHLY], w["game_names"]),
-    "genre_counts": lambda w: market.genre_counts(w["game_details"]),
-    "game_profile": lambda w: explorer.game_profile(
-        w["game_names"], w["game_lifecycle"], w["trends"], w[MONTHLY], w["fact_reviews"]
-    ),
-    "sentiment_by_playtime": lambda w: explorer.sentiment_by_playtime(w["fact_reviews"]),
-    "daily_series_with_gaps": lambda w: explorer.daily_series_with_gaps(w[DAILY]),
-    "player_count_spread_approx": lambda w: explorer.player_count_spread(w["fact_player_activity"]),
+    "game_lifecycle": Recipe(lifecycle.game_lifecycle, "game_details", MONTHLY),
+    "lifecycle_recovery": Recipe(lifecycle.lifecycle_recovery, "game_lifecycle", MONTHLY),
+    "lifecycle_curve": Recipe(lifecycle.lifecycle_curve, "game_lifecycle", MONTHLY),
+    "lifecycle_typical_curve": Recipe(lifecycle.lifecycle_typical_curve, "lifecycle_curve"),
+    "comeback_games": Recipe(lifecycle.comeback_games, "lifecycle_recovery"),
+    "activity_trend": Recipe(trend.activity_trend, "game_scope", MONTHLY),
+    "activity_health": Recipe(trend.activity_health, "activity_trend"),
+    "trends": StoredOr("activity_health", "activity_trend"),
+    "indexed_trend": Recipe(trend.indexed_trend, "trends", MONTHLY),
+    "activity_trend_backtest": Recipe(trend.activity_trend_backtest, MONTHLY),
+    "discount_effect": Recipe(discounts.discount_effect, EPISODES, DAILY),
+    "discount_effect_daily": Recipe(discounts.discount_effect_daily, "discount_effect", DAILY),
+    "discount_typical": Recipe(discounts.discount_typical, "discount_effect"),
+    "discount_by_depth": Recipe(discounts.discount_by_depth, "discount_effect"),
+    "discount_outcome_shares": Recipe(discounts.discount_outcome_shares, "discount_effect"),
+    "discount_pool_weights": Recipe(discounts.discount_pool_weights, "discount_effect"),
+    "game_discount_summary": Recipe(discounts.game_discount_summary, "discount_effect"),
+    "top_discount_lifts": Recipe(discounts.top_discount_lifts, "discount_effect", "game_names"),
+    "current_discounts": Recipe(pricing.current_discounts, "price_spans", "game_names"),
+    "sale_starts": Recipe(pricing.sale_starts, "fact_price_snapshot"),
+    "sale_vs_regular_days": Recipe(pricing.sale_vs_regular_days, "price_spans", DAILY),
+    "episodes_in_range": Recipe(
+        pricing.episodes_in_range, EPISODES, Recipe(pricing.fine_history_ranges, DAILY)
+    ),
+    "anomaly_scores": Recipe(anomalies.anomaly_scores, DAILY),
+    "anomalies_robust_baseline": Recipe(anomalies.anomalies_robust_baseline, DAILY),
+    "anomalies_unmasked": Recipe(anomalies.anomalies_unmasked, "anomaly_scores"),
+    "anomaly_breadth": Recipe(events.with_market_breadth, "anomaly_scores"),
+    "market_anomalies": Recipe(events.market_anomalies, "anomaly_breadth", EPISODES, "game_details"),
+    "scored_days": StoredOr("market_anomalies", "anomaly_breadth"),
+    "surge_rates": Recipe(events.surge_rates, "market_anomalies"),
+    "surge_rate_sensitivity": Recipe(events.surge_rate_sensitivity, "market_anomalies"),
+    "anomaly_kinds": Recipe(events.anomaly_kinds, "market_anomalies"),
+    "top_anomalies": Recipe(events.top_anomalies, "scored_days", "game_names"),
+    "biggest_moment": Recipe(events.biggest_moment, "scored_days"),
+    "day_boundary_shift": Recipe(events.day_boundary_shift, "anomaly_scores", "readings"),
+    "day_boundary_summary": Recipe(events.day_boundary_summary, "day_boundary_shift"),
+    "class_counts": Recipe(comparisons.class_counts, "game_lifecycle", "trends"),
+    "curve_endpoints": Recipe(comparisons.curve_endpoints, "lifecycle_curve", "indexed_trend"),
+    "baseline_spread": Recipe(comparisons.baseline_spread, "game_lifecycle", "trends", "discount_effect"),
+    "live_snapshot": Recipe(market.live_snapshot, "hourly_activity", MONTHLY, "game_details"),
+    "top_movers": Recipe(market.top_movers, "live_snapshot", "game_names"),
+    "busiest_games": Recipe(market.busiest_games, MONTHLY, "game_names"),
+    "genre_counts": Recipe(market.genre_counts, "game_details"),
+    "game_profile": Recipe(
+        explorer.game_profile, "game_names", "game_lifecycle", "trends", MONTHLY, "fact_reviews"
+    ),
+    "sentiment_by_playtime": Recipe(explorer.sentiment_by_playtime, "fact_reviews"),
+    "daily_series_with_gaps": Recipe(explorer.daily_series_with_gaps, DAILY),
+    "player_count_spread_approx": Recipe(explorer.player_count_spread, "fact_player_activity"),
 }
 
+RAW_SOURCES = Recipe(duplicates.raw_sources, by_name(*duplicates.RAW_TABLES))
+
 MONITORING = {
-    "ingestion_daily": lambda w: ingestion.ingestion_daily(
-        w["stage_ingestion_log"], w["stage_tracked_games"], w.today
-    ),
-    "hourly_outcomes": lambda w: ingestion.hourly_outcomes(w["stage_ingestion_log"]),
-    "full_run_matrix": lambda w: ingestion.full_run_matrix(
-        ingestion.daily_outcomes(w["stage_ingestion_log"]), w.today
-    ),
-    "failed_requests": lambda w: ingestion.failed_requests(w["ingestion_log"], w.as_of),
-    "source_freshness": lambda w: freshness.source_freshness(
-        w["hourly_readings"],
-        w["detail_fetches"],
-        w["review_fetches"],
-        w["monthly_players"],
-        w["stage_ingestion_log"],
-    ),
-    "hourly_freshness_check": lambda w: freshness.hourly_freshness_check(
-        freshness.hourly_files(w["hourly_readings"]), COLLECTION_START, w.as_of
-    ),
-    "collection_gaps": lambda w: freshness.collection_gaps(w["hourly_activity"]),
-    "run_readiness": lambda w: runs.run_readiness(w["stage_runs"]),
-    "build_history": lambda w: runs.build_history(w["stage_build_results"], w["stage_runs"]),
-    "recent_runs": lambda w: runs.recent_runs(
-        w["stage_runs"], w["build_history"], w["ingestion_daily"], w.today
-    ),
-    "component_health": lambda w: health.component_health(
-        w["stage_ingestion_log"], w["stage_runs"], w["stage_build_results"], w.as_of
-    ),
-    "health_rule_check": lambda w: health.check_health_rules(w["component_health"]),
-    "warehouse_profile": lambda w: coverage.warehouse_profile(
-        games=w["game_details"],
-        activity=w["hourly_activity"],
-        daily=w[DAILY],
-        monthly=w[MONTHLY],
-        prices=w["fact_price_snapshot"],
-        reviews=w["fact_reviews"],
-        episodes=w[EPISODES],
-    ),
-    "games_missing_sources": lambda w: coverage.games_missing_sources(
-        w["game_names"], w[MONTHLY], w["fact_price_snapshot"]
-    ),
-    "backfill_gap_audit": lambda w: coverage.backfill_gap_audit(
-        w["active_games"], w["backfill_readings"], w["stage_ingestion_log"]
-    ),
-    "missing_sources": lambda w: coverage.missing_sources(w["games_missing_sources"]),
-    "game_source_coverage": lambda w: coverage.game_source_coverage(
-        tracked=w["stage_tracked_games"],
-        scope=w["game_scope"],
-        ids=w["source_id_mapping"],
-        prices=w["stage_price_history"],
-        readings=w["stage_player_counts"],
-        scrape=w["stage_monthly_scrape"],
-        archive=w["stage_monthly_archive"],
-        reviews=w["stage_reviews"],
-        critic_reviews=w["stage_critic_reviews"],
-    ),
-    "game_question_coverage": lambda w: coverage.game_question_coverage(
-        tracked=w["stage_tracked_games"],
-        lifecycle=w["game_lifecycle"],
-        trends=w["trends"],
-        spans=w["price_spans"],
-        daily=w[DAILY],
-        effect=w["discount_effect"],
-        scores=w["anomaly_scores"],
-    ),
-    "duplicate_audit": lambda w: duplicates.duplicate_audit(duplicates.raw_sources(w)),
-    "duplicate_audit_approx": lambda w: duplicates.duplicate_audit_approx(duplicates.raw_sources(w)),
+    "ingestion_daily": Recipe(
+        ingestion.ingestion_daily, "stage_ingestion_log", "stage_tracked_games", TODAY
+    ),
+    "hourly_outcomes": Recipe(ingestion.hourly_outcomes, "stage_ingestion_log"),
+    "full_run_matrix": Recipe(
+        ingestion.full_run_matrix, Recipe(ingestion.daily_outcomes, "stage_ingestion_log"), TODAY
+    ),
+    "failed_requests": Recipe(ingestion.failed_requests, "ingestion_log", NOW),
+    "source_freshness": Recipe(
+        freshness.source_freshness,
+        "hourly_readings",
+        "detail_fetches",
+        "review_fetches",
+        "monthly_players",
+        "stage_ingestion_log",
+    ),
+    "hourly_freshness_check": Recipe(
+        freshness.hourly_freshness_check,
+        Recipe(freshness.hourly_files, "hourly_readings"),
+        COLLECTION_START,
+        NOW,
+    ),
+    "collection_gaps": Recipe(freshness.collection_gaps, "hourly_activity"),
+    "run_readiness": Recipe(runs.run_readiness, "stage_runs"),
+    "build_history": Recipe(runs.build_history, "stage_build_results", "stage_runs"),
+    "recent_runs": Recipe(runs.recent_runs, "stage_runs", "build_history", "ingestion_daily", TODAY),
+    "component_health": Recipe(
+        health.component_health, "stage_ingestion_log", "stage_runs", "stage_build_results", NOW
+    ),
+    "health_rule_check": Recipe(health.check_health_rules, "component_health"),
+    "health_with_data_age": Recipe(health.with_data_age, "component_health", "source_freshness", NOW),
+    "warehouse_profile": Recipe(
+        coverage.warehouse_profile,
+        games="game_details",
+        activity="hourly_activity",
+        daily=DAILY,
+        monthly=MONTHLY,
+        prices="fact_price_snapshot",
+        reviews="fact_reviews",
+        episodes=EPISODES,
+    ),
+    "games_missing_sources": Recipe(
+        coverage.games_missing_sources, "game_names", MONTHLY, "fact_price_snapshot"
+    ),
+    "backfill_gap_audit": Recipe(
+        coverage.backfill_gap_audit, "active_games", "backfill_readings", "stage_ingestion_log"
+    ),
+    "missing_sources": Recipe(coverage.missing_sources, "games_missing_sources"),
+    "game_source_coverage": Recipe(
+        coverage.game_source_coverage,
+        tracked="stage_tracked_games",
+        scope="game_scope",
+        ids="source_id_mapping",
+        prices="stage_price_history",
+        readings="reading_keys",
+        months="month_keys",
+        reviews="review_keys",
+        critic_reviews="stage_critic_reviews",
+    ),
+    "game_question_coverage": Recipe(
+        coverage.game_question_coverage,
+        tracked="stage_tracked_games",
+        lifecycle="game_lifecycle",
+        trends="trends",
+        spans="price_spans",
+        daily=DAILY,
+        effect="discount_effect",
+        scores="anomaly_scores",
+    ),
+    "duplicate_audit": Recipe(duplicates.duplicate_audit, RAW_SOURCES),
+    "duplicate_audit_approx": Recipe(duplicates.duplicate_audit_approx, RAW_SOURCES),
+    "dropped_rows_ledger": Recipe(ledger.dropped_rows_ledger, by_name(*ledger.INPUTS)),
 }
 
 PLANS = STAGING | SHORTCUTS | MARTS | REPORTS | MONITORING
@@ -244,3 +238,11 @@ SHARED_INPUTS = {
 
 # In this order, every table comes after the ones it is made of.
 STAR_SCHEMA = tuple(MARTS)
+
+
+def affected_by(changed: Collection[str]) -> set[str]:
+    """These tables, and all that a build makes of them, directly or not."""
+    affected = set(changed)
+    while more := {name for name in PLANS.keys() - affected if affected & PLANS[name].inputs()}:
+        affected |= more
+    return affected

@@ -1,16 +1,20 @@
 """The warehouse: any raw or derived table by its name."""
 
-import re
+import threading
+import time
 from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import ExitStack
 from datetime import UTC, date, datetime
 from typing import Self
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
+from pyspark.logger import PySparkLogger
 from pyspark.sql import DataFrame, SparkSession
 
 from playtide.domain import COLLECTION_END
-from playtide.plans.lineage import PLANS, SHARED_INPUTS
+from playtide.plans.lineage import PLANS, SHARED_INPUTS, affected_by
 from playtide.session import configure, materialize
 from playtide.sources.raw import read_raw
 from playtide.sources.schemas import RAW_SCHEMAS
@@ -18,13 +22,16 @@ from playtide.sources.schemas import RAW_SCHEMAS
 # A frame, or a function that gives it when it is first needed.
 Supplied = DataFrame | Callable[[], DataFrame]
 
+# Temporary views belong to the whole session, so one statement is resolved at a time.
+_resolving_sql = threading.RLock()
+
 
 class UnknownTableError(KeyError):
     """A table is neither supplied nor derived, nor is there raw data to read it from."""
 
 
 class Warehouse:
-    """Tables by name, as in ``Warehouse(spark, data_dir)["discount_effect"]``.
+    """Tables by name, as in ``Warehouse(spark, data_dir, as_of=now)["discount_effect"]``.
 
     A table is planned from the raw tables in ``data_dir`` unless it is among ``tables``, which is
     how stored results, newly landed files or frames from any other source take its place. Nothing
@@ -38,7 +45,8 @@ class Warehouse:
         self,
         spark: SparkSession,
         data_dir: str | None = None,
-        as_of: datetime = COLLECTION_END,
+        *,
+        as_of: datetime,
         tables: Mapping[str, Supplied] | None = None,
     ):
         if as_of.tzinfo is None:
@@ -46,6 +54,7 @@ class Warehouse:
         self.spark = configure(spark)
         self.data_dir = data_dir
         self.as_of = as_of
+        self.seconds: dict[str, float] = {}
         self._supplied = dict(tables or {})
         self._frames: dict[str, DataFrame] = {}
 
@@ -68,30 +77,38 @@ class Warehouse:
             return read_raw(self.spark, self.data_dir, name)
         raise UnknownTableError(f"This warehouse has no table {name!r}")
 
-    def stored_or(self, name: str, fallback: str) -> DataFrame:
-        """Table ``name`` if it has been supplied, otherwise table ``fallback``."""
-        return self[name if name in self._supplied else fallback]
+    def is_supplied(self, name: str) -> bool:
+        """Whether the table was given or stored, and so is not planned from its inputs."""
+        return name in self._supplied
 
     def with_tables(self, tables: Mapping[str, Supplied]) -> Self:
         """A warehouse in which these tables, and so all that are made of them, are replaced."""
-        return type(self)(self.spark, self.data_dir, self.as_of, self._supplied | dict(tables))
+        supplied = self._supplied | dict(tables)
+        return type(self)(self.spark, self.data_dir, as_of=self.as_of, tables=supplied)
 
     def keeping(self, names: Sequence[str], keep: Callable[[str, DataFrame], DataFrame]) -> Self:
         """A warehouse in which each of ``names`` is what ``keep(name, table)`` stored and returned.
 
-        ``names`` must list a table before those made of it. Each gets a thread, which waits when
-        it asks for an input that is not stored yet, so independent tables are computed together. A
-        failure is raised when that table, or one made of it, is taken from the result.
+        ``names`` must list a table before those made of it. Each gets a thread, which waits for its
+        inputs, so independent tables are computed together. The result has the ``seconds`` that
+        each took from then on. A failure is raised when that table, or one made of it, is taken.
         """
-        kept = self.with_tables({})
+        kept, readers = self.with_tables({}), {name: affected_by([name]) for name in names}
+        futures: dict[str, Future[DataFrame]] = {}
 
-        def store(name: str) -> DataFrame:
-            return keep(name, self[name] if name in self._supplied else kept.plan(name))
+        def store(name: str, inputs: Sequence[Future[DataFrame]]) -> DataFrame:
+            for pending in inputs:
+                pending.result()
+            started = time.monotonic()
+            stored = keep(name, self[name] if name in self._supplied else kept.plan(name))
+            kept.seconds[name] = time.monotonic() - started
+            return stored
 
         with ThreadPoolExecutor(max(len(names), 1)) as pool:
             for name in names:
-                future = pool.submit(inheritable_thread_target(self.spark)(store), name)
-                kept._supplied[name] = future.result
+                inputs = [future for earlier, future in futures.items() if name in readers[earlier]]
+                futures[name] = pool.submit(inheritable_thread_target(self.spark)(store), name, inputs)
+                kept._supplied[name] = futures[name].result
         return kept
 
     def pinned(self, *names: str) -> Self:
@@ -100,8 +117,35 @@ class Warehouse:
         return self.keeping(unstored, lambda _, table: materialize(table)) if unstored else self
 
     def sql(self, statement: str, **parameters: object) -> DataFrame:
-        """Run SQL with ``:name`` parameters bound. Tables that it names become temporary views."""
-        known = PLANS.keys() | self._supplied.keys() | RAW_SCHEMAS.keys()
-        for name in known & set(re.findall(r"(?i)(?:\bfrom|\bjoin|,)\s+`?(\w+)", statement)):
-            self[name].createOrReplaceTempView(name)
-        return self.spark.sql(statement, args=parameters)
+        """Run SQL over this warehouse's tables, with ``:name`` parameters bound.
+
+        Spark says which table it misses, so only those are planned. Each is a temporary view just
+        until the statement is resolved, and no other warehouse ever sees it. A view or table that
+        you gave the session yourself keeps its name.
+        """
+        with _resolving_sql, ExitStack() as cleanup:
+            error_log = PySparkLogger.getLogger("SQLQueryContextLogger")
+            cleanup.callback(setattr, error_log, "disabled", error_log.disabled)
+            error_log.disabled = True
+            unregistered = PLANS.keys() | self._supplied.keys() | RAW_SCHEMAS.keys()
+            while True:
+                try:
+                    return self.spark.sql(statement, args=parameters)
+                except AnalysisException as error:
+                    name = _missing_table(error)
+                    if name not in unregistered:
+                        raise
+                unregistered.remove(name)
+                self[name].createTempView(name)
+                cleanup.callback(self.spark.catalog.dropTempView, name)
+
+
+def at_collection_end(spark: SparkSession, data_dir: str) -> Warehouse:
+    """The warehouse of a collected data set, as of the instant at which collection ended."""
+    return Warehouse(spark, data_dir, as_of=COLLECTION_END)
+
+
+def _missing_table(error: AnalysisException) -> str | None:
+    if error.getCondition() != "TABLE_OR_VIEW_NOT_FOUND":
+        return None
+    return error.getMessageParameters()["relationName"].strip("`").lower()

@@ -14,6 +14,16 @@ from playtide.staging.prices import PRICE_KEY, price_records
 # 2^14 registers give the distinct-count sketch a standard error of about 0.8%.
 SKETCH_BITS = 14
 
+RAW_TABLES = (
+    "hourly_readings",
+    "backfill_readings",
+    "price_fetches",
+    "review_fetches",
+    "critic_fetches",
+    "monthly_players",
+    "detail_fetches",
+)
+
 
 class KeyedRows(NamedTuple):
     """Rows, their natural key, and the values on which copies of a key ought to agree."""

@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from playtide.plans.lineage import STAR_SCHEMA
-from playtide.plans.warehouse import Warehouse
+from playtide.plans.warehouse import at_collection_end
 from playtide.quality.fingerprints import fingerprints
 from playtide.quality.rules import quality_report
 from playtide.quality.suite import BUILD_RULES
@@ -18,22 +18,27 @@ BASELINE_CUTOFF = datetime(2026, 9, 28, tzinfo=UTC)
 
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failures, severity and status of each data test that a build runs."""
-    report = quality_report(spark, Warehouse(spark, data_dir), BUILD_RULES)
+    report = quality_report(spark, at_collection_end(spark, data_dir), BUILD_RULES)
     return report.select("rule_name", "severity", "failures", "status")
 
 
 def duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per raw source: repeated rows, and keys whose copies disagree."""
-    return Warehouse(spark, data_dir)["duplicate_audit"]
+    return at_collection_end(spark, data_dir)["duplicate_audit"]
 
 
 def duplicate_audit_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per raw source: a cheap estimate of the share of repeated rows."""
-    return Warehouse(spark, data_dir)["duplicate_audit_approx"]
+    return at_collection_end(spark, data_dir)["duplicate_audit_approx"]
+
+
+def dropped_rows_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw source: how many rows were kept, and how many were dropped for which reason."""
+    return at_collection_end(spark, data_dir)["dropped_rows_ledger"]
 
 
 def warehouse_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count and fingerprint of every star-schema table, stored as a baseline."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = at_collection_end(spark, data_dir)
     prints = fingerprints({name: warehouse[name] for name in STAR_SCHEMA}, cutoff=BASELINE_CUTOFF)
     return StoredTable(spark, work_folder(spark, "baseline")).replace(prints)

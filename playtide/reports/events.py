@@ -19,6 +19,7 @@ from playtide.session import materialize
 
 KINDS = ("market_wide", "surge", "drop")
 GAME_DAY = [GAME, "activity_date"]
+MAX_BROADCAST_FLAGS = 1_000_000
 
 
 class KnownEvent(NamedTuple):
@@ -193,15 +194,19 @@ def day_boundary_shift(
     scores: DataFrame, readings: DataFrame, zone: str = "Europe/Berlin", min_readings: int = 230
 ) -> DataFrame:
     """How much each anomaly's mean would move if its day were cut in ``zone`` instead of UTC."""
-    local_date = computed_once(utc_day("local_time"))
-    local_days = (
+    flags = materialize(scores.where("is_anomaly").select(*GAME_DAY, "avg_players"))
+    local = (
         readings.where("data_resolution = '5min'")
         .withColumn("local_time", F.from_utc_timestamp("recorded_at", zone))
-        .withColumn("activity_date", local_date)
-        .groupBy(*GAME_DAY)
-        .agg(*named(local_readings="count(*)", local_avg_players="avg(player_count)"))
+        .withColumn("activity_date", computed_once(utc_day("local_time")))
     )
-    compared = scores.where("is_anomaly").join(local_days, GAME_DAY, "left")
+    # With more flags than that, averaging every day costs less than shuffling readings to pick some.
+    if flags.count() <= MAX_BROADCAST_FLAGS:
+        local = local.join(F.broadcast(flags.select(*GAME_DAY)), GAME_DAY, "left_semi")
+    local_days = local.groupBy(*GAME_DAY).agg(
+        *named(local_readings="count(*)", local_avg_players="avg(player_count)")
+    )
+    compared = flags.join(local_days, GAME_DAY, "left")
     return compared.fillna(0, ["local_readings"]).select(
         *GAME_DAY,
         *named(utc_avg_players="avg_players"),

@@ -2,222 +2,222 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playtide.plans.warehouse import Warehouse
+from playtide.plans.warehouse import at_collection_end
 from playtide.reports.explorer import GAME_SERIES, most_observed_game
 
 
 def game_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each game's launch peak, its retention after 6, 12 and 24 months, and its pattern."""
-    return Warehouse(spark, data_dir)["game_lifecycle"]
+    return at_collection_end(spark, data_dir)["game_lifecycle"]
 
 
 def lifecycle_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each launched game's all-time peak, lowest and latest level, and any recovery."""
-    return Warehouse(spark, data_dir)["lifecycle_recovery"]
+    return at_collection_end(spark, data_dir)["lifecycle_recovery"]
 
 
 def lifecycle_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each game's first two years as a share of its launch peak."""
-    return Warehouse(spark, data_dir)["lifecycle_curve"]
+    return at_collection_end(spark, data_dir)["lifecycle_curve"]
 
 
 def lifecycle_typical_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The retention curve of the median game, and the plateau that it settles on."""
-    return Warehouse(spark, data_dir)["lifecycle_typical_curve"]
+    return at_collection_end(spark, data_dir)["lifecycle_typical_curve"]
 
 
 def comeback_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """The games that recovered after losing half their players."""
-    return Warehouse(spark, data_dir)["comeback_games"]
+    return at_collection_end(spark, data_dir)["comeback_games"]
 
 
 def activity_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each game's twelve-month trend, its class, and its rank among games of its size."""
-    return Warehouse(spark, data_dir)["activity_health"]
+    return at_collection_end(spark, data_dir)["activity_health"]
 
 
 def indexed_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each game's last twelve months relative to its level at their start."""
-    return Warehouse(spark, data_dir)["indexed_trend"]
+    return at_collection_end(spark, data_dir)["indexed_trend"]
 
 
 def activity_trend_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each game's trend would have predicted the latest three months."""
-    return Warehouse(spark, data_dir)["activity_trend_backtest"]
+    return at_collection_end(spark, data_dir)["activity_trend_backtest"]
 
 
 def curve_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each game's retention curve and indexed trend end, with the extremes marked."""
-    return Warehouse(spark, data_dir)["curve_endpoints"]
+    return at_collection_end(spark, data_dir)["curve_endpoints"]
 
 
 def class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Games per lifecycle pattern and per health class."""
-    return Warehouse(spark, data_dir)["class_counts"]
+    return at_collection_end(spark, data_dir)["class_counts"]
 
 
 def baseline_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lowest, median and highest of the baselines behind the indexed charts."""
-    return Warehouse(spark, data_dir)["baseline_spread"]
+    return at_collection_end(spark, data_dir)["baseline_spread"]
 
 
 def discount_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Players before, during and after every discount, with its validity and outcome."""
-    return Warehouse(spark, data_dir)["discount_effect"]
+    return at_collection_end(spark, data_dir)["discount_effect"]
 
 
 def discount_effect_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day-by-day path of players around each valid discount."""
-    return Warehouse(spark, data_dir)["discount_effect_daily"]
+    return at_collection_end(spark, data_dir)["discount_effect_daily"]
 
 
 def discount_typical(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typical lift in each phase, for all, deep and shallow discounts."""
-    return Warehouse(spark, data_dir)["discount_typical"]
+    return at_collection_end(spark, data_dir)["discount_typical"]
 
 
 def discount_by_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lift of shallow, middle and deep discounts, and whether depth matters."""
-    return Warehouse(spark, data_dir)["discount_by_depth"]
+    return at_collection_end(spark, data_dir)["discount_by_depth"]
 
 
 def discount_outcome_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often players stay, leave or never come after a discount."""
-    return Warehouse(spark, data_dir)["discount_outcome_shares"]
+    return at_collection_end(spark, data_dir)["discount_outcome_shares"]
 
 
 def discount_pool_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each game weighs in the figures that pool all clean discounts."""
-    return Warehouse(spark, data_dir)["discount_pool_weights"]
+    return at_collection_end(spark, data_dir)["discount_pool_weights"]
 
 
 def game_discount_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per game: measurable discounts, how many lifted players, and the typical one."""
-    return Warehouse(spark, data_dir)["game_discount_summary"]
+    return at_collection_end(spark, data_dir)["game_discount_summary"]
 
 
 def top_discount_lifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten valid discounts with the biggest rise in players."""
-    return Warehouse(spark, data_dir)["top_discount_lifts"]
+    return at_collection_end(spark, data_dir)["top_discount_lifts"]
 
 
 def sale_vs_regular_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each game's mean players on discounted and on regular days."""
-    return Warehouse(spark, data_dir)["sale_vs_regular_days"]
+    return at_collection_end(spark, data_dir)["sale_vs_regular_days"]
 
 
 def current_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is discounted in the main store today, deepest first."""
-    return Warehouse(spark, data_dir)["current_discounts"]
+    return at_collection_end(spark, data_dir)["current_discounts"]
 
 
 def sale_starts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each game went on sale in the main store."""
-    return Warehouse(spark, data_dir)["sale_starts"]
+    return at_collection_end(spark, data_dir)["sale_starts"]
 
 
 def episodes_in_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The discounts that overlap each game's period of five-minute history."""
-    return Warehouse(spark, data_dir)["episodes_in_range"]
+    return at_collection_end(spark, data_dir)["episodes_in_range"]
 
 
 def anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every game-day scored against the game's previous 28 days."""
-    return Warehouse(spark, data_dir)["anomaly_scores"]
+    return at_collection_end(spark, data_dir)["anomaly_scores"]
 
 
 def anomalies_robust_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every game-day scored against a rolling median instead of a mean."""
-    return Warehouse(spark, data_dir)["anomalies_robust_baseline"]
+    return at_collection_end(spark, data_dir)["anomalies_robust_baseline"]
 
 
 def anomalies_unmasked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every game-day scored against a baseline that leaves out flagged days."""
-    return Warehouse(spark, data_dir)["anomalies_unmasked"]
+    return at_collection_end(spark, data_dir)["anomalies_unmasked"]
 
 
 def market_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scored day in context: market-wide, during a discount, or near the release."""
-    return Warehouse(spark, data_dir)["market_anomalies"]
+    return at_collection_end(spark, data_dir)["market_anomalies"]
 
 
 def surge_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much likelier a rush of players is on discounted days than on regular ones."""
-    return Warehouse(spark, data_dir)["surge_rates"]
+    return at_collection_end(spark, data_dir)["surge_rates"]
 
 
 def surge_rate_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The surge ratio with each game left out in turn, to see whether one game carries it."""
-    return Warehouse(spark, data_dir)["surge_rate_sensitivity"]
+    return at_collection_end(spark, data_dir)["surge_rate_sensitivity"]
 
 
 def anomaly_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unusual days counted as market-wide, a game's own surge, or its own drop."""
-    return Warehouse(spark, data_dir)["anomaly_kinds"]
+    return at_collection_end(spark, data_dir)["anomaly_kinds"]
 
 
 def top_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most unusual days that belong to a single game."""
-    return Warehouse(spark, data_dir)["top_anomalies"]
+    return at_collection_end(spark, data_dir)["top_anomalies"]
 
 
 def biggest_moment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each game's own unusual day that lies furthest from its baseline."""
-    return Warehouse(spark, data_dir)["biggest_moment"]
+    return at_collection_end(spark, data_dir)["biggest_moment"]
 
 
 def day_boundary_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each unusual day depends on cutting days in UTC and not in local time."""
-    return Warehouse(spark, data_dir)["day_boundary_shift"]
+    return at_collection_end(spark, data_dir)["day_boundary_shift"]
 
 
 def day_boundary_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unusual days counted by how much a local day boundary would move them."""
-    return Warehouse(spark, data_dir)["day_boundary_summary"]
+    return at_collection_end(spark, data_dir)["day_boundary_summary"]
 
 
 def live_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per game: latest reading, 24-hour peak, and 7-day mean against the latest month."""
-    return Warehouse(spark, data_dir)["live_snapshot"]
+    return at_collection_end(spark, data_dir)["live_snapshot"]
 
 
 def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six biggest risers and fallers of the last week against the latest month."""
-    return Warehouse(spark, data_dir)["top_movers"]
+    return at_collection_end(spark, data_dir)["top_movers"]
 
 
 def busiest_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten games with the most players in the latest month."""
-    return Warehouse(spark, data_dir)["busiest_games"]
+    return at_collection_end(spark, data_dir)["busiest_games"]
 
 
 def genre_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most common genres among the games in scope."""
-    return Warehouse(spark, data_dir)["genre_counts"]
+    return at_collection_end(spark, data_dir)["genre_counts"]
 
 
 def game_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One headline row per game: classes, busiest and latest month, and sentiment."""
-    return Warehouse(spark, data_dir)["game_profile"]
+    return at_collection_end(spark, data_dir)["game_profile"]
 
 
 def sentiment_by_playtime(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of positive reviews by time played, per game."""
-    return Warehouse(spark, data_dir)["sentiment_by_playtime"]
+    return at_collection_end(spark, data_dir)["sentiment_by_playtime"]
 
 
 def daily_series_with_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each game's daily players on an unbroken calendar, with the missing days counted."""
-    return Warehouse(spark, data_dir)["daily_series_with_gaps"]
+    return at_collection_end(spark, data_dir)["daily_series_with_gaps"]
 
 
 def player_count_spread_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of each game's low, typical and high player level."""
-    return Warehouse(spark, data_dir)["player_count_spread_approx"]
+    return at_collection_end(spark, data_dir)["player_count_spread_approx"]
 
 
 def game_series_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily, monthly, hourly and price series of the game with the most readings."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = at_collection_end(spark, data_dir)
     game = most_observed_game(warehouse["fact_activity_daily"])
     return warehouse.sql(GAME_SERIES, game=game, year=None)

@@ -1,5 +1,6 @@
 """Session settings, and the shared folder that holds checkpoints and work files."""
 
+import atexit
 import tempfile
 import threading
 import uuid
@@ -78,7 +79,7 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a folder that goes when Python exits.
     """
     context, named = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
     with _checkpoint_setup:
@@ -89,7 +90,9 @@ def shared_folder(spark: SparkSession) -> str:
         elif current is None:
             if not context.master.startswith("local"):
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-            context.setCheckpointDir(tempfile.mkdtemp(prefix="playtide-"))
+            own = tempfile.TemporaryDirectory(prefix="playtide-", ignore_cleanup_errors=True)
+            atexit.register(own.cleanup)
+            context.setCheckpointDir(own.name)
     return context.getCheckpointDir()
 
 

@@ -59,6 +59,12 @@ def stage_monthly_archive(monthly: DataFrame) -> DataFrame:
     )
 
 
+def month_keys(scrape: DataFrame, archive: DataFrame) -> DataFrame:
+    """Each game and month of either source, null months included, with its number of ``copies``."""
+    both = scrape.select(*MONTH_KEY).union(archive.select(*MONTH_KEY))
+    return both.groupBy(*MONTH_KEY).agg(*named(copies="count(*)"))
+
+
 def unreadable_month_labels(monthly: DataFrame) -> DataFrame:
     """Labels that name no month, and so never reach the fact, counted per source and game."""
     unreadable = scraped_months(monthly).where(long_month("month_label").isNull())

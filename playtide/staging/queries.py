@@ -3,72 +3,72 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from playtide.domain import ARCHIVE
-from playtide.plans.warehouse import Warehouse
+from playtide.plans.warehouse import at_collection_end
 from playtide.staging.monthly import warn_of_unreadable_months
 
 
 def stage_app_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed fields of each game's newest store description."""
-    return Warehouse(spark, data_dir)["stage_app_details"]
+    return at_collection_end(spark, data_dir)["stage_app_details"]
 
 
 def stage_review_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each game's lifetime review totals and positive share, from its newest fetch."""
-    return Warehouse(spark, data_dir)["stage_review_summary"]
+    return at_collection_end(spark, data_dir)["stage_review_summary"]
 
 
 def stage_monthly_scrape(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scraped monthly player figures, typed, as last fetched."""
-    return Warehouse(spark, data_dir)["stage_monthly_scrape"]
+    return at_collection_end(spark, data_dir)["stage_monthly_scrape"]
 
 
 def stage_monthly_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived monthly player figures, typed. Unreadable month labels are warned about."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = at_collection_end(spark, data_dir)
     warn_of_unreadable_months(warehouse["unreadable_month_labels"], ARCHIVE)
     return warehouse["stage_monthly_archive"]
 
 
 def unreadable_month_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The month labels that name no month, per source and game."""
-    return Warehouse(spark, data_dir)["unreadable_month_labels"]
+    return at_collection_end(spark, data_dir)["unreadable_month_labels"]
 
 
 def monthly_source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per game, how well the scraped monthly averages agree with the archive."""
-    return Warehouse(spark, data_dir)["monthly_source_reconciliation"]
+    return at_collection_end(spark, data_dir)["monthly_source_reconciliation"]
 
 
 def stage_player_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One player count per game and instant, for all games, tracked or not."""
-    return Warehouse(spark, data_dir)["stage_player_counts"]
+    return at_collection_end(spark, data_dir)["stage_player_counts"]
 
 
 def stage_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """One price change per source game, shop and instant, for all games, tracked or not."""
-    return Warehouse(spark, data_dir)["stage_price_history"]
+    return at_collection_end(spark, data_dir)["stage_price_history"]
 
 
 def stage_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest version of each player review, for all games, tracked or not."""
-    return Warehouse(spark, data_dir)["stage_reviews"]
+    return at_collection_end(spark, data_dir)["stage_reviews"]
 
 
 def stage_critic_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest version of each English, scored press review, for all games."""
-    return Warehouse(spark, data_dir)["stage_critic_reviews"]
+    return at_collection_end(spark, data_dir)["stage_critic_reviews"]
 
 
 def stage_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hand-set source id, with the first rule that it breaks."""
-    return Warehouse(spark, data_dir)["stage_overrides"]
+    return at_collection_end(spark, data_dir)["stage_overrides"]
 
 
 def stage_ingestion_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The request log, typed, with each row's component and outcome."""
-    return Warehouse(spark, data_dir)["stage_ingestion_log"]
+    return at_collection_end(spark, data_dir)["stage_ingestion_log"]
 
 
 def source_id_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each game's current id at each outside source."""
-    return Warehouse(spark, data_dir)["source_id_mapping"]
+    return at_collection_end(spark, data_dir)["source_id_mapping"]

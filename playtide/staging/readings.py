@@ -5,15 +5,12 @@ from pyspark.sql import DataFrame
 from playtide.domain import GAME
 from playtide.functions.columns import all_filled, named
 from playtide.operators.dedup import best_per_key, best_samples
-from playtide.operators.frames import estimated_bytes
 
 READING_KEY = (GAME, "recorded_at")
 
 # Later uploads sort later, and they correct earlier ones.
 READING_ORDER = ("source_file DESC", "player_count DESC")
-
-# Folding readings into hours costs an extra stage, which pays from about ten million of them.
-FOLD_FROM_BYTES = 16 * 1024 * 1024
+HOURLY_FIRST = "data_resolution != 'hourly'"
 
 
 def hourly_counts(hourly: DataFrame) -> DataFrame:
@@ -31,17 +28,29 @@ def stage_hourly_counts(hourly: DataFrame) -> DataFrame:
     return best_per_key(hourly_counts(hourly), READING_KEY, READING_ORDER).drop("source_file")
 
 
-def stage_player_counts(hourly: DataFrame, backfill: DataFrame) -> DataFrame:
-    """One reading per game and instant."""
-    return best_readings(hourly_counts(hourly).union(backfill_counts(backfill))).drop("source_file")
+def all_counts(hourly: DataFrame, backfill: DataFrame) -> DataFrame:
+    """The rows of both feeds that hold a count, copies included."""
+    return hourly_counts(hourly).union(backfill_counts(backfill))
+
+
+def stage_player_counts(counts: DataFrame) -> DataFrame:
+    """One of ``all_counts`` per game and instant."""
+    return best_readings(counts).drop("source_file", "activity_date")
+
+
+def best_readings(counts: DataFrame) -> DataFrame:
+    """Of a reading's copies: the hourly one, then that of the latest file, then the highest.
+
+    The result is partitioned by game and ``activity_date``, so a daily rollup needs no shuffle.
+    """
+    origins = [HOURLY_FIRST, "source_file DESC"]
+    return best_samples(counts, GAME, "recorded_at", "player_count", origins, day="activity_date")
 
 
-def best_readings(counts: DataFrame, fold_from_bytes: int = FOLD_FROM_BYTES) -> DataFrame:
-    """Of a reading's copies: the hourly one, then that of the latest file, then the highest."""
-    *origins, highest = "data_resolution != 'hourly'", *READING_ORDER
-    if estimated_bytes(counts) < fold_from_bytes:
-        return best_per_key(counts, READING_KEY, [*origins, highest])
-    return best_samples(counts, GAME, "recorded_at", "player_count", origins)
+def reading_keys(counts: DataFrame) -> DataFrame:
+    """Game, instant and resolution of ``stage_player_counts``, without choosing between counts."""
+    keys = counts.groupBy(*READING_KEY).agg(*named(is_hourly="bool_or(data_resolution = 'hourly')"))
+    return keys.select(*READING_KEY, *named(data_resolution="IF(is_hourly, 'hourly', '5min')"))
 
 
 def _counts(raw: DataFrame, game: str, resolution: str) -> DataFrame:

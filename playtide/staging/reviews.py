@@ -49,6 +49,12 @@ def stage_reviews(fetches: DataFrame) -> DataFrame:
     )
 
 
+def review_keys(fetches: DataFrame) -> DataFrame:
+    """Game and id of ``stage_reviews``, without reading the rest of a review or choosing a version."""
+    ids = fetches.selectExpr(GAME, "explode(reviews.recommendationid) AS recommendation_id")
+    return ids.where("recommendation_id IS NOT NULL").distinct()
+
+
 def stage_review_summary(fetches: DataFrame) -> DataFrame:
     """Each game's lifetime review totals, from its newest fetch even if that has none."""
     summaries = fetches.select(GAME, "fetched_at", "source_file", "query_summary.*")

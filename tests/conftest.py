@@ -4,8 +4,8 @@ import os
 
 import pytest
 
-from playtide import Warehouse
 from playtide.jobs.build import build_warehouse
+from playtide.plans.warehouse import at_collection_end
 from playtide.session import create_session
 
 
@@ -22,13 +22,20 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def tiny_data():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def small_data():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def tiny_data(data_root):
+    return f"{data_root}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def small_data(data_root):
+    return f"{data_root}/sf0.01"
 
 
 @pytest.fixture(scope="session")
@@ -38,4 +45,4 @@ def tiny_store(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def tiny_build(spark, tiny_data, tiny_store):
-    return build_warehouse(Warehouse(spark, tiny_data), tiny_store, run_id="first")
+    return build_warehouse(at_collection_end(spark, tiny_data), tiny_store, run_id="first")

@@ -3,11 +3,14 @@
 import json
 from datetime import UTC, date, datetime, timedelta
 from functools import partial
+from pathlib import Path
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from playtide import Warehouse
+from playtide.domain import COLLECTION_END
 from playtide.operators.frames import constant_table
 from playtide.sources.schemas import RAW_SCHEMAS
 
@@ -47,9 +50,12 @@ def warehouse(spark: SparkSession, games=(), **tables) -> Warehouse:
         "detail_fetches": [(f"d{game}", game, RUN, "{}") for game in games],
     }
     given = scope | tables
-    return Warehouse(
-        spark, tables={name: partial(raw, spark, name, given.get(name, ())) for name in RAW_SCHEMAS}
-    )
+    return supplied(spark, **{name: partial(raw, spark, name, given.get(name, ())) for name in RAW_SCHEMAS})
+
+
+def supplied(spark: SparkSession, **tables) -> Warehouse:
+    """A warehouse that has these tables and no raw data."""
+    return Warehouse(spark, as_of=COLLECTION_END, tables=tables)
 
 
 def responses(source: str, *answers, run: str = RUN, first_id: int = 1) -> list[dict]:
@@ -84,6 +90,11 @@ def months(spark: SparkSession, players: dict[int, dict[int, float | None]]) ->
     return frame(spark, "steam_app_id BIGINT, activity_month DATE, avg_players DOUBLE", rows)
 
 
+def rows_on_disk(folder: Path) -> int:
+    """The rows of all Parquet files that were ever written under a folder."""
+    return sum(pq.read_metadata(path).num_rows for path in folder.rglob("*.parquet"))
+
+
 def tuples(df: DataFrame, *columns: str) -> list[tuple]:
     """The rows in ascending order, nulls last."""
     table = (df.selectExpr(*columns) if columns else df).toArrow()

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from playtide import Warehouse, plain_sql
 from playtide.jobs import queries as jobs
 from playtide.plans.lineage import STAR_SCHEMA
+from playtide.plans.warehouse import Warehouse, at_collection_end
 from playtide.quality import duplicates, fingerprints, queries
 from playtide.quality.rules import Accepted, InRange, Known, NotNull, Unique, quality_report, run_data_tests
 from playtide.quality.suite import ALL_RULES
@@ -141,7 +142,7 @@ def test_stored_tables_have_the_fingerprints_of_their_plans(spark, tiny_data, ti
 
 
 def test_landing_everything_twice_in_another_order_changes_nothing(spark, tiny_data, tiny_build):
-    w = Warehouse(spark, tiny_data)
+    w = at_collection_end(spark, tiny_data)
     fetched = ("price_fetches", "review_fetches", "detail_fetches", "critic_fetches")
     names = ("hourly_readings", "backfill_readings", "monthly_players", *fetched)
     replayed = w.with_tables({name: w[name].union(w[name]).repartition(5) for name in names})
@@ -150,7 +151,7 @@ def test_landing_everything_twice_in_another_order_changes_nothing(spark, tiny_d
 
 
 def test_tracking_one_more_game_leaves_the_others_unchanged(spark, tiny_data, tiny_build):
-    w, built = Warehouse(spark, tiny_data), tiny_build.warehouse
+    w, built = at_collection_end(spark, tiny_data), tiny_build.warehouse
     (game,) = tuples(built["dim_game"], "min(steam_app_id)")[0]
     before = w.with_tables({"tracked_games": w["tracked_games"].where(f"steam_app_id != {game}")})
     with_game = fingerprints.compare_builds(spark, before, built, ["dim_game"])

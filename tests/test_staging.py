@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 
 from playtide import Warehouse, plain_sql
+from playtide.plans.warehouse import Warehouse, at_collection_end
 from playtide.staging import games, logs, readings
 from playtide.staging.monthly import warn_of_unreadable_months
 from tests.compare import assert_matches_sql
@@ -68,8 +69,7 @@ def test_a_failed_lookup_does_not_hide_a_match_but_an_override_does(spark):
     }
 
 
-@pytest.mark.parametrize("fold_from_bytes", [0, 2**62])
-def test_hourly_beats_backfill_unless_its_count_is_missing(spark, fold_from_bytes):
+def test_hourly_beats_backfill_unless_its_count_is_missing(spark):
     hourly = [(1, "g", 5, RUN, "a"), (2, "g", None, RUN, "z")]
     backfill = [
         (1, RUN, 9, "5min", RUN, "z"),
@@ -81,7 +81,7 @@ def test_hourly_beats_backfill_unless_its_count_is_missing(spark, fold_from_byte
     counts = readings.hourly_counts(raw(spark, "hourly_readings", hourly)).union(
         readings.backfill_counts(raw(spark, "backfill_readings", backfill))
     )
-    best = readings.best_readings(counts, fold_from_bytes)
+    best = readings.best_readings(counts)
     assert by_game(best, "player_count", "data_resolution") == {
         1: (5, "hourly"),
         2: (0, "5min"),
@@ -89,15 +89,6 @@ def test_hourly_beats_backfill_unless_its_count_is_missing(spark, fold_from_byte
     }
 
 
-def test_folded_readings_match_the_plain_statement(spark, small_data):
-    w = Warehouse(spark, small_data)
-    counts = readings.hourly_counts(w["hourly_readings"]).union(
-        readings.backfill_counts(w["backfill_readings"])
-    )
-    folded = readings.best_readings(counts, fold_from_bytes=0).drop("source_file")
-    assert_matches_sql(folded, plain_sql.statement("stage_player_counts"), small_data)
-
-
 def test_the_newest_description_wins_whole(spark):
     older = json.dumps({"name": "old", "developers": ["gone"]})
     newer = {"metacritic": {"score": "81"}, "developers": [None], "publishers": ["a", None, "a"]}
