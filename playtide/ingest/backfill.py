@@ -1,60 +1,102 @@
-"""The one-time load of each game's five-minute history from a published CSV data set."""
+"""The one-time load of each game's five-minute history from a published CSV data set.
+
+The files are read as lines of text, so that nothing in one of them can stop the load of another.
+"""
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtide.domain import BACKFILL_LOG, GAME
 from playtide.functions.columns import computed_once, named
+from playtide.functions.parsing import iso_instant
 from playtide.ingest.answers import append_ingestion_log
+from playtide.operators.frames import empty_table
 from playtide.operators.joins import join_lookup
 from playtide.session import materialize
-from playtide.sources.files import list_files, scan_csv
+from playtide.sources.files import files_of
 from playtide.sources.landing import BACKFILL_READINGS, BACKFILL_RECEIPTS, LandingZone
 
-HISTORY_SCHEMA = "time STRING, playercount STRING"
-
 # A game's history is ``<id>.csv``, or several files in a folder ``<id>`` or ``game=<id>``.
 GAME_IN_PATH = r"[/=](-?\d+)(?:\.csv|/[^/\d-][^/]*\.csv)$"
 
-# Up to this many files are read by name. A larger load scans the whole data set instead.
-MAX_NAMED_FILES = 10_000
-
 # At this instant the data set reports zero players for games that had some.
 FALSE_ZERO_AT = datetime(2017, 12, 14, 1, 5, tzinfo=UTC)
 
+# A scan is told which of so many slots of paths hold a wanted file, and opens no file in the others.
+FILE_SLOTS = 16_384
+
+FINDINGS = f"""{GAME} BIGINT, rows_loaded BIGINT, player_sum BIGINT, first_at TIMESTAMP,
+               last_at TIMESTAMP, error_message STRING"""
+
+
+def history_lines(spark: SparkSession, history_dir: str) -> DataFrame:
+    """Each line of the data set as ``cells``, with its ``file`` and whether it is in its first split."""
+    lines = spark.read.text(history_dir, recursiveFileLookup=True, pathGlobFilter="*.csv")
+    comma_outside_quotes = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
+    cells = F.when(F.col("value").contains('"'), F.split("value", comma_outside_quotes))
+    return lines.select(
+        _file_key("_metadata.file_path"),
+        F.expr("_metadata.file_block_start = 0").alias("in_first_split"),
+        cells.otherwise(F.split("value", ",")).alias("cells"),
+    )
 
-def history_files(spark: SparkSession, history_dir: str) -> DataFrame:
-    """Each file of the data set and its game, from the listing alone."""
-    game = F.regexp_extract("file", GAME_IN_PATH, 1).try_cast("bigint")
-    return list_files(spark, history_dir).withColumn(GAME, game)
+
+def history_files(lines: DataFrame) -> DataFrame:
+    """Each ``file`` of ``history_lines``, an empty one too, and its game; from the listing alone."""
+    game = F.regexp_extract("file_path", GAME_IN_PATH, 1).try_cast("bigint")
+    return files_of(lines).select(_file_key("file_path"), game.alias(GAME))
 
 
 def backfill_gaps(games: DataFrame, loaded: DataFrame, covered: DataFrame) -> DataFrame:
-    """Per game: ``skipped`` if it is loaded, else ``no_coverage`` or, to be loaded, ``success``."""
+    """Per game: ``skipped`` if it is loaded, else ``no_coverage`` or, to be loaded, ``due``."""
     marked = games.select(GAME)
     for flag, known in (("is_loaded", loaded), ("is_covered", covered)):
         marked = marked.join(known.selectExpr(GAME, f"true AS {flag}").distinct(), GAME, "left")
-    status = "CASE WHEN is_loaded THEN 'skipped' WHEN is_covered THEN 'success' ELSE 'no_coverage' END"
+    status = "CASE WHEN is_loaded THEN 'skipped' WHEN is_covered THEN 'due' ELSE 'no_coverage' END"
     return marked.select(GAME, *named(status=status))
 
 
-def read_history(files: DataFrame, history_dir: str) -> DataFrame:
-    """The rows of some ``history_files``, each with the game of its file."""
-    paths = [path for (path,) in files.select("file").limit(MAX_NAMED_FILES + 1).collect()]
-    games = files.select("file_path", GAME)
-    if len(paths) > MAX_NAMED_FILES:
-        everything = scan_csv(files.sparkSession, history_dir, HISTORY_SCHEMA)
-        return join_lookup(everything, games, "file_path", spread_by="time, playercount")
-    return scan_csv(files.sparkSession, paths, HISTORY_SCHEMA).join(F.broadcast(games), "file_path")
+def with_headers(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """``files`` with the places, from 1, that each one's first line gives the two columns.
+
+    Names match in any case and with any padding. A place is null where the column is missing.
+    """
+    numbered = lines.where("in_first_split").withColumn("line_no", F.monotonically_increasing_id())
+    # Only a line with a letter in it can name a column, which spares nearly all of them the search.
+    names = """IF(concat_ws('', cells) RLIKE '[A-Za-z]{4}',
+                  transform(cells, name -> lower(btrim(name, ' "\t'))), NULL)"""
+    firsts = numbered.select("file", "line_no", *named(names=names)).groupBy("file", "names").agg(
+        *named(line_no="min(line_no)")
+    )
+    headers = firsts.groupBy("file").agg(*named(names="min_by(names, line_no)"))
+    places = {
+        place: f"CAST(nullif(array_position(names, '{name}'), 0) AS INT)"
+        for place, name in (("time_at", "time"), ("count_at", "playercount"))
+    }
+    return files.join(headers, "file", "left").select(*files.columns, *named(**places))
+
+
+def typed_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Game, ``recorded_at`` and ``player_count`` of each line with a time, in files with both columns.
+
+    ``recorded_at`` is null where the time cannot be read, as in the header line itself.
+    """
+    placed = join_lookup(lines, headers.dropna(), "file", spread_by="cells")
+    time, count = (f"""btrim(get(cells, {place} - 1), ' "\t')""" for place in ("time_at", "count_at"))
+    texts = placed.select(GAME, computed_once(f"struct({time} AS time, {count} AS count)").alias("line"))
+    return texts.where("line.time != ''").select(
+        GAME,
+        *named(
+            recorded_at=iso_instant("line.time"),
+            player_count="try_cast(rint(try_cast(line.count AS DOUBLE)) AS BIGINT)",
+        ),
+    )
 
 
-def clean_backfill(history: DataFrame) -> DataFrame:
-    """Typed readings from ``read_history``, without empty values and the known false zero."""
-    reading = """struct(try_cast(time AS TIMESTAMP) AS recorded_at,
-                        try_cast(rint(try_cast(playercount AS DOUBLE)) AS BIGINT) AS player_count)"""
-    typed = history.select(GAME, computed_once(reading).alias("reading")).select(GAME, "reading.*")
+def clean_backfill(typed: DataFrame) -> DataFrame:
+    """The readings among ``typed_lines``: without empty values and the known false zero."""
     is_false_zero = (F.col("recorded_at") == FALSE_ZERO_AT) & (F.col("player_count") == 0)
     return typed.dropna().where(~is_false_zero).withColumn("data_resolution", F.lit("5min"))
 
@@ -64,37 +106,60 @@ def ingest_backfill(
 ) -> DataFrame:
     """Land the history of every game that has none yet, and return what was done per game.
 
-    A receipt per game is written after all readings are in place, and only a receipt counts as
-    loaded. So a load that stopped half-way is done again, and one that kept no row is not.
+    A game is an ``error``, lands nothing and is tried again by the next load, if one of its files
+    lacks a column or holds a time that cannot be read. The others get a receipt, even with no row
+    left. Readings and receipts are committed together, so a load that stopped has landed neither.
     """
-    files = history_files(zone.spark, history_dir)
+    lines = history_lines(zone.spark, history_dir)
+    files = history_files(lines)
     plan = materialize(backfill_gaps(games, zone.read(BACKFILL_RECEIPTS), files))
-    due, stamp = plan.where("status = 'success'").select(GAME), F.lit(loaded_at).alias("ingested_at")
-    if not due.isEmpty():
-        history = read_history(files.join(due, GAME), history_dir)
-        zone.append(BACKFILL_READINGS, clean_backfill(history).select("*", stamp))
-        zone.append(BACKFILL_RECEIPTS, due.select("*", stamp))
-
-    this_load = zone.read(BACKFILL_READINGS).where(
-        (F.col("landed_date") == F.to_date(F.lit(loaded_at))) & (F.col("ingested_at") == loaded_at)
+    due_files = files.join(plan.where("status = 'due'"), GAME, "left_semi")
+    status = "CASE WHEN error_message IS NOT NULL THEN 'error' WHEN status = 'due' THEN 'success' ELSE status END"
+    outcomes = (
+        plan.join(_load(lines, due_files, zone, loaded_at), GAME, "left")
+        .fillna(0, ["rows_loaded", "player_sum"])
+        .withColumn("status", F.expr(status))
     )
-    landed = this_load.groupBy(GAME).agg(
+    logged = named(run_at=F.lit(loaded_at), http_status="CAST(NULL AS INT)", rows_affected="rows_loaded")
+    append_ingestion_log(zone, BACKFILL_LOG, outcomes.select("*", *logged))
+    return outcomes
+
+
+def _load(lines: DataFrame, files: DataFrame, zone: LandingZone, loaded_at: datetime) -> DataFrame:
+    """Land the sound games of ``files``, and return the ``FINDINGS`` of all."""
+    slot = f"pmod(xxhash64(file), {FILE_SLOTS})"
+    slots = [str(number) for (number,) in files.selectExpr(slot).distinct().collect()]
+    if not slots:
+        return empty_table(zone.spark, FINDINGS)
+    lines = lines.where(f"{slot} IN ({', '.join(slots)})")
+    headers = materialize(with_headers(files, lines))
+    typed = materialize(typed_lines(lines, headers))
+    verdicts = materialize(_verdicts(headers, typed))
+    sound = verdicts.where("error_message IS NULL").select(GAME, F.lit(loaded_at).alias("ingested_at"))
+    readings = join_lookup(clean_backfill(typed), sound, GAME, spread_by="recorded_at")
+    zone.deliver({BACKFILL_READINGS: readings, BACKFILL_RECEIPTS: sound})
+    figures = clean_backfill(typed).groupBy(GAME).agg(
         *named(
-            status="'success'",
             rows_loaded="count(*)",
             player_sum="sum(player_count)",
             first_at="min(recorded_at)",
             last_at="max(recorded_at)",
         )
     )
-    outcomes = materialize(
-        plan.join(landed, [GAME, "status"], "left").fillna(0, ["rows_loaded", "player_sum"])
-    )
-    log_columns = named(
-        run_at=F.lit(loaded_at),
-        http_status="CAST(NULL AS INT)",
-        error_message="CAST(NULL AS STRING)",
-        rows_affected="rows_loaded",
+    return materialize(figures.join(sound, GAME, "left_semi").join(verdicts, GAME, "right"))
+
+
+def _verdicts(headers: DataFrame, typed: DataFrame) -> DataFrame:
+    """Per game, the ``error_message`` if it has a fault."""
+    files = headers.groupBy(GAME).agg(
+        *named(files="count(*)", headless="count_if(time_at IS NULL OR count_at IS NULL)")
     )
-    append_ingestion_log(zone, BACKFILL_LOG, outcomes.select("*", *log_columns))
-    return outcomes
+    undated = typed.where("recorded_at IS NULL").groupBy(GAME).agg(*named(undated="count(*)"))
+    fault = """CASE WHEN headless > 0 THEN 'a file lacks the column Time or Playercount'
+                    WHEN undated > files THEN (undated - files) || ' line(s) hold an unreadable time' END"""
+    return files.join(undated, GAME, "left").select(GAME, *named(error_message=fault))
+
+
+def _file_key(path: str) -> Column:
+    """A path without its scheme, which a listing and a scan spell with different slashes."""
+    return F.expr(f"ltrim('/', substring({path}, instr({path}, ':') + 1))").alias("file")

@@ -1,5 +1,7 @@
 """The landing zone: whatever the collectors fetched, append-only, by feed and UTC date."""
 
+import uuid
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +23,7 @@ class Feed:
 
     Two Spark jobs that append to one folder at once share its scratch space and destroy each other's
     files. So a feed has one writer at a time, unless it ``is_shared``: each writer then has a folder.
+    A feed that ``needs_commit`` has a folder per delivery, which counts only once it is committed.
     """
 
     folder: str
@@ -28,10 +31,13 @@ class Feed:
     dated_by: str
     schema: str
     is_shared: bool = False
+    needs_commit: bool = False
 
 
 HOURLY_READINGS = Feed("hourly", "parquet", "recorded_at", RAW_SCHEMAS["hourly_readings"])
-BACKFILL_READINGS = Feed("backfill", "parquet", "ingested_at", RAW_SCHEMAS["backfill_readings"])
+BACKFILL_READINGS = Feed(
+    "backfill", "parquet", "ingested_at", RAW_SCHEMAS["backfill_readings"], needs_commit=True
+)
 MONTHLY_PLAYERS = Feed("monthly", "parquet", "fetched_at_utc", RAW_SCHEMAS["monthly_players"])
 PRICE_FETCHES = Feed("price_history", "json", "fetched_at_utc", RAW_SCHEMAS["price_fetches"])
 DETAIL_FETCHES = Feed("app_details", "json", "fetched_at_utc", RAW_SCHEMAS["detail_fetches"])
@@ -54,7 +60,11 @@ ID_MAPPINGS = Feed(
        status STRING, itad_game_id STRING, itad_slug STRING, itad_title STRING, http_status INT""",
 )
 BACKFILL_RECEIPTS = Feed(
-    "backfill_receipts", "parquet", "ingested_at", "steam_app_id BIGINT, ingested_at TIMESTAMP"
+    "backfill_receipts",
+    "parquet",
+    "ingested_at",
+    "steam_app_id BIGINT, ingested_at TIMESTAMP",
+    needs_commit=True,
 )
 
 # The feed that adds rows to each raw table.
@@ -86,12 +96,17 @@ class LandingZone:
 
     def append(self, feed: Feed, rows: DataFrame, writer: str = "default") -> None:
         """Add ``rows``, with any columns that they have beyond the declared ones."""
-        if "source_file" in feed.schema and "source_file" not in rows.columns:
-            rows = rows.withColumn("source_file", _delivery_name(feed, GAME in rows.columns))
-        dated = rows.withColumn("landed_date", F.to_date(feed.dated_by))
-        folder = f"{self.path(feed)}/writer={writer}" if feed.is_shared else self.path(feed)
-        output = dated.write.format(feed.format).mode("append").partitionBy("landed_date")
-        output.option("timestampFormat", JSON_INSTANT).save(folder)
+        if feed.needs_commit:
+            self.deliver({feed: rows})
+        else:
+            _write(feed, rows, f"{self.path(feed)}/writer={writer}" if feed.is_shared else self.path(feed))
+
+    def deliver(self, parts: Mapping[Feed, DataFrame]) -> None:
+        """Add rows to feeds that need a commit. One marker, written last, shows all of them at once."""
+        delivery = f"load-{uuid.uuid4().hex}"
+        for feed, rows in parts.items():
+            _write(feed, rows, f"{self.path(feed)}/writer={delivery}")
+        filesystem.create_file(self.spark, f"{self.root}/committed/writer={delivery}", b"")
 
     def holds(self, feed: Feed) -> bool:
         """Whether the feed was ever appended to."""
@@ -100,9 +115,27 @@ class LandingZone:
     def read(self, feed: Feed) -> DataFrame:
         """The declared columns, ``landed_date``, and ``run_at`` where a run landed the row."""
         schema = f"{feed.schema}, run_at TIMESTAMP, landed_date DATE"
-        if not self.holds(feed):
+        if not (folders := self._folders(feed)):
             return empty_table(self.spark, schema)
-        return self.spark.read.format(feed.format).schema(schema).load(self.path(feed)).drop("writer")
+        reader = self.spark.read.format(feed.format).schema(schema)
+        return reader.load(folders, basePath=self.path(feed)).drop("writer")
+
+    def _folders(self, feed: Feed) -> list[str]:
+        if not feed.needs_commit:
+            return [self.path(feed)] if self.holds(feed) else []
+        committed, written = (
+            {path.rpartition("/")[2] for path in filesystem.glob(self.spark, f"{folder}/writer=*")}
+            for folder in (f"{self.root}/committed", self.path(feed))
+        )
+        return [f"{self.path(feed)}/{name}" for name in sorted(committed & written)]
+
+
+def _write(feed: Feed, rows: DataFrame, folder: str) -> None:
+    if "source_file" in feed.schema and "source_file" not in rows.columns:
+        rows = rows.withColumn("source_file", _delivery_name(feed, GAME in rows.columns))
+    dated = rows.withColumn("landed_date", F.to_date(feed.dated_by))
+    output = dated.write.format(feed.format).mode("append").partitionBy("landed_date")
+    output.option("timestampFormat", JSON_INSTANT).save(folder)
 
 
 def _delivery_name(feed: Feed, per_game: bool) -> Column:

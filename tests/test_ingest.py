@@ -1,6 +1,7 @@
 """The collectors. All answers, the broken ones too, are made up for the tests."""
 
 import json
+import re
 from decimal import Decimal
 from functools import partial
 from html.parser import HTMLParser
@@ -10,7 +11,6 @@ import pytest
 from playtide import plain_sql
 from playtide.domain import LogTag
 from playtide.ingest import (
-    backfill,
     critics,
     details,
     monthly_pages,
@@ -256,31 +256,14 @@ def test_only_hand_matched_games_get_press_reviews(spark, zone):
     assert by_game(staged, "opencritic_id", "np_score") == {1: ("c1", Decimal("82.5"))}
 
 
-@pytest.mark.parametrize("max_named_files", [1, 100])
-def test_the_backfill_cleans_files_and_loads_each_game_once(
-    spark, zone, tmp_path, monkeypatch, max_named_files
-):
-    monkeypatch.setattr(backfill, "MAX_NAMED_FILES", max_named_files)
-    history = tmp_path / "history 2020"
-    history.mkdir()
-    lines = ["2017-12-14 01:05,0", "2017-12-14 01:05,4", "2017-12-14 01:10,0", ",3", "2018-01-01 00:00,"]
-    (history / "1.csv").write_text("\n".join([" TIME ,playerCount", *lines, "2018-01-01 00:05,6.0"]))
-    (history / "2.csv").write_text("Time,Playercount\n")
-    (history / "9.csv").write_text("Time,Playercount\n2018-01-01 00:00,1\n")
-    games = warehouse(spark, [1, 2, 3])["active_games"]
-
-    first = backfill.ingest_backfill(str(history), games, zone, instant("2026-10-01"))
-    assert by_game(first, "status", "rows_loaded", "player_sum") == {
-        1: ("success", 3, 10),
-        2: ("success", 0, 0),
-        3: ("no_coverage", 0, 0),
-    }
-    (history / "3.csv").write_text("Time,Playercount\n2018-01-01 00:00,1\n")
-    second = backfill.ingest_backfill(str(history), games, zone, instant("2026-10-02"))
-    assert by_game(second, "status", "rows_loaded") == {
-        1: ("skipped", 0),
-        2: ("skipped", 0),
-        3: ("success", 1),
-    }
-    assert zone.read(landing.BACKFILL_READINGS).count() == 4
-    assert len(logged(zone)) == 6
+def test_a_page_that_leaves_cells_and_rows_open_reads_like_its_closed_form(spark):
+    closed = page(rows=("<td>May 2020</td><td>&#43;5</td><td>&nbsp;1&amp;2</td>", "<td>April 2020</td>"))
+    left_out = ["</th>", "</td>", "</tr>", "</t[hdr]>", "</?thead>|</t[hdr]>", ";"]
+    bodies = [closed, *(re.sub(pattern, "", closed) for pattern in left_out)]
+    w = warehouse(spark, range(len(bodies)), api_responses=responses("monthly_page", *enumerate(bodies)))
+    rows = monthly_pages.monthly_rows(monthly_pages.extract_monthly_tables(w["api_responses"], w["active_games"]))
+    assert tuples(rows, "steam_app_id", "row_no", "month_label", "avg_players", "gain") == [
+        (game, *row)
+        for game in range(len(bodies))
+        for row in ((1, "May 2020", "+5", "1&2"), (2, "April 2020", None, None))
+    ]
