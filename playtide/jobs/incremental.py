@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from playtide.domain import GAME
 from playtide.functions.clock import utc_day
-from playtide.marts.activity import DAY_KEY, DAY_STATISTICS, activity_daily
+from playtide.marts.activity import DAY_STATISTICS, activity_daily
 from playtide.marts.games import with_game_key
 from playtide.session import materialize
 from playtide.sources.tables import KeyedTable
-from playtide.staging.readings import READING_KEY, best_readings
+from playtide.staging.readings import HOURLY_FIRST, READING_KEY, READING_ORDER
 
-GAME_DAY = [GAME, "activity_date"]
+DAY = "activity_date"
 
 
 class BatchOrderError(ValueError):
@@ -21,22 +21,22 @@ class BatchOrderError(ValueError):
 class ActivityStore:
     """Deduplicated readings of all games, and daily statistics of those in scope, under ``root``.
 
-    Both tables are partitioned by ``period``: ``day``, ``week``, ``month`` or ``year``. Choose it
-    so that a usual batch touches few partitions, and keep it for the life of the store.
+    A batch writes its own readings and one row per game-day that it touches, and reads only its days.
     """
 
-    def __init__(self, spark: SparkSession, root: str, period: str = "month"):
-        self.readings, self.daily = (
-            KeyedTable(spark, f"{root}/{name}", keys, f"date(date_trunc('{period}', {instant}))")
-            for name, keys, instant in (
-                ("readings", READING_KEY, "recorded_at"),
-                ("daily", DAY_KEY, "activity_date"),
-            )
-        )
+    def __init__(self, spark: SparkSession, root: str):
+        best = [HOURLY_FIRST, *READING_ORDER]
+        self.readings = KeyedTable(spark, f"{root}/readings", [DAY, *READING_KEY], best, day_key=DAY)
+        # A row holds all resolutions of a game-day, because one can lose all its readings to the other.
+        self.game_days = KeyedTable(spark, f"{root}/game_days", [DAY, GAME], day_key=DAY)
 
     def last_batch(self) -> int:
         """The number of the last batch that was applied in full; 0 before the first."""
-        return self.daily.manifest().get("last_batch", 0)
+        return self.game_days.manifest().get("last_batch", 0)
+
+    def daily(self) -> DataFrame:
+        """One row per game, day and resolution, with the last batch that touched the game-day."""
+        return self.game_days.read().select(GAME, DAY, F.inline("resolutions"), "last_batch")
 
     def apply(self, batch_no: int, counts: DataFrame, games: DataFrame) -> None:
         """Merge a batch of ``hourly_counts`` or ``backfill_counts``, and redo its days of ``games``.
@@ -50,17 +50,13 @@ class ActivityStore:
         if batch_no > expected:
             raise BatchOrderError(f"Batch {batch_no} cannot be applied before batch {expected}")
 
-        day = utc_day("recorded_at").alias("activity_date")
-        days = materialize(counts.select(GAME, day).distinct())
-        periods = self.daily.partitions_of(days)
-        both = self.readings.read_partitions(periods, like=counts).unionByName(counts)
-        self.readings.rewrite(periods, best_readings(both))
-
-        stored = self.readings.read_partitions(periods, like=counts)
-        touched = stored.select("*", day).join(days, GAME_DAY, "left_semi")
-        fresh = with_game_key(activity_daily(touched), games).select(
-            *DAY_KEY, *DAY_STATISTICS, "is_complete_day", F.lit(batch_no).alias("last_batch")
+        dated = counts.withColumn(DAY, utc_day("recorded_at"))
+        self.readings.merge(dated)
+        touched = materialize(dated.select(DAY, GAME).distinct())
+        days = [day for (day,) in touched.select(DAY).distinct().collect()]
+        stored = self.readings.read(days).join(touched, [DAY, GAME], "left_semi")
+        resolution = F.struct("data_resolution", *DAY_STATISTICS, "is_complete_day")
+        fresh = with_game_key(activity_daily(stored), games).groupBy(DAY, GAME).agg(
+            F.collect_list(resolution).alias("resolutions"), F.lit(batch_no).alias("last_batch")
         )
-        # Whole game-days are replaced, because a resolution can lose all its readings to the other.
-        others = self.daily.read_partitions(periods, like=fresh).join(days, GAME_DAY, "left_anti")
-        self.daily.rewrite(periods, fresh.unionByName(others), last_batch=batch_no)
+        self.game_days.merge(fresh, last_batch=batch_no)

@@ -6,20 +6,25 @@ no file that a reader may be using is ever changed or removed. A table has one w
 """
 
 import json
-import time
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
+from datetime import date
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from playtide.domain import GAME
 from playtide.operators.dedup import best_per_key
 from playtide.operators.frames import empty_table
 from playtide.sources import filesystem
 
-PARTITION = "stored_partition"
+# Columns that exist only in storage.
+PERIOD, VERSION = "stored_period", "stored_version"
+
+COMPACTION_FACTOR = 4
 
 
 class VersionedFolder:
@@ -55,12 +60,15 @@ class VersionedFolder:
         text = json.dumps({**content, "version": version})
         filesystem.create_file(self.spark, f"{self.path}/manifest-{version:010d}.json", text.encode())
 
-    def scan(self, schema: str, folders: Collection[str]) -> DataFrame:
+    def scan(self, schema: str, folders: Collection[str], years: Collection[int] = ()) -> DataFrame:
         """The rows in some data folders, with their columns in the order of ``schema``."""
         if not folders:
             return empty_table(self.spark, schema)
         struct, paths = StructType.fromDDL(schema), (f"{self.path}/{folder}" for folder in folders)
-        return self.spark.read.schema(struct).parquet(*paths).to(struct)
+        rows = self.spark.read.schema(struct).parquet(*paths)
+        if years and PERIOD in rows.columns:
+            rows = rows.where(F.year(PERIOD).isin(list(years)))
+        return rows.to(struct)
 
 
 class StoredTable(VersionedFolder):
@@ -81,99 +89,134 @@ class StoredTable(VersionedFolder):
         return self.scan(schema, [folder])
 
 
+class Layout(NamedTuple):
+    """How a large fact is stored, so that a read of some games or dates skips the other files.
+
+    It has a folder per ``period`` of its ``time`` and per value of ``also_by``. Each file in there
+    holds one range of games, ordered by game and time.
+    """
+
+    time: str
+    period: str
+    also_by: tuple[str, ...] = ()
+
+    def writer(self, df: DataFrame) -> DataFrameWriter:
+        """A writer of ``df`` in this layout."""
+        folders = [*self.also_by, PERIOD]
+        order = [*folders, GAME, self.time]
+        dated = df.withColumn(PERIOD, F.trunc(self.time, self.period))
+        return dated.orderBy(*order).write.partitionBy(*folders)
+
+
 class TableSet(VersionedFolder):
     """Tables that are replaced together, so that a reader never sees a mix of old and new."""
 
-    def tables(self) -> dict[str, Callable[[], DataFrame]]:
-        """For each current table, a function that reads it."""
+    def tables(self, years: Collection[int] = ()) -> dict[str, Callable[[], DataFrame]]:
+        """For each current table, a function that reads it; of one with a ``Layout``, only ``years``."""
         manifest = self.manifest()
         return {
-            name: partial(self.scan, manifest["schemas"][name], [folder])
+            name: partial(self.scan, manifest["schemas"][name], [folder], years)
             for name, folder in manifest.get("folders", {}).items()
         }
 
 
 class Draft:
-    """The next version of a ``TableSet``. Several threads may write tables to it."""
+    """The next version of a ``TableSet``. Several threads may write tables to it.
 
-    def __init__(self, target: TableSet):
+    The current tables that are named in ``keep`` stay part of it, untouched.
+    """
+
+    def __init__(self, target: TableSet, keep: Collection[str] = ()):
         self.target, self.previous, self.folder = target, target.manifest(), target.new_folder()
-        self.schemas: dict[str, str] = {}
-        self.seconds: dict[str, float] = {}
-
-    def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Write one table, note how many ``seconds`` that took, and return it as read back."""
-        started, folder = time.monotonic(), f"{self.folder}/{name}"
-        df.write.partitionBy(*partition_by).parquet(f"{self.target.path}/{folder}")
-        self.schemas[name], self.seconds[name] = _schema_text(df), time.monotonic() - started
+        self.schemas = {name: self.previous["schemas"][name] for name in keep}
+        self.folders = {name: self.previous["folders"][name] for name in keep}
+
+    def write(self, name: str, df: DataFrame, layout: Layout | None = None) -> DataFrame:
+        """Write one table, and return it as read back."""
+        folder = f"{self.folder}/{name}"
+        (layout.writer(df) if layout else df.write).parquet(f"{self.target.path}/{folder}")
+        self.schemas[name], self.folders[name] = _schema_text(df), folder
         return self.target.scan(self.schemas[name], [folder])
 
     def commit(self, **notes: object) -> None:
         """Make the written tables the current ones."""
-        folders = {name: f"{self.folder}/{name}" for name in self.schemas}
-        self.target.commit(self.previous, schemas=self.schemas, folders=folders, **notes)
+        self.target.commit(self.previous, schemas=self.schemas, folders=self.folders, **notes)
 
 
-class KeyedTable(StoredTable):
-    """A table with one row per key, in which a batch rewrites only the partitions it touches.
+class KeyedTable(VersionedFolder):
+    """A table with one row per key: the first under ``order``, and of equals the one merged last.
 
-    ``partition`` is a SQL expression over the keys that gives a date or a bucket number.
+    A merge writes only its own batch, and reading picks the winners. Once later batches have
+    outgrown an earlier one ``COMPACTION_FACTOR`` times, they are rewritten as one. So both the
+    number of folders and how often a row is rewritten grow with the logarithm of the history.
+
+    If the keys include the date ``day_key``, rows lie in month folders and can be read by day.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], partition: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        order: Sequence[str] = (),
+        day_key: str | None = None,
+    ):
         super().__init__(spark, path)
-        self.keys = list(keys)
-        self.partition = F.expr(f"coalesce(CAST({partition} AS STRING), 'none')")
-
-    def upsert(self, batch: DataFrame) -> None:
-        """Insert the batch's rows, replacing stored rows that have the same key."""
-
-        def newer_wins(stored: DataFrame) -> DataFrame:
-            both = stored.selectExpr("*", "1 AS _age").unionByName(batch.selectExpr("*", "0 AS _age"))
-            return best_per_key(both, self.keys, ["_age"]).drop("_age")
-
-        self._merge(batch, newer_wins)
-
-    def keep_best(self, batch: DataFrame, order: Sequence[str]) -> None:
-        """Keep each key's first row under ``order``, whichever batch brings it and how often."""
-        self._merge(batch, lambda stored: best_per_key(stored.unionByName(batch), self.keys, order))
-
-    def _merge(self, batch: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """``combine`` starts from the stored rows: a stream's own frames lack adaptive execution."""
-        batch.persist()
-        try:
-            touched = self.partitions_of(batch)
-            self.rewrite(touched, combine(self.read_partitions(touched, like=batch)))
-        finally:
-            batch.unpersist()
-
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that ``rows`` fall into: a list of dates or buckets, never of keys."""
-        return [row[0] for row in rows.select(self.partition).distinct().collect()]
-
-    def read_partitions(self, partitions: Collection[str], like: DataFrame) -> DataFrame:
-        """The stored rows of some partitions; none, with the columns of ``like``, in a new table."""
-        stored = self.manifest().get("folders", {})
-        return self.scan(_schema_text(like), [stored[p] for p in partitions if p in stored])
-
-    def rewrite(self, partitions: Collection[str], rows: DataFrame, **notes: object) -> None:
-        """Make ``rows`` the content of ``partitions``. ``notes`` are committed along with them."""
-        previous, folder = self.manifest(), self.new_folder()
-        if previous and not partitions and not notes:
-            return
-        folders = {p: f for p, f in previous.get("folders", {}).items() if p not in partitions}
-        if partitions:
-            placed = rows.withColumn(PARTITION, self.partition).hint("rebalance", PARTITION)
-            placed.write.partitionBy(PARTITION).parquet(f"{self.path}/{folder}")
-            for path in filesystem.glob(self.spark, f"{self.path}/{folder}/{PARTITION}=*"):
-                name = path.rpartition("=")[2]
-                folders[name] = f"{folder}/{PARTITION}={name}"
-        self.commit(previous, schema=_schema_text(rows), folders=folders, **notes)
-
-
-def hash_bucket(column: str, buckets: int) -> str:
-    """A partition expression for keys that have no date. A table keeps its number of buckets."""
-    return f"pmod(xxhash64({column}), {buckets})"
+        self.keys, self.order, self.day_key = list(keys), [*order, f"{VERSION} DESC"], day_key
+
+    def read(self, days: Collection[date] | None = None) -> DataFrame:
+        """The current rows, or only those of some ``days``."""
+        manifest = self.manifest()
+        if not manifest:
+            raise FileNotFoundError(f"No table has been written to {self.path}")
+        rows = self._rows(manifest["schema"], manifest["folders"], days)
+        return (self._winners(rows) if len(manifest["folders"]) > 1 else rows).drop(VERSION)
+
+    def merge(self, batch: DataFrame, **notes: object) -> None:
+        """Add a batch, which changes nothing if it is repeated. ``notes`` are committed with it."""
+        previous = self.manifest()
+        rows = batch.withColumn(VERSION, F.lit(previous.get("version", 0)).cast("long"))
+        schema, sizes = _schema_text(rows), previous.get("sizes", {}) | self._write(rows)
+        if outgrown := _outgrown(sizes):
+            older = {folder: size for folder, size in sizes.items() if folder not in outgrown}
+            sizes = older | self._write(self._rows(schema, outgrown))
+        self.commit(previous, schema=schema, sizes=sizes, folders={name: name for name in sizes}, **notes)
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        return best_per_key(rows, self.keys, self.order)
+
+    def _rows(self, schema: str, folders: Collection[str], days: Collection[date] | None = None) -> DataFrame:
+        if not self.day_key:
+            return self.scan(schema, folders)
+        wanted = {f"{PERIOD}={day.replace(day=1)}" for day in days or ()}
+        months = [
+            f"{folder}/{month}"
+            for folder in folders
+            for path in filesystem.glob(self.spark, f"{self.path}/{folder}/{PERIOD}=*")
+            if (month := path.rpartition("/")[2]) in wanted or days is None
+        ]
+        rows = self.scan(schema, months)
+        return rows if days is None else rows.where(F.col(self.day_key).isin(list(days)))
+
+    def _write(self, rows: DataFrame) -> dict[str, int]:
+        """Write the winners of ``rows`` to a new folder, in key order. Returns its name and size."""
+        # Starting from a frame of this session gives a stream's batch adaptive execution.
+        winners = self._winners(empty_table(self.spark, _schema_text(rows)).union(rows))
+        months = {PERIOD: F.trunc(self.day_key, "month")} if self.day_key else {}
+        ordered = winners.withColumns(months).sortWithinPartitions(*months, *self.keys)
+        folder = self.new_folder()
+        ordered.write.partitionBy(*months).parquet(f"{self.path}/{folder}")
+        return {folder: filesystem.size(self.spark, f"{self.path}/{folder}")}
+
+
+def _outgrown(sizes: Mapping[str, int]) -> list[str]:
+    """The oldest folder that the later ones have outgrown, with all of those; none if there is none."""
+    folders, later = list(sizes), sum(sizes.values())
+    for number, folder in enumerate(folders[:-1]):
+        later -= sizes[folder]
+        if later >= COMPACTION_FACTOR * sizes[folder]:
+            return folders[number:]
+    return []
 
 
 def _schema_text(df: DataFrame) -> str:

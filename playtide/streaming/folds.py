@@ -5,8 +5,7 @@ A call handles the files that arrived since the last one, then stops and returns
 failure, and every merge here gives the same result when it is repeated.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +17,7 @@ from playtide.monitoring.ingestion import hourly_outcomes
 from playtide.operators.frames import empty_table, scalar
 from playtide.session import configure, session_settings
 from playtide.sources.schemas import RAW_SCHEMAS
-from playtide.sources.tables import KeyedTable, hash_bucket
+from playtide.sources.tables import KeyedTable
 from playtide.staging.logs import stage_ingestion_log
 from playtide.staging.prices import PRICE_KEY, PRICE_ORDER, price_records
 from playtide.staging.readings import READING_KEY, READING_ORDER, hourly_counts
@@ -49,19 +48,16 @@ def stream_latest_readings(spark: SparkSession, source: Arrivals, target: str) -
     ``dropDuplicates`` would keep the first reading to arrive rather than the corrected one, so the
     stored table itself decides between copies.
     """
-    table = KeyedTable(spark, f"{target}/table", READING_KEY, "date(recorded_at)")
+    table = KeyedTable(spark, f"{target}/table", READING_KEY, READING_ORDER)
     counts = hourly_counts(source.read(spark, RAW_SCHEMAS["hourly_readings"])).drop("data_resolution")
-    return _fold(counts, target, table, lambda batch: table.keep_best(batch, READING_ORDER))
+    return _fold(counts, target, table)
 
 
-def stream_price_changes(spark: SparkSession, source: Arrivals, target: str, buckets: int = 16) -> DataFrame:
-    """The distinct price changes, each as its latest fetch reported it, whenever that arrived.
-
-    A file spans all dates of one game, so the table is bucketed by game and not by date.
-    """
-    table = KeyedTable(spark, f"{target}/table", PRICE_KEY, hash_bucket("itad_game_id", buckets))
+def stream_price_changes(spark: SparkSession, source: Arrivals, target: str) -> DataFrame:
+    """The distinct price changes, each as its latest fetch reported it, whenever that arrived."""
+    table = KeyedTable(spark, f"{target}/table", PRICE_KEY, PRICE_ORDER)
     records = price_records(source.read(spark, RAW_SCHEMAS["price_fetches"]))
-    return _fold(records, target, table, lambda batch: table.keep_best(batch, PRICE_ORDER))
+    return _fold(records, target, table)
 
 
 def stream_activity_daily(
@@ -74,11 +70,12 @@ def stream_activity_daily(
     """Daily statistics of deduplicated hourly readings, open days included.
 
     A day closes ``delay_hours`` after its end. Its state is then dropped, and a reading that comes
-    later still needs the batch rebuild. A backlog is taken as one batch, since its files may be in
-    any order. The first call fixes ``state_partitions``, by default at one per core.
+    later still needs the batch rebuild. A backlog is read in the order in which its files landed,
+    so take one that was copied out of order as a single batch, with ``files_per_batch=None``. The
+    first call fixes ``state_partitions``, by default at one per core.
     """
-    table = KeyedTable(spark, f"{target}/table", [GAME, "activity_date"], "activity_date")
-    readings = replace(source, files_per_batch=None).read(spark, STAGED_READINGS)
+    table = KeyedTable(spark, f"{target}/table", [GAME, "activity_date"])
+    readings = source.read(spark, STAGED_READINGS)
     days = (
         readings.withWatermark("recorded_at", f"{delay_hours} hours")
         .groupBy(GAME, F.window("recorded_at", "1 day"))
@@ -88,7 +85,7 @@ def stream_activity_daily(
     columns = [*table.keys, *DAY_STATISTICS, "is_complete_day"]
     changes = with_completeness(days).select(*columns, "last_recorded_at")
     partitions = state_partitions or spark.sparkContext.defaultParallelism
-    stored = _fold(changes, target, table, table.upsert, partitions)
+    stored = _fold(changes, target, table, partitions)
     closes_at = F.expr(f"timestamp(activity_date + 1) + INTERVAL {delay_hours} HOURS")
     is_closed = closes_at <= scalar(stored, "max(last_recorded_at)")
     return stored.select(*columns, is_closed.alias("is_closed"))
@@ -100,21 +97,17 @@ def stream_ingestion_monitor(spark: SparkSession, source: Arrivals, target: str)
     Rows are counted before the shuffle, and the state is five small rows an hour whatever the
     traffic. So it needs few partitions and no watermark: a row counts however late it comes.
     """
-    table = KeyedTable(spark, f"{target}/table", ["component", "hour_start"], "trunc(hour_start, 'month')")
+    table = KeyedTable(spark, f"{target}/table", ["component", "hour_start"])
     log = stage_ingestion_log(source.read(spark, RAW_SCHEMAS["ingestion_log"]))
-    return _fold(hourly_outcomes(log), target, table, table.upsert, state_partitions=4)
+    return _fold(hourly_outcomes(log), target, table, state_partitions=4)
 
 
 def _fold(
-    stream: DataFrame,
-    target: str,
-    table: KeyedTable,
-    merge: Callable[[DataFrame], None],
-    state_partitions: int | None = None,
+    stream: DataFrame, target: str, table: KeyedTable, state_partitions: int | None = None
 ) -> DataFrame:
     writer = (
         stream.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, _: merge(batch))
+        .foreachBatch(lambda batch, _: table.merge(batch))
         .option("checkpointLocation", f"{target}/checkpoint")
         .trigger(availableNow=True)
     )

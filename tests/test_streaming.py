@@ -2,12 +2,13 @@
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from playtide import Warehouse
+from playtide.plans.warehouse import at_collection_end
 from playtide.sources.landing import PRICE_FETCHES, LandingZone
 from playtide.sources.tables import KeyedTable
 from playtide.streaming import folds
-from tests.rows import tuples
+from tests.rows import rows_on_disk, tuples
 
 
 @pytest.fixture
@@ -21,7 +22,7 @@ def deliver(spark, tmp_path):
 
 @pytest.fixture
 def batch(spark, tiny_data):
-    return Warehouse(spark, tiny_data)
+    return at_collection_end(spark, tiny_data)
 
 
 def assert_same_rows(streamed, expected):
@@ -58,20 +59,35 @@ def test_days_span_batches_and_closed_ones_leave_the_state(spark, deliver, batch
 
 
 def test_a_batch_that_is_handed_over_again_is_not_counted_twice(deliver, batch, monkeypatch):
-    log, upsert = batch["ingestion_log"], KeyedTable.upsert
+    log, merge = batch["ingestion_log"], KeyedTable.merge
     deliver(folds.stream_ingestion_monitor, log.where("hash(run_id) < 0"))
 
     def stop_after_writing(table, rows):
-        upsert(table, rows)
+        merge(table, rows)
         raise OSError("stopped before the checkpoint")
 
     with monkeypatch.context() as stop, pytest.raises(StreamingQueryException):
-        stop.setattr(KeyedTable, "upsert", stop_after_writing)
+        stop.setattr(KeyedTable, "merge", stop_after_writing)
         deliver(folds.stream_ingestion_monitor, log.where("hash(run_id) >= 0"))
     streamed = deliver(folds.stream_ingestion_monitor, log.limit(0))
     assert_same_rows(streamed, batch["hourly_outcomes"])
 
 
+def test_a_price_batch_writes_its_own_changes_and_none_of_the_stored(deliver, batch, tmp_path):
+    fetches = batch["price_fetches"]
+    stored = deliver(folds.stream_price_changes, fetches).count()
+    one_record = fetches.where("total_records > 0").limit(1).withColumn("records", F.slice("records", 1, 1))
+    assert deliver(folds.stream_price_changes, one_record).count() == stored
+    assert rows_on_disk(tmp_path / "target/table") == stored + 1
+
+
+def test_the_daily_stream_takes_a_backlog_in_the_batches_asked_for(deliver, batch, tmp_path):
+    one_day = batch["hourly_activity"].where("date(recorded_at) = '2026-10-01'")
+    streamed = deliver(folds.stream_activity_daily, one_day, files_per_batch=1)
+    assert tuples(streamed, "sum(observation_count)") == [(one_day.count(),)]
+    assert len(list(tmp_path.glob("target/checkpoint/sources/0/[0-9]"))) == 2
+
+
 def test_a_stream_without_files_gives_an_empty_table(spark, tmp_path):
     (tmp_path / "landed").mkdir()
     nothing = folds.Arrivals(f"{tmp_path}/landed")
