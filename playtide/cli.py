@@ -17,7 +17,7 @@ from playtide.domain import FAILED
 from playtide.ingest import critics, details, monthly_pages, player_counts, prices, reviews
 from playtide.ingest.backfill import ingest_backfill
 from playtide.ingest.source_ids import ingest_source_ids
-from playtide.jobs import build, publish
+from playtide.jobs import build, isolation, publish
 from playtide.jobs.history import RunHistory
 from playtide.jobs.incremental import ActivityStore, BatchOrderError
 from playtide.jobs.landed import with_history, with_landed
@@ -25,12 +25,12 @@ from playtide.jobs.refresh import daily_refresh
 from playtide.plans.lineage import PLANS, STAR_SCHEMA
 from playtide.plans.warehouse import UnknownTableError, Warehouse
 from playtide.quality.fingerprints import fingerprint_diff, fingerprints
-from playtide.quality.suite import ALL_RULES, BUILD_RULES
 from playtide.session import create_session
 from playtide.sources.landing import LandingZone
 from playtide.sources.raw import uploads_and_gaps
 from playtide.sources.schemas import RAW_SCHEMAS
 from playtide.sources.tables import StoredTable
+from playtide.sources.tree import read_dated_tree
 from playtide.staging.games import InactiveGameError, active_games
 from playtide.staging.readings import backfill_counts, hourly_counts
 from playtide.streaming import folds
@@ -67,7 +67,8 @@ class Commands:
 
     def __init__(self, spark: SparkSession, args: argparse.Namespace):
         self.spark, self.args = spark, args
-        self.raw = Warehouse(spark, args.data, args.as_of, uploads_and_gaps(spark, args.data))
+        tables = uploads_and_gaps(spark, args.data) | (read_dated_tree(spark, args.tree) if args.tree else {})
+        self.raw = Warehouse(spark, args.data, as_of=args.as_of, tables=tables)
         self.zone = LandingZone(spark, f"{args.home}/landing")
         self.store = f"{args.home}/warehouse"
 
@@ -104,9 +105,13 @@ class Commands:
         return self._show(overrides.where("problem IS NOT NULL")).isEmpty()
 
     def build(self) -> bool:
-        """Rebuild and test the warehouse."""
-        rules = ALL_RULES if self.args.all_tests else BUILD_RULES
-        result = build.build_warehouse(with_landed(self.raw, self.zone), self.store, rules)
+        """Rebuild and test the warehouse, or only what depends on the --changed sources or tables."""
+        tests = build.FULL_SUITE if self.args.all_tests else build.QUICK_TESTS
+        landed = with_landed(self.raw, self.zone)
+        if self.args.changed:
+            result = build.rebuild_downstream(landed, self.store, self.args.changed, tests)
+        else:
+            result = build.build_warehouse(landed, self.store, tests)
         self._show(result.sizes)
         self._show(result.tests.where("status != 'pass'"))
         result.raise_on_failed_tests()
@@ -128,9 +133,16 @@ class Commands:
 
     def publish(self) -> bool:
         """Export the public snapshot."""
-        self._show(publish.publish_snapshot(self._current(), self.args.folder))
+        folder, force = self.args.folder, self.args.despite_failed_tests
+        self._show(publish.publish_snapshot(self._current(), folder, despite_failed_tests=force))
         return True
 
+    def isolate(self) -> bool:
+        """Build without and with a newly tracked game, and show what changes for the others."""
+        game, landed = self.args.game, with_landed(self.raw, self.zone)
+        verdicts = isolation.check_new_game(landed, game, f"{self.args.home}/baselines/game-{game}")
+        return isolation.leaks(self._show(verdicts)).isEmpty()
+
     def fingerprint(self) -> bool:
         """Store the star schema's fingerprints under a name, and compare them with earlier ones."""
         args, warehouse = self.args, self._current()
@@ -158,7 +170,7 @@ class Commands:
 
     def _current(self) -> Warehouse:
         landed = with_history(with_landed(self.raw, self.zone), RunHistory(self.spark, self.store))
-        return build.with_built_tables(landed, self.store)
+        return build.with_built_tables(landed, self.store, self.args.year)
 
     def _new_responses(self) -> Warehouse:
         if self.args.since is None:
@@ -192,8 +204,10 @@ def argument_parser() -> argparse.ArgumentParser:
     """The grammar of the command line."""
     parser = argparse.ArgumentParser(prog="playtide", description=__doc__)
     parser.add_argument("--data", required=True, help="folder of the raw tables")
+    parser.add_argument("--tree", help="dated folders of files, read in place of those raw tables")
     parser.add_argument("--home", required=True, help="folder that the jobs write to")
     parser.add_argument("--as-of", type=_instant, default=datetime.now(UTC), help="default: now")
+    parser.add_argument("--year", type=int, action="append", default=[], help="of the dated built facts")
     parser.add_argument("--master", help="Spark master, unless spark-submit has set one")
     parser.add_argument("--rows", type=int, default=40, help="rows of a result to print")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -211,8 +225,15 @@ def argument_parser() -> argparse.ArgumentParser:
         collector.add_argument("--since", type=_instant, help="leave out runs before this instant")
 
     command("lists")
-    command("build").add_argument("--all-tests", action="store_true", help="test every layer")
-    command("publish").add_argument("folder", help="where the snapshots go")
+    command("isolate").add_argument("game", type=int, help="id of the new game")
+
+    builder = command("build")
+    builder.add_argument("--all-tests", action="store_true", help="test every layer; errors block publishing")
+    builder.add_argument("--changed", nargs="+", metavar="TABLE", help="default: rebuild everything")
+
+    publisher = command("publish")
+    publisher.add_argument("folder", help="where the snapshots go")
+    publisher.add_argument("--despite-failed-tests", action="store_true")
 
     merge = command("merge")
     merge.add_argument("batch_no", type=int, help="1 for the first batch, then counting up")

@@ -2,25 +2,28 @@
 
 import logging
 import uuid
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtide.bookkeeping import best_effort
-from playtide.domain import GAME
+from playtide.domain import GAME, HOURLY_COMPONENT
 from playtide.functions.columns import named
 from playtide.jobs.history import RunHistory
+from playtide.operators.dedup import priority_merge
 from playtide.operators.frames import constant_table, empty_table, union_all
 from playtide.parallel import run_together
-from playtide.plans.lineage import STAR_SCHEMA
-from playtide.plans.warehouse import Warehouse
+from playtide.plans.lineage import PLANS, STAR_SCHEMA, affected_by
+from playtide.plans.warehouse import UnknownTableError, Warehouse
 from playtide.quality.rules import Rule, run_data_tests
-from playtide.quality.suite import BUILD_RULES
+from playtide.quality.suite import ALL_RULES, BUILD_RULES
 from playtide.session import materialize
-from playtide.sources.tables import Draft, TableSet
+from playtide.sources.schemas import RAW_SCHEMAS
+from playtide.sources.tables import Draft, Layout, TableSet
+from playtide.sources.tree import read_dated_tree
 
 logger = logging.getLogger(__name__)
 
@@ -39,16 +42,41 @@ BUILT_TABLES = (
 )
 HAND_KEPT_LISTS = ("stage_tracked_games", "stage_overrides", "stage_release_contexts")
 
-# Readers of the live feed then skip the five-minute history, which is far larger.
-PARTITION_COLUMNS = {"fact_player_activity": ("data_resolution",)}
+# The facts that grow with time. Readers of the live feed also skip the five-minute history.
+LAYOUTS = {
+    "fact_player_activity": Layout("recorded_at", "month", also_by=("data_resolution",)),
+    "fact_activity_daily": Layout("activity_date", "year"),
+    "fact_price_daily": Layout("price_date", "year"),
+}
 
-FAILS_BUILD = "status IN ('fail', 'error')"
+# The table through which each monitored source's data enters the warehouse.
+SOURCE_TABLES = {
+    HOURLY_COMPONENT: "fact_player_activity",
+    "prices": "fact_price_snapshot",
+    "app_details": "dim_game",
+    "reviews": "fact_reviews",
+    "steamcharts_monthly": "fact_activity_monthly",
+}
+
+FAILED_TEST = "status IN ('fail', 'error')"
 
 
 class BuildError(RuntimeError):
     """A table could not be written, or a data test of severity ``error`` did not pass."""
 
 
+@dataclass(frozen=True)
+class DataTests:
+    """The rules that a build runs. If they ``are_blocking``, a build that fails one is not published."""
+
+    rules: Sequence[Rule]
+    are_blocking: bool
+
+
+QUICK_TESTS = DataTests(BUILD_RULES, are_blocking=False)
+FULL_SUITE = DataTests(ALL_RULES, are_blocking=True)
+
+
 @dataclass(frozen=True)
 class Build:
     """A finished build: its tables as read back, their sizes, and the data tests' report."""
@@ -56,13 +84,14 @@ class Build:
     warehouse: Warehouse
     sizes: DataFrame
     tests: DataFrame
+    invocation_id: str
 
     def failed_tests(self) -> list[str]:
         """The names of the tests that neither passed nor only warned."""
-        return sorted(row.rule_name for row in self.tests.where(FAILS_BUILD).collect())
+        return sorted(row.rule_name for row in self.tests.where(FAILED_TEST).collect())
 
     def raise_on_failed_tests(self) -> None:
-        """Stop whatever comes next, such as publishing, if there are ``failed_tests``."""
+        """Stop whatever comes next if there are ``failed_tests``."""
         if failed := self.failed_tests():
             raise BuildError(f"Data tests failed: {', '.join(failed)}")
 
@@ -82,13 +111,16 @@ def built_tables(spark: SparkSession, root: str) -> TableSet:
     return TableSet(spark, f"{root}/tables")
 
 
-def with_built_tables(warehouse: Warehouse, root: str) -> Warehouse:
-    """``warehouse`` reading the tables of the last build under ``root``, if there was one."""
-    return warehouse.with_tables(built_tables(warehouse.spark, root).tables())
+def with_built_tables(warehouse: Warehouse, root: str, years: Collection[int] = ()) -> Warehouse:
+    """``warehouse`` reading the tables of the last build under ``root``, if there was one.
+
+    With ``years``, only those years' folders of the facts in ``LAYOUTS`` are read.
+    """
+    return warehouse.with_tables(built_tables(warehouse.spark, root).tables(years))
 
 
 def build_warehouse(
-    warehouse: Warehouse, root: str, rules: Sequence[Rule] = BUILD_RULES, run_id: str | None = None
+    warehouse: Warehouse, root: str, tests: DataTests = QUICK_TESTS, run_id: str | None = None
 ) -> Build:
     """Rebuild every table from all raw history, test them, and record the results under ``root``.
 
@@ -96,28 +128,89 @@ def build_warehouse(
     all are written, so a build that stopped has changed nothing and is simply run again. Failed data
     tests are recorded and remove no rows.
     """
-    spark, draft = warehouse.spark, Draft(built_tables(warehouse.spark, root))
-    built = warehouse.keeping(
-        BUILT_TABLES, lambda name, table: draft.write(name, table, PARTITION_COLUMNS.get(name, ()))
+    return _build(warehouse, root, BUILT_TABLES, tests, run_id, earlier={})
+
+
+def build_from_tree(tree: str, tracked_games: DataFrame, root: str, as_of: datetime) -> Build:
+    """``build_warehouse`` from a list of games and the dated files under ``tree``, which stay as they are."""
+    spark = tracked_games.sparkSession
+    tables = {**read_dated_tree(spark, tree), "tracked_games": tracked_games}
+    tables["ingestion_log"] = empty_table(spark, RAW_SCHEMAS["ingestion_log"])
+    return build_warehouse(Warehouse(spark, as_of=as_of, tables=tables), root)
+
+
+def rebuild_downstream(
+    warehouse: Warehouse, root: str, changed: Collection[str], tests: DataTests = QUICK_TESTS
+) -> Build:
+    """Rebuild, of the warehouse stored under ``root``, only what is made of the ``changed`` tables.
+
+    ``changed`` may name raw sources or derived tables. The other tables are read where they lie and
+    keep their test results. ``sizes`` also has each table's ``action`` and ``rows_before``.
+    """
+    if unknown := sorted(set(changed) - PLANS.keys() - RAW_SCHEMAS.keys()):
+        raise UnknownTableError(f"There is no source or table named {', '.join(unknown)}")
+    earlier = built_tables(warehouse.spark, root).tables()
+    if not earlier:
+        raise FileNotFoundError(f"No warehouse has been built under {root}")
+    affected = affected_by(changed)
+    names = [name for name in BUILT_TABLES if name in affected]
+    rules = [rule for rule in tests.rules if rule.tables() & affected]
+    build = _build(warehouse, root, names, replace(tests, rules=rules), None, earlier)
+    before = table_sizes({name: earlier[name]() for name in BUILT_TABLES}).select(
+        "table_name",
+        F.when(F.col("table_name").isin(names), "rebuilt").otherwise("kept").alias("action"),
+        F.col("row_count").alias("rows_before"),
+    )
+    return replace(build, sizes=before.join(build.sizes, "table_name"))
+
+
+def _build(
+    warehouse: Warehouse,
+    root: str,
+    names: Sequence[str],
+    tests: DataTests,
+    run_id: str | None,
+    earlier: Mapping[str, Callable[[], DataFrame]],
+) -> Build:
+    """Write the tables ``names``. Whatever concerns the others is taken from the ``earlier`` build."""
+    spark, invocation_id = warehouse.spark, str(uuid.uuid4())
+    kept = {name: earlier[name] for name in BUILT_TABLES if name not in names}
+    draft = Draft(built_tables(spark, root), keep=earlier.keys() - names)
+    built = warehouse.with_tables(kept).keeping(
+        names, lambda name, table: draft.write(name, table, LAYOUTS.get(name))
     )
-    outcomes, errors = _table_outcomes(built, draft.seconds)
+    outcomes, errors = _table_outcomes(built, names)
     if errors:
-        _record(root, outcomes, run_id)
+        _record(root, outcomes, invocation_id, run_id)
         raise BuildError(f"The build stopped: {errors[0]}") from errors[0]
-    sizes, tests = run_together(
-        spark,
-        [
-            lambda: materialize(table_sizes({name: built[name] for name in BUILT_TABLES})),
-            lambda: draft.write("data_tests", run_data_tests(spark, built, rules)),
-        ],
-    )
+
+    def write_over_earlier(name: str, rows: DataFrame, key: str) -> DataFrame:
+        both = priority_merge([rows, earlier[name]()], [key]) if name in earlier else rows
+        return draft.write(name, both)
+
+    def test() -> DataFrame:
+        fails_build = F.expr(FAILED_TEST) & F.lit(tests.are_blocking)
+        report = run_data_tests(spark, built, tests.rules).withColumn("fails_build", fails_build)
+        return write_over_earlier("data_tests", report, "rule_name")
+
+    def note_freshness() -> None:
+        renewed = [component for component, table in SOURCE_TABLES.items() if table in names]
+        with best_effort("store the age of each source's data"):
+            newest = warehouse.plan("source_freshness").where(F.col("component").isin(renewed))
+            write_over_earlier("source_freshness", newest, "component")
+
+    def measure() -> DataFrame:
+        return materialize(table_sizes({name: built[name] for name in BUILT_TABLES}))
+
+    sizes, report, _ = run_together(spark, [measure, test, note_freshness])
     draft.commit()
+    tested_now = report.where(F.col("rule_name").isin([rule.rule_name for rule in tests.rules]))
     results = [
         outcomes.join(sizes.selectExpr("table_name AS name", "row_count"), "name"),
-        tests.selectExpr("'test' AS resource_type", "rule_name AS name", "status", "failures"),
+        tested_now.selectExpr("'test' AS resource_type", "rule_name AS name", "status", "failures"),
     ]
-    _record(root, union_all(results, fill_missing=True), run_id)
-    return Build(built, sizes, tests)
+    _record(root, union_all(results, fill_missing=True), invocation_id, run_id)
+    return Build(with_built_tables(warehouse, root), sizes, report, invocation_id)
 
 
 def table_sizes(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -134,13 +227,13 @@ def table_sizes(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _table_outcomes(built: Warehouse, seconds: Mapping[str, float]) -> tuple[DataFrame, list]:
+def _table_outcomes(built: Warehouse, names: Sequence[str]) -> tuple[DataFrame, list]:
     """Each table's status, and the errors. A table whose input failed repeats that input's error."""
     rows, errors = [], []
-    for name in BUILT_TABLES:
+    for name in names:
         try:
             built[name]
-            rows.append(("model", name, "success", seconds[name], None))
+            rows.append(("model", name, "success", built.seconds[name], None))
         except Exception as error:
             status = "skipped" if any(error is earlier for earlier in errors) else "error"
             rows.append(("model", name, status, None, str(error)))
@@ -149,14 +242,14 @@ def _table_outcomes(built: Warehouse, seconds: Mapping[str, float]) -> tuple[Dat
     return constant_table(built.spark, rows, schema), errors
 
 
-def _record(root: str, results: DataFrame, run_id: str | None) -> None:
+def _record(root: str, results: DataFrame, invocation_id: str, run_id: str | None) -> None:
     """Add this build to the history, in the shape that the monitoring tables read."""
     spark = results.sparkSession
     with best_effort("record the results of the build"):
         counts = empty_table(spark, "row_count BIGINT, failures BIGINT")
         rows = results.unionByName(counts, allowMissingColumns=True).select(
             *named(
-                invocation_id=F.lit(str(uuid.uuid4())),
+                invocation_id=F.lit(invocation_id),
                 unique_id="concat(resource_type, '.playtide.', name)",
                 run_id=F.lit(run_id).cast("string"),
                 resource_type="resource_type",

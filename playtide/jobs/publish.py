@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from playtide.domain import COLLECTION_START, GAME
 from playtide.functions.columns import lookup, named
-from playtide.jobs.build import table_sizes
+from playtide.jobs.build import BuildError, table_sizes
 from playtide.operators.frames import scalar
 from playtide.parallel import run_together
 from playtide.plans.warehouse import Warehouse
@@ -50,12 +50,21 @@ MANIFEST_TABLE = "snapshot_manifest"
 
 
 def publish_snapshot(
-    warehouse: Warehouse, root: str, collection_start: datetime = COLLECTION_START
+    warehouse: Warehouse,
+    root: str,
+    collection_start: datetime = COLLECTION_START,
+    *,
+    despite_failed_tests: bool = False,
 ) -> DataFrame:
     """Export the public tables to a fresh folder under ``root`` and return their manifest.
 
-    Readers switch to the new snapshot only when all of it is written.
+    Readers switch to the new snapshot only when all of it is written. A build that failed a
+    blocking data test is refused, unless ``despite_failed_tests``.
     """
+    if warehouse.is_supplied("data_tests") and not despite_failed_tests:
+        failed = sorted(row.rule_name for row in warehouse["data_tests"].where("fails_build").collect())
+        if failed:
+            raise BuildError(f"Nothing was published, because data tests failed: {', '.join(failed)}")
     draft = Draft(TableSet(warehouse.spark, root))
     unchanged = [name for name in PUBLIC_TABLES if name not in PUBLIC_FORMS]
     partly = warehouse.keeping(unchanged, draft.write)

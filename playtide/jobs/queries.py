@@ -1,11 +1,12 @@
 """Each job run over the raw tables in ``data_dir``, writing into a new work folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from playtide.jobs import build, publish, refresh
+from playtide.domain import GAME
+from playtide.jobs import build, isolation, publish, refresh
 from playtide.jobs.history import RunHistory
-from playtide.plans.warehouse import Warehouse
-from playtide.quality.suite import ALL_RULES
+from playtide.plans.warehouse import at_collection_end
 from playtide.session import work_folder
 from playtide.sources.landing import LandingZone
 from playtide.staging.games import Games
@@ -16,43 +17,50 @@ def daily_refresh(spark: SparkSession, data_dir: str, games: Games = None) -> Da
     """Collect from all daily sources and build if that went well; a row per run and stage."""
     root = work_folder(spark, "refresh")
     zone = LandingZone(spark, f"{root}/landing")
-    stages = refresh.daily_refresh(Warehouse(spark, data_dir), zone, f"{root}/warehouse", games)
+    stages = refresh.daily_refresh(at_collection_end(spark, data_dir), zone, f"{root}/warehouse", games)
     return stages.select("run_at", "stage", "status", "records_in", "records_out")
 
 
 def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and test the star schema and the reports; one row per table with its size."""
-    return build.build_warehouse(Warehouse(spark, data_dir), work_folder(spark, "warehouse")).sizes
+    return build.build_warehouse(at_collection_end(spark, data_dir), work_folder(spark, "warehouse")).sizes
 
 
 def full_data_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build, then run the tests of every layer; one row per test, and if it fails the build."""
     root = work_folder(spark, "warehouse")
-    tests = build.build_warehouse(Warehouse(spark, data_dir), root, ALL_RULES).tests
-    return tests.selectExpr("*", f"{build.FAILS_BUILD} AS fails_build")
+    return build.build_warehouse(at_collection_end(spark, data_dir), root, build.FULL_SUITE).tests
+
+
+def new_game_isolation_check(spark: SparkSession, data_dir: str, game: int | None = None) -> DataFrame:
+    """What tracking ``game``, by default the first in scope, changes for the others; a row per table."""
+    warehouse = at_collection_end(spark, data_dir)
+    if game is None:
+        game = warehouse["game_scope"].agg(F.min(GAME)).first()[0]
+    return isolation.check_new_game(warehouse, game, work_folder(spark, "isolation"))
 
 
 def publish_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the public tables; one row per table with the rows written and withheld."""
-    manifest = publish.publish_snapshot(Warehouse(spark, data_dir), work_folder(spark, "snapshot"))
+    manifest = publish.publish_snapshot(at_collection_end(spark, data_dir), work_folder(spark, "snapshot"))
     return manifest.select("table_name", "layer", "row_count", "rows_withheld")
 
 
 def tracked_games_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the hand-kept lists as typed tables; one row per game, with its bad overrides."""
-    lists = build.load_hand_kept_lists(Warehouse(spark, data_dir), work_folder(spark, "lists"))
+    lists = build.load_hand_kept_lists(at_collection_end(spark, data_dir), work_folder(spark, "lists"))
     return lists["stage_tracked_games"]
 
 
 def stage_log_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the stage log to a stored history; one row per run and stage."""
     history = RunHistory(spark, work_folder(spark, "history"))
-    history.replay_stage_log(Warehouse(spark, data_dir)["stage_log"])
+    history.replay_stage_log(at_collection_end(spark, data_dir)["stage_log"])
     return stage_runs(history.stages.read())
 
 
 def record_build_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the logged result files; one row per build and table or test."""
     history = RunHistory(spark, work_folder(spark, "history"))
-    history.record_result_files(Warehouse(spark, data_dir)["stage_log"])
+    history.record_result_files(at_collection_end(spark, data_dir)["stage_log"])
     return history.results.read().drop("write_id", "result_no")

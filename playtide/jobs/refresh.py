@@ -41,7 +41,8 @@ def daily_refresh(warehouse: Warehouse, zone: LandingZone, root: str, games: Gam
 
     All runs go through a stage together, so a backlog takes no more jobs than a single run. The
     warehouse under ``root`` is built once, as of the newest run whose six stages succeeded; that
-    build covers the earlier good runs too, and sees nothing of a later run that went wrong.
+    build sees nothing of a later run that went wrong. It covers the earlier good runs too, which
+    ``RunHistory.covering_builds`` records.
     """
     return _Refresh(warehouse, zone, root, games).run()
 
@@ -110,6 +111,9 @@ class _Refresh:
         build = build_warehouse(with_landed(self.warehouse, self.zone, until), self.root, run_id=run_id)
         if failed := build.failed_tests():
             logger.warning("The warehouse was built, but data tests failed: %s", ", ".join(failed))
+        with best_effort("record which build covers each run"):
+            covered = named(run_id=RUN_ID, invocation_id=F.lit(build.invocation_id), built_for=F.lit(run_id))
+            self.history.covering_builds.merge(runs.select(*covered))
         return runs
 
     def _run_gated(self, gate: DataFrame, name: str, stage: Stage) -> DataFrame:

@@ -24,6 +24,10 @@ CUTOFF_COLUMNS = {
 # Beyond this, floats differ with the order in which tasks happened to add them up.
 FLOAT_PLACES = 6
 
+# A mean often lies exactly half-way between two roundings, where that order would decide. Adding
+# this much puts all such values on the same side.
+TIE_NUDGE = 4.1e-9
+
 
 def row_hash(df: DataFrame) -> Column:
     """A non-negative hash of a row. Spark's hash skips nulls, so their places are hashed too."""
@@ -31,13 +35,13 @@ def row_hash(df: DataFrame) -> Column:
     for name, dtype in df.dtypes:
         value = f"`{name}`"
         if dtype in ("float", "double"):
-            value = f"round(CAST({value} AS DOUBLE), {FLOAT_PLACES})"
+            value = f"round(CAST({value} AS DOUBLE) + {TIE_NUDGE}, {FLOAT_PLACES})"
         parts += [f"`{name}` IS NULL", value]
     return F.expr(f"shiftrightunsigned(xxhash64({', '.join(parts)}), 1)")
 
 
-def table_fingerprint(df: DataFrame) -> DataFrame:
-    """One row with the number of rows and the sum of their hashes, which no order can change.
+def table_fingerprint(df: DataFrame, *per: str) -> DataFrame:
+    """The number of rows and the sum of their hashes, which no order can change; in all, or ``per`` key.
 
     Hashes are added up in 16-bit pieces, since decimals are slow and whole ones overflow a long.
     """
@@ -45,7 +49,7 @@ def table_fingerprint(df: DataFrame) -> DataFrame:
         f"CAST(sum(shiftright(hash, {bit}) & 65535) AS DECIMAL(19,0)) * {1 << bit}BD"
         for bit in range(0, 64, 16)
     )
-    return df.select(row_hash(df).alias("hash")).agg(
+    return df.select(*per, row_hash(df).alias("hash")).groupBy(*per).agg(
         *named(row_count="count(*)", fingerprint=f"CAST(coalesce({total}, 0) AS STRING)")
     )
 

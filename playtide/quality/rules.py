@@ -49,6 +49,10 @@ class Rule(ABC):
         """The given name, or one made of table, columns and kind."""
         return self.name or f"{self.table}.{self.column.replace(', ', '+')}.{self.kind}"
 
+    def tables(self) -> set[str]:
+        """The tables that the rule reads."""
+        return {self.table}
+
     @abstractmethod
     def violations(self, tables: Tables) -> DataFrame:
         """The rows or keys that break the rule, for someone who has to fix them."""
@@ -121,6 +125,9 @@ class Known(Rule):
     tally = "coalesce(sum(orphans), 0)"
     parent: str
 
+    def tables(self) -> set[str]:
+        return {self.table, self.parent}
+
     def violations(self, tables: Tables) -> DataFrame:
         keys = self._rows(tables).groupBy(self.column).agg(*named(orphans="count(*)")).dropna()
         return keys.join(tables[self.parent].select(self.column), self.column, "left_anti")

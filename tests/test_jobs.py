@@ -1,21 +1,32 @@
 """The jobs that write: what they store, and what a failure or a rerun leaves behind."""
 
+import time
+from collections import Counter, defaultdict
+from pathlib import Path
+
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from playtide import Warehouse, plain_sql
+from playtide import plain_sql
 from playtide.ingest import details
-from playtide.jobs import build, publish, refresh
+from playtide.jobs import build, isolation, publish, queries, refresh
 from playtide.jobs.history import RunHistory
 from playtide.jobs.incremental import ActivityStore
 from playtide.jobs.landed import with_history, with_landed
+from playtide.plans.lineage import PLANS
+from playtide.plans.recipes import Recipe
+from playtide.plans.warehouse import UnknownTableError, at_collection_end
+from playtide.quality.rules import NotNull
 from playtide.quality.suite import BUILD_RULES
 from playtide.sources.landing import LandingZone
+from playtide.sources.schemas import RAW_SCHEMAS
 from playtide.staging.games import InactiveGameError
 from playtide.staging.logs import stage_runs
 from playtide.staging.readings import backfill_counts, hourly_counts
-from tests.compare import assert_matches_sql
-from tests.rows import RUN, by_game, by_key, frame, raw, responses, tuples, warehouse
+from tests.compare import assert_matches_sql, run_sql
+from tests.rows import RUN, by_game, by_key, frame, raw, responses, rows_on_disk, supplied, tuples, warehouse
 
 NEXT_RUN = "2026-10-02T09:00:00Z"
 
@@ -54,13 +65,13 @@ def test_a_build_records_every_table_and_test(spark, tiny_store, tiny_build):
 
 def test_only_tests_of_severity_error_fail_a_build(spark, tiny_build):
     tests = frame(spark, "rule_name STRING, status STRING", [("a", "pass"), ("b", "warn"), ("c", "fail")])
-    build.Build(tiny_build.warehouse, tiny_build.sizes, tests.limit(2)).raise_on_failed_tests()
+    build.Build(tiny_build.warehouse, tiny_build.sizes, tests.limit(2), "id").raise_on_failed_tests()
     with pytest.raises(build.BuildError, match="failed: c$"):
-        build.Build(tiny_build.warehouse, tiny_build.sizes, tests).raise_on_failed_tests()
+        build.Build(tiny_build.warehouse, tiny_build.sizes, tests, "id").raise_on_failed_tests()
 
 
 def test_reports_over_a_built_warehouse_need_no_raw_data(spark, tiny_data, tiny_store, tiny_build):
-    stored = build.with_built_tables(Warehouse(spark), tiny_store)
+    stored = build.with_built_tables(supplied(spark), tiny_store)
     for name in ("game_profile", "top_movers", "surge_rates"):
         assert_matches_sql(stored[name], plain_sql.statement(name), tiny_data)
 
@@ -89,7 +100,7 @@ def test_the_refresh_builds_as_of_the_last_good_run_and_can_be_rerun(spark, tmp_
         ("ingest_prices", "skipped", None, None),
         ("resolve_ids", "failed", 1, 0),
     ]
-    built = build.with_built_tables(Warehouse(spark), root)
+    built = build.with_built_tables(supplied(spark), root)
     assert by_game(built["dim_game"], "name") == {1: "first"}
     assert built["fact_price_snapshot"].count() == 1
 
@@ -99,6 +110,25 @@ def test_the_refresh_builds_as_of_the_last_good_run_and_can_be_rerun(spark, tmp_
     assert monitored["ingestion_log"].count() == 5
 
 
+def test_every_good_run_of_a_backlog_names_the_build_that_covered_it(spark, tmp_path):
+    found = (1, {"found": True, "game": {"id": "i"}})
+    answers = [
+        row
+        for number, run in enumerate((RUN, NEXT_RUN))
+        for offset, (source, answer) in enumerate({"id_lookup": found, "price_history": (1, [])}.items())
+        for row in responses(source, answer, run=run, first_id=2 * number + offset)
+    ]
+    hourly = [(1, "g", 3, run, "f") for run in (RUN, NEXT_RUN)]
+    w = warehouse(spark, [1], api_responses=answers, hourly_readings=hourly)
+    refresh.daily_refresh(w, LandingZone(spark, f"{tmp_path}/landing"), str(tmp_path))
+    history = RunHistory(spark, str(tmp_path))
+    (recorded,) = tuples(history.results.read().select("invocation_id", "run_id").distinct())
+    assert tuples(history.covering_builds.read(), "left(run_id, 8)", "invocation_id", "built_for") == [
+        ("20261001", *recorded),
+        ("20261002", *recorded),
+    ]
+
+
 def test_a_crashed_stage_blocks_the_build_but_a_broken_history_does_not_matter(
     spark, tmp_path, monkeypatch
 ):
@@ -139,7 +169,7 @@ def test_a_snapshot_holds_nothing_private_and_is_replaced_whole(spark, tmp_path,
 
 
 def test_the_stage_history_does_not_depend_on_batches_or_their_order(spark, tiny_data, tmp_path):
-    writes, history = Warehouse(spark, tiny_data)["stage_log"], RunHistory(spark, str(tmp_path))
+    writes, history = at_collection_end(spark, tiny_data)["stage_log"], RunHistory(spark, str(tmp_path))
     history.replay_stage_log(writes, batches=3)
     history.upsert_stages(writes.where("status = 'running'"))
     stored = stage_runs(history.stages.read())
@@ -159,16 +189,113 @@ def test_batches_correct_and_displace_readings_and_survive_a_stop(spark, tmp_pat
 
     store.apply(1, first, games)
     with monkeypatch.context() as stop, pytest.raises(OSError):
-        stop.setattr(store.daily, "rewrite", refuse)
+        stop.setattr(store.game_days, "merge", refuse)
         store.apply(2, correction, games)
     with pytest.raises(ValueError, match="before batch 2"):
         store.apply(3, hourly, games)
     for number, batch in enumerate([first, correction, hourly], start=1):
         ActivityStore(spark, str(tmp_path)).apply(number, batch, games)
 
-    daily = store.daily.read().withColumn("month", F.month("activity_date"))
+    daily = store.daily().withColumn("month", F.month("activity_date"))
     assert tuples(daily, "steam_app_id", "month", "data_resolution", "avg_players", "last_batch") == [
         (1, 1, "5min", 4.0, 2),
         (1, 2, "hourly", 9.0, 3),
         (2, 1, "5min", 6.0, 1),
     ]
+
+
+def test_a_small_batch_writes_as_little_over_a_long_history(spark, tiny_data, tmp_path):
+    w, store = at_collection_end(spark, tiny_data), ActivityStore(spark, str(tmp_path))
+    history = w["all_counts"].join(w["game_scope"], "steam_app_id", "left_semi")
+    store.apply(1, history, w["game_scope"])
+    stored = rows_on_disk(tmp_path)
+    store.apply(2, history.orderBy("recorded_at", "steam_app_id").limit(1), w["game_scope"])
+    assert stored > 10_000
+    assert rows_on_disk(tmp_path) == stored + 2
+
+
+def test_only_a_failed_blocking_test_stops_publishing(spark, tmp_path, tiny_build):
+    assert tiny_build.failed_tests() and tiny_build.tests.where("fails_build").isEmpty()
+    tests = build.DataTests([NotNull("dim_game", "name")], are_blocking=True)
+    build.build_warehouse(warehouse(spark, [1]), f"{tmp_path}/store", tests)
+    built = build.with_built_tables(warehouse(spark, [1]), f"{tmp_path}/store")
+    with pytest.raises(build.BuildError, match="dim_game.name.not_null"):
+        publish.publish_snapshot(built, f"{tmp_path}/public")
+    assert not (tmp_path / "public").exists()
+    assert publish.publish_snapshot(built, f"{tmp_path}/public", despite_failed_tests=True).count() == 18
+
+
+def test_a_duration_holds_all_of_a_table_and_nothing_of_its_inputs(spark, monkeypatch):
+    def slowly(*_):
+        time.sleep(1)
+        return spark.range(1)
+
+    monkeypatch.setitem(PLANS, "first", Recipe(slowly))
+    monkeypatch.setitem(PLANS, "second", Recipe(lambda table: table, "first"))
+    seconds = supplied(spark).keeping(["first", "second"], lambda _, table: table).seconds
+    assert seconds["first"] >= 1 > seconds["second"]
+
+
+def test_a_refetch_rebuilds_only_what_is_made_of_it(spark, tmp_path):
+    root, change = str(tmp_path), {"itad_game_id": "i", "timestamp": RUN, "shop": {"id": 35}}
+    grown = warehouse(
+        spark,
+        [1],
+        price_fetches=[("p", 1, RUN, 1, [change])],
+        review_fetches=[("r", 1, RUN, None, [{"recommendationid": "1"}])],
+    )
+    with pytest.raises(FileNotFoundError):
+        build.rebuild_downstream(grown, root, ["price_fetches"])
+    first = build.build_warehouse(warehouse(spark, [1]), root)
+    with pytest.raises(UnknownTableError, match="prices"):
+        build.rebuild_downstream(grown, root, ["prices"])
+    with pytest.raises(build.BuildError):
+        build.rebuild_downstream(grown.with_tables({"price_fetches": refuse}), root, ["price_fetches"])
+
+    before = build.built_tables(spark, root).manifest()
+    rebuilt = build.rebuild_downstream(grown, root, ["price_fetches"])
+    after = build.built_tables(spark, root).manifest()
+    sizes = by_key(rebuilt.sizes, "table_name", "action", "rows_before", "row_count")
+    assert (sizes["fact_price_snapshot"], sizes["fact_reviews"]) == (("rebuilt", 0, 1), ("kept", 0, 0))
+    moved = {name for name in build.BUILT_TABLES if after["folders"][name] != before["folders"][name]}
+    assert moved == {name for name in sizes if "price" in name or "discount" in name} | {"market_anomalies"}
+    assert moved == {name for name, (action, *_) in sizes.items() if action == "rebuilt"}
+    assert after["version"] == before["version"] + 1 == 2
+    assert rebuilt.tests.count() == first.tests.count()
+    assert by_key(rebuilt.warehouse["source_freshness"], "component", "latest_data_at")["reviews"] is None
+    timed = RunHistory(spark, root).results.read().where(f"invocation_id = '{rebuilt.invocation_id}'")
+    assert timed.where("execution_time_s > 0").count() == len(moved)
+
+
+def test_a_new_game_is_compared_like_whole_tables_would_be(spark, tiny_data, tmp_path):
+    found = queries.new_game_isolation_check(spark, tiny_data)
+    game = min(run_sql(plain_sql.statement("tracked_scope"), tiny_data)["steam_app_id"].to_pylist())
+    for name in RAW_SCHEMAS:
+        table = pq.read_table(Path(tiny_data, f"{name}.parquet"))
+        others = table.filter(pc.field("steam_app_id") != game) if name == "tracked_games" else table
+        pq.write_table(others, tmp_path / f"{name}.parquet")
+
+    def rows_by_game(name, data_dir):
+        games = defaultdict(Counter)
+        for row in run_sql(plain_sql.statement(name), data_dir).to_pylist():
+            values = [f"{value + 1e-9:.6f}" if isinstance(value, float) else value for value in row.values()]
+            games[row.get("steam_app_id")][tuple(values)] += 1
+        return games
+
+    for name, rows_before, rows_after, new_rows, games_changed, verdict in tuples(found):
+        before, after = rows_by_game(name, tmp_path), rows_by_game(name, tiny_data)
+        assert (new_rows or 0) == after.pop(game, Counter()).total()
+        assert [rows_before, rows_after] == [sum(map(Counter.total, side.values())) for side in (before, after)]
+        changed = sum(before[other] != after[other] for other in before.keys() | after.keys())
+        assert games_changed in (changed, None)
+        assert verdict == ("resized" if rows_before != rows_after else "content_changed" if changed else "identical")
+    assert isolation.leaks(found).isEmpty()
+
+
+def test_a_table_that_lets_one_game_change_another_is_a_leak(spark, tmp_path, monkeypatch):
+    def counting_all_games(games):
+        return games.selectExpr("*", "count(*) OVER () AS games")
+
+    monkeypatch.setitem(PLANS, "fact_critic_review", Recipe(counting_all_games, "game_scope"))
+    verdicts = isolation.check_new_game(warehouse(spark, [1, 2, 3]), 1, str(tmp_path))
+    assert tuples(isolation.leaks(verdicts)) == [("fact_critic_review", 2, 2, 1, 2, "content_changed")]

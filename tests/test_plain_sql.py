@@ -9,13 +9,14 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from playtide import Warehouse, plain_sql
+from playtide import plain_sql
 from playtide.ingest import queries as ingest
 from playtide.jobs import queries as jobs
 from playtide.jobs.build import BUILT_TABLES
 from playtide.marts import queries as marts
 from playtide.monitoring import queries as monitoring
 from playtide.plans.lineage import PLANS
+from playtide.plans.warehouse import at_collection_end
 from playtide.quality import queries as quality
 from playtide.reports import queries as reports
 from playtide.sources.schemas import RAW_SCHEMAS
@@ -39,6 +40,7 @@ NOT_STATED = {
     "duplicate_audit_approx",
     "warehouse_fingerprints",
     "full_data_test_suite",
+    "new_game_isolation_check",
 }
 
 MAY_BE_NULL = {
@@ -76,7 +78,7 @@ def unusual(request, spark, small_data, tmp_path_factory):
         table = pq.read_table(Path(small_data, f"{name}.parquet"))
         changed = make_messy(name, table, chance) if request.param == "messy" else table.slice(0, 0)
         pq.write_table(changed, folder / f"{name}.parquet", row_group_size=50_000)
-    return Warehouse(spark, str(folder)).pinned(*BUILT_TABLES)
+    return at_collection_end(spark, str(folder)).pinned(*BUILT_TABLES)
 
 
 def test_every_query_is_stated_or_tested_otherwise():

@@ -3,15 +3,26 @@
 import re
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from playtide import Warehouse, session
+from playtide.jobs import build
 from playtide.plans.lineage import PLANS
+from playtide.plans.warehouse import at_collection_end
 from playtide.reports.explorer import GAME_SERIES
-from tests.rows import BROADCAST_LIMIT, tuples
-
-# Broadcast hints on frames that the calendar or a fixed list bounds.
-HINTED = {"anomaly_breadth", "market_anomalies", "curve_endpoints"}
+from playtide.session import materialize
+from tests.rows import BROADCAST_LIMIT, supplied, tuples, warehouse
+
+# Broadcast hints on frames that the calendar, a fixed list or a count of their rows bounds.
+HINTED = {
+    "anomaly_breadth",
+    "market_anomalies",
+    "curve_endpoints",
+    "day_boundary_shift",
+    "day_boundary_summary",
+}
 
 # Windows without a partition, each over a top-n or a handful of summary rows.
 WINDOWS_OVER_FEW_ROWS = {
@@ -45,6 +56,7 @@ def test_no_plan_has_a_step_that_cannot_scale(tiny_build, explain, name):
     plan = explain(tiny_build.warehouse.plan(name))
     assert "CartesianProduct" not in plan
     assert "NestedLoopJoin" not in plan
+    assert not re.search(r"keys?=\[\], functions=\[.*collect_(list|set)", plan)
     assert bool(re.search("Python|Pandas|Arrow", plan)) == (name == "anomalies_unmasked")
     assert ("BroadcastExchange" in plan) == (name in HINTED)
     whole_frame = re.search(r"windowspecdefinition\((specifiedwindowframe|[^,]* (ASC|DESC) )", plan)
@@ -52,15 +64,54 @@ def test_no_plan_has_a_step_that_cannot_scale(tiny_build, explain, name):
 
 
 def test_copies_are_dropped_before_the_shuffle_and_scans_read_what_they_need(spark, tiny_data, explain):
-    plan = explain(Warehouse(spark, tiny_data)["stage_player_counts"], "formatted")
-    assert re.search(r"row_number\(\), 1, Partial", plan)
+    plan = explain(at_collection_end(spark, tiny_data)["stage_player_counts"], "formatted")
+    assert "partial_max(player_count" in plan
     assert len(re.findall(r"PushedFilters: .*IsNotNull\(player_count\)", plan)) == 2
     assert "ingested_at" not in plan
     assert "game_name" not in plan
 
 
+def test_readings_are_scoped_and_folded_before_two_shuffles_that_also_serve_the_rollup(spark, tiny_data, capsys):
+    w = at_collection_end(spark, tiny_data)
+    w.with_tables({"dim_game": materialize(w["game_scope"])})["fact_activity_daily"].explain()
+    steps = re.findall(r"Exchange hashpartitioning\(steam_app_id#\w+, ([a-z_]+)|(LeftSemi)", capsys.readouterr().out)
+    assert ["".join(step) for step in steps] == ["_day", "_start", "LeftSemi", "LeftSemi"]
+
+
+def test_a_read_of_one_year_opens_only_its_folders_and_files_hold_ranges(spark, tiny_store, tiny_build, explain):
+    one_year = build.with_built_tables(supplied(spark), tiny_store, years=[2018])
+    for name, layout in build.LAYOUTS.items():
+        assert re.search(r"PartitionFilters: \[.*stored_period.* = 2018", explain(one_year[name], "formatted"))
+        whole = tiny_build.warehouse[name]
+        assert one_year[name].count() == whole.where(f"year({layout.time}) = 2018").count() > 0
+        assert one_year[name].columns == whole.columns
+        for path in whole.inputFiles():
+            rows = pq.ParquetFile(path).read(["steam_app_id", layout.time])
+            assert rows == rows.sort_by([(column, "ascending") for column in rows.column_names])
+
+
+def test_sql_finds_tables_however_they_are_written_and_keeps_warehouses_apart(spark):
+    two, three = warehouse(spark, [1, 2], app_list=[(1, "a")]), warehouse(spark, [1, 2, 3])
+    counts = [w.sql("SELECT count(*) FROM DIM_GAME") for w in (two, three, two)]
+    assert [count.first()[0] for count in counts] == [2, 3, 2]
+    for statement in (
+        "SELECT * FROM tracked_games t,app_list a",
+        "SELECT * FROM/* from stage_log */`Tracked_Games` WHERE 1 IN (SELECT appid FROM(app_list))",
+        "WITH dim_game AS (SELECT * FROM IDENTIFIER('tracked_' || 'games')) SELECT * FROM dim_game",
+    ):
+        assert two.sql(statement).count() == 2
+    with pytest.raises(AnalysisException, match="no_such_table"):
+        two.sql("SELECT * FROM app_list, no_such_table")
+    assert spark.catalog.listTables() == []
+
+
+def test_a_warehouse_must_be_told_the_time(spark):
+    with pytest.raises(TypeError, match="as_of"):
+        Warehouse(spark, "anywhere")
+
+
 def test_review_totals_do_not_read_the_reviews(spark, tiny_data, explain):
-    assert "recommendationid" not in explain(Warehouse(spark, tiny_data)["dim_game"], "formatted")
+    assert "recommendationid" not in explain(at_collection_end(spark, tiny_data)["dim_game"], "formatted")
 
 
 def test_a_bound_game_reaches_the_scan_and_a_parameter_is_never_sql(tiny_build, explain):

@@ -8,11 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from playtide import Warehouse
+from playtide.plans.warehouse import at_collection_end
 from playtide.sources import files, inventory, landing
 from playtide.sources.raw import uploads_and_gaps
 from playtide.sources.tables import KeyedTable, StoredTable
-from tests.rows import frame, instant, tuples
+from playtide.sources.tree import read_dated_tree
+from tests.rows import day, frame, instant, rows_on_disk, supplied, tuples, warehouse
 
 
 def write_parquet(path, **columns):
@@ -64,7 +65,7 @@ def test_an_envelope_per_file_gives_only_the_declared_fields(spark, tmp_path):
 def test_landing_is_an_exact_round_trip(spark, small_data, tmp_path, name):
     zone, feed = landing.LandingZone(spark, str(tmp_path)), landing.RAW_FEEDS[name]
     assert zone.read(feed).isEmpty()
-    original = Warehouse(spark, small_data)[name]
+    original = at_collection_end(spark, small_data)[name]
     zone.append(feed, original.withColumn("undeclared", F.lit(1)))
     read = zone.read(feed).where(f"landed_date = date({feed.dated_by})").select(*original.columns)
     assert read.count() == original.count()
@@ -93,19 +94,43 @@ def test_the_slower_of_two_writers_is_refused(spark, tmp_path):
         table.commit(seen, folders={})
 
 
-def test_an_upsert_replaces_whole_rows_and_rewrites_only_its_partitions(spark, tmp_path):
-    schema = "at TIMESTAMP, v INT"
-    monday, tuesday, evening = (instant(t) for t in ("2026-10-05", "2026-10-06", "2026-10-06 20:00"))
-    table = KeyedTable(spark, str(tmp_path), ["at"], "date(at)")
-    table.upsert(frame(spark, schema, []))
-    assert table.read().columns == ["at", "v"]
-    table.upsert(frame(spark, schema, [(monday, 1), (tuesday, 2), (evening, 3), (None, 4)]))
-    before = table.manifest()["folders"]
-    for _ in range(2):
-        table.upsert(frame(spark, schema, [(tuesday, None)]))
-    after = table.manifest()["folders"]
-    assert tuples(table.read()) == [(monday, 1), (tuesday, None), (evening, 3), (None, 4)]
-    assert [name for name in after if after[name] != before[name]] == ["2026-10-06"]
+def test_a_merge_replaces_whole_rows_and_old_batches_are_compacted(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    table.merge(frame(spark, "id BIGINT, v BIGINT", []))
+    assert table.read().columns == ["id", "v"]
+    table.merge(spark.range(50_000).selectExpr("id", "xxhash64(id) AS v"))
+    history = rows_on_disk(tmp_path)
+    for number in range(12):
+        table.merge(frame(spark, "id BIGINT, v BIGINT", [(1, number), (2, None), (None, number)]))
+    assert tuples(table.read().where("id IS NULL OR id IN (1, 2)")) == [(1, 11), (2, None), (None, 11)]
+    assert table.read().count() == 50_001
+    assert len(table.manifest()["folders"]) <= 6
+    assert rows_on_disk(tmp_path) - history < 2 * 12 * 3
+
+
+def test_a_read_of_some_days_opens_only_their_months(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["day"], ["v DESC"], day_key="day")
+    for value in (2, 1):
+        table.merge(frame(spark, "day DATE, v INT", [(day(n), value) for n in range(90)]))
+    some = table.read([day(0), day(5)])
+    assert tuples(some) == [(day(0), 2), (day(5), 2)]
+    assert all("=2020-01-01/" in path for path in some.inputFiles())
+    assert table.read([]).isEmpty()
+
+
+def test_a_tree_of_files_gives_raw_tables_and_paths_decide_between_copies(spark, tmp_path):
+    at = instant("2026-09-24 10:00:00.000001")
+    write_parquet(tmp_path / "player_counts/2026/09/24/a.parquet", appid=[1], recorded_at=[at], player_count=[9])
+    write_parquet(tmp_path / "player_counts/2026/09/24/b.parquet", player_count=[6.0], recorded_at=[at], appid=["1"])
+    envelope = {"steam_app_id": 1, "fetched_at_utc": at.isoformat(), "data": {"name": "ゲーム"}, "more": 1}
+    (tmp_path / "app_details/2026/09/24").mkdir(parents=True)
+    (tmp_path / "app_details/2026/09/24/1.json").write_text(json.dumps(envelope, indent=2))
+    w = warehouse(spark, [1]).with_tables(read_dated_tree(spark, str(tmp_path)))
+    assert tuples(w["fact_player_activity"], "steam_app_id", "recorded_at", "player_count") == [(1, at, 6)]
+    assert tuples(w["dim_game"], "name", "details_fetched_at") == [("ゲーム", at)]
+    assert w["fact_activity_monthly"].isEmpty()
+    with pytest.raises(FileNotFoundError):
+        read_dated_tree(spark, f"{tmp_path}/misspelt")
 
 
 def test_a_folder_of_uploads_is_enough_to_start_from(spark, tmp_path):
@@ -121,7 +146,7 @@ def test_a_folder_of_uploads_is_enough_to_start_from(spark, tmp_path):
     }
     for name, text in uploads.items():
         (tmp_path / f"{name}.csv").write_text(text)
-    w = Warehouse(spark, str(tmp_path), tables=uploads_and_gaps(spark, str(tmp_path)))
+    w = supplied(spark, **uploads_and_gaps(spark, str(tmp_path)))
     assert tuples(w["stage_tracked_games"]) == [
         (1, "A, B", True, None, 2, 1),
         (2, "C", False, "rerelease", 0, 0),
