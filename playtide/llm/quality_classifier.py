@@ -23,17 +23,19 @@ from playtide.llm.words import Words
 
 FEATURE_BITS = 16
 FEATURES = 1 << FEATURE_BITS
-DOCUMENTS_PER_SHARD = 2500
 
-# A feature's value is its count over the text's words plus this many, so that a few odd words in a
-# very short text do not condemn it.
+# Up to this many, Spark applies a limit per group before the shuffle as well.
+DOCUMENTS_PER_SHARD = 1000
+
+# A feature's value is its count over the text's words plus this many, so that the score of a very
+# short text stays near the share of prose in the corpus.
 _DAMPING_WORDS = 10
 _STEPS, _STEP_SIZE, _MOMENTUM, _PENALTY = 150, 2.0, 0.9, 1e-5
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """What was learnt of the labellers, and the scorer's ``weights``; the last one is its bias."""
+    """What was learnt of the labellers, and the scorer's ``weights``. Its bias is the prior."""
 
     labels: LabelModel
     weights: np.ndarray
@@ -43,7 +45,7 @@ class QualityModel:
         words = Words(texts)
         per_word = sum(self.weights[ids] for ids in _features(words, weak_labels.word_traits(words)))
         margins = np.bincount(words.text, per_word, len(texts)) / (words.counts + _DAMPING_WORDS)
-        return weak_labels.sigmoid(margins + self.weights[-1]) * (words.counts > 0)
+        return weak_labels.sigmoid(margins + self.labels.prior_odds) * (words.counts > 0)
 
 
 def train(
@@ -60,9 +62,11 @@ def train(
     labels = weak_labels.fit_label_model(patterns, counts)
     sample = _sample(texts, int(counts.sum()), max_training_docs)
     shards = _examples(sample, labellers, labels).repartition(shuffle_partitions(texts), "shard")
-    fitted = shards.groupBy("shard").applyInArrow(_fit_shard, "weights binary").collect()
-    vectors = [np.frombuffer(row.weights) for row in sorted(fitted)]
-    return QualityModel(labels, np.mean(vectors, axis=0) if vectors else np.zeros(FEATURES + 1))
+    fitted = shards.groupBy("shard").applyInArrow(
+        lambda examples: _fit_shard(examples, labels.prior_odds), "weights binary"
+    )
+    vectors = [np.frombuffer(row.weights) for row in sorted(fitted.collect())]
+    return QualityModel(labels, np.mean(vectors, axis=0) if vectors else np.zeros(FEATURES))
 
 
 def classify(docs: DataFrame, model: QualityModel | None = None, threshold: float = 0.5) -> DataFrame:
@@ -123,7 +127,7 @@ def _sample(texts: DataFrame, n_rows: int, max_rows: int) -> DataFrame:
         drawn.where(F.col("draw") < max_rows)
         .withColumn("shard", F.col("draw") % shards)
         .withColumn("nth", F.expr("row_number() OVER (PARTITION BY shard ORDER BY draw, text)"))
-        .where(F.col("nth") <= max_rows // shards)
+        .where(F.col("nth") <= min(max_rows // shards, DOCUMENTS_PER_SHARD))
     )
 
 
@@ -147,18 +151,17 @@ def _examples(sample: DataFrame, labellers: Sequence[Labeller], labels: LabelMod
     return map_texts(sample, example, schema).where("size(features) > 0")
 
 
-def _fit_shard(examples: pa.Table) -> pa.Table:
+def _fit_shard(examples: pa.Table, bias: float) -> pa.Table:
     """Logistic regression on soft labels, by gradient descent with momentum."""
     examples = examples.sort_by("nth")
     labels, sizes = examples["label"].to_numpy(), pc.list_value_length(examples["features"]).to_numpy()
     features = pc.list_flatten(examples["features"]).to_numpy().astype(np.intp)
     values, starts = pc.list_flatten(examples["values"]).to_numpy(), arrays.offsets_of(sizes)[:-1]
-    weights, velocity = np.zeros((2, FEATURES + 1))
+    weights, velocity = np.zeros((2, FEATURES))
     for _ in range(_STEPS):
-        margins = np.add.reduceat(weights[features] * values, starts) + weights[-1]
+        margins = np.add.reduceat(weights[features] * values, starts) + bias
         errors = (weak_labels.sigmoid(margins) - labels) / len(labels)
-        gradient = np.bincount(features, np.repeat(errors, sizes) * values, FEATURES + 1)
-        gradient[-1] = errors.sum()
+        gradient = np.bincount(features, np.repeat(errors, sizes) * values, FEATURES)
         velocity = _MOMENTUM * velocity - _STEP_SIZE * (gradient + _PENALTY * weights)
         weights += velocity
     return pa.table({"weights": [weights.tobytes()]})

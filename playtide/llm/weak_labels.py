@@ -108,12 +108,16 @@ class LabelModel:
     accuracy_on_good: np.ndarray
     accuracy_on_bad: np.ndarray
 
+    @property
+    def prior_odds(self) -> float:
+        """The logarithm of the odds that a text is prose, before anything is known of it."""
+        return float(np.log(self.good_share / (1 - self.good_share)))
+
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """For each row of votes, the probability that its text is prose."""
         for_good = np.log(self.accuracy_on_good / (1 - self.accuracy_on_bad))
         for_bad = np.log(self.accuracy_on_bad / (1 - self.accuracy_on_good))
-        prior = np.log(self.good_share / (1 - self.good_share))
-        return sigmoid(prior + (votes == GOOD) @ for_good - (votes == BAD) @ for_bad)
+        return sigmoid(self.prior_odds + (votes == GOOD) @ for_good - (votes == BAD) @ for_bad)
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
