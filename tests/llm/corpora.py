@@ -53,7 +53,7 @@ def odd_rows() -> Rows:
         "ka " * 300,
         "x" * 5000,
         "ab cd ef " * 70 + "end",
-        "日本語のテキスト。" * 40 + " İstanbul ΟΔΟΣ é no break  😀\x85 it's 12,345",
+        "日本語のテキスト。" * 40 + " İstanbul ΟΔΟΣ e\u0301 no\u00a0break\u2003 😀\x85 it's 12,345",
         "<|startoftext|>a<|endoftext|> <|ENDOFTEXT|> ### $5 & 10% <b>|</b>",
         prose(chance, 30_000) + passage + prose(chance, 500) + passage,
     ]

@@ -19,7 +19,7 @@ from playtide.llm.vocabulary import Vocabulary, default_path, load_vocabulary
 from tests.llm.brute_force import sha256
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
-TRICKY = [*" \t\n\r\x0b\x1c\x85\xa0 'stdaeAÉß×İΣ.,!<|>=19̸́", "  ", "'ll", "<|endoftext|>"]
+TRICKY = [*" \t\n\r\x0b\x1c\x85\xa0\u2003'stdaeAÉß×İΣ.,!<|>=19\u0301\u0338", "  ", "'ll", "<|endoftext|>"]
 TEXTS = st.lists(st.sampled_from(TRICKY) | st.characters(codec="utf-8"), max_size=30).map("".join)
 
 

@@ -4,7 +4,6 @@ import random
 from fractions import Fraction
 
 import numpy as np
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -67,7 +66,9 @@ def test_chains_in_any_order_become_stars(spark):
     chains = [nodes[:80], nodes[80:]]
     links = [link for chain in chains for link in zip(chain, chain[1:], strict=False)] + [(500, 500)]
     expected = {node: min(chain) for chain in chains for node in chain if node != min(chain)}
-    assert dict(connected_components(spark.createDataFrame(links, "node long, other long")).collect()) == expected
+    assert dict(
+        connected_components(spark.createDataFrame(links, "node long, other long")).collect()
+    ) == expected
     assert dict(zip(*spanning_links(*np.array(links).T), strict=True)) == expected
 
 

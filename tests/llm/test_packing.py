@@ -52,7 +52,9 @@ def test_the_plan_of_a_histogram_is_that_of_its_pieces(entries):
         assert each.first_rank == ranks[each.length]
         ranks[each.length] += each.count
         for sequence, nth in (divmod(n, each.per_sequence) for n in range(each.count)):
-            places.append((each.first_sequence + sequence, each.first_offset + nth * each.length, each.length))
+            places.append(
+                (each.first_sequence + sequence, each.first_offset + nth * each.length, each.length)
+            )
     assert ranks == Counter(lengths)
     assert gapless_loads(places) == packed_one_by_one(lengths, 24)
 

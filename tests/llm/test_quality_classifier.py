@@ -70,7 +70,9 @@ def test_the_sample_is_bounded_even_if_all_rows_are_equal(spark):
 
 def test_the_query_does_not_depend_on_partitions(spark, tiny_data):
     dealt_anew = classify(queries.read_table(spark, tiny_data).repartition(5))
-    assert by_id(queries.quality_scores(spark, tiny_data), "quality_score") == by_id(dealt_anew, "quality_score")
+    assert by_id(queries.quality_scores(spark, tiny_data), "quality_score") == by_id(
+        dealt_anew, "quality_score"
+    )
 
 
 def test_no_documents_give_no_rows(no_docs):
