@@ -114,7 +114,9 @@ def ingest_backfill(
     files = history_files(lines)
     plan = materialize(backfill_gaps(games, zone.read(BACKFILL_RECEIPTS), files))
     due_files = files.join(plan.where("status = 'due'"), GAME, "left_semi")
-    status = "CASE WHEN error_message IS NOT NULL THEN 'error' WHEN status = 'due' THEN 'success' ELSE status END"
+    status = """CASE WHEN status != 'due' THEN status
+                     WHEN error_message IS NULL THEN 'success'
+                     ELSE 'error' END"""
     outcomes = (
         plan.join(_load(lines, due_files, zone, loaded_at), GAME, "left")
         .fillna(0, ["rows_loaded", "player_sum"])

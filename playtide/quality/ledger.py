@@ -59,8 +59,8 @@ def dropped_rows_ledger(tables: Tables) -> DataFrame:
             tables[DESTINATIONS[name]].agg(*named(built="count(*)")),
         )
         lines.append(counts.fillna(0).withColumn("source_name", F.lit(name)))
-    mismatch = F.format_string("%s: %d rows should be kept, but its table has %d", "source_name", "kept", "built")
-    checked = union_all(lines, fill_missing=True).where(F.assert_true(F.expr("kept = built"), mismatch).isNull())
+    mismatch = "format_string('%s: %d rows should be kept, but its table has %d', source_name, kept, built)"
+    checked = union_all(lines, fill_missing=True).where(f"assert_true(kept = built, {mismatch}) IS NULL")
     return checked.select(
         "source_name",
         "raw_rows",
@@ -83,6 +83,7 @@ def _funnels(tables: Tables) -> dict[str, Funnel]:
     review_ids = tables["review_fetches"].selectExpr("explode(reviews.recommendationid) AS id")
     critic_ids = tables["critic_fetches"].selectExpr("explode(reviews.review_id) AS id")
     months = tables["month_keys"].where("activity_month IS NOT NULL")
+    described = details.where("data IS NOT NULL").select(GAME).distinct()
     return {
         "readings": Funnel(counted(hourly.union(backfill), "player_count"), tables["reading_keys"]),
         "prices": Funnel(
@@ -103,5 +104,5 @@ def _funnels(tables: Tables) -> dict[str, Funnel]:
             ],
             months,
         ),
-        "details": Funnel(counted(details, "data"), details.where("data IS NOT NULL").select(GAME).distinct()),
+        "details": Funnel(counted(details, "data"), described),
     }

@@ -42,7 +42,8 @@ def test_files_are_cleaned_and_each_game_loads_once_whatever_else_is_scanned(loa
     assert load(files, [1, 2, 3]) == {1: ("success", 3, 10), 2: ("success", 0, 0), 3: ("no_coverage", 0, 0)}
     again = load({3: HEADER + GOOD_LINE}, [1, 2, 3], day=2)
     assert again == {1: ("skipped", 0, 0), 2: ("skipped", 0, 0), 3: ("success", 1, 1)}
-    assert tuples(zone.read(landing.BACKFILL_READINGS), "steam_app_id", "day(landed_date)", "data_resolution") == [
+    landed = zone.read(landing.BACKFILL_READINGS)
+    assert tuples(landed, "steam_app_id", "day(landed_date)", "data_resolution") == [
         *[(1, 1, "5min")] * 3,
         (3, 2, "5min"),
     ]
@@ -52,7 +53,7 @@ def test_files_are_cleaned_and_each_game_loads_once_whatever_else_is_scanned(loa
 def test_a_bad_file_fails_alone_and_whole_and_is_taken_up_after_repair(load, zone):
     sound = {
         1: "Playercount,Time\n1,2018-01-01 00:00\n",
-        2: '﻿"Note, if any","Time","Playercount"\r\n"a, b","2018-01-01 00:00","1"\r\n',
+        2: '\ufeff"Note, if any","Time","Playercount"\r\n"a, b","2018-01-01 00:00","1"\r\n',
     }
     broken = {
         3: "",
@@ -68,9 +69,7 @@ def test_a_bad_file_fails_alone_and_whole_and_is_taken_up_after_repair(load, zon
     assert zone.read(landing.INGESTION_LOG).where("error_message IS NOT NULL").count() == 6
 
     second = load(dict.fromkeys(broken, HEADER + GOOD_LINE), range(1, 9), day=2)
-    assert second == dict.fromkeys(sound, ("skipped", 0, 0)) | dict.fromkeys(range(3, 8), ("success", 1, 1)) | {
-        8: ("success", 2, 2)
-    }
+    assert list(second.values()) == [("skipped", 0, 0)] * 2 + [("success", 1, 1)] * 5 + [("success", 2, 2)]
 
 
 @pytest.mark.parametrize("writes_before_the_stop", [1, 2])

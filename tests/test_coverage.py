@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from playtide.domain import BACKFILL_LOG
-from tests.rows import RUN, by_game, by_key, frame, instant, responses, supplied, tuples, warehouse
+from tests.rows import RUN, by_game, frame, instant, responses, supplied, tuples, warehouse
 
 EARLIER, LATER = "2026-09-30T09:00:00Z", "2026-10-02T09:00:00Z"
 
@@ -15,21 +15,38 @@ def monthly(game, source, label, players="1", fetched=RUN, gain=None, gain_pct=N
 
 
 def change(game_id, at, shop=61, cut=0):
-    return {"itad_game_id": game_id, "timestamp": at, "shop": {"id": shop}, "deal": {"cut": cut, "price": {"amount": 5}}}
+    return {
+        "itad_game_id": game_id,
+        "timestamp": at,
+        "shop": {"id": shop},
+        "deal": {"cut": cut, "price": {"amount": 5}},
+    }
 
 
 @pytest.fixture(scope="module")
 def stocked(spark):
     """Game 1 has some of everything, 2 is tracked but never described, and 3 to 5 have nothing."""
     by_hand = [{"source": "OpenCritic", "source_game_id": "7", "status": "matched_manual"}]
-    descriptions = {1: '{"name": "One", "is_free": true}', 3: '{"name": "b"}', 4: '{"name": "Z"}', 5: "{}", 2: None}
-    press = [("a", "en-us", 80), ("a", "en-us", 80), ("b", "de-de", 70), ("c", "en-us", None), (None, "en-us", 1)]
+    descriptions = {
+        1: '{"name": "One", "is_free": true}', 3: '{"name": "b"}', 4: '{"name": "Z"}', 5: "{}", 2: None
+    }
+    press = [
+        ("a", "en-us", 80), ("a", "en-us", 80), ("b", "de-de", 70), ("c", "en-us", None), (None, "en-us", 1)
+    ]
     return warehouse(
         spark,
-        tracked_games=[(n, "g", "no" if n == 3 else "", None, None, by_hand if n == 3 else None) for n in range(1, 6)],
-        detail_fetches=[("old", 1, EARLIER, "{}"), *((f"d{n}", n, RUN, text) for n, text in descriptions.items())],
-        hourly_readings=[(1, "g", 5, RUN, "a"), (1, "g", 6, RUN, "b"), (1, "g", None, LATER, "c"), (2, "g", 1, LATER, "c")],
-        backfill_readings=[(1, at, 3, "5min", RUN, "f") for at in (RUN, "2018-01-01T00:00:00Z", "2018-01-03T00:00:00Z")],
+        tracked_games=[
+            (n, "g", "no" if n == 3 else "", None, None, by_hand if n == 3 else None) for n in range(1, 6)
+        ],
+        detail_fetches=[
+            ("old", 1, EARLIER, "{}"), *((f"d{n}", n, RUN, text) for n, text in descriptions.items())
+        ],
+        hourly_readings=[
+            (1, "g", 5, RUN, "a"), (1, "g", 6, RUN, "b"), (1, "g", None, LATER, "c"), (2, "g", 1, LATER, "c")
+        ],
+        backfill_readings=[
+            (1, at, 3, "5min", RUN, "f") for at in (RUN, "2018-01-01T00:00:00Z", "2018-01-03T00:00:00Z")
+        ],
         monthly_players=[
             monthly(1, "steamcharts", "March 2020"),
             monthly(1, "kaggle", "Mar-20"),
@@ -41,11 +58,19 @@ def stocked(spark):
             monthly(1, "elsewhere", "Apr-20"),
         ],
         price_fetches=[
-            ("p1", 1, RUN, 4, [change("i", EARLIER, cut=50), change("i", RUN, 35), change("i", RUN, 35), change("i", "?")]),
+            (
+                "p1",
+                1,
+                RUN,
+                4,
+                [change("i", EARLIER, cut=50), change("i", RUN, 35), change("i", RUN, 35), change("i", "?")],
+            ),
             ("p2", 4, RUN, 1, [change("j", RUN, 35)]),
         ],
         review_fetches=[("r", 1, RUN, None, [{"recommendationid": n} for n in ("1", "1", "2", None)])],
-        critic_fetches=[("c", 1, "7", RUN, [{"review_id": n, "language": tag, "np_score": s} for n, tag, s in press])],
+        critic_fetches=[
+            ("c", 1, "7", RUN, [{"review_id": n, "language": tag, "np_score": s} for n, tag, s in press])
+        ],
         api_responses=[
             *responses("id_lookup", *((game, {"found": True, "game": {"id": "i"}}) for game in (1, 2))),
             *responses("id_lookup", (1, "", 500), (2, {"found": False}), run=LATER, first_id=3),
@@ -56,8 +81,9 @@ def stocked(spark):
 def test_source_coverage_counts_distinct_rows_of_games_in_and_out_of_scope(stocked):
     found = stocked["game_source_coverage"].where("steam_app_id <= 3").toArrow()
     found = {row.pop("steam_app_id"): {name: v for name, v in row.items() if v} for row in found.to_pylist()}
-    flags = ("prices", "hourly_activity", "5min_backfill", "monthly_activity", "reviews", "critic_reviews", "itad_id")
-    assert found[1] == dict.fromkeys(["is_active", "in_dim_game", *(f"has_{flag}" for flag in flags)], True) | {
+    held = "prices hourly_activity 5min_backfill monthly_activity reviews critic_reviews itad_id".split()
+    flags = ["is_active", "in_dim_game", *(f"has_{name}" for name in held)]
+    assert found[1] == dict.fromkeys(flags, True) | {
         "itad_status": "matched_auto",
         "itad_game_id": "i",
         "price_rows": 2,
@@ -135,17 +161,28 @@ def test_every_reason_for_being_left_out_of_an_analysis(spark):
     w = supplied(
         spark,
         stage_tracked_games=per_game("name", {game: ["g"] for game in range(1, 9)}),
-        game_lifecycle=per_game("lifecycle_status", {g: ["launch_observed" if g > 2 else "no_release_date"] for g in in_scope}),
-        activity_health=per_game("health_class", {g: ["volatile" if g > 3 else "too_recent"] for g in in_scope}),
+        game_lifecycle=per_game(
+            "lifecycle_status", {g: ["launch_observed" if g > 2 else "no_release_date"] for g in in_scope}
+        ),
+        activity_health=per_game(
+            "health_class", {g: ["volatile" if g > 3 else "too_recent"] for g in in_scope}
+        ),
         price_spans=per_game("price", {game: [1] for game in range(3, 9)}, "INT"),
-        fact_activity_daily=per_game("data_resolution", {g: ["5min" if g > 4 else "hourly"] for g in in_scope}),
+        fact_activity_daily=per_game(
+            "data_resolution", {g: ["5min" if g > 4 else "hourly"] for g in in_scope}
+        ),
         fact_activity_monthly=per_game("avg_players", {}),
         discount_effect=per_game("episode_status", episodes),
-        anomaly_scores=per_game("anomaly_status", {6: ["insufficient_baseline"], 7: ["scored"], 8: ["insufficient_baseline", "scored"]}),
+        anomaly_scores=per_game(
+            "anomaly_status",
+            {6: ["insufficient_baseline"], 7: ["scored"], 8: ["insufficient_baseline", "scored"]},
+        ),
     )
     found = w["game_question_coverage"]
     assert found.where("is_member != (reason IS NULL)").isEmpty()
-    reasons = found.groupBy("steam_app_id").pivot("question", ["lifecycle", "health", "discounts", "anomalies"])
+    reasons = found.groupBy("steam_app_id").pivot(
+        "question", ["lifecycle", "health", "discounts", "anomalies"]
+    )
     assert tuples(reasons.agg({"reason": "max"})) == [
         (1, *["not_in_dimension"] * 4),
         (2, "no_release_date", "too_recent", "no_store_prices", "no_5min_data"),
@@ -159,9 +196,20 @@ def test_every_reason_for_being_left_out_of_an_analysis(spark):
 
 
 def test_the_backfill_audit_tells_a_gap_from_an_empty_load(spark):
-    loads = [(2, RUN, "no_coverage", 0), (3, RUN, "success", 9), (4, RUN, "success", 0), (4, LATER, "skipped", 0), (5, RUN, "error", 0)]
-    log = [(f"r{n}", at, *BACKFILL_LOG, str(game), status, None, None, rows) for n, (game, at, status, rows) in enumerate(loads)]
-    w = warehouse(spark, range(1, 7), ingestion_log=log, backfill_readings=[(1, RUN, None, "5min", RUN, "f")] * 2)
+    loads = [
+        (2, RUN, "no_coverage", 0),
+        (3, RUN, "success", 9),
+        (4, RUN, "success", 0),
+        (4, LATER, "skipped", 0),
+        (5, RUN, "error", 0),
+    ]
+    log = [
+        (f"r{n}", at, *BACKFILL_LOG, str(game), status, None, None, rows)
+        for n, (game, at, status, rows) in enumerate(loads)
+    ]
+    w = warehouse(
+        spark, range(1, 7), ingestion_log=log, backfill_readings=[(1, RUN, None, "5min", RUN, "f")] * 2
+    )
     assert by_game(w["backfill_gap_audit"], "landed_rows", "last_status", "finding") == {
         1: (2, None, "loaded"),
         2: (0, "no_coverage", "not_in_data_set"),
@@ -194,7 +242,9 @@ def test_the_newest_scrape_wins_whole_and_unreadable_text_is_null(spark):
 
 def test_the_two_monthly_sources_are_compared_where_both_have_an_average(spark):
     scraped = {"January": "1", "February": "10", "March": "5", "April": "-"}
-    archived = [("Feb", "4"), ("Feb", "10"), ("Mar", "7.5"), ("Apr", "3"), ("May", "1"), ("Jun", "1"), ("???", "1")]
+    archived = [
+        ("Feb", "4"), ("Feb", "10"), ("Mar", "7.5"), ("Apr", "3"), ("May", "1"), ("Jun", "1"), ("???", "1")
+    ]
     rows = [monthly(1, "steamcharts", f"{name} 2020", players) for name, players in scraped.items()]
     rows += [monthly(1, "kaggle", f"{name}-20", players) for name, players in archived]
     w = warehouse(spark, monthly_players=[*rows, monthly(2, "kaggle", "Jan-20")])

@@ -65,7 +65,8 @@ def test_both_ends_of_a_discount_and_seven_days_around_a_release_count(spark):
 
 def test_three_games_in_one_direction_are_a_market(flagged):
     first_days = flagged["market_anomalies"].where("activity_date <= '2020-01-03'")
-    assert tuples(first_days, "day(activity_date) - 1", "steam_app_id", "games_flagged_same_day", "is_market_wide") == [
+    columns = ("day(activity_date) - 1", "steam_app_id", "games_flagged_same_day", "is_market_wide")
+    assert tuples(first_days, *columns) == [
         (1, 1, 3, True),
         (1, 2, 3, True),
         (1, 3, 3, True),

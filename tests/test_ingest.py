@@ -25,7 +25,7 @@ from playtide.jobs.landed import with_landed
 from playtide.parallel import run_together
 from playtide.sources import landing
 from tests.compare import run_sql
-from tests.rows import RUN, by_game, instant, responses, tuples, warehouse
+from tests.rows import RUN, by_game, responses, tuples, warehouse
 
 HEADERS = ["Month", "Avg. Players", "Gain", "% Gain", "Peak Players"]
 
@@ -261,7 +261,9 @@ def test_a_page_that_leaves_cells_and_rows_open_reads_like_its_closed_form(spark
     left_out = ["</th>", "</td>", "</tr>", "</t[hdr]>", "</?thead>|</t[hdr]>", ";"]
     bodies = [closed, *(re.sub(pattern, "", closed) for pattern in left_out)]
     w = warehouse(spark, range(len(bodies)), api_responses=responses("monthly_page", *enumerate(bodies)))
-    rows = monthly_pages.monthly_rows(monthly_pages.extract_monthly_tables(w["api_responses"], w["active_games"]))
+    rows = monthly_pages.monthly_rows(
+        monthly_pages.extract_monthly_tables(w["api_responses"], w["active_games"])
+    )
     assert tuples(rows, "steam_app_id", "row_no", "month_label", "avg_players", "gain") == [
         (game, *row)
         for game in range(len(bodies))

@@ -285,10 +285,14 @@ def test_a_new_game_is_compared_like_whole_tables_would_be(spark, tiny_data, tmp
     for name, rows_before, rows_after, new_rows, games_changed, verdict in tuples(found):
         before, after = rows_by_game(name, tmp_path), rows_by_game(name, tiny_data)
         assert (new_rows or 0) == after.pop(game, Counter()).total()
-        assert [rows_before, rows_after] == [sum(map(Counter.total, side.values())) for side in (before, after)]
+        assert [rows_before, rows_after] == [
+            sum(map(Counter.total, side.values())) for side in (before, after)
+        ]
         changed = sum(before[other] != after[other] for other in before.keys() | after.keys())
         assert games_changed in (changed, None)
-        assert verdict == ("resized" if rows_before != rows_after else "content_changed" if changed else "identical")
+        assert verdict == (
+            "resized" if rows_before != rows_after else "content_changed" if changed else "identical"
+        )
     assert isolation.leaks(found).isEmpty()
 
 

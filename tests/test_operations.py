@@ -35,9 +35,14 @@ def test_the_run_matrix_has_only_days_on_which_all_four_sources_ran(spark):
 def test_failed_requests_are_those_strictly_within_24_hours(spark):
     statuses = ["success", "matched_auto", "no_coverage", None, "matched", "skipped", "Success"]
     requests = [("05 09:00", PRICE_LOG, game, status) for game, status in enumerate(statuses)]
-    requests += [(when, PRICE_LOG, game, "error") for game, when in enumerate(["04 12:00", "04 12:00:01", "09 00:00"], 7)]
+    requests += [
+        (when, PRICE_LOG, game, "error")
+        for game, when in enumerate(["04 12:00", "04 12:00:01", "09 00:00"], 7)
+    ]
     found = warehouse(spark, ingestion_log=log(*requests))["failed_requests"]
-    assert by_key(found, "game_id", "status") == {"4": "matched", "5": "skipped", "6": "Success", "8": "error", "9": "error"}
+    assert by_key(found, "game_id", "status") == {
+        "4": "matched", "5": "skipped", "6": "Success", "8": "error", "9": "error"
+    }
 
 
 def sources(spark):
@@ -45,9 +50,15 @@ def sources(spark):
     return warehouse(
         spark,
         hourly_readings=[(1, "g", 0, at("05 12:30"), "a"), (1, "g", None, at("06 00:00"), "b")],
-        ingestion_log=log(("02 00:00", PRICE_LOG, 1, "success"), ("05 00:00", PRICE_LOG, 1, "error"), ("05 11:00", PLAYER_COUNT_LOG, 1, "success")),
+        ingestion_log=log(
+            ("02 00:00", PRICE_LOG, 1, "success"),
+            ("05 00:00", PRICE_LOG, 1, "error"),
+            ("05 11:00", PLAYER_COUNT_LOG, 1, "success"),
+        ),
         detail_fetches=[("a", 1, at("05 11:59:59.640"), "{}"), ("b", 1, at("06 00:00"), None)],
-        review_fetches=[("a", 1, at("04 00:00"), None, [{"recommendationid": "1"}]), ("b", 1, at("06 00:00"), None, [{}])],
+        review_fetches=[
+            ("a", 1, at("04 00:00"), None, [{"recommendationid": "1"}]), ("b", 1, at("06 00:00"), None, [{}])
+        ],
         monthly_players=[(1, "steamcharts", "Last 30 Days", "1", None, None, None, at("06 00:00"))],
     )
 
@@ -80,13 +91,25 @@ def test_the_age_of_stored_data_follows_the_clock_and_never_the_rating(spark):
 
 
 def test_recent_runs_list_the_latest_and_the_worst_finished_day(spark):
-    stages = [("r1", "a", at("01 09:00"), "failed"), ("r2", "b", at("02 09:00"), "running"), ("r3", "a", at("02 09:00"), "success")]
-    builds = [("y", at("02 10:00"), "warn"), ("x", at("02 10:00"), "failed"), ("a", at("01 10:00"), "success")]
-    days = [("hourly_player_counts", date(2026, 10, n), share) for n, share in enumerate([None, 90, 40, 40, 1], 1)]
+    stages = [
+        ("r1", "a", at("01 09:00"), "failed"),
+        ("r2", "b", at("02 09:00"), "running"),
+        ("r3", "a", at("02 09:00"), "success"),
+    ]
+    builds = [
+        ("y", at("02 10:00"), "warn"), ("x", at("02 10:00"), "failed"), ("a", at("01 10:00"), "success")
+    ]
+    days = [
+        ("hourly_player_counts", date(2026, 10, n), share) for n, share in enumerate([None, 90, 40, 40, 1], 1)
+    ]
     found = recent_runs(
         frame(spark, "run_id STRING, stage STRING, started_at TIMESTAMP, status STRING", stages),
         frame(spark, "invocation_id STRING, finished_at TIMESTAMP, overall_status STRING", builds),
-        frame(spark, "component STRING, activity_date DATE, completeness_pct DOUBLE", [*days, ("prices", date(2026, 10, 1), 0)]),
+        frame(
+            spark,
+            "component STRING, activity_date DATE, completeness_pct DOUBLE",
+            [*days, ("prices", date(2026, 10, 1), 0)],
+        ),
         date(2026, 10, 5),
         n_stages=2,
         n_builds=1,

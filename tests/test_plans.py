@@ -71,17 +71,21 @@ def test_copies_are_dropped_before_the_shuffle_and_scans_read_what_they_need(spa
     assert "game_name" not in plan
 
 
-def test_readings_are_scoped_and_folded_before_two_shuffles_that_also_serve_the_rollup(spark, tiny_data, capsys):
+def test_scoped_and_folded_readings_reach_their_days_in_two_shuffles(spark, tiny_data, capsys):
     w = at_collection_end(spark, tiny_data)
     w.with_tables({"dim_game": materialize(w["game_scope"])})["fact_activity_daily"].explain()
-    steps = re.findall(r"Exchange hashpartitioning\(steam_app_id#\w+, ([a-z_]+)|(LeftSemi)", capsys.readouterr().out)
+    steps = re.findall(
+        r"Exchange hashpartitioning\(steam_app_id#\w+, ([a-z_]+)|(LeftSemi)", capsys.readouterr().out
+    )
     assert ["".join(step) for step in steps] == ["_day", "_start", "LeftSemi", "LeftSemi"]
 
 
-def test_a_read_of_one_year_opens_only_its_folders_and_files_hold_ranges(spark, tiny_store, tiny_build, explain):
+def test_a_read_of_one_year_prunes_folders_of_sorted_files(spark, tiny_store, tiny_build, explain):
     one_year = build.with_built_tables(supplied(spark), tiny_store, years=[2018])
     for name, layout in build.LAYOUTS.items():
-        assert re.search(r"PartitionFilters: \[.*stored_period.* = 2018", explain(one_year[name], "formatted"))
+        assert re.search(
+            r"PartitionFilters: \[.*stored_period.* = 2018", explain(one_year[name], "formatted")
+        )
         whole = tiny_build.warehouse[name]
         assert one_year[name].count() == whole.where(f"year({layout.time}) = 2018").count() > 0
         assert one_year[name].columns == whole.columns

@@ -31,7 +31,12 @@ def priced(spark, cuts):
 
     def change(game, number, cut):
         deal = {"cut": cut, "price": {"amount": 20 - cut / 5, "currency": "EUR"}, "regular": {"amount": 20}}
-        return {"itad_game_id": f"i{game}", "timestamp": f"{day(number)}T08:00:00Z", "shop": {"id": 61}, "deal": deal}
+        return {
+            "itad_game_id": f"i{game}",
+            "timestamp": f"{day(number)}T08:00:00Z",
+            "shop": {"id": 61},
+            "deal": deal,
+        }
 
     fetches = [
         (f"f{game}", game, "2026-10-01T00:00:00Z", 0, [change(game, *each) for each in changes.items()])
@@ -61,7 +66,9 @@ def test_outcome_shares_and_pool_weights_are_of_clean_discounts(studied):
         "elevated_after": (2, 0.5),
         "below_baseline_after": (1, 0.25),
     }
-    assert by_game(studied["discount_pool_weights"], "clean_episodes", "pool_share") == {1: (3, 0.75), 2: (1, 0.25)}
+    assert by_game(studied["discount_pool_weights"], "clean_episodes", "pool_share") == {
+        1: (3, 0.75), 2: (1, 0.25)
+    }
 
 
 def test_top_lifts_include_confounded_discounts_and_put_nulls_last(studied):
@@ -82,7 +89,8 @@ def test_sale_and_regular_days_are_those_that_have_a_price(spark):
 
 def test_current_discounts_are_those_in_force_today_deepest_first(spark):
     w = priced(spark, {1: {0: 25}, 2: {0: 90, 9: 0}, 3: {0: 10, 5: 50}, 4: {3: 25}, 5: {0: 0, 9000: 80}})
-    assert tuples(w["current_discounts"], "position", "steam_app_id", "price_date", "price_amount", "discount_pct") == [
+    columns = ("position", "steam_app_id", "price_date", "price_amount", "discount_pct")
+    assert tuples(w["current_discounts"], *columns) == [
         (1, 3, w.today, Decimal(10), 50),
         (2, 1, w.today, Decimal(15), 25),
         (3, 4, w.today, Decimal(15), 25),

@@ -120,8 +120,12 @@ def test_a_read_of_some_days_opens_only_their_months(spark, tmp_path):
 
 def test_a_tree_of_files_gives_raw_tables_and_paths_decide_between_copies(spark, tmp_path):
     at = instant("2026-09-24 10:00:00.000001")
-    write_parquet(tmp_path / "player_counts/2026/09/24/a.parquet", appid=[1], recorded_at=[at], player_count=[9])
-    write_parquet(tmp_path / "player_counts/2026/09/24/b.parquet", player_count=[6.0], recorded_at=[at], appid=["1"])
+    write_parquet(
+        tmp_path / "player_counts/2026/09/24/a.parquet", appid=[1], recorded_at=[at], player_count=[9]
+    )
+    write_parquet(
+        tmp_path / "player_counts/2026/09/24/b.parquet", player_count=[6.0], recorded_at=[at], appid=["1"]
+    )
     envelope = {"steam_app_id": 1, "fetched_at_utc": at.isoformat(), "data": {"name": "ゲーム"}, "more": 1}
     (tmp_path / "app_details/2026/09/24").mkdir(parents=True)
     (tmp_path / "app_details/2026/09/24/1.json").write_text(json.dumps(envelope, indent=2))

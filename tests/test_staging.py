@@ -5,11 +5,8 @@ from decimal import Decimal
 
 import pytest
 
-from playtide import Warehouse, plain_sql
-from playtide.plans.warehouse import Warehouse, at_collection_end
 from playtide.staging import games, logs, readings
 from playtide.staging.monthly import warn_of_unreadable_months
-from tests.compare import assert_matches_sql
 from tests.rows import RUN, by_game, by_key, instant, raw, responses, tuples, warehouse
 
 EARLY, LATE = "2026-09-25T05:00:00Z", "2026-09-26T05:00:00Z"
