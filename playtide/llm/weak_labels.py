@@ -128,16 +128,16 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
 def fit_label_model(votes: np.ndarray, counts: np.ndarray, max_rounds: int = 200) -> LabelModel:
     """Fit the model to distinct rows of ``votes``, which ``counts`` texts each received.
 
-    Every labeller starts with four right votes and one wrong one to its name. That decides which
-    class is prose, and keeps a corpus without junk from being split in two.
+    Every labeller starts with some votes to its name, by which it seldom condemns prose and catches
+    half of the junk. They carry a small corpus, and keep one without junk from being split in two.
     """
 
-    def accuracy(right: int, weights: np.ndarray) -> np.ndarray:
-        return (weights @ (votes == right) + 4) / (weights @ (votes != ABSTAIN) + 5)
+    def accuracy(right: int, weights: np.ndarray, right_before: int, cast_before: int) -> np.ndarray:
+        return (weights @ (votes == right) + right_before) / (weights @ (votes != ABSTAIN) + cast_before)
 
     def maximise(good: np.ndarray, bad: np.ndarray) -> LabelModel:
         share = (good.sum() + 4) / (good.sum() + bad.sum() + 5)
-        return LabelModel(share, accuracy(GOOD, good), accuracy(BAD, bad))
+        return LabelModel(share, accuracy(GOOD, good, 99, 100), accuracy(BAD, bad, 2, 4))
 
     belief = (votes != BAD).all(axis=1).astype(float)
     for _ in range(max_rounds):

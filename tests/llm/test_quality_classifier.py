@@ -46,6 +46,15 @@ def test_a_corpus_without_junk_is_kept_whole(spark):
     assert classify(docs).where("NOT kept").isEmpty()
 
 
+def test_a_handful_of_documents_is_enough_to_reject_plain_junk(spark):
+    chance = random.Random(4)
+    junk = [
+        "ka " * 200, prose(chance, 90).replace(" ", "### "), prose(chance, 20).upper().replace(" ", "!! ") * 5
+    ]
+    docs = frame(spark, list(enumerate([*junk, *(prose(chance, 150) for _ in range(6)), "One."])))
+    assert by_id(classify(docs), "kept") == {n: (n >= len(junk),) for n in range(10)}
+
+
 def test_every_odd_row_is_scored_by_its_text_alone(odd_docs, odd_rows):
     scored = classify(odd_docs).collect()
     assert Counter(row.doc_id for row in scored) == Counter(doc_id for doc_id, _ in odd_rows)
