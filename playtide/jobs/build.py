@@ -13,6 +13,8 @@ from playtide.bookkeeping import best_effort
 from playtide.domain import GAME, HOURLY_COMPONENT
 from playtide.functions.columns import named
 from playtide.jobs.history import RunHistory
+from playtide.marts.activity import activity_day_key, activity_key
+from playtide.marts.prices import price_day_key
 from playtide.operators.dedup import priority_merge
 from playtide.operators.frames import constant_table, empty_table, union_all
 from playtide.parallel import run_together
@@ -44,9 +46,9 @@ HAND_KEPT_LISTS = ("stage_tracked_games", "stage_overrides", "stage_release_cont
 
 # The facts that grow with time. Readers of the live feed also skip the five-minute history.
 LAYOUTS = {
-    "fact_player_activity": Layout("recorded_at", "month", also_by=("data_resolution",)),
-    "fact_activity_daily": Layout("activity_date", "year"),
-    "fact_price_daily": Layout("price_date", "year"),
+    "fact_player_activity": Layout("recorded_at", "month", activity_key, also_by=("data_resolution",)),
+    "fact_activity_daily": Layout("activity_date", "year", activity_day_key),
+    "fact_price_daily": Layout("price_date", "year", price_day_key),
 }
 
 # The table through which each monitored source's data enters the warehouse.
@@ -155,7 +157,7 @@ def rebuild_downstream(
     affected = affected_by(changed)
     names = [name for name in BUILT_TABLES if name in affected]
     rules = [rule for rule in tests.rules if rule.tables() & affected]
-    build = _build(warehouse, root, names, replace(tests, rules=rules), None, earlier)
+    build = _build(warehouse.without_tables(names), root, names, replace(tests, rules=rules), None, earlier)
     before = table_sizes({name: earlier[name]() for name in BUILT_TABLES}).select(
         "table_name",
         F.when(F.col("table_name").isin(names), "rebuilt").otherwise("kept").alias("action"),

@@ -1,6 +1,6 @@
 """Player activity at three grains: reading, UTC day and month."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from playtide.domain import ARCHIVE, GAME, READINGS_PER_DAY, SCRAPE
 from playtide.functions.clock import utc_day
@@ -25,6 +25,16 @@ DAY_STATISTICS = {
 COMPLETE_SHARE = 0.8
 
 
+def activity_key() -> Column:
+    """The surrogate key of a reading."""
+    return surrogate_key(GAME, instant_text("recorded_at")).alias("activity_key")
+
+
+def activity_day_key() -> Column:
+    """The surrogate key of a game's day."""
+    return surrogate_key(GAME, "activity_date").alias("activity_day_key")
+
+
 def wanted_readings(counts: DataFrame, games: DataFrame) -> DataFrame:
     """The ``best_readings`` of the games in scope, and of others only where dropping them costs more."""
     return best_readings(drop_unlisted_early(counts, games.select(GAME)))
@@ -35,7 +45,7 @@ def fact_player_activity(readings: DataFrame, games: DataFrame) -> DataFrame:
     return with_game_key(readings, games, "recorded_at").select(
         GAME,
         "recorded_at",
-        surrogate_key(GAME, instant_text("recorded_at")).alias("activity_key"),
+        activity_key(),
         "game_key",
         "player_count",
         "data_resolution",
@@ -66,7 +76,7 @@ def fact_activity_daily(readings: DataFrame, games: DataFrame) -> DataFrame:
     """One row per game in scope, UTC day and resolution. Days join the dimension, not readings."""
     return with_game_key(activity_daily(readings), games).select(
         *DAY_KEY,
-        surrogate_key(GAME, "activity_date").alias("activity_day_key"),
+        activity_day_key(),
         "game_key",
         *DAY_STATISTICS,
         "expected_observations",

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtide.domain import GAME, MAIN_SHOP
@@ -54,6 +54,11 @@ def price_spans(snapshot: DataFrame, today: date, shop: int = MAIN_SHOP) -> Data
     return forward_fill(spans, [GAME], "span_start", PRICE_STATE).where("price_amount IS NOT NULL")
 
 
+def price_day_key() -> Column:
+    """The surrogate key of a game's price on a day."""
+    return surrogate_key(GAME, "price_date").alias("price_day_key")
+
+
 def fact_price_daily(spans: DataFrame, recent_days: int = 120, aging_days: int = 400) -> DataFrame:
     """One row per game and day from its first known price, with the age of that price."""
     days = spread(spans, GAME, "span_start").withColumn(
@@ -62,7 +67,7 @@ def fact_price_daily(spans: DataFrame, recent_days: int = 120, aging_days: int =
     return days.select(
         GAME,
         "price_date",
-        surrogate_key(GAME, "price_date").alias("price_day_key"),
+        price_day_key(),
         "game_key",
         "price_amount",
         "regular_amount",

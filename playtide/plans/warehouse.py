@@ -2,7 +2,7 @@
 
 import threading
 import time
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import ExitStack
 from datetime import UTC, date, datetime
@@ -86,6 +86,11 @@ class Warehouse:
         supplied = self._supplied | dict(tables)
         return type(self)(self.spark, self.data_dir, as_of=self.as_of, tables=supplied)
 
+    def without_tables(self, names: Collection[str]) -> Self:
+        """A warehouse that plans these tables from their inputs again."""
+        supplied = {name: table for name, table in self._supplied.items() if name not in names}
+        return type(self)(self.spark, self.data_dir, as_of=self.as_of, tables=supplied)
+
     def keeping(self, names: Sequence[str], keep: Callable[[str, DataFrame], DataFrame]) -> Self:
         """A warehouse in which each of ``names`` is what ``keep(name, table)`` stored and returned.
 

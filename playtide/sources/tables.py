@@ -12,7 +12,7 @@ from datetime import date
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -93,11 +93,13 @@ class Layout(NamedTuple):
     """How a large fact is stored, so that a read of some games or dates skips the other files.
 
     It has a folder per ``period`` of its ``time`` and per value of ``also_by``. Each file in there
-    holds one range of games, ordered by game and time.
+    holds one range of games, ordered by game and time. The rows' surrogate ``key`` is computed only
+    after that sort, since it would be most of the shuffle.
     """
 
     time: str
     period: str
+    key: Callable[[], Column]
     also_by: tuple[str, ...] = ()
 
     def writer(self, df: DataFrame) -> DataFrameWriter:
@@ -105,7 +107,8 @@ class Layout(NamedTuple):
         folders = [*self.also_by, PERIOD]
         order = [*folders, GAME, self.time]
         dated = df.withColumn(PERIOD, F.trunc(self.time, self.period))
-        return dated.orderBy(*order).write.partitionBy(*folders)
+        (key_name,) = df.select(self.key()).columns
+        return dated.orderBy(*order).withColumn(key_name, self.key()).write.partitionBy(*folders)
 
 
 class TableSet(VersionedFolder):

@@ -1,5 +1,7 @@
 """The command line, as an operator would use it."""
 
+import re
+
 import pytest
 
 from playtide.cli import main
@@ -35,6 +37,10 @@ def test_a_build_keeps_its_tables_and_findings_although_a_data_test_failed(run,
     capsys.readouterr()
     assert run("show", "data_tests") == 0
     assert "game_name_filled" in capsys.readouterr().out
+    run("build", "--changed", "critic_fetches")
+    assert capsys.readouterr().out.count("rebuilt") == 1
+    assert run("--year", "2019", "sql", "SELECT min(price_date), max(price_date) FROM fact_price_daily") == 0
+    assert re.search("2019-01-01.*2019-12-31", capsys.readouterr().out)
 
 
 def test_batches_are_merged_in_order(run, tiny_data, caplog):

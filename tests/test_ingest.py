@@ -257,7 +257,7 @@ def test_only_hand_matched_games_get_press_reviews(spark, zone):
 
 
 def test_a_page_that_leaves_cells_and_rows_open_reads_like_its_closed_form(spark):
-    closed = page(rows=("<td>May 2020</td><td>&#43;5</td><td>&nbsp;1&amp;2</td>", "<td>April 2020</td>"))
+    closed = page(rows=("<td>May 2020</td><td>5&#37;</td><td>&nbsp;1&amp;2</td>", "<td>April 2020</td>"))
     left_out = ["</th>", "</td>", "</tr>", "</t[hdr]>", "</?thead>|</t[hdr]>", ";"]
     bodies = [closed, *(re.sub(pattern, "", closed) for pattern in left_out)]
     w = warehouse(spark, range(len(bodies)), api_responses=responses("monthly_page", *enumerate(bodies)))
@@ -267,5 +267,5 @@ def test_a_page_that_leaves_cells_and_rows_open_reads_like_its_closed_form(spark
     assert tuples(rows, "steam_app_id", "row_no", "month_label", "avg_players", "gain") == [
         (game, *row)
         for game in range(len(bodies))
-        for row in ((1, "May 2020", "+5", "1&2"), (2, "April 2020", None, None))
+        for row in ((1, "May 2020", "5%", "1&2"), (2, "April 2020", None, None))
     ]

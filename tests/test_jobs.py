@@ -253,7 +253,7 @@ def test_a_refetch_rebuilds_only_what_is_made_of_it(spark, tmp_path):
         build.rebuild_downstream(grown.with_tables({"price_fetches": refuse}), root, ["price_fetches"])
 
     before = build.built_tables(spark, root).manifest()
-    rebuilt = build.rebuild_downstream(grown, root, ["price_fetches"])
+    rebuilt = build.rebuild_downstream(build.with_built_tables(grown, root), root, ["price_fetches"])
     after = build.built_tables(spark, root).manifest()
     sizes = by_key(rebuilt.sizes, "table_name", "action", "rows_before", "row_count")
     assert (sizes["fact_price_snapshot"], sizes["fact_reviews"]) == (("rebuilt", 0, 1), ("kept", 0, 0))
