@@ -121,8 +121,7 @@ def _linkable_sets(
 
     linkable = (
         shared_keys.matching_places(texts, places, text_bytes(texts) / BYTES_PER_WORD)
-        .groupBy("doc_id")
-        .agg(F.sum(F.size("tags")).alias("n_shared"))
+        .select("doc_id", F.size("tags").cast("long").alias("n_shared"))
         .join(documents.where("doc_id = first_copy"), "doc_id")
         .where(_is_similar(F.col("n_shared"), F.col("n_shingles"), F.col("n_shared"), threshold))
     )

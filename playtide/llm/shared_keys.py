@@ -1,8 +1,8 @@
 """Finding the places in a corpus whose hashed key also occurs elsewhere.
 
 The deduplicators make a key for nearly every word, and nearly all of those keys are unique. As rows
-they would cost several times the corpus to shuffle, so a task sends one packed value per shard, and
-only the places that matched become rows.
+they would cost several times the corpus to shuffle, so a task sends one packed value per shard. The
+places that matched return the same way, and become one row per document.
 
 A task first settles the keys that repeat within its own chunk, and sends on a single witness of
 each. A key that a third of the corpus holds therefore reaches its shard once per chunk.
@@ -29,6 +29,7 @@ PLACES_PER_CHUNK = 1 << 20
 
 MATCH_SCHEMA = "doc_id long, tags array<long>, keys array<long>"
 
+_PARCEL_SCHEMA = "shard int, places binary"
 _OPEN, _WITNESS, _MATCHED = range(3)
 _FIELDS = [("key", "<u4"), ("shard", "<u4"), ("doc_id", "<i8"), ("tag", "<i8")]
 _FLAGS = [("rank", "u1"), ("state", "u1")]
@@ -60,32 +61,37 @@ def matching_places(
     rule: MatchRule = every_repeat,
     layout: np.dtype = ROUGH,
 ) -> DataFrame:
-    """The places that ``rule`` matches: ``doc_id`` with lists of their ``tags`` and ``keys``.
+    """The places that ``rule`` matches: per ``doc_id`` with any, their ``tags`` and ``keys``.
 
     ``places_of`` turns a slice of ``texts`` into arrays: the 64-bit ``hash`` and the ``doc_id`` of
     each place, and optionally a ``tag`` that says where it is, a ``rank`` for the rule, and the
-    ``check`` hash of the ``EXACT`` layout. A document may have several rows. ``expected_places``
-    only sets the number of shards.
+    ``check`` hash of the ``EXACT`` layout. ``expected_places`` only sets the number of shards.
     """
-    shards = max(4 * shuffle_partitions(texts), math.ceil(expected_places / PLACES_PER_CHUNK))
-    schema = arrow_schema(MATCH_SCHEMA)
+    partitions = shuffle_partitions(texts)
+    shards = partitions * max(1, math.ceil(expected_places / PLACES_PER_CHUNK / partitions))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         made = (_places(places_of(rows), layout, shards) for rows in text_slices(batches))
         for chunk in _chunks(made):
             yield _packed(_settled(chunk, rule), shards)
 
-    def receive(parcels: pa.Table) -> pa.Table:
-        places = _unpacked(parcels["places"], layout)
+    def match(places: np.ndarray) -> Sequence:
         pending = np.flatnonzero(places["state"] != _MATCHED)
         matched = pending[_matches(places.take(pending), rule)[0]]
         places["state"][matched[places["state"][matched] == _OPEN]] = _MATCHED
-        found = _by_document(places.take(np.flatnonzero(places["state"] == _MATCHED)))
-        return pa.Table.from_batches([record_batch(found, schema)])
+        return _packed(places.take(np.flatnonzero(places["state"] == _MATCHED)), shards)
 
-    parcels = map_batches(texts, send, "shard long, places binary")
-    dealt = parcels.repartition(shuffle_partitions(texts), "shard")
-    return dealt.groupBy("shard").applyInArrow(receive, MATCH_SCHEMA)
+    def per_shard(parcels: DataFrame, function: Callable[[np.ndarray], Sequence], schema: str) -> DataFrame:
+        output = arrow_schema(schema)
+
+        def apply(shard: pa.Table) -> pa.Table:
+            columns = function(_unpacked(shard["places"], layout))
+            return pa.Table.from_batches([record_batch(columns, output)])
+
+        return parcels.repartitionById(partitions, "shard").groupBy("shard").applyInArrow(apply, schema)
+
+    matched = per_shard(map_batches(texts, send, _PARCEL_SCHEMA), match, _PARCEL_SCHEMA)
+    return per_shard(matched, _by_document, MATCH_SCHEMA)
 
 
 def _places(columns: dict[str, np.ndarray], layout: np.dtype, shards: int) -> np.ndarray:
@@ -155,8 +161,8 @@ def _packed(places: np.ndarray, shards: int) -> tuple[np.ndarray, list[bytes]]:
     targets[settled] = _shard_of(arrays.mix(places["doc_id"][settled].view(np.uint64)), shards)
     targets, order = _sorted_with_order(targets)
     starts, _ = arrays.runs(targets)
-    records = places.take(order).view(np.uint8).reshape(len(places), -1)
-    return targets[starts], [parcel.T.tobytes() for parcel in np.split(records, starts[1:])]
+    records = places.take(order).view(np.uint8).reshape(-1, places.itemsize)
+    return targets[starts], [parcel.T.tobytes() for parcel in np.split(records, starts)[1:]]
 
 
 def _unpacked(parcels: pa.ChunkedArray, layout: np.dtype) -> np.ndarray:

@@ -68,8 +68,7 @@ def dedup_substrings(docs: DataFrame, window: int = 20) -> DataFrame:
 
 
 def _positions(matches: DataFrame) -> DataFrame:
-    gathered = F.flatten(F.collect_list("tags")).cast("array<int>")
-    return checkpoint(matches.groupBy("doc_id").agg(gathered.alias("positions")))
+    return checkpoint(matches.select("doc_id", F.col("tags").cast("array<int>").alias("positions")))
 
 
 def _anchors(rows: pa.RecordBatch, block: int, window: int) -> dict[str, np.ndarray]:

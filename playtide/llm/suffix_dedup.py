@@ -91,9 +91,9 @@ def _pieces_in_shared_buckets(texts: DataFrame, min_bytes: int, gram: int) -> Da
     """``doc_id``, ``offset``, ``bucket``, ``text`` and ``digest`` of each piece that has company."""
     expected = 2 * text_bytes(texts) / (min_bytes - gram + 2)
     shared = shared_keys.matching_places(texts, lambda rows: _pieces(rows, min_bytes, gram), expected)
-    listed = F.sort_array(F.flatten(F.collect_list(F.arrays_zip("tags", "keys"))))
+    listed = F.sort_array(F.arrays_zip("tags", "keys"))
     real = F.filter(listed, lambda place: place["tags"] != _STAND_IN)
-    places = shared.groupBy("doc_id").agg(real.alias("places"))
+    places = shared.select("doc_id", real.alias("places"))
 
     def piece(text: Column, place: Column) -> Column:
         offset = F.floor(place["tags"] / _PIECE_SUFFIXES)
