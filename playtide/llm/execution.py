@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -50,6 +51,15 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return materialize(step)
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Join ``rows`` to an aggregate by the same key, so that Spark can split the rows of a hot key.
+
+    A plain join would reuse the aggregate's partitioning, which adaptive execution must then leave
+    alone. A generator of one row hides that partitioning.
+    """
+    return rows.join(summary.select(F.inline(F.array(F.struct("*")))), on, how)
+
+
 def shuffle_partitions(df: DataFrame) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtide.llm.corpus import identified, let, texts_of
-from playtide.llm.execution import checkpoint
+from playtide.llm.execution import checkpoint, join_summary
 from playtide.llm.words import WHITESPACE
 
 HASH = ["hash_high", "hash_low"]
@@ -21,7 +21,7 @@ def dedup_lines(docs: DataFrame, min_documents: int = 2, min_length: int = 10) -
     and ``text``, the other lines as they were.
 
     Only 128-bit hashes and positions are shuffled by line, and each task counts its own share
-    first, so a line that is in every document is no bottleneck. Texts move once, by ``doc_id``.
+    first. The rows of a very frequent line are split over tasks. Texts move once, by ``doc_id``.
 
     A null or empty text is one empty line, and a text of any length is read whole. Repeats within
     one document alone stay. Missing and repeated ids follow ``corpus.identified``. Other columns
@@ -35,7 +35,7 @@ def dedup_lines(docs: DataFrame, min_documents: int = 2, min_length: int = 10) -
         .where(F.col("n_documents") >= min_documents)
     )
     dropped = (
-        lines.join(shared, HASH)
+        join_summary(lines, shared, HASH)
         .where("doc_id != keeper")
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_list("position")).alias("dropped_lines"))
