@@ -1,9 +1,10 @@
 """Finding each game's id at the price source."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from playtide.domain import GAME, HAND_MATCHED, ID_LOOKUP_LOG, MATCHED
-from playtide.functions.columns import named
+from playtide.functions.columns import computed_once, named
 from playtide.ingest import answers
 from playtide.operators.frames import scalar
 from playtide.operators.joins import join_lookup
@@ -24,13 +25,13 @@ def resolve_ids(responses: DataFrame, games: DataFrame, overrides: DataFrame) ->
 def stored_resolutions(responses: DataFrame, games: DataFrame, overrides: DataFrame) -> DataFrame:
     """The rows of ``resolve_ids`` that can be a game's last good one, without games times runs.
 
-    Those are its stored lookups or, for a game with an override, its row of the newest run.
+    Those are its stored lookups or, for a game with an override, its row of the newest run, which
+    may be repeated.
     """
-    wanted = _with_overrides(games, overrides)
     newest_run = scalar(responses.where(f"source = '{SOURCE}'"), "max(run_at)")
-    by_hand = wanted.where("by_hand").withColumn("run_at", newest_run).where("run_at IS NOT NULL")
-    looked_up = wanted.where("by_hand IS NULL").join(_lookups(responses), GAME)
-    return _outcomes(looked_up.unionByName(by_hand, allowMissingColumns=True))
+    run_at = computed_once(F.when(F.col("by_hand"), newest_run).otherwise(F.col("run_at")))
+    looked_up = _with_overrides(games, overrides).join(_lookups(responses), GAME, "left")
+    return _outcomes(looked_up.withColumn("run_at", run_at).where("run_at IS NOT NULL"))
 
 
 def ingest_source_ids(

@@ -12,8 +12,6 @@ from playtide.operators.frames import side_by_side, union_all, with_all_labels
 from playtide.reports.anomalies import scorable_days
 from playtide.reports.trend import JUDGED_CLASSES
 
-HOURLY, FINE = (f"FILTER (WHERE data_resolution = '{name}')" for name in ("hourly", "5min"))
-
 # Each count of ``game_source_coverage``, with the flag that says whether it is positive.
 SOURCE_FLAGS = {
     "price_rows": "has_prices",
@@ -141,8 +139,16 @@ def game_source_coverage(
 ) -> DataFrame:
     """What each tracked game has from each source. Staged rows count, so games out of scope show.
 
-    Of readings, months and player reviews it needs only the distinct keys.
+    Of months and player reviews it needs only the distinct keys, and of readings their tallies.
     """
+    sources = [
+        readings,
+        prices.selectExpr(GAME, "1 AS price_rows", "observed_at AS last_price_event_at"),
+        months.selectExpr(GAME, "1 AS monthly_rows"),
+        reviews.selectExpr(GAME, "1 AS review_rows"),
+        critic_reviews.selectExpr(GAME, "1 AS critic_review_rows"),
+    ]
+    tallies = union_all(sources, fill_missing=True)
     joined = _per_game(
         tracked.select(GAME, "is_active"),
         scope.select(GAME, "game_key"),
@@ -153,19 +159,10 @@ def game_source_coverage(
                 opencritic_status="max(status) FILTER (WHERE source = 'opencritic')",
             )
         ),
-        prices.groupBy(GAME).agg(
-            *named(price_rows="count(*)", last_price_event_at="max(observed_at)")
-        ),
-        readings.groupBy(GAME).agg(
-            *named(
-                hourly_rows=f"count(*) {HOURLY}",
-                backfill_5min_rows=f"count(*) {FINE}",
-                last_hourly_at=f"max(recorded_at) {HOURLY}",
-            )
+        tallies.groupBy(GAME).agg(
+            *(F.sum(name).alias(name) for name in SOURCE_FLAGS),
+            *(F.max(name).alias(name) for name in ("last_price_event_at", "last_hourly_at")),
         ),
-        months.groupBy(GAME).agg(*named(monthly_rows="count(*)")),
-        reviews.groupBy(GAME).agg(*named(review_rows="count(*)")),
-        critic_reviews.groupBy(GAME).agg(*named(critic_review_rows="count(*)")),
     )
     return joined.fillna(0, list(SOURCE_FLAGS)).select(
         GAME,

@@ -71,7 +71,7 @@ SHORTCUTS = {
     "game_names": StoredOr("dim_game", "named_games"),
     "wanted_readings": Recipe(activity.wanted_readings, "all_counts", "game_scope"),
     "readings": StoredOr("fact_player_activity", "wanted_readings"),
-    "reading_keys": Recipe(readings.reading_keys, "all_counts"),
+    "reading_tallies": Recipe(readings.reading_tallies, "all_counts"),
     "review_keys": Recipe(reviews.review_keys, "review_fetches"),
     "month_keys": Recipe(monthly.month_keys, "scraped_figures", "stage_monthly_archive"),
     "hourly_activity": StoredOr("fact_player_activity", "hourly_in_scope"),
@@ -204,7 +204,7 @@ MONITORING = {
         scope="game_scope",
         ids="source_id_mapping",
         prices="stage_price_history",
-        readings="reading_keys",
+        readings="reading_tallies",
         months="month_keys",
         reviews="review_keys",
         critic_reviews="stage_critic_reviews",

@@ -25,7 +25,7 @@ INPUTS = (
     *RAW_TABLES,
     *DESTINATIONS.values(),
     "game_scope",
-    "reading_keys",
+    "stage_player_counts",
     "stage_price_history",
     "review_keys",
     "stage_critic_reviews",
@@ -85,7 +85,7 @@ def _funnels(tables: Tables) -> dict[str, Funnel]:
     months = tables["month_keys"].where("activity_month IS NOT NULL")
     described = details.where("data IS NOT NULL").select(GAME).distinct()
     return {
-        "readings": Funnel(counted(hourly.union(backfill), "player_count"), tables["reading_keys"]),
+        "readings": Funnel(counted(hourly.union(backfill), "player_count"), tables["stage_player_counts"]),
         "prices": Funnel(
             [
                 prices.agg(*named(raw_rows="sum(array_size(records))")),

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from playtide.domain import GAME
+from playtide.functions.clock import MICROS_PER_MINUTE
 from playtide.functions.columns import all_filled, named
 from playtide.operators.dedup import best_per_key, best_samples
 
@@ -47,10 +48,27 @@ def best_readings(counts: DataFrame) -> DataFrame:
     return best_samples(counts, GAME, "recorded_at", "player_count", origins, day="activity_date")
 
 
-def reading_keys(counts: DataFrame) -> DataFrame:
-    """Game, instant and resolution of ``stage_player_counts``, without choosing between counts."""
-    keys = counts.groupBy(*READING_KEY).agg(*named(is_hourly="bool_or(data_resolution = 'hourly')"))
-    return keys.select(*READING_KEY, *named(data_resolution="IF(is_hourly, 'hourly', '5min')"))
+def reading_tallies(counts: DataFrame) -> DataFrame:
+    """The rows of ``stage_player_counts`` by resolution, per game and block of five hours.
+
+    No winner is picked. Each instant is a bit of its block, which starts at the instant's own offset
+    from the five-minute grid, so copies collapse before the shuffle and any instant counts exactly.
+    """
+    step = 5 * MICROS_PER_MINUTE
+    placed = counts.select(
+        "*",
+        *named(
+            slot=f"CAST(pmod(unix_micros(recorded_at), {60 * step}) DIV {step} AS INT)",
+            block=f"unix_micros(recorded_at) - slot * {step}L",
+        ),
+    )
+    instants, hourly = "bit_or(shiftleft(1L, slot))", "FILTER (WHERE data_resolution = 'hourly')"
+    tallies = named(
+        hourly_rows=f"coalesce(bit_count({instants} {hourly}), 0)",
+        backfill_5min_rows=f"bit_count({instants}) - hourly_rows",
+        last_hourly_at=f"max(recorded_at) {hourly}",
+    )
+    return placed.groupBy(GAME, "block").agg(*tallies).drop("block")
 
 
 def _counts(raw: DataFrame, game: str, resolution: str) -> DataFrame:

@@ -104,6 +104,18 @@ def test_source_coverage_counts_distinct_rows_of_games_in_and_out_of_scope(stock
     assert found[3] == {"in_dim_game": True, "opencritic_status": "matched_manual"}
 
 
+def test_a_padded_override_resolves_as_of_the_newest_run_without_a_lookup(spark):
+    by_hand = [{"source": " itad", "source_game_id": "x", "status": "matched_manual"}]
+    answers = [
+        *responses("id_lookup", (9, "", 500)), *responses("id_lookup", (9, "", 500), run=LATER, first_id=2)
+    ]
+    w = warehouse(spark, tracked_games=[(1, "g", "", None, None, by_hand)], api_responses=answers)
+    assert tuples(w["source_id_mapping"], "source", "source_game_id", "resolved_at") == [
+        (" itad", "x", None),
+        ("itad", "x", instant(LATER)),
+    ]
+
+
 def test_the_profile_counts_only_what_is_in_scope(stocked):
     assert tuples(stocked["warehouse_profile"]) == [
         (
