@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtide.llm.execution import checkpoint
+from playtide.llm.execution import checkpoint, join_summary
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -50,11 +50,11 @@ def _smallest_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each node's larger neighbours to its smallest one."""
     onward = _smallest_neighbours(edges).withColumnRenamed("node", "other")
-    moved = edges.join(onward, "other", "left")
+    moved = join_summary(edges, onward, "other", "left")
     return moved.select("node", F.coalesce("smallest", "other").alias("other"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Move each node, and its smaller neighbours, to the smallest of them."""
-    moved = edges.join(_smallest_neighbours(edges), "node")
+    moved = join_summary(edges, _smallest_neighbours(edges), "node")
     return moved.selectExpr("if(other = smallest, node, other) AS node", "smallest AS other").distinct()

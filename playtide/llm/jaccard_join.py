@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from playtide.llm import arrays, shared_keys
 from playtide.llm.components import connected_components, spanning_links
 from playtide.llm.corpus import identified, text_bytes, texts_of
-from playtide.llm.execution import checkpoint, map_batches, map_texts
+from playtide.llm.execution import checkpoint, join_summary, map_batches, map_texts
 from playtide.llm.partenum import PARTS, PartEnum, Signatures
 from playtide.llm.words import BYTES_PER_WORD, Words
 
@@ -101,7 +101,7 @@ def _equal_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
 
     measured = checkpoint(map_texts(texts, fingerprint, "doc_id long, n_shingles long, content binary"))
     firsts = measured.where("n_shingles > 0").groupBy("content").agg(F.min("doc_id").alias("first"))
-    return measured.join(firsts, "content", "left").select(
+    return join_summary(measured, firsts, "content", "left").select(
         "doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("first_copy")
     )
 
@@ -144,15 +144,11 @@ def _around_centres(sets: DataFrame, scheme: PartEnum) -> DataFrame:
             yield rows["doc_id"].take(owner[votes]), values[votes]
 
     votes = checkpoint(map_batches(sets, smallest_signatures, "doc_id long, signature long"))
-    shared = (
-        votes.join(votes.groupBy("signature").count().where("count > 1"), "signature")
-        .withColumn("typicality", F.expr("sum(count) OVER (PARTITION BY doc_id)"))
-        .drop("count")
-    )
-    shared = checkpoint(shared)
+    typicality = F.expr("sum(count) OVER (PARTITION BY doc_id)").alias("typicality")
+    shared = checkpoint(_held_more_than_once(votes).select("doc_id", "signature", typicality))
     holders = shared.groupBy("signature").agg(F.expr("max(struct(typicality, doc_id)) AS holder"))
     centres = (
-        shared.join(holders, "signature")
+        join_summary(shared, holders, "signature")
         .groupBy("doc_id", "holder")
         .count()
         .groupBy("doc_id")
@@ -169,6 +165,11 @@ def _around_centres(sets: DataFrame, scheme: PartEnum) -> DataFrame:
     )
 
 
+def _held_more_than_once(rows: DataFrame) -> DataFrame:
+    """The rows whose ``signature`` is in other rows too, with the ``count`` of all of those."""
+    return join_summary(rows, rows.groupBy("signature").count().where("count > 1"), "signature")
+
+
 def _cells(sets: DataFrame, members: DataFrame, cell_shingles: int) -> DataFrame:
     """One row per ``cell``, with its ``sets`` and their ``size`` in all.
 
@@ -179,7 +180,7 @@ def _cells(sets: DataFrame, members: DataFrame, cell_shingles: int) -> DataFrame
         F.min("doc_id").alias("family"), F.ceil(weight / cell_shingles).alias("parts")
     )
     return (
-        members.join(families, ["centre", "is_linked"])
+        join_summary(members, families, ["centre", "is_linked"])
         .join(sets, "doc_id")
         .groupBy("family", "is_linked", F.pmod(F.xxhash64("doc_id"), F.col("parts")).alias("part"))
         .agg(
@@ -214,8 +215,7 @@ def _meeting_families(cells: DataFrame, scheme: PartEnum) -> DataFrame:
             yield rows["family"].take(row), values
 
     signatures = map_batches(cells, all_signatures, "cell long, family long, signature long")
-    in_several_cells = signatures.groupBy("signature").count().where("count > 1")
-    index = checkpoint(signatures.join(in_several_cells, "signature"))
+    index = checkpoint(_held_more_than_once(signatures))
     shared = index.groupBy("cell").agg(F.collect_list(F.struct("signature", "count")).alias("shared"))
     probes = map_batches(cells.join(shared, "cell"), rarest_signatures, "family long, signature long")
     between = (
