@@ -90,7 +90,9 @@ def matching_places(
 
         return parcels.repartitionById(partitions, "shard").groupBy("shard").applyInArrow(apply, schema)
 
-    matched = per_shard(map_batches(texts, send, _PARCEL_SCHEMA), match, _PARCEL_SCHEMA)
+    # Where a place is sent depends on its chunk, so a task that runs again must cut the same chunks.
+    sent = map_batches(texts.sortWithinPartitions("doc_id"), send, _PARCEL_SCHEMA)
+    matched = per_shard(sent, match, _PARCEL_SCHEMA)
     return per_shard(matched, _by_document, MATCH_SCHEMA)
 
 
