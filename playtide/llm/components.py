@@ -11,7 +11,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest id it can reach, for links between ``node`` and ``other``.
 
     Roots themselves have no row. Large-star and small-star steps (Kiveris et al., 2014) alternate
-    until only stars are left. They never add links, need few rounds even on a long chain, and take
+    until only stars are left. They never add links, need few steps even on a long chain, and take
     a minimum where they could gather a node's neighbours.
     """
     downward = links.select(
@@ -19,7 +19,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     )
     edges = checkpoint(downward.where("node != other").distinct())
     while not _are_stars(edges):
-        edges = checkpoint(_small_star(_large_star(edges)))
+        edges = _without_estimate(checkpoint(_small_star(_large_star(edges))))
     return edges.withColumnRenamed("other", "root")
 
 
@@ -36,6 +36,12 @@ def spanning_links(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.
     return nodes[is_member], nodes[root[is_member]]
 
 
+def _without_estimate(edges: DataFrame) -> DataFrame:
+    """The same rows. A checkpoint keeps its plan's estimated size, whose digits each join doubles."""
+    spark = edges.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(edges._jdf.rdd(), edges._jdf.schema()), spark)
+
+
 def _are_stars(edges: DataFrame) -> bool:
     """Whether no node that points to a smaller one has any further link."""
     ends = edges.selectExpr("stack(2, node, true, other, false) AS (node, points)")
