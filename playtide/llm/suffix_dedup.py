@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from playtide.llm import arrays, shared_keys
 from playtide.llm.corpus import identified, let, text_bytes, texts_of
-from playtide.llm.execution import checkpoint, map_batches, map_texts, shuffle_partitions, text_slices
+from playtide.llm.execution import checkpoint, map_texts, shuffle_partitions
 from playtide.llm.suffix_sort import SuffixSorter
 
 SPANS = "array<struct<start: long, end: long>>"
@@ -63,17 +63,19 @@ def _repeated_spans(
     placed = checkpoint(_pieces_in_shared_buckets(texts, min_bytes, grams[0]))
     distinct = placed.groupBy("bucket", "digest", "text").agg(F.count("*").alias("copies"))
     pieces = checkpoint(distinct.withColumn("doc_id", F.monotonically_increasing_id()))
-    # Where the gram is the whole string, a bucket holds nothing that a longer one could split.
-    is_crowded = (F.sum(F.length("text")) > max_bucket_bytes) & F.lit(len(grams) > 1)
+    # A piece with a copy is repeated whole, so a bucket of only such pieces leaves nothing to decide.
     buckets = checkpoint(
         pieces.groupBy("bucket")
-        .agg(is_crowded.alias("is_crowded"), F.min("copies").alias("fewest_copies"))
+        .agg(F.sum(F.length("text")).alias("bytes"), F.min("copies").alias("fewest_copies"))
         .where("fewest_copies = 1")
     )
-    crowded = buckets.where("is_crowded")
-    found = _sort_buckets(pieces.join(buckets.where("NOT is_crowded"), "bucket", "left_semi"), min_bytes)
-    if not crowded.isEmpty():
-        as_texts = checkpoint(pieces.join(crowded, "bucket", "left_semi"))
+    # Where the gram is the whole string, a bucket holds nothing that a longer one could split.
+    is_crowded = (F.col("bytes") > max_bucket_bytes) & F.lit(len(grams) > 1)
+    total_bytes = dict(buckets.groupBy(is_crowded).sum("bytes").collect())
+    sortable = pieces.join(buckets.where(~is_crowded), "bucket", "left_semi")
+    found = _sort_buckets(sortable, min_bytes, total_bytes.get(False, 0))
+    if total_bytes.get(True):
+        as_texts = checkpoint(pieces.join(buckets.where(is_crowded), "bucket", "left_semi"))
         finer = _repeated_spans(as_texts.select("doc_id", "text"), min_bytes, grams[1:], max_bucket_bytes)
         found = found.unionByName(as_texts.join(finer, "doc_id").select("digest", "spans"))
     whole = F.array(F.struct(F.lit(0), F.length("text"))).cast(SPANS)
@@ -165,30 +167,19 @@ def _doubling_steps(width: int, goal: int) -> Iterator[int]:
         width += step
 
 
-def _sort_buckets(pieces: DataFrame, min_bytes: int) -> DataFrame:
+def _sort_buckets(pieces: DataFrame, min_bytes: int, total_bytes: int) -> DataFrame:
     """``digest`` and repeated ``spans`` of each piece that has any."""
 
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-        for block in _whole_buckets(batches):
-            spans = _repeats_in_block(block["text"], min_bytes)
-            has_any = pc.greater(pc.list_value_length(spans), 0)
-            yield block["digest"].filter(has_any), spans.filter(has_any)
-
-    dealt = pieces.select("bucket", "digest", "text").repartition(shuffle_partitions(pieces), "bucket")
-    return map_batches(dealt.sortWithinPartitions("bucket"), task, f"digest binary, spans {SPANS}")
-
-
-def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows that are ordered by ``bucket``, in blocks that end only where a bucket does."""
-    held = []
-    for rows in text_slices(batches, BLOCK_BYTES):
-        buckets = rows["bucket"].to_numpy()
-        if last_begins := int(np.searchsorted(buckets, buckets[-1])):
-            yield pa.concat_batches([*held, rows[:last_begins]])
-            held = []
-        held.append(rows[last_begins:])
-    if held:
-        yield pa.concat_batches(held)
+    def sort_block(block: pa.Table) -> pa.Table:
+        spans = _repeats_in_block(block["text"].combine_chunks(), min_bytes)
+        found = pa.table({"digest": block["digest"], "spans": spans})
+        return found.filter(pc.greater(pc.list_value_length(spans), 0))
+
+    block = F.pmod(F.xxhash64("bucket"), F.lit(total_bytes // BLOCK_BYTES + 1)).cast("int")
+    dealt = pieces.select(block.alias("block"), "digest", "text").repartitionById(
+        shuffle_partitions(pieces), "block"
+    )
+    return dealt.groupBy("block").applyInArrow(sort_block, f"digest binary, spans {SPANS}")
 
 
 def _repeats_in_block(pieces: pa.Array, min_bytes: int) -> pa.Array:
