@@ -94,6 +94,20 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     )
 
 
+def assemble(packed: DataFrame) -> DataFrame:
+    """Per ``sequence_id`` of ``pack``: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces.
+
+    The offsets are where attention must not cross. No pieces give no rows.
+    """
+    pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
+    return packed.groupBy("sequence_id").agg(pieces).select(
+        "sequence_id",
+        F.aggregate("pieces.ids", F.lit(b""), lambda joined, ids: F.concat(joined, ids)).alias("ids"),
+        F.col("pieces.doc_id").alias("doc_ids"),
+        F.col("pieces.offset").alias("offsets"),
+    )
+
+
 def plan_packing(histogram: Mapping[int, int], capacity: int) -> list[Placement]:
     """Where the pieces of each length go, given how many there are.
 

@@ -125,7 +125,7 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(values / 2)
 
 
-def fit_label_model(votes: np.ndarray, counts: np.ndarray, max_rounds: int = 200) -> LabelModel:
+def fit_label_model(votes: np.ndarray, counts: np.ndarray, max_iterations: int = 200) -> LabelModel:
     """Fit the model to distinct rows of ``votes``, which ``counts`` texts each received.
 
     Every labeller starts with some votes to its name, by which it seldom condemns prose and catches
@@ -140,7 +140,7 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, max_rounds: int = 200
         return LabelModel(share, accuracy(GOOD, good, 99, 100), accuracy(BAD, bad, 2, 4))
 
     belief = (votes != BAD).all(axis=1).astype(float)
-    for _ in range(max_rounds):
+    for _ in range(max_iterations):
         model = maximise(counts * belief, counts * (1 - belief))
         before, belief = belief, model.posterior(votes)
         if np.allclose(belief, before, rtol=0, atol=1e-7):

@@ -12,9 +12,10 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from playtide.llm import queries
-from playtide.llm.packing import cut_documents, pack, plan_packing
+from playtide.llm.packing import assemble, cut_documents, pack, plan_packing
 from playtide.llm.vocabulary import default_path
 from tests.llm import brute_force
+from tests.llm.corpora import frame
 
 
 def packed_one_by_one(lengths: list[int], capacity: int) -> list[int]:
@@ -90,10 +91,20 @@ def test_one_frequent_length_and_clashing_columns(spark):
     assert sorted(pack(pieces.repartition(3), 50).collect()) == sorted(found)
 
 
+def test_sequences_hold_the_ids_of_their_pieces_in_order(spark):
+    the, end = Tokenizer.from_file(default_path()).token_to_id("the</w>"), 1
+    docs = frame(spark, [(1, "the " * 7), (2, "the the"), (3, None)])
+    sequences = assemble(pack(cut_documents(docs, capacity=6), 6)).orderBy("sequence_id").collect()
+    assert [(np.frombuffer(row.ids, "<u4").tolist(), row.doc_ids, row.offsets) for row in sequences] == [
+        ([the] * 6, [1], [0]),
+        ([the, the, end, the, end, end], [2, 1, 3], [0, 3, 5]),
+    ]
+
+
 def test_a_piece_that_cannot_fit_is_refused(spark):
     with pytest.raises(ValueError, match="1 pieces"):
         pack(spark.sql("SELECT 1L AS doc_id, 0 AS piece, 51L AS length"), 50)
 
 
 def test_no_documents_give_no_rows(no_docs):
-    assert pack(cut_documents(no_docs)).collect() == []
+    assert assemble(pack(cut_documents(no_docs))).collect() == []

@@ -24,7 +24,7 @@ def test_accuracies_are_recovered_from_agreement_alone():
     truth = np.where(chance.random((50_000, 1)) < 0.7, GOOD, BAD)
     votes = np.where(chance.random((50_000, 5)) < accuracies, truth, -truth)
     votes[chance.random(votes.shape) < 0.2] = ABSTAIN
-    fitted = fit_label_model(*np.unique(votes, axis=0, return_counts=True), max_rounds=2000)
+    fitted = fit_label_model(*np.unique(votes, axis=0, return_counts=True), max_iterations=2000)
     assert fitted.good_share == pytest.approx(0.7, abs=0.02)
     assert fitted.accuracy_on_good == pytest.approx(accuracies, abs=0.03)
     assert fitted.accuracy_on_bad == pytest.approx(accuracies, abs=0.03)
