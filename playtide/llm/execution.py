@@ -85,9 +85,13 @@ def map_batches(
     """``mapInArrow`` for a ``task`` that yields plain columns in the order of ``schema``."""
     ship_library(df.sparkSession)
     output = arrow_schema(schema)
-    return df.mapInArrow(
-        lambda batches: (record_batch(columns, output) for columns in task(batches)), schema
-    )
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from (record_batch(columns, output) for columns in task(batches))
+        # The worker is kept for later tasks, and should not hold on to this one's memory meanwhile.
+        pa.default_memory_pool().release_unused()
+
+    return df.mapInArrow(run, schema)
 
 
 def text_slices(

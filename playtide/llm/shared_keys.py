@@ -25,7 +25,7 @@ from playtide.llm.execution import (
 )
 
 # About this many places are in a task's memory at once, before the shuffle and after it.
-PLACES_PER_CHUNK = 1 << 20
+PLACES_PER_CHUNK = 1 << 19
 
 MATCH_SCHEMA = "doc_id long, tags array<long>, keys array<long>"
 
@@ -154,7 +154,7 @@ def _settled(places: np.ndarray, rule: MatchRule) -> np.ndarray:
     return _joined([places, witnesses])
 
 
-def _packed(places: np.ndarray, shards: int) -> tuple[np.ndarray, list[bytes]]:
+def _packed(places: np.ndarray, shards: int) -> tuple[np.ndarray, pa.Array]:
     """One value per shard, laid out byte plane by byte plane so that the shuffle compresses it.
 
     A settled place needs no company, so it goes to a shard by its document and not by its key.
@@ -162,9 +162,11 @@ def _packed(places: np.ndarray, shards: int) -> tuple[np.ndarray, list[bytes]]:
     targets, settled = places["shard"].copy(), places["state"] == _MATCHED
     targets[settled] = _shard_of(arrays.mix(places["doc_id"][settled].view(np.uint64)), shards)
     targets, order = _sorted_with_order(targets)
-    starts, _ = arrays.runs(targets)
+    starts, lengths = arrays.runs(targets)
     records = places.take(order).view(np.uint8).reshape(-1, places.itemsize)
-    return targets[starts], [parcel.T.tobytes() for parcel in np.split(records, starts)[1:]]
+    for parcel in np.split(records, starts[1:]):
+        parcel.ravel()[:] = parcel.T.ravel()
+    return targets[starts], arrays.binary_array(records, arrays.offsets_of(lengths) * places.itemsize)
 
 
 def _unpacked(parcels: pa.ChunkedArray, layout: np.dtype) -> np.ndarray:
