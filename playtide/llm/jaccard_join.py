@@ -3,11 +3,13 @@
 The join is exact. PartEnum signatures find every pair that may be linked, and counting common
 shingles decides. What keeps it from listing the pairs of a large family of copies:
 
-1. Equal sets go on as one, and a set goes on only if enough of its shingles occur elsewhere.
+1. Equal sets go on as one, and a set goes on only if enough of its shingles occur elsewhere. Their
+   number also gives its ``reach``, the size of the largest set that it could link to.
 2. Each set is checked against one central set that shares its signatures. Those that link to the
    same centre are connected already and never meet each other.
 3. The sets around a centre form cells of a bounded size. Signatures are joined between cells, each
-   set probing with its rarest ones, and two cells that meet return a link per set at most.
+   set probing with its rarest ones. Two cells meet only if they are within each other's reach, which
+   keeps the fillings of one template apart, and they return a link per set at most.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -109,7 +111,7 @@ def _equal_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
 def _linkable_sets(
     texts: DataFrame, documents: DataFrame, shingle_words: int, threshold: Fraction
 ) -> DataFrame:
-    """``doc_id`` and ``shingles`` of each first copy with ``threshold`` of its shingles elsewhere."""
+    """``doc_id``, ``shingles`` and ``reach`` of each first copy that shares enough to be linked."""
 
     def places(rows: pa.RecordBatch) -> dict[str, np.ndarray]:
         shingles, sizes = _shingle_sets(rows["text"], shingle_words)
@@ -117,7 +119,7 @@ def _linkable_sets(
 
     def listed(rows: pa.RecordBatch) -> Sequence:
         shingles, sizes = _shingle_sets(rows["text"], shingle_words)
-        return rows["doc_id"], arrays.list_array(shingles.view(np.int64), sizes)
+        return rows["doc_id"], arrays.list_array(shingles.view(np.int64), sizes), rows["reach"]
 
     linkable = (
         shared_keys.matching_places(texts, places, text_bytes(texts) / BYTES_PER_WORD)
@@ -125,26 +127,30 @@ def _linkable_sets(
         .join(documents.where("doc_id = first_copy"), "doc_id")
         .where(_is_similar(F.col("n_shared"), F.col("n_shingles"), F.col("n_shared"), threshold))
     )
-    chosen = texts.join(checkpoint(linkable.select("doc_id")), "doc_id")
-    return map_texts(chosen, listed, "doc_id long, shingles array<long>")
+    shared, whole = threshold.as_integer_ratio()
+    reach = f"n_shared * {shared + whole} div {shared} - n_shingles AS reach"
+    chosen = texts.join(checkpoint(linkable.selectExpr("doc_id", reach)), "doc_id")
+    return map_texts(chosen, listed, "doc_id long, shingles array<long>, reach long")
 
 
 def _around_centres(sets: DataFrame, scheme: PartEnum) -> DataFrame:
     """Per set its ``size``, its ``centre`` and whether it ``is_linked`` to it.
 
     Each of a set's smallest signatures votes for its most typical holder, the one whose signatures
-    are held most widely. The choice of centres decides how much work is left, never the result.
+    are held most widely, and of those the smallest. The choice of centres decides how much work is
+    left, never the result.
     """
 
     def smallest_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         for rows in _slices(batches, lambda batch: pc.list_value_length(batch["shingles"])):
-            signed = scheme.sign(*_flat_sets(rows["shingles"]))
+            elements, sizes = _flat_sets(rows["shingles"])
+            signed = scheme.sign(elements, sizes)
             owner, values = _distinct(signed, signed.owner, ~signed.is_empty)
             votes = arrays.ranges(0, arrays.runs(owner)[1]) < _VOTES
-            yield rows["doc_id"].take(owner[votes]), values[votes]
+            yield rows["doc_id"].take(owner[votes]), sizes[owner[votes]], values[votes]
 
-    votes = checkpoint(map_batches(sets, smallest_signatures, "doc_id long, signature long"))
-    typicality = F.expr("sum(count) OVER (PARTITION BY doc_id)").alias("typicality")
+    votes = checkpoint(map_batches(sets, smallest_signatures, "doc_id long, size long, signature long"))
+    typicality = F.expr("struct(sum(count) OVER (PARTITION BY doc_id), -size)").alias("typicality")
     shared = checkpoint(_held_more_than_once(votes).select("doc_id", "signature", typicality))
     holders = shared.groupBy("signature").agg(F.expr("max(struct(typicality, doc_id)) AS holder"))
     centres = (
@@ -161,7 +167,7 @@ def _around_centres(sets: DataFrame, scheme: PartEnum) -> DataFrame:
         sets.join(centres, "doc_id", "left")
         .withColumn("centre", F.coalesce("centre", "doc_id"))
         .join(sets.selectExpr("doc_id AS centre", "shingles AS central"), "centre")
-        .select("doc_id", own.alias("size"), "centre", is_linked.alias("is_linked"))
+        .select("doc_id", own.alias("size"), "reach", "centre", is_linked.alias("is_linked"))
     )
 
 
@@ -173,16 +179,25 @@ def _held_more_than_once(rows: DataFrame) -> DataFrame:
 def _cells(sets: DataFrame, members: DataFrame, cell_shingles: int) -> DataFrame:
     """One row per ``cell``, with its ``sets`` and their ``size`` in all.
 
-    The sets that link to a centre are one ``family`` of cells, and the others around it another.
+    Around a centre there is one ``family`` of cells for the sets that link to it, one for those that
+    reach some set there, and one for the rest. Each knows its ``smallest`` set and ``widest`` reach.
     """
-    weight = F.sum(F.greatest("size", F.lit(_LEAST_WEIGHT)))
-    families = members.groupBy("centre", "is_linked").agg(
-        F.min("doc_id").alias("family"), F.ceil(weight / cell_shingles).alias("parts")
+    around = members.groupBy("centre").agg(F.min("size").alias("nearest"))
+    members = join_summary(members, around, "centre").withColumn(
+        "reaches", F.expr("is_linked OR reach >= nearest")
+    )
+    kind, weight = ["centre", "is_linked", "reaches"], F.sum(F.greatest("size", F.lit(_LEAST_WEIGHT)))
+    families = members.groupBy(*kind).agg(
+        F.min("doc_id").alias("family"),
+        F.min("size").alias("smallest"),
+        F.max("reach").alias("widest"),
+        F.ceil(weight / cell_shingles).alias("parts"),
     )
+    part = F.pmod(F.xxhash64("doc_id"), F.col("parts")).alias("part")
     return (
-        join_summary(members, families, ["centre", "is_linked"])
-        .join(sets, "doc_id")
-        .groupBy("family", "is_linked", F.pmod(F.xxhash64("doc_id"), F.col("parts")).alias("part"))
+        join_summary(members, families, kind)
+        .join(sets.select("doc_id", "shingles"), "doc_id")
+        .groupBy("family", "is_linked", "smallest", "widest", part)
         .agg(
             F.min("doc_id").alias("cell"),
             F.sum("size").alias("size"),
@@ -225,7 +240,14 @@ def _meeting_families(cells: DataFrame, scheme: PartEnum) -> DataFrame:
         .selectExpr("least(family, holder) AS family", "greatest(family, holder) AS other_family")
     )
     within = cells.where("NOT is_linked").selectExpr("family", "family AS other_family")
-    return between.unionByName(within).distinct()
+    bounds = cells.where("cell = family").select("family", "smallest", "widest")
+    return (
+        between.unionByName(within)
+        .distinct()
+        .join(bounds, "family")
+        .join(bounds.toDF("other_family", "other_smallest", "other_widest"), "other_family")
+        .where("smallest <= other_widest AND other_smallest <= widest")
+    )
 
 
 def _links_between(families: DataFrame, cells: DataFrame, threshold: Fraction) -> DataFrame:

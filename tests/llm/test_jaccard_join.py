@@ -7,7 +7,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from playtide.llm import queries
+from playtide.llm import jaccard_join, queries
 from playtide.llm.components import connected_components, spanning_links
 from playtide.llm.jaccard_join import jaccard_groups
 from playtide.llm.partenum import PartEnum
@@ -56,14 +56,31 @@ def test_a_family_over_many_cells_a_chain_and_a_tie(spark):
     assert [found[n] for n in range(4)] == [(4, 0), (5, 0), (3, 2), (4, 3)]
 
 
+def test_fillings_of_a_template_that_reach_no_other_are_never_compared(spark, monkeypatch):
+    template, compared, compare = [f"w{n}" for n in range(204)], [], jaccard_join._links_between
+    rows = [(n, " ".join(template + [f"own{n}-{at}" for at in range(20 + n % 30)])) for n in range(300)]
+
+    def recording(families, cells, threshold):
+        meeting = families.selectExpr("explode(array(family, other_family)) AS family")
+        for (members,) in cells.join(meeting, "family", "left_semi").select("sets.doc_id").collect():
+            compared.extend(members)
+        return compare(families, cells, threshold)
+
+    monkeypatch.setattr(jaccard_join, "_links_between", recording)
+    found = groups(frame(spark, rows), cell_shingles=2000)
+    assert found == brute_force.jaccard_groups(rows)
+    assert [n for n in range(30) if found[n][1] == 0] == list(range(11))
+    assert all(found[n][1] == 0 for n in compared)
+
+
 def test_the_query_matches_brute_force(spark, tiny_data, tiny_rows):
     found = by_id(queries.near_duplicate_groups(spark, tiny_data), "n_shingles", "component_id")
     assert found == brute_force.jaccard_groups(tiny_rows)
 
 
-def test_chains_in_any_order_become_stars(spark):
-    nodes = random.Random(6).sample(range(120), 120)
-    chains = [nodes[:80], nodes[80:]]
+def test_long_chains_in_any_order_become_stars(spark):
+    nodes = random.Random(6).sample(range(3000), 3000)
+    chains = [sorted(nodes[:2900]), nodes[2900:]]
     links = [link for chain in chains for link in zip(chain, chain[1:], strict=False)] + [(500, 500)]
     expected = {node: min(chain) for chain in chains for node in chain if node != min(chain)}
     assert dict(
