@@ -14,6 +14,7 @@ shingles decides. What keeps it from listing the pairs of a large family of copi
 
 from collections.abc import Callable, Iterator, Sequence
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -30,18 +31,24 @@ from playtide.llm.execution import checkpoint, join_summary, map_batches, map_te
 from playtide.llm.partenum import PARTS, PartEnum, Signatures
 from playtide.llm.words import BYTES_PER_WORD, Words
 
+CELL_SHINGLES = 1 << 17
+
 # A set counts as this many shingles at least, which bounds the number of sets in a cell too.
 _LEAST_WEIGHT = 128
 _SIGNED_AT_ONCE = 1 << 17
 _VOTES = 24
 _MATRIX_VALUES = 1 << 22
 
-# The elements of some sets, one set after another, and the sizes of the sets.
-FlatSets = tuple[np.ndarray, np.ndarray]
+
+class FlatSets(NamedTuple):
+    """The elements of some sets, one set after another, and the sizes of the sets."""
+
+    elements: np.ndarray
+    sizes: np.ndarray
 
 
 def jaccard_groups(
-    docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, cell_shingles: int = 1 << 17
+    docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, cell_shingles: int = CELL_SHINGLES
 ) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id it reaches.
 
@@ -54,19 +61,45 @@ def jaccard_groups(
     whole. Missing and repeated ids follow ``corpus.identified``. Other columns are ignored, and no
     rows give no rows.
     """
+    scheme, documents, members, cells = _in_cells(docs, threshold, shingle_words, cell_shingles)
+    families = _meeting_families(cells, scheme, within=cells.where("NOT is_linked"))
+    further = _links_between(families, cells, scheme.threshold)
+    to_centres = members.where("is_linked").selectExpr("doc_id AS node", "centre AS other")
+    roots = connected_components(to_centres.unionByName(further)).withColumnRenamed("node", "first_copy")
+    return documents.join(roots, "first_copy", "left").select(
+        "doc_id", "n_shingles", F.coalesce("root", "first_copy").alias("component_id")
+    )
+
+
+def jaccard_pairs(
+    docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, cell_shingles: int = CELL_SHINGLES
+) -> tuple[DataFrame, DataFrame]:
+    """Every link of ``jaccard_groups`` between different sets, and which documents each set stands for.
+
+    The pairs are ``doc_id``, a larger ``other_id`` and their ``similarity``, between first copies.
+    The membership is ``doc_id``, ``n_shingles`` and ``first_copy`` of every document. A family of n
+    near copies has up to n² pairs, so prefer the groups where they are enough.
+    """
+    scheme, documents, _, cells = _in_cells(docs, threshold, shingle_words, cell_shingles)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
+        for batch in batches:
+            yield [np.concatenate(parts) for parts in zip(*_links(batch, scheme.threshold), strict=True)]
+
+    meetings = _meetings(_meeting_families(cells, scheme, within=cells), cells)
+    return map_batches(meetings, compare, "doc_id long, other_id long, similarity double"), documents
+
+
+def _in_cells(
+    docs: DataFrame, threshold: float, shingle_words: int, cell_shingles: int
+) -> tuple[PartEnum, DataFrame, DataFrame, DataFrame]:
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     texts, scheme = texts_of(identified(docs)), PartEnum(Fraction(threshold).limit_denominator(10**6))
     documents = checkpoint(_equal_sets(texts, shingle_words))
     sets = checkpoint(_linkable_sets(texts, documents, shingle_words, scheme.threshold))
     members = checkpoint(_around_centres(sets, scheme))
-    cells = checkpoint(_cells(sets, members, cell_shingles))
-    to_centres = members.where("is_linked").selectExpr("doc_id AS node", "centre AS other")
-    further = _links_between(_meeting_families(cells, scheme), cells, scheme.threshold)
-    roots = connected_components(to_centres.unionByName(further)).withColumnRenamed("node", "first_copy")
-    return documents.join(roots, "first_copy", "left").select(
-        "doc_id", "n_shingles", F.coalesce("root", "first_copy").alias("component_id")
-    )
+    return scheme, documents, members, checkpoint(_cells(sets, members, cell_shingles))
 
 
 def _shingle_sets(texts: pa.Array, shingle_words: int) -> FlatSets:
@@ -80,12 +113,12 @@ def _shingle_sets(texts: pa.Array, shingle_words: int) -> FlatSets:
     shingles, text = arrays.window_hashes(spaced, shingle_words)[places[opens]], words.text[opens]
     arrays.sort_within_runs(shingles, text)
     distinct = arrays.run_heads(text, shingles)
-    return shingles[distinct], np.bincount(text[distinct], minlength=len(texts))
+    return FlatSets(shingles[distinct], np.bincount(text[distinct], minlength=len(texts)))
 
 
 def _flat_sets(sets: pa.Array) -> FlatSets:
     sizes = pc.list_value_length(sets).to_numpy().astype(np.int64)
-    return pc.list_flatten(sets).to_numpy().view(np.uint64), sizes
+    return FlatSets(pc.list_flatten(sets).to_numpy().view(np.uint64), sizes)
 
 
 def _is_similar(common, left_size, right_size, threshold: Fraction):
@@ -206,8 +239,8 @@ def _cells(sets: DataFrame, members: DataFrame, cell_shingles: int) -> DataFrame
     )
 
 
-def _meeting_families(cells: DataFrame, scheme: PartEnum) -> DataFrame:
-    """Each ``family`` and ``other_family`` that may hold a link which connects anything new."""
+def _meeting_families(cells: DataFrame, scheme: PartEnum, within: DataFrame) -> DataFrame:
+    """Each ``family`` and ``other_family`` that may be linked; those of ``within`` meet themselves too."""
 
     def signed_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for rows in _slices(batches, lambda batch: batch["size"]):
@@ -239,10 +272,9 @@ def _meeting_families(cells: DataFrame, scheme: PartEnum) -> DataFrame:
         .where("family != holder")
         .selectExpr("least(family, holder) AS family", "greatest(family, holder) AS other_family")
     )
-    within = cells.where("NOT is_linked").selectExpr("family", "family AS other_family")
     bounds = cells.where("cell = family").select("family", "smallest", "widest")
     return (
-        between.unionByName(within)
+        between.unionByName(within.selectExpr("family", "family AS other_family"))
         .distinct()
         .join(bounds, "family")
         .join(bounds.toDF("other_family", "other_smallest", "other_widest"), "other_family")
@@ -250,14 +282,8 @@ def _meeting_families(cells: DataFrame, scheme: PartEnum) -> DataFrame:
     )
 
 
-def _links_between(families: DataFrame, cells: DataFrame, threshold: Fraction) -> DataFrame:
-    """Links between ``node`` and ``other`` that connect what all links of these families would."""
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-        for batch in batches:
-            pairs = zip(batch["smaller"], batch["sets"], strict=True)
-            yield np.hstack([_links(left.values, right.values, threshold) for left, right in pairs])
-
+def _meetings(families: DataFrame, cells: DataFrame) -> DataFrame:
+    """For each two cells of meeting families, the sets of the ``smaller`` and of the ``larger``."""
     named = cells.selectExpr("family", "struct(size, cell) AS one")
     meetings = (
         families.join(named, "family")
@@ -267,22 +293,35 @@ def _links_between(families: DataFrame, cells: DataFrame, threshold: Fraction) -
     )
     # The larger cell is joined last, so that it is not shuffled once for each cell that it meets.
     with_smaller = checkpoint(meetings).join(cells, "cell").selectExpr("larger AS cell", "sets AS smaller")
-    with_both = with_smaller.join(cells, "cell").select("smaller", "sets")
-    return map_batches(with_both, compare, "node long, other long")
+    return with_smaller.join(cells, "cell").selectExpr("smaller", "sets AS larger")
+
+
+def _links_between(families: DataFrame, cells: DataFrame, threshold: Fraction) -> DataFrame:
+    """Links between ``node`` and ``other`` that connect what all links of these families would."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
+        for batch in batches:
+            yield np.hstack([spanning_links(one, other) for one, other, _ in _links(batch, threshold)])
+
+    return map_batches(_meetings(families, cells), compare, "node long, other long")
 
 
-def _links(left: pa.StructArray, right: pa.StructArray, threshold: Fraction) -> np.ndarray:
-    (left_ids, left_sets), (right_ids, right_sets) = left.flatten(), right.flatten()
-    left_sets, right_sets = _flat_sets(left_sets), _flat_sets(right_sets)
-    common = _common_counts(left_sets, right_sets)
-    one, other = np.nonzero(_is_similar(common, left_sets[1][:, None], right_sets[1], threshold))
-    return np.stack(spanning_links(left_ids.to_numpy()[one], right_ids.to_numpy()[other]))
+def _links(meetings: pa.RecordBatch, threshold: Fraction) -> Iterator[tuple[np.ndarray, ...]]:
+    """Per meeting: the smaller id, the larger id and the similarity of each link."""
+    for cells in zip(meetings["smaller"], meetings["larger"], strict=True):
+        left_ids, right_ids = (cell.values.field("doc_id").to_numpy() for cell in cells)
+        left, right = (_flat_sets(cell.values.field("shingles")) for cell in cells)
+        common = _common_counts(left, right)
+        is_link = _is_similar(common, left.sizes[:, None], right.sizes, threshold)
+        one, other = np.nonzero(np.triu(is_link, 1) if left_ids[0] == right_ids[0] else is_link)
+        ends, common = (left_ids[one], right_ids[other]), common[one, other]
+        yield np.minimum(*ends), np.maximum(*ends), common / (left.sizes[one] + right.sizes[other] - common)
 
 
 def _common_counts(left: FlatSets, right: FlatSets) -> np.ndarray:
     """The size of each intersection, as a product of which set holds which shingle of both sides."""
-    both = np.intersect1d(left[0], right[0])
-    common = np.zeros((len(left[1]), len(right[1])), np.int64)
+    both = np.intersect1d(left.elements, right.elements)
+    common = np.zeros((len(left.sizes), len(right.sizes)), np.int64)
     step = _MATRIX_VALUES // max(common.shape)
     for begin in range(0, len(both), step):
         shingles = both[begin : begin + step]

@@ -92,18 +92,31 @@ def byte_dedup(rows: Rows, min_bytes: int = 200) -> dict:
     return result
 
 
-def jaccard_groups(rows: Rows, threshold: Fraction = Fraction(4, 5), width: int = 5) -> dict:
-    """Per id: the size of its set, and the smallest id that it reaches."""
+def shingle_sets(rows: Rows, width: int = 5) -> dict[int, set[str]]:
     sets = {}
     for doc_id, text in documents(rows).items():
         found = words(ascii_lower(text))
         sets[doc_id] = set(map(" ".join, windows(found, min(width, len(found))))) if found else set()
-    group = {doc_id: {doc_id} for doc_id in sets}
+    return sets
+
+
+def jaccard_pairs(sets: dict[int, set[str]], threshold: Fraction) -> list[tuple[int, int, float]]:
+    pairs = []
     for one, other in itertools.combinations(sets, 2):
         common = len(sets[one] & sets[other])
-        if common and Fraction(common, len(sets[one]) + len(sets[other]) - common) >= threshold:
-            merged = group[one] | group[other]
-            group.update(dict.fromkeys(merged, merged))
+        union = len(sets[one]) + len(sets[other]) - common
+        if common and Fraction(common, union) >= threshold:
+            pairs.append((one, other, common / union))
+    return pairs
+
+
+def jaccard_groups(rows: Rows) -> dict:
+    """Per id: the size of its set, and the smallest id that it reaches."""
+    sets = shingle_sets(rows)
+    group = {doc_id: {doc_id} for doc_id in sets}
+    for one, other, _ in jaccard_pairs(sets, Fraction(4, 5)):
+        merged = group[one] | group[other]
+        group.update(dict.fromkeys(merged, merged))
     return {doc_id: (len(sets[doc_id]), min(group[doc_id])) for doc_id in sets}
 
 

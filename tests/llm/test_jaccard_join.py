@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from playtide.llm import jaccard_join, queries
 from playtide.llm.components import connected_components, spanning_links
-from playtide.llm.jaccard_join import jaccard_groups
+from playtide.llm.jaccard_join import jaccard_groups, jaccard_pairs
 from playtide.llm.partenum import PartEnum
 from tests.llm import brute_force
 from tests.llm.corpora import by_id, edited, frame, prose
@@ -37,9 +37,13 @@ def test_odd_rows_match_brute_force(odd_docs, odd_rows):
     assert groups(odd_docs) == brute_force.jaccard_groups(odd_rows)
 
 
-def test_another_threshold_and_width_match_brute_force(odd_docs, odd_rows):
-    expected = brute_force.jaccard_groups(odd_rows, Fraction(1, 2), 3)
-    assert groups(odd_docs, threshold=0.5, shingle_words=3) == expected
+def test_all_pairs_at_another_threshold_and_width_match_brute_force(odd_docs, odd_rows):
+    sets = brute_force.shingle_sets(odd_rows, 3)
+    first = {n: min(m for m in sets if sets[m] == sets[n]) if sets[n] else n for n in sets}
+    pairs, membership = jaccard_pairs(odd_docs, threshold=0.5, shingle_words=3, cell_shingles=1000)
+    assert dict(membership.select("doc_id", "first_copy").collect()) == first
+    different = {n: sets[n] for n in sets if first[n] == n}
+    assert sorted(pairs.collect()) == brute_force.jaccard_pairs(different, Fraction(1, 2))
 
 
 def test_a_family_over_many_cells_a_chain_and_a_tie(spark):
