@@ -6,6 +6,8 @@ Columns other than ``doc_id`` and ``text`` may be null or have any name, and an
 through as an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from playtide.llm.line_dedup import dedup_lines
 from playtide.llm.quality_classifier import keep_accepted
 from playtide.llm.queries import read_table
 from playtide.llm.substring_dedup import dedup_substrings
-from playtide.session import configure, work_folder
+from playtide.session import configure, create_session, work_folder
 from playtide.sources import filesystem
 
 
@@ -81,3 +83,17 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
             stage(spark, docs, sf_dir).write.parquet(attempts[-1])
         docs = spark.read.parquet(attempts[-1])
     return docs
+
+
+def main() -> None:
+    """Run the pipeline as a job, and write the training sequences."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="folder that holds documents.parquet")
+    parser.add_argument("stages", help="folder for the tables of the stages; name it again to resume")
+    parser.add_argument("sequences", help="new folder for the training sequences")
+    args = parser.parse_args()
+    packing.assemble(run(create_session(), args.data, args.stages)).write.parquet(args.sequences)
+
+
+if __name__ == "__main__":
+    main()
