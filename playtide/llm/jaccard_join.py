@@ -216,9 +216,8 @@ def _cells(sets: DataFrame, members: DataFrame, cell_shingles: int) -> DataFrame
     reach some set there, and one for the rest. Each knows its ``smallest`` set and ``widest`` reach.
     """
     around = members.groupBy("centre").agg(F.min("size").alias("nearest"))
-    members = join_summary(members, around, "centre").withColumn(
-        "reaches", F.expr("is_linked OR reach >= nearest")
-    )
+    reaches = F.expr("is_linked OR reach >= nearest")
+    members = checkpoint(join_summary(members, around, "centre").withColumn("reaches", reaches))
     kind, weight = ["centre", "is_linked", "reaches"], F.sum(F.greatest("size", F.lit(_LEAST_WEIGHT)))
     families = members.groupBy(*kind).agg(
         F.min("doc_id").alias("family"),
