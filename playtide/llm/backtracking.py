@@ -11,7 +11,7 @@ symbol is a byte, or ``WORD_END`` plus a byte for the last one of a word.
 """
 
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pandas as pd
@@ -26,8 +26,11 @@ NONE = -1
 _LANE_SYMBOLS = 256
 _TABLE_BITS = 20
 
+# A step of NumPy calls costs about as much as a plain step in each of this many words.
+WORDS_IN_STEP = 64
 
-def _pair(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+
+def _pair(left: np.ndarray | int, right: np.ndarray | int) -> np.ndarray | int:
     return (left << 24) | right
 
 
@@ -100,7 +103,7 @@ class BacktrackingEncoder:
         ending_at = np.full(len(text), NONE)
         at = starts[:-1]
         token = longest[at]
-        while len(unfinished := np.flatnonzero(token != NONE)):
+        while len(unfinished := np.flatnonzero(token != NONE)) >= WORDS_IN_STEP:
             at, token = at[unfinished], token[unfinished]
             fits = self._compatible(ending_at[at], token)
             taken, refused = np.flatnonzero(fits), np.flatnonzero(~fits)
@@ -113,9 +116,42 @@ class BacktrackingEncoder:
                 ending_at[at[refused]] = NONE
                 at[refused] -= self.lengths[undone]
                 token[refused] = self.next_shorter[undone]
+        self._finish_words(at[unfinished], token[unfinished], longest.data, ending_at.data)
         ends = np.flatnonzero(ending_at != NONE)
         return ending_at[ends], np.searchsorted(ends, starts)
 
+    def _finish_words(
+        self, places: np.ndarray, tokens: np.ndarray, longest: memoryview, ending_at: memoryview
+    ) -> None:
+        """Walk the longest words to their ends one by one, each from its place and next token."""
+        lengths, next_shorter = self.lengths.data, self.next_shorter.data
+        compatible = lru_cache(maxsize=1 << 16)(self._is_compatible)
+        for at, token in zip(places.tolist(), tokens.tolist(), strict=True):
+            while token != NONE:
+                if ending_at[at] == NONE or compatible(ending_at[at], token):
+                    at += lengths[token]
+                    ending_at[at], token = token, longest[at]
+                    continue
+                while (token := next_shorter[token]) == NONE:
+                    token, ending_at[at] = ending_at[at], NONE
+                    at -= lengths[token]
+
+    @cached_property
+    def _merged(self) -> dict[int, int]:
+        return {pair: token for token, pair in enumerate(self.merges.tolist(), SYMBOLS)}
+
+    def _is_compatible(self, left: int, right: int) -> bool:
+        """``_stay_apart`` for a single pair, through all merges."""
+        until = len(self.left)
+        while self._merged.get(_pair(left, right), until) >= until:
+            if left < SYMBOLS and right < SYMBOLS:
+                return True
+            if left > right:
+                until, left = left, self.right.item(left)
+            else:
+                until, right = right + 1, self.left.item(right)
+        return False
+
     @cached_property
     def _table(self) -> np.ndarray:
         """The pair-compatibility table: each slot holds the last pair hashed there, and its answer."""

@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from playtide.llm import arrays, bpe, queries
+from playtide.llm import arrays, backtracking, bpe, queries
 from playtide.llm.backtracking import SYMBOLS, BacktrackingEncoder
 from playtide.llm.vocabulary import Vocabulary, default_path, load_vocabulary
 from tests.llm.brute_force import sha256
@@ -48,8 +48,10 @@ def merged(symbols: list[int], merges: list[tuple[int, int]]) -> list[int]:
     return symbols
 
 
+@pytest.mark.parametrize("words_in_step", [1, 30, 100])
 @pytest.mark.parametrize("seed", range(40))
-def test_backtracking_equals_merging_under_arbitrary_merges(seed):
+def test_backtracking_equals_merging_under_arbitrary_merges(seed, words_in_step, monkeypatch):
+    monkeypatch.setattr(backtracking, "WORDS_IN_STEP", words_in_step)
     chance, tokens, merges = random.Random(seed), [0, 1, 2], []
     while len(merges) < 25:
         pair = tuple(chance.choice(tokens[: chance.randint(2, 12)]) for _ in range(2))
@@ -76,6 +78,12 @@ def test_long_words_and_every_plain_letter_match_the_package(both):
     assert_same(both, [f"{letter}a {letter} b{letter}." for letter in letters])
 
 
+def test_very_long_texts_without_a_break_match_the_package(both):
+    chance = random.Random(1)
+    unbroken = ["".join(chance.choices(letters, k=100_000)) for letters in ("etaoinshr", "日本語のテキスト")]
+    assert_same(both, [*unbroken, "b" + "ha" * 100_000])
+
+
 def test_odd_rows_survive_a_round_trip_through_a_byte_vocabulary(odd_docs, odd_rows):
     path = str(Path(default_path()).with_name("byte_bpe_50k.json"))
     decoded = bpe.decode(bpe.encode(odd_docs, path), path).select("doc_id", "text").collect()
