@@ -5,7 +5,11 @@ they would cost several times the corpus to shuffle, so a task sends one packed
 places that matched return the same way, and become one row per document.
 
 A task first settles the keys that repeat within its own chunk, and sends on a single witness of
-each. A key that a third of the corpus holds therefore reaches its shard once per chunk.
+each. A key that a third of the corpus holds therefore leaves a task once per chunk.
+
+A chunk is cut into about ``FAN_OUT`` parcels at most, however many shards a corpus needs. Like the
+passes of a radix sort, each hop narrows a parcel's range of shards by that factor, and settles the
+keys that meet on the way. So parcels stay packed, and no shard gathers a witness from every chunk.
 """
 
 import math
@@ -27,6 +31,9 @@ from playtide.llm.execution import (
 # About this many places are in a task's memory at once, before the shuffle and after it.
 PLACES_PER_CHUNK = 1 << 19
 
+# One hop reaches the shards of about 85 GB of text, and two those of over 2 PB.
+FAN_OUT = 1 << 15
+
 MATCH_SCHEMA = "doc_id long, tags array<long>, keys array<long>"
 
 _PARCEL_SCHEMA = "shard int, places binary"
@@ -69,17 +76,18 @@ def matching_places(
     """
     partitions = shuffle_partitions(texts)
     shards = partitions * max(1, math.ceil(expected_places / PLACES_PER_CHUNK / partitions))
+    widths = _range_widths(shards)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         made = (_places(places_of(rows), layout, shards) for rows in text_slices(batches))
         for chunk in _chunks(made):
-            yield _packed(_settled(chunk, rule), shards)
+            yield _packed(_settled(chunk, rule), shards, widths[0])
 
     def match(places: np.ndarray) -> Sequence:
         pending = np.flatnonzero(places["state"] != _MATCHED)
         matched = pending[_matches(places.take(pending), rule)[0]]
         places["state"][matched[places["state"][matched] == _OPEN]] = _MATCHED
-        return _packed(places.take(np.flatnonzero(places["state"] == _MATCHED)), shards)
+        return _packed(places.take(np.flatnonzero(places["state"] == _MATCHED)), shards, widths[0])
 
     def per_shard(parcels: DataFrame, function: Callable[[np.ndarray], Sequence], schema: str) -> DataFrame:
         output = arrow_schema(schema)
@@ -88,6 +96,8 @@ def matching_places(
             columns = function(_unpacked(shard["places"], layout))
             return pa.Table.from_batches([record_batch(columns, output)])
 
+        for width in widths[1:]:
+            parcels = _relayed(parcels, rule, layout, shards, width)
         return parcels.repartitionById(partitions, "shard").groupBy("shard").applyInArrow(apply, schema)
 
     # Where a place is sent depends on its chunk, so a task that runs again must cut the same chunks.
@@ -96,6 +106,25 @@ def matching_places(
     return per_shard(matched, _by_document, MATCH_SCHEMA)
 
 
+def _range_widths(shards: int) -> list[int]:
+    """For each hop, how many neighbouring shards share a parcel. On the last it is one."""
+    widths = [math.ceil(shards / FAN_OUT)]
+    while widths[-1] > 1:
+        widths.append(math.ceil(widths[-1] / FAN_OUT))
+    return widths
+
+
+def _relayed(parcels: DataFrame, rule: MatchRule, layout: np.dtype, shards: int, width: int) -> DataFrame:
+    """Bring the parcels of each range together, and pack them anew for ranges of ``width`` shards."""
+
+    def relay(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
+        for chunk in _chunks(_unpacked(batch["places"], layout) for batch in batches):
+            yield _packed(_settled_again(chunk, rule), shards, width)
+
+    gathered = parcels.repartitionById(shuffle_partitions(parcels), "shard")
+    return map_batches(gathered.sortWithinPartitions("shard", "places"), relay, _PARCEL_SCHEMA)
+
+
 def _places(columns: dict[str, np.ndarray], layout: np.dtype, shards: int) -> np.ndarray:
     hashes = columns.pop("hash")
     places = np.zeros(len(hashes), layout)
@@ -154,14 +183,24 @@ def _settled(places: np.ndarray, rule: MatchRule) -> np.ndarray:
     return _joined([places, witnesses])
 
 
-def _packed(places: np.ndarray, shards: int) -> tuple[np.ndarray, pa.Array]:
-    """One value per shard, laid out byte plane by byte plane so that the shuffle compresses it.
+def _settled_again(places: np.ndarray, rule: MatchRule) -> np.ndarray:
+    """``_settled`` for places from many chunks. Witnesses that match give way to a single one."""
+    is_done = places["state"] == _MATCHED
+    pending = places.compress(~is_done)
+    witnesses = np.flatnonzero(pending["state"] == _WITNESS)
+    settled = _settled(pending, rule)
+    replaced = witnesses[settled["state"][witnesses] == _MATCHED]
+    return _joined([places.compress(is_done), np.delete(settled, replaced)])
+
+
+def _packed(places: np.ndarray, shards: int, width: int) -> tuple[np.ndarray, pa.Array]:
+    """One value per range of ``width`` shards, laid out by byte planes, which the shuffle compresses.
 
     A settled place needs no company, so it goes to a shard by its document and not by its key.
     """
     targets, settled = places["shard"].copy(), places["state"] == _MATCHED
     targets[settled] = _shard_of(arrays.mix(places["doc_id"][settled].view(np.uint64)), shards)
-    targets, order = _sorted_with_order(targets)
+    targets, order = _sorted_with_order(targets // width)
     starts, lengths = arrays.runs(targets)
     records = places.take(order).view(np.uint8).reshape(-1, places.itemsize)
     for parcel in np.split(records, starts[1:]):
@@ -169,7 +208,7 @@ def _packed(places: np.ndarray, shards: int) -> tuple[np.ndarray, pa.Array]:
     return targets[starts], arrays.binary_array(records, arrays.offsets_of(lengths) * places.itemsize)
 
 
-def _unpacked(parcels: pa.ChunkedArray, layout: np.dtype) -> np.ndarray:
+def _unpacked(parcels: pa.Array | pa.ChunkedArray, layout: np.dtype) -> np.ndarray:
     planes = [np.frombuffer(each.as_buffer(), np.uint8).reshape(layout.itemsize, -1) for each in parcels]
     records = np.empty((sum(each.shape[1] for each in planes), layout.itemsize), np.uint8)
     return np.concatenate([each.T for each in planes], out=records).view(layout).ravel()
