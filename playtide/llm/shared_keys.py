@@ -36,6 +36,9 @@ FAN_OUT = 1 << 15
 
 MATCH_SCHEMA = "doc_id long, tags array<long>, keys array<long>"
 
+# Under ``across_tags``, more places of one key than this match anyway, so that no shard is flooded.
+CROWD = 64
+
 _PARCEL_SCHEMA = "shard int, places binary"
 _OPEN, _WITNESS, _MATCHED = range(3)
 _FIELDS = [("key", "<u4"), ("shard", "<u4"), ("doc_id", "<i8"), ("tag", "<i8")]
@@ -61,6 +64,14 @@ def all_but_first(places: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -
     return arrays.ranges(0, lengths) > 0
 
 
+def across_tags(places: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Match all places of a key that occurs with more than one ``tag``, or in a ``CROWD``."""
+    has_other_tag = places["tag"] != np.repeat(places["tag"][starts], lengths)
+    # A witness stands for places that matched, whatever its own tag is.
+    is_mixed = np.logical_or.reduceat(has_other_tag | (places["state"] == _WITNESS), starts)
+    return np.repeat(is_mixed | (lengths > CROWD), lengths)
+
+
 def matching_places(
     texts: DataFrame,
     places_of: Callable[[pa.RecordBatch], dict[str, np.ndarray]],

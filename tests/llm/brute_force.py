@@ -2,10 +2,14 @@
 
 import hashlib
 import itertools
+import os
 import re
 from collections import Counter, defaultdict
 from fractions import Fraction
 
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
+
 from tests.llm.corpora import Rows
 
 WHITESPACE = " \t\n\x0b\x0c\r"
@@ -110,13 +114,14 @@ def jaccard_pairs(sets: dict[int, set[str]], threshold: Fraction) -> list[tuple[
     return pairs
 
 
-def jaccard_groups(rows: Rows) -> dict:
+def jaccard_groups(rows: Rows, width: int = 5, threshold: Fraction = Fraction(4, 5)) -> dict:
     """Per id: the size of its set, and the smallest id that it reaches."""
-    sets = shingle_sets(rows)
+    sets = shingle_sets(rows, width)
     group = {doc_id: {doc_id} for doc_id in sets}
-    for one, other, _ in jaccard_pairs(sets, Fraction(4, 5)):
-        merged = group[one] | group[other]
-        group.update(dict.fromkeys(merged, merged))
+    for one, other, _ in jaccard_pairs(sets, threshold):
+        if group[one] is not group[other]:
+            merged = group[one] | group[other]
+            group.update(dict.fromkeys(merged, merged))
     return {doc_id: (len(sets[doc_id]), min(group[doc_id])) for doc_id in sets}
 
 
@@ -131,3 +136,100 @@ def top_k(vectors: dict[int, list[int]], query_ids: list[int], k: int = 10) -> l
         ]
         hits += [(query, n, vec_id, -score) for n, (score, vec_id) in enumerate(sorted(scores)[:k], 1)]
     return hits
+
+
+def leaf(row: tuple) -> str:
+    return sha256("".join("-" if value is None else f"{len(str(value).encode())}:{value}" for value in row))
+
+
+def merkle_tree(nodes: list[str], arity: int) -> tuple[str, list[list]]:
+    """The top of a tree, and for each node its siblings to the left and right, level by level."""
+    proofs, places = [[] for _ in nodes], list(range(len(nodes)))
+    while len(nodes) > 1:
+        runs = [nodes[at : at + arity] for at in range(0, len(nodes), arity)]
+        for proof, place in zip(proofs, places, strict=True):
+            run, nth = runs[place // arity], place % arity
+            proof.append((run[:nth], run[nth + 1 :]))
+        nodes, places = [sha256("".join(run)) for run in runs], [place // arity for place in places]
+    return nodes[0], proofs
+
+
+def manifest(rows: list[tuple], arity: int = 3) -> list[tuple]:
+    """Id, source, position, leaf, subroot, root and proof of rows that begin with id and source."""
+    by_source = defaultdict(list)
+    for row in sorted(rows, key=lambda row: (row[0] is not None, row[0], leaf(row))):
+        by_source[row[1]].append(row)
+    sources = sorted(by_source, key=lambda source: (source is not None, (source or "").encode()))
+    trees = [merkle_tree([leaf(row) for row in by_source[source]], arity) for source in sources]
+    root, upper = merkle_tree([subroot for subroot, _ in trees], arity)
+    return [
+        (row[0], source, position, leaf(row), subroot, root, proofs[position] + above)
+        for source, (subroot, proofs), above in zip(sources, trees, upper, strict=True)
+        for position, row in enumerate(by_source[source])
+    ]
+
+
+def folded(node: str, proof: list) -> str:
+    for before, after in proof:
+        node = sha256("".join([*before, node, *after]))
+    return node
+
+
+def token_ranges(rows: Rows) -> dict[int, list[list[tuple[int, int, int]]]]:
+    """Per id and for both tokenizers: each token's id, first byte and end. Texts go in whole."""
+    folder = os.environ["TOKENIZER_DIR"]
+    a = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
+    b = SentencePieceProcessor(model_file=f"{folder}/piece_bpe_32k.model")
+    a.encode_special_tokens = True
+
+    def piece(number: int) -> bytes:
+        name = b.id_to_piece(number)
+        return bytes([int(name[1:-1], 16)]) if b.is_byte(number) else name.replace("\u2581", " ").encode()
+
+    def ranged(ids: list[int], spellings: list) -> list[tuple[int, int, int]]:
+        ends = list(itertools.accumulate(map(len, spellings)))
+        return list(zip(ids, [0, *ends], ends, strict=False))
+
+    result = {}
+    for doc_id, text in documents(rows).items():
+        in_a, in_b = a.encode(" " + text, add_special_tokens=False), b.encode(text)
+        pieces = [piece(number) for number in in_b]
+        is_sound = b"".join(pieces) == f" {text}".encode() == a.decode(in_a.ids).encode()
+        result[doc_id] = [ranged(in_a.ids, in_a.tokens), ranged(in_b, pieces)] if is_sound else [[], []]
+    return result
+
+
+def alignment(rows: Rows) -> dict[int, tuple[int, int, list[str], list[tuple]]]:
+    """Per id: both numbers of tokens, the groups as text, and the places and ids of each link."""
+    result = {}
+    for doc_id, (a, b) in token_ranges(rows).items():
+        at_byte = [[at for at, (_, *span) in enumerate(side) for _ in range(*span)] for side in (a, b)]
+        links = [(i, j, a[i][0], b[j][0]) for i, j in sorted(set(zip(*at_byte, strict=True)))]
+        cuts = [0, *sorted({end for *_, end in a} & {end for *_, end in b})]
+        groups = [
+            "|".join(
+                ",".join(str(side[at][0]) for at in sorted(set(places[start:end])))
+                for side, places in zip((a, b), at_byte, strict=True)
+            )
+            for start, end in itertools.pairwise(cuts)
+        ]
+        result[doc_id] = (len(a), len(b), groups, links)
+    return result
+
+
+def pair_counts(aligned: dict) -> dict[tuple[int, int], tuple[int, bool]]:
+    """Per linked pair of ids: its number of documents, and whether none of its A id has more."""
+    counts = Counter(pair for *_, links in aligned.values() for pair in {link[2:] for link in links})
+    highest = Counter()
+    for (a_id, _), count in counts.items():
+        highest[a_id] = max(highest[a_id], count)
+    return {pair: (count, count == highest[pair[0]]) for pair, count in counts.items()}
+
+
+def link_scores(aligned: dict, counts: dict) -> dict[int, tuple[int, int, int]]:
+    """Per id: its links, how many of them are best, and the sum of their counts."""
+    found = {n: [counts.get(link[2:], (0, False)) for link in links] for n, (*_, links) in aligned.items()}
+    return {
+        doc_id: (len(links), sum(is_best for _, is_best in links), sum(count for count, _ in links))
+        for doc_id, links in found.items()
+    }

@@ -63,6 +63,12 @@ def odd_rows() -> Rows:
     return [*rows, *extremes, rows[0], rows[1], (rows[2][0], None), (rows[3][0], "zz"), (None, passage)]
 
 
+def templated_pages(count: int, shared: int, own: int) -> list[str]:
+    """Pages that begin with the same ``shared`` words, and go on with ``own`` words that no other has."""
+    template = [f"menu{at}" for at in range(shared)]
+    return [" ".join(template + [f"page{page}-{at}" for at in range(own)]) for page in range(count)]
+
+
 def table_rows(data_dir: str) -> Rows:
     """The ids and texts of a folder's ``documents``."""
     table = pq.read_table(f"{data_dir}/documents.parquet")
@@ -72,7 +78,7 @@ def table_rows(data_dir: str) -> Rows:
 # Columns that the operators also use or return.
 CLASHING = (
     "n n_words kept position positions row result spans length offset count rank key line shard "
-    "shingles component_id ids license quality_score"
+    "shingles component_id ids license quality_score bucket star size tree leaf root proof n_a groups"
 ).split()
 
 
