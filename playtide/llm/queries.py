@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtide.llm import bpe, packing, vector_search
+from playtide.llm.alignment import align
 from playtide.llm.execution import checkpoint
 from playtide.llm.jaccard_join import jaccard_groups
 from playtide.llm.license_scan import scan_licenses
 from playtide.llm.line_dedup import dedup_lines
+from playtide.llm.minhash_dedup import minhash_groups
 from playtide.llm.quality_classifier import classify
 from playtide.llm.quality_rules import apply_rules
 from playtide.llm.substring_dedup import dedup_substrings
@@ -95,3 +97,18 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses whose notices each document contains, and where."""
     return scan_licenses(read_table(spark, data_dir))
+
+
+def minhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group under links of at least 0.8 Jaccard similarity of word pairs, and if it stays."""
+    return minhash_groups(read_table(spark, data_dir), shingle_words=2)
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two tokenizers' tokens of each document line up, and how usual their links are in the corpus."""
+    aligned = align(read_table(spark, data_dir))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    groups = aligned.groups().withColumn("groups_sha256", digest).drop("groups")
+    return groups.join(aligned.link_scores(aligned.pair_counts()), "doc_id").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
