@@ -1,5 +1,7 @@
 """Joining many rows per key to one row per key, when one key may hold much of the table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,12 +11,30 @@ SALTS = 32
 
 # Estimates follow the size of compressed files, and rows take several times that in memory.
 EXPANSION = 8
+HASH_BYTES = 8
 
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether ``df`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return EXPANSION * estimated_bytes(df) <= limit
+    return EXPANSION * estimated_bytes(df) <= _broadcast_limit(df)
+
+
+def split_by_keys(
+    rows: DataFrame, others: DataFrame, choices: Sequence[Sequence[str]]
+) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` whose key may occur in ``others``, and those whose key does not; without a shuffle.
+
+    ``choices`` are lists of key columns, the finest first. The distinct values of each are counted,
+    and the hashes of the first that fits the broadcast limit decide. If none fits, any row may occur.
+    """
+    hashes = [F.xxhash64(*columns) for columns in choices]
+    counts = others.agg(*map(F.approx_count_distinct, hashes)).first()
+    for key, count in zip(hashes, counts, strict=True):
+        if count * HASH_BYTES <= _broadcast_limit(rows):
+            listed = F.broadcast(others.select(key.alias("_listed")).distinct())
+            is_listed = key == F.col("_listed")
+            return rows.join(listed, is_listed, "left_semi"), rows.join(listed, is_listed, "left_anti")
+    return rows, rows.limit(0)
 
 
 def drop_unlisted_early(rows: DataFrame, listed: DataFrame) -> DataFrame:
@@ -40,3 +60,7 @@ def join_lookup(
     salted = rows.withColumn("_salt", F.expr(f"pmod(xxhash64({spread_by}), {salts})"))
     repeated = lookup.withColumn("_salt", F.expr(f"explode(sequence(0L, {salts - 1}))"))
     return salted.join(repeated, [key, "_salt"]).drop("_salt")
+
+
+def _broadcast_limit(df: DataFrame) -> int:
+    return df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from playtide.domain import GAME
 from playtide.operators.dedup import best_per_key
 from playtide.operators.frames import empty_table
+from playtide.operators.joins import split_by_keys
 from playtide.sources import filesystem
 
 # Columns that exist only in storage.
@@ -26,6 +27,9 @@ PERIOD, VERSION = "stored_period", "stored_version"
 
 COMPACTION_FACTOR = 4
 
+# Later batches of fewer bytes cost a read too little to rewrite the base for them.
+LEAST_BYTES_TO_FOLD_IN = 64 << 20
+
 
 class VersionedFolder:
     """A folder of data folders, and the manifests that say which of them are current."""
@@ -133,6 +137,7 @@ class Draft:
         self.target, self.previous, self.folder = target, target.manifest(), target.new_folder()
         self.schemas = {name: self.previous["schemas"][name] for name in keep}
         self.folders = {name: self.previous["folders"][name] for name in keep}
+        self.version = self.previous.get("version", 0) + 1
 
     def write(self, name: str, df: DataFrame, layout: Layout | None = None) -> DataFrame:
         """Write one table, and return it as read back."""
@@ -149,9 +154,13 @@ class Draft:
 class KeyedTable(VersionedFolder):
     """A table with one row per key: the first under ``order``, and of equals the one merged last.
 
-    A merge writes only its own batch, and reading picks the winners. Once later batches have
-    outgrown an earlier one ``COMPACTION_FACTOR`` times, they are rewritten as one. So both the
-    number of folders and how often a row is rewritten grow with the logarithm of the history.
+    A merge writes only its own batch. A read leaves the largest folder, the base, where it lies, and
+    shuffles only the rows of it that the other batches contest. If those hold too many keys to
+    broadcast, it goes by ``arrives_by``: the key column of which a batch holds few values.
+
+    Batches are rewritten as one once they have outgrown an earlier one ``COMPACTION_FACTOR`` times,
+    and with the base once they have reached that fraction of it. So the number of folders and how
+    often a row is rewritten grow with the logarithm of the history, and most rows are in the base.
 
     If the keys include the date ``day_key``, rows lie in month folders and can be read by day.
     """
@@ -163,17 +172,24 @@ class KeyedTable(VersionedFolder):
         keys: Sequence[str],
         order: Sequence[str] = (),
         day_key: str | None = None,
+        arrives_by: str | None = None,
     ):
         super().__init__(spark, path)
         self.keys, self.order, self.day_key = list(keys), [*order, f"{VERSION} DESC"], day_key
+        self.arrives_by = arrives_by or self.keys[0]
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The current rows, or only those of some ``days``."""
         manifest = self.manifest()
         if not manifest:
             raise FileNotFoundError(f"No table has been written to {self.path}")
-        rows = self._rows(manifest["schema"], manifest["folders"], days)
-        return (self._winners(rows) if len(manifest["folders"]) > 1 else rows).drop(VERSION)
+        *smaller, largest = sorted(manifest["sizes"], key=manifest["sizes"].get)
+        base = self._rows(manifest["schema"], [largest], days)
+        if not smaller:
+            return base.drop(VERSION)
+        batches = self._rows(manifest["schema"], smaller, days)
+        contested, settled = split_by_keys(base, batches, [self.keys, [self.arrives_by]])
+        return settled.unionByName(self.winners(contested.union(batches))).drop(VERSION)
 
     def merge(self, batch: DataFrame, **notes: object) -> None:
         """Add a batch, which changes nothing if it is repeated. ``notes`` are committed with it."""
@@ -185,7 +201,8 @@ class KeyedTable(VersionedFolder):
             sizes = older | self._write(self._rows(schema, outgrown))
         self.commit(previous, schema=schema, sizes=sizes, folders={name: name for name in sizes}, **notes)
 
-    def _winners(self, rows: DataFrame) -> DataFrame:
+    def winners(self, rows: DataFrame) -> DataFrame:
+        """The rows that stay. A subclass may choose otherwise, as long as it decides each key alone."""
         return best_per_key(rows, self.keys, self.order)
 
     def _rows(self, schema: str, folders: Collection[str], days: Collection[date] | None = None) -> DataFrame:
@@ -204,7 +221,7 @@ class KeyedTable(VersionedFolder):
     def _write(self, rows: DataFrame) -> dict[str, int]:
         """Write the winners of ``rows`` to a new folder, in key order. Returns its name and size."""
         # Starting from a frame of this session gives a stream's batch adaptive execution.
-        winners = self._winners(empty_table(self.spark, _schema_text(rows)).union(rows))
+        winners = self.winners(empty_table(self.spark, _schema_text(rows)).union(rows))
         months = {PERIOD: F.trunc(self.day_key, "month")} if self.day_key else {}
         ordered = winners.withColumns(months).sortWithinPartitions(*months, *self.keys)
         folder = self.new_folder()
@@ -215,6 +232,9 @@ class KeyedTable(VersionedFolder):
 def _outgrown(sizes: Mapping[str, int]) -> list[str]:
     """The oldest folder that the later ones have outgrown, with all of those; none if there is none."""
     folders, later = list(sizes), sum(sizes.values())
+    base = sizes[folders[0]]
+    if later - base >= max(base / COMPACTION_FACTOR, LEAST_BYTES_TO_FOLD_IN):
+        return folders
     for number, folder in enumerate(folders[:-1]):
         later -= sizes[folder]
         if later >= COMPACTION_FACTOR * sizes[folder]:
