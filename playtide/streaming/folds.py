@@ -5,26 +5,36 @@ A call handles the files that arrived since the last one, then stops and returns
 failure, and every merge here gives the same result when it is repeated.
 """
 
+import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtide.domain import GAME
+from playtide.functions.clock import utc_day
 from playtide.functions.columns import named
 from playtide.marts.activity import DAY_STATISTICS, with_completeness
 from playtide.monitoring.ingestion import hourly_outcomes
-from playtide.operators.frames import empty_table, scalar
-from playtide.session import configure, session_settings
+from playtide.operators.frames import empty_table
+from playtide.session import configure, materialize, session_settings
 from playtide.sources.schemas import RAW_SCHEMAS
 from playtide.sources.tables import KeyedTable
 from playtide.staging.logs import stage_ingestion_log
 from playtide.staging.prices import PRICE_KEY, PRICE_ORDER, price_records
 from playtide.staging.readings import READING_KEY, READING_ORDER, hourly_counts
+from playtide.streaming.watermark import HeldWatermark
+
+logger = logging.getLogger(__name__)
 
 STAGED_READINGS = f"{GAME} BIGINT, recorded_at TIMESTAMP, player_count BIGINT"
 
 
+class DroppedRowsError(RuntimeError):
+    """Spark dropped rows behind a stream's watermark, so its table needs the batch rebuild."""
+
+
 @dataclass(frozen=True)
 class Arrivals:
     """A folder in which files arrive. ``files_per_batch`` bounds what a failure in a backlog costs."""
@@ -34,12 +44,12 @@ class Arrivals:
     files_per_batch: int | None = 10_000
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
-        """The rows of all files under the folder, as a stream."""
+        """The rows of all files under the folder, as a stream. A broken line stops it and names its file."""
         reader = configure(spark).readStream.format(self.format).schema(schema)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         # By default Spark ignores a file that is a week older than the newest, as a copied one may be.
-        return reader.load(self.folder, recursiveFileLookup=True, maxFileAge="36500d")
+        return reader.load(self.folder, recursiveFileLookup=True, maxFileAge="36500d", mode="FAILFAST")
 
 
 def stream_latest_readings(spark: SparkSession, source: Arrivals, target: str) -> DataFrame:
@@ -48,7 +58,7 @@ def stream_latest_readings(spark: SparkSession, source: Arrivals, target: str) -
     ``dropDuplicates`` would keep the first reading to arrive rather than the corrected one, so the
     stored table itself decides between copies.
     """
-    table = KeyedTable(spark, f"{target}/table", READING_KEY, READING_ORDER)
+    table = KeyedTable(spark, f"{target}/table", READING_KEY, READING_ORDER, arrives_by="recorded_at")
     counts = hourly_counts(source.read(spark, RAW_SCHEMAS["hourly_readings"])).drop("data_resolution")
     return _fold(counts, target, table)
 
@@ -69,26 +79,40 @@ def stream_activity_daily(
 ) -> DataFrame:
     """Daily statistics of deduplicated hourly readings, open days included.
 
-    A day closes ``delay_hours`` after its end. Its state is then dropped, and a reading that comes
-    later still needs the batch rebuild. A backlog is read in the order in which its files landed,
-    so take one that was copied out of order as a single batch, with ``files_per_batch=None``. The
-    first call fixes ``state_partitions``, by default at one per core.
+    The watermark moves only once a call has taken all files that were waiting, so neither their
+    order nor the files per batch change the result. A day closes when a reading ``delay_hours``
+    after its end has been taken, and its state is then dropped. A reading for it that comes in a
+    later call is not counted: it is warned about and kept in ``late_readings``.
+
+    The first call fixes ``state_partitions``, by default at one per core.
     """
-    table = KeyedTable(spark, f"{target}/table", [GAME, "activity_date"])
-    readings = source.read(spark, STAGED_READINGS)
-    days = (
-        readings.withWatermark("recorded_at", f"{delay_hours} hours")
-        .groupBy(GAME, F.window("recorded_at", "1 day"))
-        .agg(*named(**DAY_STATISTICS, last_recorded_at="max(recorded_at)"))
-        .select("*", *named(activity_date="date(window.start)", data_resolution="'hourly'"))
-    )
+    table = KeyedTable(spark, f"{target}/table", [GAME, "activity_date"], arrives_by="activity_date")
+    watermark = HeldWatermark(spark, f"{target}/watermark", delay_hours)
     columns = [*table.keys, *DAY_STATISTICS, "is_complete_day"]
-    changes = with_completeness(days).select(*columns, "last_recorded_at")
+
+    def take(batch: DataFrame) -> None:
+        changes, is_late = materialize(batch), F.col("late_at").isNotNull()
+        newest, n_late = changes.agg(F.max(F.when(~is_late, F.col("newest"))), F.count("late_at")).first()
+        if n_late:
+            logger.warning("%d reading(s) came for closed days and were set aside under %s", n_late, target)
+            late = named(recorded_at="late_at", player_count="peak_players")
+            late_readings(spark, target).merge(changes.where(is_late).select(GAME, *late))
+        if newest is not None:
+            newest = max(newest, table.manifest().get("newest", newest))
+            table.merge(changes.where(~is_late).select(columns), newest=newest)
+
     partitions = state_partitions or spark.sparkContext.defaultParallelism
-    stored = _fold(changes, target, table, partitions)
-    closes_at = F.expr(f"timestamp(activity_date + 1) + INTERVAL {delay_hours} HOURS")
-    is_closed = closes_at <= scalar(stored, "max(last_recorded_at)")
-    return stored.select(*columns, is_closed.alias("is_closed"))
+    days = _changed_days(source.read(spark, STAGED_READINGS), watermark)
+    _drain(days, target, take, partitions)
+    if watermark.advance(table.manifest().get("newest")):
+        _drain(_changed_days(source.read(spark, STAGED_READINGS), watermark), target, take, partitions)
+    is_closed = watermark.has_passed(F.expr("timestamp(activity_date + 1)"))
+    return _stored(table, days.select(columns)).withColumn("is_closed", is_closed)
+
+
+def late_readings(spark: SparkSession, target: str) -> KeyedTable:
+    """The readings that ``stream_activity_daily`` set aside; the table exists once there is one."""
+    return KeyedTable(spark, f"{target}/late", READING_KEY)
 
 
 def stream_ingestion_monitor(spark: SparkSession, source: Arrivals, target: str) -> DataFrame:
@@ -102,20 +126,57 @@ def stream_ingestion_monitor(spark: SparkSession, source: Arrivals, target: str)
     return _fold(hourly_outcomes(log), target, table, state_partitions=4)
 
 
+def _changed_days(readings: DataFrame, watermark: HeldWatermark) -> DataFrame:
+    """The running statistics of each day, and each late reading as a row of its own with ``late_at``.
+
+    A late reading is moved to the watermark's own, open day, where Spark lets it through.
+    """
+    is_late = watermark.has_passed(F.date_add(utc_day("recorded_at"), 1).cast("timestamp"))
+    routed = readings.select(
+        "*",
+        *named(
+            late_at=F.when(is_late, F.col("recorded_at")),
+            event_time=F.when(is_late, watermark.reached()).otherwise(F.col("recorded_at")),
+        ),
+    )
+    return with_completeness(
+        watermark.govern(routed, "event_time")
+        .groupBy(GAME, F.window("event_time", "1 day"), "late_at")
+        .agg(*named(**DAY_STATISTICS, newest="max(unix_micros(recorded_at))"))
+        .select("*", *named(activity_date="date(window.start)", data_resolution="'hourly'"))
+    )
+
+
 def _fold(
     stream: DataFrame, target: str, table: KeyedTable, state_partitions: int | None = None
 ) -> DataFrame:
+    _drain(stream, target, table.merge, state_partitions)
+    return _stored(table, stream)
+
+
+def _stored(table: KeyedTable, like: DataFrame) -> DataFrame:
+    return table.read() if table.exists() else empty_table(table.spark, like.schema.toNullable().toDDL())
+
+
+def _drain(
+    stream: DataFrame, target: str, take: Callable[[DataFrame], None], state_partitions: int | None
+) -> None:
+    """Let ``take`` have every batch of the files that are there now, and make sure that none lost a row."""
     writer = (
         stream.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, _: table.merge(batch))
+        .foreachBatch(lambda batch, _: take(batch))
         .option("checkpointLocation", f"{target}/checkpoint")
         .trigger(availableNow=True)
     )
     # A stream copies the session's settings as it starts, and keeps a state store per partition.
     sizing = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
-    with session_settings(table.spark, sizing):
+    with session_settings(stream.sparkSession, sizing):
         query = writer.start()
-    query.awaitTermination()
-    if not table.exists():
-        return empty_table(table.spark, stream.schema.toNullable().toDDL())
-    return table.read()
+    dropped, has_ended = {}, False
+    # Spark remembers only the latest batches, so a long backlog is watched as it goes.
+    while not has_ended:
+        has_ended = query.awaitTermination(10)
+        for batch in query.recentProgress:
+            dropped[batch.batchId] = sum(state.numRowsDroppedByWatermark for state in batch.stateOperators)
+    if lost := sum(dropped.values()):
+        raise DroppedRowsError(f"The watermark of {target} dropped {lost} row(s); was its delay raised?")

@@ -1,20 +1,23 @@
 """Each stream equals its batch twin, across batches, restarts, late files and replays."""
 
+from functools import partial
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from playtide.cli import main
 from playtide.plans.warehouse import at_collection_end
 from playtide.sources.landing import PRICE_FETCHES, LandingZone
 from playtide.sources.tables import KeyedTable
 from playtide.streaming import folds
-from tests.rows import rows_on_disk, tuples
+from tests.rows import frame, instant, rows_on_disk, tuples
 
 
 @pytest.fixture
 def deliver(spark, tmp_path):
-    def land_and_run(fold, rows, **options):
-        rows.repartition(2).write.mode("append").parquet(f"{tmp_path}/landed")
+    def land_and_run(fold, rows, files=2, **options):
+        rows.repartition(files).write.mode("append").parquet(f"{tmp_path}/landed")
         return fold(spark, folds.Arrivals(f"{tmp_path}/landed", **options), f"{tmp_path}/target")
 
     return land_and_run
@@ -85,7 +88,57 @@ def test_the_daily_stream_takes_a_backlog_in_the_batches_asked_for(deliver, batc
     one_day = batch["hourly_activity"].where("date(recorded_at) = '2026-10-01'")
     streamed = deliver(folds.stream_activity_daily, one_day, files_per_batch=1)
     assert tuples(streamed, "sum(observation_count)") == [(one_day.count(),)]
-    assert len(list(tmp_path.glob("target/checkpoint/sources/0/[0-9]"))) == 2
+    assert len(list(tmp_path.glob("target/checkpoint/sources/1/[0-9]"))) == 2
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 2, None])
+def test_a_backlog_of_many_days_in_any_order_loses_nothing(spark, deliver, batch, tmp_path, files_per_batch):
+    readings = batch["hourly_activity"]
+    streamed = deliver(folds.stream_activity_daily, readings, files=6, files_per_batch=files_per_batch)
+    expected = batch["fact_activity_daily"].where("data_resolution = 'hourly'")
+    assert expected.select("activity_date").distinct().count() >= 10
+    assert_same_rows(expected, streamed.drop("is_closed"))
+    assert not folds.late_readings(spark, f"{tmp_path}/target").exists()
+
+
+def test_a_stop_within_a_backlog_closes_no_day_early(deliver, batch, monkeypatch):
+    readings, merge = batch["hourly_activity"], KeyedTable.merge
+
+    def stop_at_the_third_batch(table, rows, **notes):
+        merge(table, rows, **notes)
+        if table.manifest()["version"] == 3:
+            raise OSError("stopped before the checkpoint")
+
+    monkeypatch.setattr(KeyedTable, "merge", stop_at_the_third_batch)
+    with pytest.raises(StreamingQueryException):
+        deliver(folds.stream_activity_daily, readings, 4, files_per_batch=1)
+    streamed = deliver(folds.stream_activity_daily, readings.limit(0), files_per_batch=1)
+    assert tuples(streamed, "sum(observation_count)") == [(readings.count(),)]
+
+
+def readings_at(spark, *instants):
+    return frame(spark, folds.STAGED_READINGS, [(1, instant(f"2026-10-{at}"), 7) for at in instants])
+
+
+def test_a_reading_for_a_closed_day_is_set_aside_and_reported(spark, tiny_data, tmp_path, caplog):
+    def land_and_run(*instants):
+        readings_at(spark, *instants).write.mode("append").parquet(f"{tmp_path}/landed")
+        return main(["--data", tiny_data, "--home", str(tmp_path), "stream", "daily", f"{tmp_path}/landed"])
+
+    target, too_late = f"{tmp_path}/streams/daily", ["01 11:00", "01 23:59:59.999999"]
+    assert land_and_run("01 10:00", "04 00:00") == 0
+    assert land_and_run(*too_late, "02 00:00") == 1
+    assert "2 reading(s) came for closed days" in caplog.text
+    assert tuples(folds.late_readings(spark, target).read()) == tuples(readings_at(spark, *too_late))
+    days = folds.stream_activity_daily(spark, folds.Arrivals(f"{tmp_path}/landed"), target)
+    columns = ("day(activity_date)", "observation_count", "is_closed")
+    assert tuples(days, *columns) == [(1, 1, True), (2, 1, False), (4, 1, False)]
+
+
+def test_a_row_that_spark_drops_is_an_error(spark, deliver):
+    deliver(folds.stream_activity_daily, readings_at(spark, "09 00:00"))
+    with pytest.raises(folds.DroppedRowsError, match="dropped 1 row"):
+        deliver(partial(folds.stream_activity_daily, delay_hours=480), readings_at(spark, "01 00:00"))
 
 
 def test_a_stream_without_files_gives_an_empty_table(spark, tmp_path):
