@@ -47,7 +47,7 @@ def failure_reason(bad_body: str = "'the body is not the expected JSON'") -> str
 
 
 def append_ingestion_log(zone: LandingZone, tag: LogTag, outcomes: DataFrame) -> None:
-    """Log one row per outcome. A row's id follows from its content, so a rerun's rows are known as copies."""
+    """Log one row per outcome. A row's id follows from its content, so a rerun logs nothing twice."""
     with best_effort(f"log the requests of {tag.source}/{tag.stage}"):
         rows = outcomes.select(
             *named(

@@ -1,6 +1,7 @@
 """Adding what this library's own jobs landed and logged to the raw tables of a warehouse."""
 
-from datetime import datetime
+from collections.abc import Collection
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -8,18 +9,21 @@ from pyspark.sql import functions as F
 
 from playtide.jobs.history import RunHistory
 from playtide.plans.warehouse import Warehouse
-from playtide.sources.landing import INGESTION_LOG, RAW_FEEDS, LandingZone
+from playtide.sources.landing import RAW_FEEDS, LandingZone
 
 
-def with_landed(warehouse: Warehouse, zone: LandingZone, until: datetime | None = None) -> Warehouse:
-    """``warehouse`` with the zone's files, leaving out those of runs later than ``until``."""
+def with_landed(
+    warehouse: Warehouse,
+    zone: LandingZone,
+    until: datetime | None = None,
+    days: Collection[date] | None = None,
+) -> Warehouse:
+    """``warehouse`` with the zone's files, or those of some ``days``, less those of runs after ``until``."""
 
     def extended(name: str) -> DataFrame:
-        rows = zone.read(RAW_FEEDS[name])
+        rows = zone.read(RAW_FEEDS[name], days)
         if until:
             rows = rows.where(F.col("run_at").isNull() | (F.col("run_at") <= until))
-        if RAW_FEEDS[name] is INGESTION_LOG:
-            rows = rows.dropDuplicates(["run_id"])
         return _extended(warehouse, name, rows.drop("run_at", "landed_date"))
 
     landed = [name for name, feed in RAW_FEEDS.items() if zone.holds(feed)]

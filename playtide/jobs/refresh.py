@@ -16,7 +16,7 @@ from playtide.ingest import answers, details, monthly_pages, prices, reviews, so
 from playtide.jobs.build import build_warehouse
 from playtide.jobs.history import RunHistory
 from playtide.jobs.landed import with_landed
-from playtide.monitoring.freshness import fresh_runs
+from playtide.monitoring.freshness import days_watched, fresh_runs
 from playtide.monitoring.runs import run_readiness
 from playtide.operators.frames import empty_table, union_all
 from playtide.parallel import run_together
@@ -94,7 +94,7 @@ class _Refresh:
         return _rate_outcomes(runs, outcomes)
 
     def _check_freshness(self, runs: DataFrame) -> DataFrame:
-        hourly = with_landed(self.warehouse, self.zone)["hourly_readings"]
+        hourly = with_landed(self.warehouse, self.zone, days=days_watched(runs))["hourly_readings"]
         return _count_per_run(runs, fresh_runs(runs, hourly), fresh="true").select(
             "run_at",
             *named(

@@ -1,6 +1,6 @@
 """How recent each source's data is, and where the hourly feed had holes."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -79,6 +79,12 @@ def hourly_freshness_check(
     return aged.select("*", *named(status=status))
 
 
+def days_watched(runs: DataFrame, max_hours: int = MAX_SILENCE_HOURS) -> list[date]:
+    """The UTC days whose readings can decide ``fresh_runs``."""
+    days = F.explode(F.expr(f"sequence(date(run_at - INTERVAL {max_hours} HOURS), date(run_at))"))
+    return sorted(day for (day,) in runs.select(days).distinct().collect())
+
+
 def fresh_runs(runs: DataFrame, hourly: DataFrame, max_hours: int = MAX_SILENCE_HOURS) -> DataFrame:
     """The ``runs`` for which the feed recorded anything in the ``max_hours`` up to ``run_at``."""
     since = f"run_at - INTERVAL {max_hours} HOURS"

@@ -1,8 +1,9 @@
 """The landing zone: whatever the collectors fetched, append-only, by feed and UTC date."""
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,9 @@ from playtide.sources.schemas import RAW_SCHEMAS
 # Spark's default for JSON stops at milliseconds.
 JSON_INSTANT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
+# An envelope may hold fields that no schema declares, so it carries a digest of all of them.
+DIGEST = "content_md5"
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -83,7 +87,8 @@ RAW_FEEDS = {
 class LandingZone:
     """Folders like ``<root>/<feed>/landed_date=2026-10-05/``. JSON feeds hold an envelope a line.
 
-    Landing the same data twice is harmless, because staging keeps one row per natural key.
+    An append leaves out the rows that have landed before, so a rerun adds only what a stop had lost.
+    Rows are rebalanced first, so a date gets as many files as its bytes need and no more.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -95,7 +100,11 @@ class LandingZone:
         return f"{self.root}/{feed.folder}"
 
     def append(self, feed: Feed, rows: DataFrame, writer: str = "default") -> None:
-        """Add ``rows``, with any columns that they have beyond the declared ones."""
+        """Add the new ones of ``rows``, with any columns that they have beyond the declared ones.
+
+        Only the folders of the rows' own dates are searched. Repeats within ``rows`` all land.
+        """
+        rows = self._not_yet_landed(feed, _labelled(feed, rows), writer)
         if feed.needs_commit:
             self.deliver({feed: rows})
         else:
@@ -105,22 +114,36 @@ class LandingZone:
         """Add rows to feeds that need a commit. One marker, written last, shows all of them at once."""
         delivery = f"load-{uuid.uuid4().hex}"
         for feed, rows in parts.items():
-            _write(feed, rows, f"{self.path(feed)}/writer={delivery}")
+            _write(feed, _labelled(feed, rows), f"{self.path(feed)}/writer={delivery}")
         filesystem.create_file(self.spark, f"{self.root}/committed/writer={delivery}", b"")
 
     def holds(self, feed: Feed) -> bool:
         """Whether the feed was ever appended to."""
         return filesystem.exists(self.spark, self.path(feed))
 
-    def read(self, feed: Feed) -> DataFrame:
-        """The declared columns, ``landed_date``, and ``run_at`` where a run landed the row."""
-        schema = f"{feed.schema}, run_at TIMESTAMP, landed_date DATE"
-        if not (folders := self._folders(feed)):
+    def read(self, feed: Feed, days: Collection[date] | None = None) -> DataFrame:
+        """The declared columns, ``landed_date``, and ``run_at`` where a run landed the row.
+
+        With ``days``, no other date's folder is even listed. A broken line stops the job that reads
+        it and names its file.
+        """
+        return self._scan(feed, f"{feed.schema}, run_at TIMESTAMP", days)
+
+    def _scan(self, feed: Feed, columns: str, days: Collection[date] | None, writer: str = "*") -> DataFrame:
+        schema, folders = f"{columns}, landed_date DATE", self._folders(feed, writer)
+        if days is not None:
+            dated = (f"{folder}/landed_date={{{','.join(map(str, days))}}}" for folder in folders)
+            folders = [path for pattern in dated for path in filesystem.glob(self.spark, pattern)]
+        if not folders:
             return empty_table(self.spark, schema)
         reader = self.spark.read.format(feed.format).schema(schema)
-        return reader.load(folders, basePath=self.path(feed)).drop("writer")
+        rows = reader.load(folders, basePath=self.path(feed), mode="FAILFAST").drop("writer")
+        return rows if days is None else rows.where(F.col("landed_date").isin(list(days)))
 
-    def _folders(self, feed: Feed) -> list[str]:
+    def _folders(self, feed: Feed, writer: str) -> list[str]:
+        """The folders that hold the feed's date folders."""
+        if feed.is_shared:
+            return filesystem.glob(self.spark, f"{self.path(feed)}/writer={writer}")
         if not feed.needs_commit:
             return [self.path(feed)] if self.holds(feed) else []
         committed, written = (
@@ -129,11 +152,28 @@ class LandingZone:
         )
         return [f"{self.path(feed)}/{name}" for name in sorted(committed & written)]
 
+    def _not_yet_landed(self, feed: Feed, rows: DataFrame, writer: str) -> DataFrame:
+        if not self._folders(feed, writer):
+            return rows
+        days = [day for (day,) in rows.select(F.to_date(feed.dated_by)).distinct().collect()]
+        compared = [DIGEST] if DIGEST in rows.columns else rows.drop("landed_date").columns
+        landed = self._scan(feed, rows.select(compared).schema.toNullable().toDDL(), days, writer)
+        known = landed.select(_digest(compared).alias("_landed")).distinct()
+        return rows.join(known, _digest(compared) == F.col("_landed"), "left_anti")
 
-def _write(feed: Feed, rows: DataFrame, folder: str) -> None:
+
+def _labelled(feed: Feed, rows: DataFrame) -> DataFrame:
     if "source_file" in feed.schema and "source_file" not in rows.columns:
         rows = rows.withColumn("source_file", _delivery_name(feed, GAME in rows.columns))
-    dated = rows.withColumn("landed_date", F.to_date(feed.dated_by))
+    return rows.withColumn(DIGEST, _digest(sorted(rows.columns))) if feed.format == "json" else rows
+
+
+def _digest(columns: list[str]) -> Column:
+    return F.md5(F.to_json(F.struct(*columns), {"timestampFormat": JSON_INSTANT}))
+
+
+def _write(feed: Feed, rows: DataFrame, folder: str) -> None:
+    dated = rows.withColumn("landed_date", F.to_date(feed.dated_by)).hint("rebalance", "landed_date")
     output = dated.write.format(feed.format).mode("append").partitionBy("landed_date")
     output.option("timestampFormat", JSON_INSTANT).save(folder)
 

@@ -5,6 +5,7 @@ from datetime import UTC, date, datetime, timedelta
 from functools import partial
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -90,6 +91,11 @@ def months(spark: SparkSession, players: dict[int, dict[int, float | None]]) ->
     return frame(spark, "steam_app_id BIGINT, activity_month DATE, avg_players DOUBLE", rows)
 
 
+def write_parquet(path: Path, **columns) -> None:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.table(columns), path)
+
+
 def rows_on_disk(folder: Path) -> int:
     """The rows of all Parquet files that were ever written under a folder."""
     return sum(pq.read_metadata(path).num_rows for path in folder.rglob("*.parquet"))

@@ -1,24 +1,56 @@
 """Scans, the landing zone and stored tables."""
 
 import json
+import re
 from datetime import date
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from playtide.jobs.landed import with_landed
 from playtide.plans.warehouse import at_collection_end
-from playtide.sources import files, inventory, landing
+from playtide.session import session_settings
+from playtide.sources import files, inventory, landing, tables
 from playtide.sources.raw import uploads_and_gaps
 from playtide.sources.tables import KeyedTable, StoredTable
 from playtide.sources.tree import read_dated_tree
-from tests.rows import day, frame, instant, rows_on_disk, supplied, tuples, warehouse
-
-
-def write_parquet(path, **columns):
-    path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.table(columns), path)
+from tests.rows import (
+    BROADCAST_LIMIT,
+    day,
+    frame,
+    instant,
+    rows_on_disk,
+    supplied,
+    tuples,
+    warehouse,
+    write_parquet,
+)
+
+
+def shuffled_rows(df):
+    """Compute ``df``, and add up the rows that the shuffles of its final plan wrote."""
+
+    def below(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if "QueryStage" in node.nodeName():
+            return below(node.plan())
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(children.apply(n)) for n in range(children.size()))
+
+    execution = df._jdf.queryExecution()
+    execution.toRdd().count()
+    return below(execution.executedPlan())
+
+
+def hourly_rows(spark, count, days):
+    """So many readings of as many games, spread evenly over some days and over 16 tasks."""
+    return spark.range(count, numPartitions=16).selectExpr(
+        "id AS appid",
+        "xxhash64(id) AS player_count",
+        f"timestamp(DATE '{day(0)}' + int(id % {days})) AS recorded_at",
+    )
 
 
 def test_files_that_drift_even_within_a_folder_are_aligned_by_name(spark, tmp_path):
@@ -72,6 +104,40 @@ def test_landing_is_an_exact_round_trip(spark, small_data, tmp_path, name):
     assert original.exceptAll(read).isEmpty()
 
 
+@pytest.mark.parametrize("name", ["hourly_readings", "price_fetches", "ingestion_log"])
+def test_a_rerun_lands_only_what_is_missing_and_reading_needs_no_shuffle(spark, tiny_data, tmp_path, name):
+    zone, feed = landing.LandingZone(spark, str(tmp_path)), landing.RAW_FEEDS[name]
+    rows = at_collection_end(spark, tiny_data)[name]
+    for attempt in (rows.where("hash(*) < 0"), rows):
+        zone.append(feed, attempt)
+    landed_files = set(tmp_path.rglob("part-*"))
+    for attempt in (rows, rows.limit(0)):
+        zone.append(feed, attempt)
+    assert set(tmp_path.rglob("part-*")) == landed_files
+    read = with_landed(warehouse(spark), zone)[name]
+    assert (read.count(), shuffled_rows(read)) == (rows.count(), 0)
+
+
+def test_the_number_of_landed_files_follows_bytes_and_not_tasks(spark, tmp_path):
+    def files_for(count):
+        zone = landing.LandingZone(spark, f"{tmp_path}/{count}")
+        zone.append(landing.HOURLY_READINGS, hourly_rows(spark, count, days=2))
+        return len(zone.read(landing.HOURLY_READINGS).inputFiles())
+
+    with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m"}):
+        few, some, many = map(files_for, (1000, 200_000, 600_000))
+    assert few == 2 < some < many < 32
+
+
+def test_a_cut_off_line_in_the_zone_stops_its_reader_and_names_the_file(spark, tmp_path):
+    folder = tmp_path / "price_history/landed_date=2026-10-01"
+    folder.mkdir(parents=True)
+    # The second line is broken on purpose.
+    (folder / "cut.json").write_text('{"steam_app_id": 1}\n{"steam_app_id": 2, "records": [{')
+    with pytest.raises(Exception, match=re.escape("cut.json")):
+        landing.LandingZone(spark, str(tmp_path)).read(landing.PRICE_FETCHES).collect()
+
+
 def test_a_write_that_fails_leaves_the_table_as_it_was(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):
@@ -108,6 +174,27 @@ def test_a_merge_replaces_whole_rows_and_old_batches_are_compacted(spark, tmp_pa
     assert rows_on_disk(tmp_path) - history < 2 * 12 * 3
 
 
+def test_a_read_shuffles_only_what_later_batches_contest(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["game", "hour"], ["v DESC"], arrives_by="hour")
+    table.merge(spark.range(500_000).selectExpr("id % 1000 AS game", "id div 1000 AS hour", "5L AS v"))
+    table.merge(spark.range(990, 1010).selectExpr("id AS game", "7L AS hour", "id % 2 * 10 AS v"))
+    # The batch, the values that it is known by, and the stored rows that have those.
+    by_key, by_hour, everything = ("10m", 20 + 20 + 10), ("64", 20 + 1 + 1000), ("-1", 20 + 500_000)
+    for limit, expected in (by_key, by_hour, everything):
+        with session_settings(spark, {BROADCAST_LIMIT: limit}):
+            assert shuffled_rows(table.read()) == expected
+            assert tuples(table.read().groupBy("v").count()) == [(0, 5), (5, 499_995), (10, 10)]
+
+
+def test_batches_are_folded_into_the_base_before_they_are_much_of_the_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "LEAST_BYTES_TO_FOLD_IN", 0)
+    table, folders = KeyedTable(spark, str(tmp_path), ["id"]), []
+    for number, size in enumerate([50_000, 5000, 5000, 5000]):
+        table.merge(spark.range(size).selectExpr(f"xxhash64({number}, id) AS id"))
+        folders.append(len(table.manifest()["folders"]))
+    assert (folders, table.read().count()) == ([1, 2, 3, 1], 65_000)
+
+
 def test_a_read_of_some_days_opens_only_their_months(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["day"], ["v DESC"], day_key="day")
     for value in (2, 1):
