@@ -1,7 +1,9 @@
 """Submitting independent Spark jobs side by side, so that small ones do not leave cores idle."""
 
+import threading
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -17,3 +19,14 @@ def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> l
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in futures]
+
+
+def once(job: Callable[[], Result]) -> Callable[[], Result]:
+    """A function that gives the result of ``job``, which runs a single time however many threads ask."""
+    remembered, running = cache(job), threading.Lock()
+
+    def result() -> Result:
+        with running:
+            return remembered()
+
+    return result

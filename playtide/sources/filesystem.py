@@ -1,5 +1,6 @@
 """Small metadata files on whatever storage Spark itself writes to."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -16,6 +17,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def literal(path: str) -> str:
+    """A pattern that matches only ``path``, whatever characters it holds."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match ``pattern``, in name order."""
     filesystem, location = _locate(spark, pattern)
