@@ -3,6 +3,8 @@
 The files are read as lines of text, so that nothing in one of them can stop the load of another.
 """
 
+import logging
+import math
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,23 +14,25 @@ from playtide.domain import BACKFILL_LOG, GAME
 from playtide.functions.columns import computed_once, named
 from playtide.functions.parsing import iso_instant
 from playtide.ingest.answers import append_ingestion_log
-from playtide.operators.frames import empty_table
+from playtide.operators.frames import empty_table, union_all
 from playtide.operators.joins import join_lookup
 from playtide.session import materialize
 from playtide.sources.files import files_of
 from playtide.sources.landing import BACKFILL_READINGS, BACKFILL_RECEIPTS, LandingZone
 
+logger = logging.getLogger(__name__)
+
 # A game's history is ``<id>.csv``, or several files in a folder ``<id>`` or ``game=<id>``.
 GAME_IN_PATH = r"[/=](-?\d+)(?:\.csv|/[^/\d-][^/]*\.csv)$"
 
 # At this instant the data set reports zero players for games that had some.
 FALSE_ZERO_AT = datetime(2017, 12, 14, 1, 5, tzinfo=UTC)
 
-# A scan is told which of so many slots of paths hold a wanted file, and opens no file in the others.
-FILE_SLOTS = 16_384
+# A load lands about this many files at a time. Its scan is told their hashes and opens no other file.
+FILES_PER_DELIVERY = 20_000
 
 FINDINGS = f"""{GAME} BIGINT, rows_loaded BIGINT, player_sum BIGINT, first_at TIMESTAMP,
-               last_at TIMESTAMP, error_message STRING"""
+               last_at TIMESTAMP, error_message STRING, unreadable_counts BIGINT"""
 
 
 def history_lines(spark: SparkSession, history_dir: str) -> DataFrame:
@@ -81,7 +85,8 @@ def with_headers(files: DataFrame, lines: DataFrame) -> DataFrame:
 def typed_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Game, ``recorded_at`` and ``player_count`` of each line with a time, in files with both columns.
 
-    ``recorded_at`` is null where the time cannot be read, as in the header line itself.
+    ``recorded_at`` is null where the time cannot be read, as in the header line itself. ``has_count``
+    tells a count that cannot be read from an empty one.
     """
     placed = join_lookup(lines, headers.dropna(), "file", spread_by="cells")
     time, count = (f"""btrim(get(cells, {place} - 1), ' "\t')""" for place in ("time_at", "count_at"))
@@ -91,6 +96,7 @@ def typed_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
         *named(
             recorded_at=iso_instant("line.time"),
             player_count="try_cast(rint(try_cast(line.count AS DOUBLE)) AS BIGINT)",
+            has_count="line.count != ''",
         ),
     )
 
@@ -98,7 +104,8 @@ def typed_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
 def clean_backfill(typed: DataFrame) -> DataFrame:
     """The readings among ``typed_lines``: without empty values and the known false zero."""
     is_false_zero = (F.col("recorded_at") == FALSE_ZERO_AT) & (F.col("player_count") == 0)
-    return typed.dropna().where(~is_false_zero).withColumn("data_resolution", F.lit("5min"))
+    readings = typed.drop("has_count").dropna().where(~is_false_zero)
+    return readings.withColumn("data_resolution", F.lit("5min"))
 
 
 def ingest_backfill(
@@ -108,18 +115,27 @@ def ingest_backfill(
 
     A game is an ``error``, lands nothing and is tried again by the next load, if one of its files
     lacks a column or holds a time that cannot be read. The others get a receipt, even with no row
-    left. Readings and receipts are committed together, so a load that stopped has landed neither.
+    left. Their lines with ``unreadable_counts`` are left out, counted and warned about.
+
+    Games land in deliveries. Each commits its readings and receipts together, so a load that stopped
+    keeps the finished deliveries and has landed nothing of the others.
     """
     lines = history_lines(zone.spark, history_dir)
     files = history_files(lines)
     plan = materialize(backfill_gaps(games, zone.read(BACKFILL_RECEIPTS), files))
-    due_files = files.join(plan.where("status = 'due'"), GAME, "left_semi")
+    due = materialize(files.join(plan.where("status = 'due'"), GAME, "left_semi"))
+    deliveries = math.ceil(due.count() / FILES_PER_DELIVERY) or 1
+    findings = union_all(
+        _load(lines, due.where(f"pmod(xxhash64({GAME}), {deliveries}) = {number}"), zone, loaded_at)
+        for number in range(deliveries)
+    )
+    _warn_of_unreadable_counts(findings)
     status = """CASE WHEN status != 'due' THEN status
                      WHEN error_message IS NULL THEN 'success'
                      ELSE 'error' END"""
     outcomes = (
-        plan.join(_load(lines, due_files, zone, loaded_at), GAME, "left")
-        .fillna(0, ["rows_loaded", "player_sum"])
+        plan.join(findings, GAME, "left")
+        .fillna(0, ["rows_loaded", "player_sum", "unreadable_counts"])
         .withColumn("status", F.expr(status))
     )
     logged = named(run_at=F.lit(loaded_at), http_status="CAST(NULL AS INT)", rows_affected="rows_loaded")
@@ -129,11 +145,10 @@ def ingest_backfill(
 
 def _load(lines: DataFrame, files: DataFrame, zone: LandingZone, loaded_at: datetime) -> DataFrame:
     """Land the sound games of ``files``, and return the ``FINDINGS`` of all."""
-    slot = f"pmod(xxhash64(file), {FILE_SLOTS})"
-    slots = [str(number) for (number,) in files.selectExpr(slot).distinct().collect()]
-    if not slots:
+    hashes = [f"{number}L" for (number,) in files.select(F.xxhash64("file")).collect()]
+    if not hashes:
         return empty_table(zone.spark, FINDINGS)
-    lines = lines.where(f"{slot} IN ({', '.join(slots)})")
+    lines = lines.where(f"xxhash64(file) IN ({', '.join(hashes)})")
     headers = materialize(with_headers(files, lines))
     typed = materialize(typed_lines(lines, headers))
     verdicts = materialize(_verdicts(headers, typed))
@@ -152,14 +167,24 @@ def _load(lines: DataFrame, files: DataFrame, zone: LandingZone, loaded_at: date
 
 
 def _verdicts(headers: DataFrame, typed: DataFrame) -> DataFrame:
-    """Per game, the ``error_message`` if it has a fault."""
+    """Per game, the ``error_message`` if it has a fault, and its ``unreadable_counts``."""
     files = headers.groupBy(GAME).agg(
         *named(files="count(*)", headless="count_if(time_at IS NULL OR count_at IS NULL)")
     )
-    undated = typed.where("recorded_at IS NULL").groupBy(GAME).agg(*named(undated="count(*)"))
+    odd_lines = typed.where("recorded_at IS NULL OR (has_count AND player_count IS NULL)")
+    odd = odd_lines.groupBy(GAME).agg(
+        *named(undated="count_if(recorded_at IS NULL)", unreadable_counts="count(recorded_at)")
+    )
     fault = """CASE WHEN headless > 0 THEN 'a file lacks the column Time or Playercount'
                     WHEN undated > files THEN (undated - files) || ' line(s) hold an unreadable time' END"""
-    return files.join(undated, GAME, "left").select(GAME, *named(error_message=fault))
+    return files.join(odd, GAME, "left").select(GAME, *named(error_message=fault), "unreadable_counts")
+
+
+def _warn_of_unreadable_counts(findings: DataFrame) -> None:
+    affected = findings.where("unreadable_counts > 0")
+    lines, games, example = affected.selectExpr("sum(unreadable_counts)", "count(*)", f"min({GAME})").first()
+    if lines:
+        logger.warning("%d line(s) of %d game(s), such as %d, hold no readable count", lines, games, example)
 
 
 def _file_key(path: str) -> Column:

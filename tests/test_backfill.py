@@ -29,9 +29,9 @@ def load(spark, zone, tmp_path):
     return write_and_load
 
 
-@pytest.mark.parametrize("slots", [1, backfill.FILE_SLOTS])
-def test_files_are_cleaned_and_each_game_loads_once_whatever_else_is_scanned(load, zone, monkeypatch, slots):
-    monkeypatch.setattr(backfill, "FILE_SLOTS", slots)
+@pytest.mark.parametrize("at_once", [1, backfill.FILES_PER_DELIVERY])
+def test_files_are_cleaned_and_each_game_loads_once_in_any_deliveries(load, zone, monkeypatch, at_once):
+    monkeypatch.setattr(backfill, "FILES_PER_DELIVERY", at_once)
     lines = ["2017-12-14 01:05,0", "2017-12-14 01:05,4", "2017-12-14 01:10,0", ",3", "", "2018-01-01 00:00,"]
     files = {
         1: "\n".join([" TIME ,playerCount", *lines, "2018-01-01 00:05,6.0"]),
@@ -91,3 +91,35 @@ def test_a_load_that_stopped_between_writes_doubles_nothing(load, zone, monkeypa
     assert zone.read(landing.BACKFILL_READINGS).isEmpty()
     assert load(files, [1, 2]) == {1: ("success", 2, 2), 2: ("success", 1, 1)}
     assert zone.read(landing.BACKFILL_READINGS).count() == 3
+
+
+def test_a_restart_keeps_the_finished_deliveries_and_opens_only_the_other_files(load, zone, monkeypatch):
+    files, opened, with_headers = dict.fromkeys(range(1, 7), HEADER + GOOD_LINE), [], backfill.with_headers
+
+    def stop_at_the_second(due, lines):
+        scan = lines.select("file")
+        scan.collect()
+        leaf = scan._jdf.queryExecution().executedPlan().collectLeaves().head()
+        opened.append(leaf.metrics().apply("numFiles").value())
+        if len(opened) == 2:
+            raise OSError("stopped")
+        return with_headers(due, lines)
+
+    monkeypatch.setattr(backfill, "FILES_PER_DELIVERY", 5)
+    monkeypatch.setattr(backfill, "with_headers", stop_at_the_second)
+    with pytest.raises(OSError, match="stopped"):
+        load(files, files)
+    statuses = [status for status, *_ in load(files, files).values()]
+    assert opened == [statuses.count("skipped"), *[statuses.count("success")] * 2]
+    assert zone.read(landing.BACKFILL_READINGS).count() == 6
+
+
+def test_counts_that_cannot_be_read_are_reported(spark, zone, tmp_path, caplog):
+    (tmp_path / "history").mkdir()
+    lines = [f"2018-01-01 00:05,{count}\n" for count in ("many", "NaN", "", " ")]
+    (tmp_path / "history/1.csv").write_text("".join([HEADER, GOOD_LINE, *lines]))
+    (tmp_path / "history/2.csv").write_text(HEADER + GOOD_LINE)
+    games = warehouse(spark, [1, 2])["active_games"]
+    outcomes = backfill.ingest_backfill(f"{tmp_path}/history", games, zone, instant("2026-10-01"))
+    assert by_game(outcomes, "rows_loaded", "unreadable_counts") == {1: (1, 2), 2: (1, 0)}
+    assert "2 line(s) of 1 game(s)" in caplog.text
