@@ -29,7 +29,8 @@ def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def full_data_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build, then run the tests of every layer; one row per test, and if it fails the build."""
     root = work_folder(spark, "warehouse")
-    return build.build_warehouse(at_collection_end(spark, data_dir), root, build.FULL_SUITE).tests
+    tests = build.build_warehouse(at_collection_end(spark, data_dir), root, build.FULL_SUITE).tests
+    return tests.select("rule_name", "table_name", "kind", "severity", "failures", "status", "fails_build")
 
 
 def new_game_isolation_check(spark: SparkSession, data_dir: str, game: int | None = None) -> DataFrame:
@@ -46,6 +47,13 @@ def publish_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return manifest.select("table_name", "layer", "row_count", "rows_withheld")
 
 
+def snapshot_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish, then answer the four questions in one row as a reader of that snapshot would."""
+    root = work_folder(spark, "snapshot")
+    publish.publish_snapshot(at_collection_end(spark, data_dir), root)
+    return publish.snapshot_headlines(spark, root)
+
+
 def tracked_games_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the hand-kept lists as typed tables; one row per game, with its bad overrides."""
     lists = build.load_hand_kept_lists(at_collection_end(spark, data_dir), work_folder(spark, "lists"))

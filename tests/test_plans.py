@@ -36,6 +36,7 @@ WINDOWS_OVER_FEW_ROWS = {
     "busiest_games",
     "genre_counts",
     "recent_runs",
+    "headlines",
 }
 
 
