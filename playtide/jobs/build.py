@@ -18,14 +18,16 @@ from playtide.marts.prices import price_day_key
 from playtide.operators.dedup import priority_merge
 from playtide.operators.frames import constant_table, empty_table, union_all
 from playtide.parallel import run_together
-from playtide.plans.lineage import PLANS, STAR_SCHEMA, affected_by
+from playtide.plans.lineage import PLANS, STAR_SCHEMA, affected_by, needed_by, tables_read
 from playtide.plans.warehouse import UnknownTableError, Warehouse
-from playtide.quality.rules import Rule, run_data_tests
+from playtide.quality import gate
+from playtide.quality.gate import FAILED_TEST, NO_FURTHER_TESTS, DataTests
 from playtide.quality.suite import ALL_RULES, BUILD_RULES
 from playtide.session import materialize
+from playtide.sources.files import BrokenFilesError, refuse_broken
 from playtide.sources.schemas import RAW_SCHEMAS
-from playtide.sources.tables import Draft, Layout, TableSet
-from playtide.sources.tree import read_dated_tree
+from playtide.sources.tables import Draft, Layout, StoredTable, TableSet
+from playtide.sources.tree import DatedTree
 
 logger = logging.getLogger(__name__)
 
@@ -60,21 +62,16 @@ SOURCE_TABLES = {
     "steamcharts_monthly": "fact_activity_monthly",
 }
 
-FAILED_TEST = "status IN ('fail', 'error')"
+# How a partial rebuild goes on from the tables that it is given.
+DIRECTIONS = {"downstream": affected_by, "upstream": needed_by}
+
+OUTCOME = "resource_type STRING, name STRING, status STRING, seconds DOUBLE, message STRING"
 
 
 class BuildError(RuntimeError):
     """A table could not be written, or a data test of severity ``error`` did not pass."""
 
 
-@dataclass(frozen=True)
-class DataTests:
-    """The rules that a build runs. If they ``are_blocking``, a build that fails one is not published."""
-
-    rules: Sequence[Rule]
-    are_blocking: bool
-
-
 QUICK_TESTS = DataTests(BUILD_RULES, are_blocking=False)
 FULL_SUITE = DataTests(ALL_RULES, are_blocking=True)
 
@@ -92,6 +89,10 @@ class Build:
         """The names of the tests that neither passed nor only warned."""
         return sorted(row.rule_name for row in self.tests.where(FAILED_TEST).collect())
 
+    def is_publishable(self) -> bool:
+        """Whether no stored result, new or kept, forbids publishing."""
+        return not gate.publishing_blockers(self.tests)
+
     def raise_on_failed_tests(self) -> None:
         """Stop whatever comes next if there are ``failed_tests``."""
         if failed := self.failed_tests():
@@ -118,7 +119,11 @@ def with_built_tables(warehouse: Warehouse, root: str, years: Collection[int] =
 
     With ``years``, only those years' folders of the facts in ``LAYOUTS`` are read.
     """
-    return warehouse.with_tables(built_tables(warehouse.spark, root).tables(years))
+    stored = built_tables(warehouse.spark, root)
+    tables, folders = stored.tables(years), stored.manifest().get("folders")
+    if results := tables.get(gate.RESULTS_TABLE):
+        tables[gate.RESULTS_TABLE] = lambda: gate.with_verdicts(results(), folders)
+    return warehouse.with_tables(tables)
 
 
 def build_warehouse(
@@ -128,36 +133,92 @@ def build_warehouse(
 
     Later tables are made from the stored earlier ones. Readers switch to the new tables only when
     all are written, so a build that stopped has changed nothing and is simply run again. Failed data
-    tests are recorded and remove no rows.
+    tests are recorded and remove no rows. Blocking rules of an earlier build are run again too.
     """
-    return _build(warehouse, root, BUILT_TABLES, tests, run_id, earlier={})
+    blocking = gate.stored_results(built_tables(warehouse.spark, root)).where("is_blocking")
+    due = gate.due_tests(blocking, lambda _: True, tests)
+    return _build(warehouse, root, BUILT_TABLES, due, run_id, earlier={})
 
 
-def build_from_tree(tree: str, tracked_games: DataFrame, root: str, as_of: datetime) -> Build:
-    """``build_warehouse`` from a list of games and the dated files under ``tree``, which stay as they are."""
+def build_from_tree(
+    tree: str, tracked_games: DataFrame, root: str, as_of: datetime, *, set_aside: bool = False
+) -> Build:
+    """``build_warehouse`` from a list of games and the dated files under ``tree``, which stay as they are.
+
+    The files pass ``check_landed_files`` first. With ``set_aside``, broken ones are left out instead.
+    """
     spark = tracked_games.sparkSession
-    tables = {**read_dated_tree(spark, tree), "tracked_games": tracked_games}
+    files = DatedTree(spark, tree, set_aside=set_aside)
+    check_landed_files(files, root)
+    tables = {**files.tables(), "tracked_games": tracked_games}
     tables["ingestion_log"] = empty_table(spark, RAW_SCHEMAS["ingestion_log"])
     return build_warehouse(Warehouse(spark, as_of=as_of, tables=tables), root)
 
 
+def try_build_from_tree(tree: str, tracked_games: DataFrame, root: str, as_of: datetime) -> DataFrame:
+    """``build_from_tree``, giving the report on the files with a ``build_status`` of built or refused."""
+    try:
+        build_from_tree(tree, tracked_games, root, as_of)
+    except BrokenFilesError as refusal:
+        logger.error("The build was refused. %s", refusal)
+        return refusal.report.withColumn("build_status", F.lit("refused"))
+    return landed_files(tracked_games.sparkSession, root).read().withColumn("build_status", F.lit("built"))
+
+
+def landed_files(spark: SparkSession, root: str) -> StoredTable:
+    """The ``DatedTree.report`` of the last check before a build under ``root``."""
+    return StoredTable(spark, f"{root}/landed_files")
+
+
+def check_landed_files(files: DatedTree, root: str) -> None:
+    """Store the report on every JSON file, and refuse a build if one is broken and not set aside.
+
+    The history then shows a failed build, and the stored warehouse stays as it was.
+    """
+    try:
+        refuse_broken(landed_files(files.spark, root).replace(files.report()))
+    except BrokenFilesError as refusal:
+        if files.set_aside:
+            logger.warning("Building without some files. %s", refusal)
+            return
+        outcome = ("model", "landed_files", "error", None, str(refusal))
+        _record(root, constant_table(files.spark, [outcome], OUTCOME), str(uuid.uuid4()), None)
+        raise
+
+
 def rebuild_downstream(
-    warehouse: Warehouse, root: str, changed: Collection[str], tests: DataTests = QUICK_TESTS
+    warehouse: Warehouse, root: str, changed: Collection[str], tests: DataTests = NO_FURTHER_TESTS
+) -> Build:
+    """``rebuild`` the ``changed`` sources or tables and everything that depends on them."""
+    return rebuild(warehouse, root, changed, "downstream", tests)
+
+
+def rebuild(
+    warehouse: Warehouse,
+    root: str,
+    tables: Collection[str],
+    direction: str,
+    tests: DataTests = NO_FURTHER_TESTS,
 ) -> Build:
-    """Rebuild, of the warehouse stored under ``root``, only what is made of the ``changed`` tables.
+    """Rebuild ``tables`` and what lies ``downstream`` or ``upstream`` of them in the warehouse at ``root``.
 
-    ``changed`` may name raw sources or derived tables. The other tables are read where they lie and
-    keep their test results. ``sizes`` also has each table's ``action`` and ``rows_before``.
+    They may be raw, staged or stored. The other stored tables are read where they lie. Every stored
+    rule that reads a replaced table runs again, and the rest keep their results. Of ``tests``, those
+    run too that read anything on the way, staged tables included. ``sizes`` also has each table's
+    ``action`` and ``rows_before``.
     """
-    if unknown := sorted(set(changed) - PLANS.keys() - RAW_SCHEMAS.keys()):
+    if direction not in DIRECTIONS:
+        raise ValueError(f"The direction must be {' or '.join(DIRECTIONS)}")
+    if unknown := sorted(set(tables) - PLANS.keys() - RAW_SCHEMAS.keys()):
         raise UnknownTableError(f"There is no source or table named {', '.join(unknown)}")
-    earlier = built_tables(warehouse.spark, root).tables()
-    if not earlier:
-        raise FileNotFoundError(f"No warehouse has been built under {root}")
-    affected = affected_by(changed)
-    names = [name for name in BUILT_TABLES if name in affected]
-    rules = [rule for rule in tests.rules if rule.tables() & affected]
-    build = _build(warehouse.without_tables(names), root, names, replace(tests, rules=rules), None, earlier)
+    earlier, chosen = _last_build(warehouse.spark, root), DIRECTIONS[direction](tables)
+    names = [name for name in BUILT_TABLES if name in chosen]
+    due = gate.due_tests(
+        earlier[gate.RESULTS_TABLE](),
+        lambda rule: bool(tables_read(rule.tables(), BUILT_TABLES) & chosen),
+        replace(tests, rules=[rule for rule in tests.rules if rule.tables() & chosen]),
+    )
+    build = _build(warehouse.without_tables(names), root, names, due, None, earlier)
     before = table_sizes({name: earlier[name]() for name in BUILT_TABLES}).select(
         "table_name",
         F.when(F.col("table_name").isin(names), "rebuilt").otherwise("kept").alias("action"),
@@ -166,11 +227,31 @@ def rebuild_downstream(
     return replace(build, sizes=before.join(build.sizes, "table_name"))
 
 
+def retest(
+    warehouse: Warehouse, root: str, tests: DataTests = NO_FURTHER_TESTS, forget: Collection[str] = ()
+) -> Build:
+    """Run all stored rules and ``tests`` on the warehouse at ``root``, and rebuild nothing.
+
+    That lifts the block of a rule on a source that has been repaired. The stored rules named in
+    ``forget`` are dropped with their results.
+    """
+    earlier = _last_build(warehouse.spark, root)
+    results = earlier[gate.RESULTS_TABLE]().where(~F.col("rule_name").isin(list(forget)))
+    tests = replace(tests, rules=[rule for rule in tests.rules if rule.rule_name not in forget])
+    return _build(warehouse, root, (), gate.due_tests(results, lambda _: True, tests), None, earlier)
+
+
+def _last_build(spark: SparkSession, root: str) -> dict[str, Callable[[], DataFrame]]:
+    if tables := built_tables(spark, root).tables():
+        return tables
+    raise FileNotFoundError(f"No warehouse has been built under {root}")
+
+
 def _build(
     warehouse: Warehouse,
     root: str,
     names: Sequence[str],
-    tests: DataTests,
+    tests: gate.DueTests,
     run_id: str | None,
     earlier: Mapping[str, Callable[[], DataFrame]],
 ) -> Build:
@@ -186,33 +267,29 @@ def _build(
         _record(root, outcomes, invocation_id, run_id)
         raise BuildError(f"The build stopped: {errors[0]}") from errors[0]
 
-    def write_over_earlier(name: str, rows: DataFrame, key: str) -> DataFrame:
-        both = priority_merge([rows, earlier[name]()], [key]) if name in earlier else rows
-        return draft.write(name, both)
-
     def test() -> DataFrame:
-        fails_build = F.expr(FAILED_TEST) & F.lit(tests.are_blocking)
-        report = run_data_tests(spark, built, tests.rules).withColumn("fails_build", fails_build)
-        return write_over_earlier("data_tests", report, "rule_name")
+        return tests.run(built, draft, BUILT_TABLES)
 
     def note_freshness() -> None:
-        renewed = [component for component, table in SOURCE_TABLES.items() if table in names]
+        name, renewed = "source_freshness", [part for part, table in SOURCE_TABLES.items() if table in names]
         with best_effort("store the age of each source's data"):
-            newest = warehouse.plan("source_freshness").where(F.col("component").isin(renewed))
-            write_over_earlier("source_freshness", newest, "component")
+            ages = warehouse.plan(name).where(F.col("component").isin(renewed))
+            if name in earlier:
+                ages = priority_merge([ages, earlier[name]()], ["component"])
+            draft.write(name, ages)
 
     def measure() -> DataFrame:
         return materialize(table_sizes({name: built[name] for name in BUILT_TABLES}))
 
-    sizes, report, _ = run_together(spark, [measure, test, note_freshness])
+    sizes, tested_now, _ = run_together(spark, [measure, test, note_freshness])
     draft.commit()
-    tested_now = report.where(F.col("rule_name").isin([rule.rule_name for rule in tests.rules]))
     results = [
         outcomes.join(sizes.selectExpr("table_name AS name", "row_count"), "name"),
         tested_now.selectExpr("'test' AS resource_type", "rule_name AS name", "status", "failures"),
     ]
     _record(root, union_all(results, fill_missing=True), invocation_id, run_id)
-    return Build(with_built_tables(warehouse, root), sizes, report, invocation_id)
+    stored = with_built_tables(warehouse, root)
+    return Build(stored, sizes, stored[gate.RESULTS_TABLE], invocation_id)
 
 
 def table_sizes(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -240,8 +317,7 @@ def _table_outcomes(built: Warehouse, names: Sequence[str]) -> tuple[DataFrame,
             status = "skipped" if any(error is earlier for earlier in errors) else "error"
             rows.append(("model", name, status, None, str(error)))
             errors.append(error)
-    schema = "resource_type STRING, name STRING, status STRING, seconds DOUBLE, message STRING"
-    return constant_table(built.spark, rows, schema), errors
+    return constant_table(built.spark, rows, OUTCOME), errors
 
 
 def _record(root: str, results: DataFrame, invocation_id: str, run_id: str | None) -> None:

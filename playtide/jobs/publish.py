@@ -12,6 +12,7 @@ from playtide.jobs.build import BuildError, table_sizes
 from playtide.operators.frames import scalar
 from playtide.parallel import run_together
 from playtide.plans.warehouse import Warehouse
+from playtide.quality.gate import RESULTS_TABLE, publishing_blockers
 from playtide.sources.tables import Draft, TableSet
 
 # An allow-list, so that a new table stays private until it is named here.
@@ -59,10 +60,10 @@ def publish_snapshot(
     """Export the public tables to a fresh folder under ``root`` and return their manifest.
 
     Readers switch to the new snapshot only when all of it is written. A build that failed a
-    blocking data test is refused, unless ``despite_failed_tests``.
+    blocking data test, or changed since one ran, is refused, unless ``despite_failed_tests``.
     """
-    if warehouse.is_supplied("data_tests") and not despite_failed_tests:
-        failed = sorted(row.rule_name for row in warehouse["data_tests"].where("fails_build").collect())
+    if warehouse.is_supplied(RESULTS_TABLE) and not despite_failed_tests:
+        failed = publishing_blockers(warehouse[RESULTS_TABLE])
         if failed:
             raise BuildError(f"Nothing was published, because data tests failed: {', '.join(failed)}")
     draft = Draft(TableSet(warehouse.spark, root))
@@ -97,3 +98,8 @@ def open_snapshot(spark: SparkSession, root: str) -> Warehouse:
         raise FileNotFoundError(f"No snapshot has been published to {root}")
     as_of = datetime.fromisoformat(snapshots.manifest()["as_of"])
     return Warehouse(spark, as_of=as_of, tables=snapshots.tables())
+
+
+def snapshot_headlines(spark: SparkSession, root: str) -> DataFrame:
+    """The answers to the four questions, from the snapshot under ``root`` and nothing else."""
+    return open_snapshot(spark, root)["headlines"]

@@ -3,7 +3,7 @@
 To add a table, write its transformation and name it here.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from playtide.domain import COLLECTION_START
 from playtide.ingest import critics, source_ids
@@ -20,6 +20,7 @@ from playtide.reports import (
     discounts,
     events,
     explorer,
+    headlines,
     lifecycle,
     market,
     pricing,
@@ -70,7 +71,9 @@ SHORTCUTS = {
     "game_details": StoredOr("dim_game", "described_games"),
     "game_names": StoredOr("dim_game", "named_games"),
     "wanted_readings": Recipe(activity.wanted_readings, "all_counts", "game_scope"),
-    "readings": StoredOr("fact_player_activity", "wanted_readings"),
+    "staged_readings": StoredOr("stage_player_counts", "wanted_readings"),
+    "readings": StoredOr("fact_player_activity", "staged_readings"),
+    "scraped_months": StoredOr("stage_monthly_scrape", "scraped_figures"),
     "reading_tallies": Recipe(readings.reading_tallies, "all_counts"),
     "review_keys": Recipe(reviews.review_keys, "review_fetches"),
     "month_keys": Recipe(monthly.month_keys, "scraped_figures", "stage_monthly_archive"),
@@ -80,10 +83,10 @@ SHORTCUTS = {
 
 MARTS = {
     "dim_game": Recipe(game_marts.dim_game, "named_games", "stage_review_summary"),
-    "fact_player_activity": Recipe(activity.fact_player_activity, "wanted_readings", "game_scope"),
+    "fact_player_activity": Recipe(activity.fact_player_activity, "staged_readings", "game_scope"),
     "fact_activity_daily": Recipe(activity.fact_activity_daily, "readings", "game_scope"),
     "fact_activity_monthly": Recipe(
-        activity.fact_activity_monthly, "scraped_figures", "stage_monthly_archive", "game_scope"
+        activity.fact_activity_monthly, "scraped_months", "stage_monthly_archive", "game_scope"
     ),
     "fact_price_snapshot": Recipe(price_marts.fact_price_snapshot, "stage_price_history", "game_scope"),
     "fact_price_daily": Recipe(price_marts.fact_price_daily, "price_spans"),
@@ -145,6 +148,17 @@ REPORTS = {
     "sentiment_by_playtime": Recipe(explorer.sentiment_by_playtime, "fact_reviews"),
     "daily_series_with_gaps": Recipe(explorer.daily_series_with_gaps, DAILY),
     "player_count_spread_approx": Recipe(explorer.player_count_spread, "fact_player_activity"),
+    "headlines": Recipe(
+        headlines.headlines,
+        profile="warehouse_profile",
+        typical_curve="lifecycle_typical_curve",
+        comebacks="comeback_games",
+        trends="trends",
+        typical_discount="discount_typical",
+        outcomes="discount_outcome_shares",
+        kinds="anomaly_kinds",
+        surge_rates="surge_rates",
+    ),
 }
 
 RAW_SOURCES = Recipe(duplicates.raw_sources, by_name(*duplicates.RAW_TABLES))
@@ -234,15 +248,56 @@ SHARED_INPUTS = {
     "baseline_spread": (DAILY, MONTHLY, EPISODES),
     "warehouse_profile": (DAILY, "fact_price_snapshot"),
     "game_question_coverage": (DAILY, MONTHLY, "price_spans"),
+    "headlines": (DAILY, MONTHLY, "fact_price_snapshot", EPISODES, "discount_effect", "market_anomalies"),
+}
+
+# What a table depends on by its definition, where its recipe takes a cheaper way to the same rows.
+ALSO_DEPENDS_ON = {
+    "stage_player_counts": ("stage_hourly_counts",),
+    "tracked_scope": ("stage_tracked_games", "stage_app_details"),
+    "described_games": ("tracked_scope", "stage_release_contexts"),
+    "staged_readings": ("wanted_readings",),
+    "reading_tallies": ("stage_player_counts",),
+    "review_keys": ("stage_reviews",),
+    "month_keys": ("stage_monthly_scrape",),
+    EPISODES: ("fact_price_daily",),
+    "current_discounts": ("fact_price_daily",),
+    "sale_vs_regular_days": ("fact_price_daily",),
+    "game_question_coverage": ("fact_price_daily",),
 }
 
 # In this order, every table comes after the ones it is made of.
 STAR_SCHEMA = tuple(MARTS)
 
 
+def inputs_of(name: str) -> set[str]:
+    """The tables that a build reads to make this one; none for a raw table."""
+    return PLANS[name].inputs() if name in PLANS else set()
+
+
+def dependencies_of(name: str) -> set[str]:
+    """``inputs_of`` a table, and the tables that its recipe bypasses."""
+    return inputs_of(name).union(ALSO_DEPENDS_ON.get(name, ()))
+
+
+def needed_by(wanted: Collection[str]) -> set[str]:
+    """These tables, and all that they depend on, directly or not."""
+    return _reached(wanted, dependencies_of)
+
+
 def affected_by(changed: Collection[str]) -> set[str]:
-    """These tables, and all that a build makes of them, directly or not."""
-    affected = set(changed)
-    while more := {name for name in PLANS.keys() - affected if affected & PLANS[name].inputs()}:
-        affected |= more
-    return affected
+    """These tables, and all that depend on them, directly or not."""
+    dependencies = {name: dependencies_of(name) for name in PLANS}
+    return _reached(changed, lambda table: {name for name in PLANS if table in dependencies[name]})
+
+
+def tables_read(names: Collection[str], stored: Collection[str]) -> set[str]:
+    """Those of the ``stored`` tables that are scanned when the tables ``names`` are read."""
+    return _reached(names, lambda name: set() if name in stored else inputs_of(name)).intersection(stored)
+
+
+def _reached(start: Collection[str], neighbours: Callable[[str], set[str]]) -> set[str]:
+    reached, frontier = set(start), set(start)
+    while frontier := set().union(*map(neighbours, frontier)) - reached:
+        reached |= frontier
+    return reached

@@ -14,7 +14,7 @@ from pyspark.logger import PySparkLogger
 from pyspark.sql import DataFrame, SparkSession
 
 from playtide.domain import COLLECTION_END
-from playtide.plans.lineage import PLANS, SHARED_INPUTS, affected_by
+from playtide.plans.lineage import PLANS, SHARED_INPUTS, inputs_of, tables_read
 from playtide.session import configure, materialize
 from playtide.sources.raw import read_raw
 from playtide.sources.schemas import RAW_SCHEMAS
@@ -98,7 +98,7 @@ class Warehouse:
         inputs, so independent tables are computed together. The result has the ``seconds`` that
         each took from then on. A failure is raised when that table, or one made of it, is taken.
         """
-        kept, readers = self.with_tables({}), {name: affected_by([name]) for name in names}
+        kept = self.with_tables({})
         futures: dict[str, Future[DataFrame]] = {}
 
         def store(name: str, inputs: Sequence[Future[DataFrame]]) -> DataFrame:
@@ -111,7 +111,7 @@ class Warehouse:
 
         with ThreadPoolExecutor(max(len(names), 1)) as pool:
             for name in names:
-                inputs = [future for earlier, future in futures.items() if name in readers[earlier]]
+                inputs = [futures[earlier] for earlier in sorted(tables_read(inputs_of(name), futures))]
                 futures[name] = pool.submit(inheritable_thread_target(self.spark)(store), name, inputs)
                 kept._supplied[name] = futures[name].result
         return kept

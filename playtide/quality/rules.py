@@ -1,10 +1,11 @@
 """Data tests as declarations, and the report that evaluates them."""
 
+import json
 import logging
 from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import KW_ONLY, dataclass
+from dataclasses import KW_ONLY, asdict, dataclass
 from functools import partial
 from itertools import chain
 from typing import ClassVar, Protocol
@@ -36,6 +37,7 @@ class Rule(ABC):
     kind: ClassVar[str]
     # The aggregate that turns the violations into a number of failures.
     tally: ClassVar[str] = "count(*)"
+    _kinds: ClassVar[dict[str, type["Rule"]]] = {}
 
     table: str
     column: str
@@ -44,6 +46,21 @@ class Rule(ABC):
     severity: str = "error"
     name: str | None = None
 
+    def __init_subclass__(cls) -> None:
+        if "kind" in vars(cls):
+            cls._kinds[cls.kind] = cls
+
+    def to_json(self) -> str:
+        """The whole declaration, to be stored with its result."""
+        return json.dumps({"kind": self.kind, **asdict(self)}, default=str)
+
+    @classmethod
+    def from_json(cls, definition: str) -> "Rule | None":
+        """The rule that ``to_json`` wrote; None if no class of its kind has been imported."""
+        fields = json.loads(definition)
+        rule_class = cls._kinds.get(fields.pop("kind"))
+        return rule_class and rule_class(**fields)
+
     @property
     def rule_name(self) -> str:
         """The given name, or one made of table, columns and kind."""

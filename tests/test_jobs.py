@@ -1,5 +1,6 @@
 """The jobs that write: what they store, and what a failure or a rerun leaves behind."""
 
+import re
 import time
 from collections import Counter, defaultdict
 from pathlib import Path
@@ -10,17 +11,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from playtide import plain_sql
+from playtide.cli import main
 from playtide.ingest import details
 from playtide.jobs import build, isolation, publish, queries, refresh
 from playtide.jobs.history import RunHistory
 from playtide.jobs.incremental import ActivityStore
 from playtide.jobs.landed import with_history, with_landed
+from playtide.monitoring.freshness import fresh_runs
 from playtide.plans.lineage import PLANS
 from playtide.plans.recipes import Recipe
 from playtide.plans.warehouse import UnknownTableError, at_collection_end
 from playtide.quality.rules import NotNull
 from playtide.quality.suite import BUILD_RULES
-from playtide.sources.landing import LandingZone
+from playtide.sources.landing import HOURLY_READINGS, LandingZone
 from playtide.sources.schemas import RAW_SCHEMAS
 from playtide.staging.games import InactiveGameError
 from playtide.staging.logs import stage_runs
@@ -142,6 +145,20 @@ def test_a_crashed_stage_blocks_the_build_but_a_broken_history_does_not_matter(
     }
 
 
+def test_the_freshness_check_opens_only_the_dates_of_its_runs(spark, tmp_path, monkeypatch, capsys):
+    zone, after_midnight, seen = LandingZone(spark, str(tmp_path)), "2026-10-03T01:00:00Z", []
+    evenings = [(1, "g", 3, f"2026-10-0{day}T23:00:00Z", "f") for day in range(1, 6)]
+    zone.append(HOURLY_READINGS, raw(spark, "hourly_readings", evenings))
+    monkeypatch.setattr(refresh, "fresh_runs", lambda *given: seen.extend(given) or fresh_runs(*given))
+    w = warehouse(spark, [1], api_responses=responses("id_lookup", (1, "", 403), run=after_midnight))
+    stages = refresh.daily_refresh(w, zone, f"{tmp_path}/store")
+    assert by_key(stages, "stage", "status")["freshness_check"] == "success"
+    fresh_runs(*seen).explain("formatted")
+    plan = capsys.readouterr().out
+    assert re.search(r"PartitionFilters: \[landed_date\S* IN \(2026-10-02,2026-10-03\)", plan)
+    assert len(seen[1].inputFiles()) == 2
+
+
 def test_the_refresh_refuses_an_inactive_game_before_it_writes(spark, tmp_path):
     with pytest.raises(InactiveGameError):
         refresh.daily_refresh(two_runs(spark), LandingZone(spark, str(tmp_path)), str(tmp_path), [2])
@@ -161,6 +178,9 @@ def test_a_snapshot_holds_nothing_private_and_is_replaced_whole(spark, tmp_path,
     ]
     assert "has_recovery" in public["game_lifecycle"].columns
     assert tuples(public["sentiment_by_playtime"]) == tuples(built["sentiment_by_playtime"])
+    assert tuples(publish.snapshot_headlines(spark, root)) == tuples(built["headlines"])
+    assert main(["--snapshot", root, "show", "headlines"]) == 0
+    assert main(["--snapshot", root, "show", "fact_critic_review"]) == 1
     (folder,) = tmp_path.glob("data-*")
     assert {path.name for path in folder.iterdir()} == {*publish.PUBLIC_TABLES, publish.MANIFEST_TABLE}
 
