@@ -1,13 +1,14 @@
 """The command line. Every command exits with 1 if it finds something that needs attention.
 
-``--home`` is the one folder that commands write to: ``landing/``, ``warehouse/``, ``baselines/`` and
-``streams/``. Commands read the raw tables in ``--data`` together with whatever has landed since.
+``--home`` is the one folder that commands write to: ``landing/``, ``warehouse/``, ``copies/``,
+``baselines/`` and ``streams/``. Commands read the raw tables in ``--data`` together with whatever has
+landed since. With ``--snapshot`` in place of both, ``show`` and ``sql`` read a published snapshot.
 """
 
 import argparse
 import logging
 from collections.abc import Sequence
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from playtide.domain import FAILED
 from playtide.ingest import critics, details, monthly_pages, player_counts, prices, reviews
 from playtide.ingest.backfill import ingest_backfill
 from playtide.ingest.source_ids import ingest_source_ids
-from playtide.jobs import build, isolation, publish
+from playtide.jobs import build, copies, isolation, publish
 from playtide.jobs.history import RunHistory
 from playtide.jobs.incremental import ActivityStore, BatchOrderError
 from playtide.jobs.landed import with_history, with_landed
@@ -26,11 +27,12 @@ from playtide.plans.lineage import PLANS, STAR_SCHEMA
 from playtide.plans.warehouse import UnknownTableError, Warehouse
 from playtide.quality.fingerprints import fingerprint_diff, fingerprints
 from playtide.session import create_session
-from playtide.sources.landing import LandingZone
+from playtide.sources.files import BrokenFilesError
+from playtide.sources.landing import RAW_FEEDS, LandingZone
 from playtide.sources.raw import uploads_and_gaps
 from playtide.sources.schemas import RAW_SCHEMAS
 from playtide.sources.tables import StoredTable
-from playtide.sources.tree import read_dated_tree
+from playtide.sources.tree import DatedTree
 from playtide.staging.games import InactiveGameError, active_games
 from playtide.staging.readings import backfill_counts, hourly_counts
 from playtide.streaming import folds
@@ -50,12 +52,16 @@ STREAMS = {
     "monitor": folds.stream_ingestion_monitor,
 }
 READING_FEEDS = {"hourly_readings": hourly_counts, "backfill_readings": backfill_counts}
+CELL_WIDTH = 60
 
 # Their message says it all, so they are reported without a traceback.
 EXPECTED_ERRORS = (
     AnalysisException,
     BatchOrderError,
+    BrokenFilesError,
     build.BuildError,
+    copies.ShrunkenHistoryError,
+    folds.DroppedRowsError,
     FileNotFoundError,
     InactiveGameError,
     UnknownTableError,
@@ -67,10 +73,14 @@ class Commands:
 
     def __init__(self, spark: SparkSession, args: argparse.Namespace):
         self.spark, self.args = spark, args
-        tables = uploads_and_gaps(spark, args.data) | (read_dated_tree(spark, args.tree) if args.tree else {})
+        if args.snapshot:
+            return
+        self.tree = args.tree and DatedTree(spark, args.tree, set_aside=args.set_aside)
+        tables = uploads_and_gaps(spark, args.data) | (self.tree.tables() if self.tree else {})
         self.raw = Warehouse(spark, args.data, as_of=args.as_of, tables=tables)
         self.zone = LandingZone(spark, f"{args.home}/landing")
         self.store = f"{args.home}/warehouse"
+        self.current_copies = copies.CurrentCopies(spark, f"{args.home}/copies")
 
     def refresh(self) -> bool:
         """Collect from the daily sources, then rebuild the warehouse if all of that succeeded."""
@@ -96,8 +106,8 @@ class Commands:
 
     def backfill(self) -> bool:
         """Load the five-minute history of the games that have none yet."""
-        history, now = self.args.history_dir, datetime.now(UTC)
-        return self._summarise(ingest_backfill(history, self._games(), self.zone, now))
+        outcomes = ingest_backfill(self.args.history_dir, self._games(), self.zone, datetime.now(UTC))
+        return self._summarise(outcomes) and outcomes.where("unreadable_counts > 0").isEmpty()
 
     def lists(self) -> bool:
         """Store the hand-kept lists as typed tables and show the entries that break a rule."""
@@ -105,16 +115,47 @@ class Commands:
         return self._show(overrides.where("problem IS NOT NULL")).isEmpty()
 
     def build(self) -> bool:
-        """Rebuild and test the warehouse, or only what depends on the --changed sources or tables."""
-        tests = build.FULL_SUITE if self.args.all_tests else build.QUICK_TESTS
-        landed = with_landed(self.raw, self.zone)
-        if self.args.changed:
-            result = build.rebuild_downstream(landed, self.store, self.args.changed, tests)
+        """Rebuild and test the warehouse, or only the part that --changed or --needed-by selects."""
+        args, sources = self.args, with_landed(self.raw, self.zone)
+        tests = build.FULL_SUITE if args.all_tests else build.QUICK_TESTS
+        if args.from_copies:
+            sources = self.current_copies.staged_in(sources)
+        if self.tree:
+            build.check_landed_files(self.tree, self.store)
+        if tables := args.changed or args.needed_by:
+            direction = "downstream" if args.changed else "upstream"
+            result = build.rebuild(sources, self.store, tables, direction, tests)
         else:
-            result = build.build_warehouse(landed, self.store, tests)
+            result = build.build_warehouse(sources, self.store, tests)
         self._show(result.sizes)
-        self._show(result.tests.where("status != 'pass'"))
-        result.raise_on_failed_tests()
+        return self._tested(result)
+
+    def test(self) -> bool:
+        """Run the stored data tests again, without rebuilding anything."""
+        tests = build.FULL_SUITE if self.args.all_tests else build.NO_FURTHER_TESTS
+        sources = with_landed(self.raw, self.zone)
+        return self._tested(build.retest(sources, self.store, tests, self.args.forget))
+
+    def validate(self) -> bool:
+        """Check every JSON file of --tree and show the broken ones, or write them with --output."""
+        broken = self.tree.report().where("status != 'ok'").select("file_path", "status", "error_message")
+        return self._deliver(broken.orderBy("file_path"), width=0) and broken.isEmpty()
+
+    def copies(self) -> bool:
+        """Bring the current copy of each refetched source up to date; a shrunken price history fails."""
+        since, batch = self.args.since, with_landed(self.raw, self.zone)
+        if since:
+            first = since.astimezone(UTC).date()
+            days = [first + timedelta(number) for number in range((self.raw.today - first).days + 1)]
+            recent = with_landed(self.raw, self.zone, days=days)
+            batch = {
+                name: recent[name].where(F.col(RAW_FEEDS[name].dated_by) >= since)
+                for name in copies.REFETCHED_SOURCES
+            }
+        self.current_copies.update(batch)
+        report = self.current_copies.report()
+        self._show(report.orderBy(F.desc("has_shrunk"), F.desc("fetched_at")))
+        copies.raise_on_shrunken_histories(report)
         return True
 
     def merge(self) -> bool:
@@ -128,8 +169,11 @@ class Commands:
     def stream(self) -> bool:
         """Fold the files that have arrived in a folder into a stored table."""
         name, source = self.args.name, folds.Arrivals(self.args.folder, self.args.format)
-        self._show(STREAMS[name](self.spark, source, f"{self.args.home}/streams/{name}"))
-        return True
+        target = f"{self.args.home}/streams/{name}"
+        late = folds.late_readings(self.spark, target)
+        late_before = late.manifest()
+        self._show(STREAMS[name](self.spark, source, target))
+        return late.manifest() == late_before or self._show(late.read()).isEmpty()
 
     def publish(self) -> bool:
         """Export the public snapshot."""
@@ -168,7 +212,14 @@ class Commands:
         """Run SQL over the tables and reports, or write its result with --output."""
         return self._deliver(self._current().sql(self.args.statement, **dict(self.args.param)))
 
+    def _tested(self, result: "build.Build") -> bool:
+        self._show(result.tests.where("status != 'pass' OR is_stale"))
+        result.raise_on_failed_tests()
+        return result.is_publishable()
+
     def _current(self) -> Warehouse:
+        if self.args.snapshot:
+            return publish.open_snapshot(self.spark, self.args.snapshot)
         landed = with_history(with_landed(self.raw, self.zone), RunHistory(self.spark, self.store))
         return build.with_built_tables(landed, self.store, self.args.year)
 
@@ -188,24 +239,26 @@ class Commands:
         counts = self._show(outcomes.groupBy("status").count())
         return counts.where(F.col("status").isin(*FAILED)).isEmpty()
 
-    def _deliver(self, result: DataFrame) -> bool:
+    def _deliver(self, result: DataFrame, width: int = CELL_WIDTH) -> bool:
         if self.args.output:
             result.write.parquet(self.args.output)
         else:
-            self._show(result)
+            self._show(result, width)
         return True
 
-    def _show(self, result: DataFrame) -> DataFrame:
-        result.show(self.args.rows, truncate=60)
+    def _show(self, result: DataFrame, width: int = CELL_WIDTH) -> DataFrame:
+        result.show(self.args.rows, truncate=width)
         return result
 
 
 def argument_parser() -> argparse.ArgumentParser:
     """The grammar of the command line."""
     parser = argparse.ArgumentParser(prog="playtide", description=__doc__)
-    parser.add_argument("--data", required=True, help="folder of the raw tables")
+    parser.add_argument("--data", help="folder of the raw tables")
     parser.add_argument("--tree", help="dated folders of files, read in place of those raw tables")
-    parser.add_argument("--home", required=True, help="folder that the jobs write to")
+    parser.add_argument("--set-aside", action="store_true", help="leave out the tree's broken JSON files")
+    parser.add_argument("--home", help="folder that the jobs write to")
+    parser.add_argument("--snapshot", help="a published snapshot, for show and sql to read alone")
     parser.add_argument("--as-of", type=_instant, default=datetime.now(UTC), help="default: now")
     parser.add_argument("--year", type=int, action="append", default=[], help="of the dated built facts")
     parser.add_argument("--master", help="Spark master, unless spark-submit has set one")
@@ -227,9 +280,15 @@ def argument_parser() -> argparse.ArgumentParser:
     command("lists")
     command("isolate").add_argument("game", type=int, help="id of the new game")
 
-    builder = command("build")
-    builder.add_argument("--all-tests", action="store_true", help="test every layer; errors block publishing")
-    builder.add_argument("--changed", nargs="+", metavar="TABLE", help="default: rebuild everything")
+    builder, tester = command("build"), command("test")
+    for testing in (builder, tester):
+        testing.add_argument("--all-tests", action="store_true", help="every layer; errors block publishing")
+    part = builder.add_mutually_exclusive_group()
+    part.add_argument("--changed", nargs="+", metavar="TABLE", help="only these and what depends on them")
+    part.add_argument("--needed-by", nargs="+", metavar="TABLE", help="only these and what they depend on")
+    builder.add_argument("--from-copies", action="store_true", help="stage from the current copies")
+    tester.add_argument("--forget", nargs="+", default=[], metavar="RULE", help="stored rules to drop")
+    command("copies").add_argument("--since", type=_instant, help="read only fetches from this instant on")
 
     publisher = command("publish")
     publisher.add_argument("folder", help="where the snapshots go")
@@ -259,14 +318,21 @@ def argument_parser() -> argparse.ArgumentParser:
     show.add_argument("table", choices=tables, metavar="TABLE", help="%(choices)s")
     sql.add_argument("statement", help="SQL with :name parameters")
     sql.add_argument("--param", type=_pair, nargs="+", default=[], metavar="NAME=VALUE")
-    for reader in (show, sql):
+    for reader in (show, sql, command("validate")):
         reader.add_argument("--output", help="new folder to write the result to, as Parquet")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit code."""
-    args = argument_parser().parse_args(argv)
+    parser = argument_parser()
+    args = parser.parse_args(argv)
+    if args.snapshot and args.command not in ("show", "sql"):
+        parser.error("a snapshot can only be read, with show or sql")
+    if not (args.snapshot or (args.data and args.home)):
+        parser.error("--data and --home are required")
+    if args.command == "validate" and not args.tree:
+        parser.error("validate needs --tree")
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     try:
         commands = Commands(create_session(args.master), args)

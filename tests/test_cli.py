@@ -5,6 +5,7 @@ import re
 import pytest
 
 from playtide.cli import main
+from playtide.jobs.copies import CurrentCopies
 
 
 @pytest.fixture
@@ -39,10 +40,22 @@ def test_a_build_keeps_its_tables_and_findings_although_a_data_test_failed(run,
     assert "game_name_filled" in capsys.readouterr().out
     run("build", "--changed", "critic_fetches")
     assert capsys.readouterr().out.count("rebuilt") == 1
+    run("build", "--needed-by", "fact_reviews")
+    assert capsys.readouterr().out.count("rebuilt") == 2
+    assert run("test", "--forget", "price_filled") == 1
+    assert "price_filled" not in capsys.readouterr().out
     assert run("--year", "2019", "sql", "SELECT min(price_date), max(price_date) FROM fact_price_daily") == 0
     assert re.search("2019-01-01.*2019-12-31", capsys.readouterr().out)
 
 
+def test_the_copies_follow_what_landed_since_a_day(spark, run, tmp_path):
+    run("collect", "details")
+    run("copies", "--since", "2026-10-04")
+    report = CurrentCopies(spark, f"{tmp_path}/copies").report()
+    assert report.where("fetched_at < '2026-10-04'").isEmpty()
+    assert not report.where("source_file LIKE 'app_details/%/%.%/%'").isEmpty()
+
+
 def test_batches_are_merged_in_order(run, tiny_data, caplog):
     batch = ("hourly_readings", f"{tiny_data}/hourly_readings.parquet")
     assert run("merge", "1", *batch) == 0
