@@ -177,7 +177,7 @@ def test_a_merge_replaces_whole_rows_and_old_batches_are_compacted(spark, tmp_pa
 def test_a_read_shuffles_only_what_later_batches_contest(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["game", "hour"], ["v DESC"], arrives_by="hour")
     table.merge(spark.range(500_000).selectExpr("id % 1000 AS game", "id div 1000 AS hour", "5L AS v"))
-    table.merge(spark.range(990, 1010).selectExpr("id AS game", "7L AS hour", "id % 2 * 10 AS v"))
+    table.merge(spark.range(990, 1010, 1, 1).selectExpr("id AS game", "7L AS hour", "id % 2 * 10 AS v"))
     # The batch, the values that it is known by, and the stored rows that have those.
     by_key, by_hour, everything = ("10m", 20 + 20 + 10), ("64", 20 + 1 + 1000), ("-1", 20 + 500_000)
     for limit, expected in (by_key, by_hour, everything):
