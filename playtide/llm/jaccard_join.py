@@ -3,25 +3,26 @@
 The join is exact. PartEnum signatures find every pair that may be linked, and counting common
 shingles decides. What keeps it from listing the pairs of a large family of copies:
 
-1. Equal sets go on as one, and a set goes on only if enough of its shingles occur elsewhere. Their
-   number also gives its ``reach``, the size of the largest set that it could link to.
+1. Equal sets go on as one, and a set goes on only if enough of its shingles occur elsewhere.
 2. Each set is checked against one central set that shares its signatures. Those that link to the
    same centre are connected already and never meet each other.
-3. The sets around a centre form cells of a bounded size. Signatures are joined between cells, each
-   set probing with its rarest ones. Two cells meet only if they are within each other's reach, which
-   keeps the fillings of one template apart, and they return a link per set at most.
+3. A set goes on only if enough of its shingles occur beyond those that it is connected with, which
+   rules out pages that share no more than a template. One that did not link stays at its centre
+   only if its rarest signatures make it a candidate of a good part of the others there.
+4. The sets around a centre form cells of a bounded size. Signatures are joined between cells, each
+   set probing with its rarest ones. Two cells meet only if they are within each other's ``reach``,
+   the largest size that their shared shingles could link to, and return a link per set at most.
 """
 
 from collections.abc import Callable, Iterator, Sequence
 from fractions import Fraction
-from typing import NamedTuple
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtide.llm import arrays, shared_keys
@@ -29,7 +30,15 @@ from playtide.llm.components import connected_components, spanning_links
 from playtide.llm.corpus import identified, text_bytes, texts_of
 from playtide.llm.execution import checkpoint, join_summary, map_batches, map_texts
 from playtide.llm.partenum import PARTS, PartEnum, Signatures
-from playtide.llm.words import BYTES_PER_WORD, Words
+from playtide.llm.shingles import (
+    FlatSets,
+    common_counts,
+    exact_threshold,
+    first_copies,
+    is_similar,
+    shingle_sets,
+)
+from playtide.llm.words import BYTES_PER_WORD
 
 CELL_SHINGLES = 1 << 17
 
@@ -37,14 +46,9 @@ CELL_SHINGLES = 1 << 17
 _LEAST_WEIGHT = 128
 _SIGNED_AT_ONCE = 1 << 17
 _VOTES = 24
-_MATRIX_VALUES = 1 << 22
 
-
-class FlatSets(NamedTuple):
-    """The elements of some sets, one set after another, and the sizes of the sets."""
-
-    elements: np.ndarray
-    sizes: np.ndarray
+# Sets are compared cell by cell only where that takes at most so many times their candidate pairs.
+_CELL_WASTE = 64
 
 
 def jaccard_groups(
@@ -61,7 +65,10 @@ def jaccard_groups(
     whole. Missing and repeated ids follow ``corpus.identified``. Other columns are ignored, and no
     rows give no rows.
     """
-    scheme, documents, members, cells = _in_cells(docs, threshold, shingle_words, cell_shingles)
+    scheme = PartEnum(exact_threshold(threshold))
+    documents, sets, members = _centred_sets(docs, scheme, shingle_words)
+    contested = _reaching_out(sets, members, F.expr("IF(is_linked, centre, doc_id)"), scheme.threshold)
+    cells = _cells(sets, contested, scheme, cell_shingles)
     families = _meeting_families(cells, scheme, within=cells.where("NOT is_linked"))
     further = _links_between(families, cells, scheme.threshold)
     to_centres = members.where("is_linked").selectExpr("doc_id AS node", "centre AS other")
@@ -80,7 +87,10 @@ def jaccard_pairs(
     The membership is ``doc_id``, ``n_shingles`` and ``first_copy`` of every document. A family of n
     near copies has up to n² pairs, so prefer the groups where they are enough.
     """
-    scheme, documents, _, cells = _in_cells(docs, threshold, shingle_words, cell_shingles)
+    scheme = PartEnum(exact_threshold(threshold))
+    documents, sets, members = _centred_sets(docs, scheme, shingle_words)
+    contested = _reaching_out(sets, members, F.col("doc_id"), scheme.threshold)
+    cells = _cells(sets, contested, scheme, cell_shingles)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         for batch in batches:
@@ -90,30 +100,14 @@ def jaccard_pairs(
     return map_batches(meetings, compare, "doc_id long, other_id long, similarity double"), documents
 
 
-def _in_cells(
-    docs: DataFrame, threshold: float, shingle_words: int, cell_shingles: int
-) -> tuple[PartEnum, DataFrame, DataFrame, DataFrame]:
-    if not 0 < threshold <= 1:
-        raise ValueError("threshold must be above 0 and at most 1")
-    texts, scheme = texts_of(identified(docs)), PartEnum(Fraction(threshold).limit_denominator(10**6))
+def _centred_sets(
+    docs: DataFrame, scheme: PartEnum, shingle_words: int
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each document's first copy, the sets that may be linked, and their centres."""
+    texts = texts_of(identified(docs))
     documents = checkpoint(_equal_sets(texts, shingle_words))
     sets = checkpoint(_linkable_sets(texts, documents, shingle_words, scheme.threshold))
-    members = checkpoint(_around_centres(sets, scheme))
-    return scheme, documents, members, checkpoint(_cells(sets, members, cell_shingles))
-
-
-def _shingle_sets(texts: pa.Array, shingle_words: int) -> FlatSets:
-    """The distinct shingles of each text, in order."""
-    words = Words(texts, fold_case=True)
-    # Zeros between the texts keep the one shingle of a short text from reaching into the next.
-    places = np.arange(len(words.text)) + words.text * shingle_words
-    spaced = np.zeros(len(places) + len(texts) * shingle_words, np.uint64)
-    spaced[places] = words.hashes
-    opens = (words.remaining >= shingle_words) | (words.position == 0)
-    shingles, text = arrays.window_hashes(spaced, shingle_words)[places[opens]], words.text[opens]
-    arrays.sort_within_runs(shingles, text)
-    distinct = arrays.run_heads(text, shingles)
-    return FlatSets(shingles[distinct], np.bincount(text[distinct], minlength=len(texts)))
+    return documents, sets, checkpoint(_around_centres(sets, scheme))
 
 
 def _flat_sets(sets: pa.Array) -> FlatSets:
@@ -121,49 +115,58 @@ def _flat_sets(sets: pa.Array) -> FlatSets:
     return FlatSets(pc.list_flatten(sets).to_numpy().view(np.uint64), sizes)
 
 
-def _is_similar(common, left_size, right_size, threshold: Fraction):
-    """The test for a link in whole numbers, for Spark columns and NumPy arrays alike."""
-    return common * threshold.denominator >= (left_size + right_size - common) * threshold.numerator
-
-
 def _equal_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``first_copy``, the smallest id with the same shingles."""
 
     def fingerprint(rows: pa.RecordBatch) -> Sequence:
-        shingles, sizes = _shingle_sets(rows["text"], shingle_words)
-        each_set = np.split(shingles, arrays.offsets_of(sizes)[1:-1])
-        return rows["doc_id"], sizes, [xxhash.xxh3_128_digest(one) for one in each_set]
-
-    measured = checkpoint(map_texts(texts, fingerprint, "doc_id long, n_shingles long, content binary"))
-    firsts = measured.where("n_shingles > 0").groupBy("content").agg(F.min("doc_id").alias("first"))
-    return join_summary(measured, firsts, "content", "left").select(
-        "doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("first_copy")
-    )
+        sets = shingle_sets(rows["text"], shingle_words)
+        return rows["doc_id"], sets.sizes, sets.fingerprints()
+
+    measured = map_texts(texts, fingerprint, "doc_id long, n_shingles long, content binary")
+    return first_copies(checkpoint(measured))
 
 
 def _linkable_sets(
     texts: DataFrame, documents: DataFrame, shingle_words: int, threshold: Fraction
 ) -> DataFrame:
-    """``doc_id``, ``shingles`` and ``reach`` of each first copy that shares enough to be linked."""
+    """``doc_id`` and ``shingles`` of each first copy that shares enough to be linked."""
 
     def places(rows: pa.RecordBatch) -> dict[str, np.ndarray]:
-        shingles, sizes = _shingle_sets(rows["text"], shingle_words)
+        shingles, sizes = shingle_sets(rows["text"], shingle_words)
         return {"hash": shingles, "doc_id": np.repeat(rows["doc_id"].to_numpy(), sizes)}
 
     def listed(rows: pa.RecordBatch) -> Sequence:
-        shingles, sizes = _shingle_sets(rows["text"], shingle_words)
-        return rows["doc_id"], arrays.list_array(shingles.view(np.int64), sizes), rows["reach"]
-
-    linkable = (
-        shared_keys.matching_places(texts, places, text_bytes(texts) / BYTES_PER_WORD)
-        .select("doc_id", F.size("tags").cast("long").alias("n_shared"))
-        .join(documents.where("doc_id = first_copy"), "doc_id")
-        .where(_is_similar(F.col("n_shared"), F.col("n_shingles"), F.col("n_shared"), threshold))
+        shingles, sizes = shingle_sets(rows["text"], shingle_words)
+        return rows["doc_id"], arrays.list_array(shingles.view(np.int64), sizes)
+
+    firsts = documents.where("doc_id = first_copy").selectExpr("doc_id", "n_shingles AS size")
+    matches = shared_keys.matching_places(texts, places, text_bytes(texts) / BYTES_PER_WORD)
+    chosen = texts.join(_sharing_enough(firsts, matches, threshold), "doc_id", "left_semi")
+    return map_texts(chosen, listed, "doc_id long, shingles array<long>")
+
+
+def _reaching_out(sets: DataFrame, members: DataFrame, circle: Column, threshold: Fraction) -> DataFrame:
+    """The ``members`` that share enough with sets outside their own ``circle``, with their ``reach``."""
+
+    def places(rows: pa.RecordBatch) -> dict[str, np.ndarray]:
+        shingles, sizes = _flat_sets(rows["shingles"])
+        doc_ids, tags = (np.repeat(rows[name].to_numpy(), sizes) for name in ("doc_id", "circle"))
+        return {"hash": shingles, "doc_id": doc_ids, "tag": tags}
+
+    tagged = members.select("doc_id", "size", circle.alias("circle")).join(sets, "doc_id")
+    n_places = members.agg(F.sum("size")).first()[0] or 0
+    matches = shared_keys.matching_places(tagged, places, n_places, shared_keys.across_tags, slices=_slices)
+    return _sharing_enough(members, matches, threshold)
+
+
+def _sharing_enough(sets: DataFrame, matches: DataFrame, threshold: Fraction) -> DataFrame:
+    """The rows of ``sets`` with enough ``matches`` for their ``size``, and their ``reach``."""
+    n_shared, (shared, whole) = F.col("n_shared"), threshold.as_integer_ratio()
+    return checkpoint(
+        sets.join(matches.selectExpr("doc_id", "bigint(size(tags)) AS n_shared"), "doc_id")
+        .where(is_similar(n_shared, F.col("size"), n_shared, threshold))
+        .selectExpr(*sets.columns, f"n_shared * {shared + whole} div {shared} - size AS reach")
     )
-    shared, whole = threshold.as_integer_ratio()
-    reach = f"n_shared * {shared + whole} div {shared} - n_shingles AS reach"
-    chosen = texts.join(checkpoint(linkable.selectExpr("doc_id", reach)), "doc_id")
-    return map_texts(chosen, listed, "doc_id long, shingles array<long>, reach long")
 
 
 def _around_centres(sets: DataFrame, scheme: PartEnum) -> DataFrame:
@@ -195,12 +198,12 @@ def _around_centres(sets: DataFrame, scheme: PartEnum) -> DataFrame:
     )
     own, central = (F.size(name).cast("long") for name in ("shingles", "central"))
     common = F.size(F.array_intersect("shingles", "central")).cast("long")
-    is_linked = F.expr("doc_id = centre") | _is_similar(common, own, central, scheme.threshold)
+    is_linked = F.expr("doc_id = centre") | is_similar(common, own, central, scheme.threshold)
     return (
         sets.join(centres, "doc_id", "left")
         .withColumn("centre", F.coalesce("centre", "doc_id"))
         .join(sets.selectExpr("doc_id AS centre", "shingles AS central"), "centre")
-        .select("doc_id", own.alias("size"), "reach", "centre", is_linked.alias("is_linked"))
+        .select("doc_id", own.alias("size"), "centre", is_linked.alias("is_linked"))
     )
 
 
@@ -209,7 +212,7 @@ def _held_more_than_once(rows: DataFrame) -> DataFrame:
     return join_summary(rows, rows.groupBy("signature").count().where("count > 1"), "signature")
 
 
-def _cells(sets: DataFrame, members: DataFrame, cell_shingles: int) -> DataFrame:
+def _cells(sets: DataFrame, members: DataFrame, scheme: PartEnum, cell_shingles: int) -> DataFrame:
     """One row per ``cell``, with its ``sets`` and their ``size`` in all.
 
     Around a centre there is one ``family`` of cells for the sets that link to it, one for those that
@@ -218,6 +221,7 @@ def _cells(sets: DataFrame, members: DataFrame, cell_shingles: int) -> DataFrame
     around = members.groupBy("centre").agg(F.min("size").alias("nearest"))
     reaches = F.expr("is_linked OR reach >= nearest")
     members = checkpoint(join_summary(members, around, "centre").withColumn("reaches", reaches))
+    members = _with_strays_apart(sets, members, scheme)
     kind, weight = ["centre", "is_linked", "reaches"], F.sum(F.greatest("size", F.lit(_LEAST_WEIGHT)))
     families = members.groupBy(*kind).agg(
         F.min("doc_id").alias("family"),
@@ -226,7 +230,7 @@ def _cells(sets: DataFrame, members: DataFrame, cell_shingles: int) -> DataFrame
         F.ceil(weight / cell_shingles).alias("parts"),
     )
     part = F.pmod(F.xxhash64("doc_id"), F.col("parts")).alias("part")
-    return (
+    return checkpoint(
         join_summary(members, families, kind)
         .join(sets.select("doc_id", "shingles"), "doc_id")
         .groupBy("family", "is_linked", "smallest", "widest", part)
@@ -238,33 +242,66 @@ def _cells(sets: DataFrame, members: DataFrame, cell_shingles: int) -> DataFrame
     )
 
 
-def _meeting_families(cells: DataFrame, scheme: PartEnum, within: DataFrame) -> DataFrame:
-    """Each ``family`` and ``other_family`` that may be linked; those of ``within`` meet themselves too."""
+def _with_strays_apart(sets: DataFrame, members: DataFrame, scheme: PartEnum) -> DataFrame:
+    """Make each unlinked set its own centre that has far fewer candidates than its family has members.
 
-    def signed_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for rows in _slices(batches, lambda batch: batch["size"]):
-            elements, sizes = _flat_sets(pc.struct_field(pc.list_flatten(rows["sets"]), "shingles"))
-            signed = scheme.sign(elements, sizes)
-            yield rows, signed, sizes, pc.list_parent_indices(rows["sets"]).to_numpy()[signed.owner]
+    It then meets other sets through its signatures alone, whereas an unlinked family meets itself.
+    """
+    strays = members.where("reaches AND NOT is_linked")
+    crowds = strays.groupBy("centre").agg(F.count("*").alias("crowd")).where(F.col("crowd") > _CELL_WASTE)
+    if crowds.isEmpty():
+        return members
+    strays = checkpoint(join_summary(strays, crowds, "centre").join(sets, "doc_id"))
+    alone = strays.selectExpr("doc_id cell", "doc_id family", "size", "array(struct(doc_id, shingles)) sets")
+    probes = _probes(alone, _shared_signatures(alone, scheme), scheme)
+    candidates = probes.groupBy(F.col("family").alias("doc_id")).agg(F.max("holders").alias("holders"))
+    loose = strays.join(candidates, "doc_id", "left").where(f"nvl(holders, 0) * {_CELL_WASTE} < crowd")
+    marked = members.join(loose.selectExpr("doc_id", "doc_id AS own"), "doc_id", "left")
+    moved = {"centre": F.coalesce("own", "centre"), "is_linked": F.expr("is_linked OR own IS NOT NULL")}
+    return checkpoint(marked.withColumns(moved))
+
+
+def _signed_cells(batches: Iterator[pa.RecordBatch], scheme: PartEnum) -> Iterator[tuple]:
+    """Per slice of cells: its rows, its sets' signatures and sizes, and the row of each signature."""
+    for rows in _slices(batches):
+        elements, sizes = _flat_sets(pc.struct_field(pc.list_flatten(rows["sets"]), "shingles"))
+        signed = scheme.sign(elements, sizes)
+        yield rows, signed, sizes, pc.list_parent_indices(rows["sets"]).to_numpy()[signed.owner]
+
+
+def _shared_signatures(cells: DataFrame, scheme: PartEnum) -> DataFrame:
+    """``cell``, ``family`` and ``signature``, with the ``count`` of its cells, where that is above 1."""
 
     def all_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-        for rows, signed, _, row in signed_cells(batches):
+        for rows, signed, _, row in _signed_cells(batches, scheme):
             row, values = _distinct(signed, row, np.ones_like(signed.is_empty))
             yield rows["cell"].take(row), rows["family"].take(row), values
 
+    signatures = map_batches(cells, all_signatures, "cell long, family long, signature long")
+    return checkpoint(_held_more_than_once(signatures))
+
+
+def _probes(cells: DataFrame, index: DataFrame, scheme: PartEnum) -> DataFrame:
+    """Per ``family``, the rarest signatures that find all partners of its sets, with their ``holders``."""
+
     def rarest_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-        for rows, signed, sizes, row in signed_cells(batches):
+        for rows, signed, sizes, row in _signed_cells(batches, scheme):
             values, counts = (field.to_numpy() for field in pc.list_flatten(rows["shared"]).flatten())
             holders = pd.Series(counts, values)
-            holders = holders[~holders.index.duplicated()].reindex(signed.values.ravel(), fill_value=0)
-            costs = holders.to_numpy().reshape(-1, PARTS)
+            holders = holders[~holders.index.duplicated()]
+            costs = holders.reindex(signed.values.ravel(), fill_value=0).to_numpy().reshape(-1, PARTS)
             row, values = _distinct(signed, row, scheme.probes(signed, sizes, costs) & (costs > 0))
-            yield rows["family"].take(row), values
+            yield rows["family"].take(row), values, holders.reindex(values).to_numpy()
 
-    signatures = map_batches(cells, all_signatures, "cell long, family long, signature long")
-    index = checkpoint(_held_more_than_once(signatures))
     shared = index.groupBy("cell").agg(F.collect_list(F.struct("signature", "count")).alias("shared"))
-    probes = map_batches(cells.join(shared, "cell"), rarest_signatures, "family long, signature long")
+    schema = "family long, signature long, holders long"
+    return map_batches(cells.join(shared, "cell"), rarest_signatures, schema)
+
+
+def _meeting_families(cells: DataFrame, scheme: PartEnum, within: DataFrame) -> DataFrame:
+    """Each ``family`` and ``other_family`` that may be linked; those of ``within`` meet themselves too."""
+    index = _shared_signatures(cells, scheme)
+    probes = _probes(cells, index, scheme).drop("holders")
     between = (
         probes.distinct()
         .join(index.selectExpr("family AS holder", "signature").distinct(), "signature")
@@ -284,15 +321,19 @@ def _meeting_families(cells: DataFrame, scheme: PartEnum, within: DataFrame) ->
 def _meetings(families: DataFrame, cells: DataFrame) -> DataFrame:
     """For each two cells of meeting families, the sets of the ``smaller`` and of the ``larger``."""
     named = cells.selectExpr("family", "struct(size, cell) AS one")
-    meetings = (
+    meetings = checkpoint(
         families.join(named, "family")
         .join(named.toDF("other_family", "other"), "other_family")
         .where("family != other_family OR one <= other")
-        .selectExpr("least(one, other).cell AS cell", "greatest(one, other).cell AS larger")
+        .selectExpr("inline(array(least(one, other))) AS (weight, cell)", "greatest(one, other).cell AS host")
     )
-    # The larger cell is joined last, so that it is not shuffled once for each cell that it meets.
-    with_smaller = checkpoint(meetings).join(cells, "cell").selectExpr("larger AS cell", "sets AS smaller")
-    return with_smaller.join(cells, "cell").selectExpr("smaller", "sets AS larger")
+    # A larger cell is copied once for each cell's worth of smaller ones, not once for each of them.
+    loads = meetings.groupBy("host").agg(F.ceil(F.sum("weight") / CELL_SHINGLES).alias("copies"))
+    visitors = join_summary(meetings, loads, "host").join(cells, "cell")
+    hosts = loads.join(cells, F.col("host") == F.col("cell"))
+    smaller = visitors.selectExpr("host", "pmod(xxhash64(cell), copies) AS copy", "sets AS smaller")
+    larger = hosts.selectExpr("host", "explode(sequence(0, copies - 1)) AS copy", "sets AS larger")
+    return smaller.join(larger, ["host", "copy"]).select("smaller", "larger")
 
 
 def _links_between(families: DataFrame, cells: DataFrame, threshold: Fraction) -> DataFrame:
@@ -310,35 +351,15 @@ def _links(meetings: pa.RecordBatch, threshold: Fraction) -> Iterator[tuple[np.n
     for cells in zip(meetings["smaller"], meetings["larger"], strict=True):
         left_ids, right_ids = (cell.values.field("doc_id").to_numpy() for cell in cells)
         left, right = (_flat_sets(cell.values.field("shingles")) for cell in cells)
-        common = _common_counts(left, right)
-        is_link = _is_similar(common, left.sizes[:, None], right.sizes, threshold)
+        common = common_counts(left, right)
+        is_link = is_similar(common, left.sizes[:, None], right.sizes, threshold)
         one, other = np.nonzero(np.triu(is_link, 1) if left_ids[0] == right_ids[0] else is_link)
         ends, common = (left_ids[one], right_ids[other]), common[one, other]
         yield np.minimum(*ends), np.maximum(*ends), common / (left.sizes[one] + right.sizes[other] - common)
 
 
-def _common_counts(left: FlatSets, right: FlatSets) -> np.ndarray:
-    """The size of each intersection, as a product of which set holds which shingle of both sides."""
-    both = np.intersect1d(left.elements, right.elements)
-    common = np.zeros((len(left.sizes), len(right.sizes)), np.int64)
-    step = _MATRIX_VALUES // max(common.shape)
-    for begin in range(0, len(both), step):
-        shingles = both[begin : begin + step]
-        common += (_holds(left, shingles) @ _holds(right, shingles).T).astype(np.int64)
-    return common
-
-
-def _holds(sets: FlatSets, shingles: np.ndarray) -> np.ndarray:
-    elements, sizes = sets
-    column = np.searchsorted(shingles, elements)
-    is_listed = shingles.take(column, mode="clip") == elements
-    matrix = np.zeros((len(sizes), len(shingles)), np.float32)
-    matrix[arrays.owners(sizes)[is_listed], column[is_listed]] = 1
-    return matrix
-
-
 def _slices(
-    batches: Iterator[pa.RecordBatch], shingles_in: Callable[[pa.RecordBatch], pa.Array]
+    batches: Iterator[pa.RecordBatch], shingles_in: Callable[[pa.RecordBatch], pa.Array] = itemgetter("size")
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in arrays.slices_by_weight(shingles_in(batch).to_numpy(), _SIGNED_AT_ONCE):

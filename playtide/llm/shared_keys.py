@@ -78,19 +78,21 @@ def matching_places(
     expected_places: float,
     rule: MatchRule = every_repeat,
     layout: np.dtype = ROUGH,
+    slices: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]] = text_slices,
 ) -> DataFrame:
     """The places that ``rule`` matches: per ``doc_id`` with any, their ``tags`` and ``keys``.
 
     ``places_of`` turns a slice of ``texts`` into arrays: the 64-bit ``hash`` and the ``doc_id`` of
     each place, and optionally a ``tag`` that says where it is, a ``rank`` for the rule, and the
     ``check`` hash of the ``EXACT`` layout. ``expected_places`` only sets the number of shards.
+    Rows without a ``text`` need ``slices`` of their own.
     """
     partitions = shuffle_partitions(texts)
     shards = partitions * max(1, math.ceil(expected_places / PLACES_PER_CHUNK / partitions))
     widths = _range_widths(shards)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-        made = (_places(places_of(rows), layout, shards) for rows in text_slices(batches))
+        made = (_places(places_of(rows), layout, shards) for rows in slices(batches))
         for chunk in _chunks(made):
             yield _packed(_settled(chunk, rule), shards, widths[0])
 

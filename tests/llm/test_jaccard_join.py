@@ -4,6 +4,7 @@ import random
 from fractions import Fraction
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -12,7 +13,7 @@ from playtide.llm.components import connected_components, spanning_links
 from playtide.llm.jaccard_join import jaccard_groups, jaccard_pairs
 from playtide.llm.partenum import PartEnum
 from tests.llm import brute_force
-from tests.llm.corpora import by_id, edited, frame, prose
+from tests.llm.corpora import by_id, edited, frame, prose, templated_pages
 
 
 def groups(docs, **options):
@@ -77,6 +78,52 @@ def test_fillings_of_a_template_that_reach_no_other_are_never_compared(spark, mo
     assert all(found[n][1] == 0 for n in compared)
 
 
+@pytest.fixture
+def compared_pairs(monkeypatch):
+    """Receives, for each run, how many pairs of sets its cells compared."""
+    counts, meetings_of = [], jaccard_join._meetings
+
+    def counting(families, cells):
+        meetings = meetings_of(families, cells)
+        counts.append(meetings.selectExpr("coalesce(sum(size(smaller) * size(larger)), 0)").first()[0])
+        return meetings
+
+    monkeypatch.setattr(jaccard_join, "_meetings", counting)
+    return counts
+
+
+@pytest.mark.parametrize(("own", "change"), [(100, ""), (100, " seen{}"), (40, " seen{}")])
+def test_templated_pages_that_are_stored_twice_are_not_compared(spark, compared_pairs, own, change):
+    pages = templated_pages(1000, shared=100, own=own)
+    rows = list(enumerate(pages + [page + change.format(n) for n, page in enumerate(pages)]))
+    found = groups(frame(spark, rows))
+    assert [found[n][1] for n in range(2000)] == [*range(1000)] * 2
+    assert compared_pairs[0] < len(rows)
+
+
+def test_unlinked_pages_whose_every_part_recurs_meet_only_through_signatures(spark, compared_pairs):
+    def page(number, count):
+        paragraphs = (f"p{part % count}-{at}" for part in (number, number + 1) for at in range(50))
+        return " ".join([*(f"menu{at}" for at in range(60)), *paragraphs])
+
+    for count in (1000, 2000):
+        found = groups(frame(spark, [(n, page(n, count)) for n in range(count)]))
+        assert all(component == n for n, (_, component) in found.items())
+    assert compared_pairs[1] <= 2.5 * compared_pairs[0] < 20_000
+
+
+def test_strays_that_leave_their_centre_lose_no_link(spark, monkeypatch, compared_pairs):
+    chance = random.Random(3)
+    original = prose(chance, 120)
+    variants = [edited(chance, original, 4) for _ in range(60)]
+    halves = [(text.split(" ")[:60], text.split(" ")[60:]) for text in variants]
+    rows = [(n, " ".join(chance.choice(halves)[0] + chance.choice(halves)[1])) for n in range(300)]
+    for waste in (1, 1000):
+        monkeypatch.setattr(jaccard_join, "_CELL_WASTE", waste)
+        assert groups(frame(spark, rows)) == brute_force.jaccard_groups(rows)
+    assert compared_pairs[0] < compared_pairs[1]
+
+
 def test_the_query_matches_brute_force(spark, tiny_data, tiny_rows):
     found = by_id(queries.near_duplicate_groups(spark, tiny_data), "n_shingles", "component_id")
     assert found == brute_force.jaccard_groups(tiny_rows)
