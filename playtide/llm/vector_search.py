@@ -4,25 +4,25 @@ Each dimension is a term. The index holds blocks of rows, each with the largest
 of every term and a forward index of its rows' weights. For a query, the terms' best products add up
 to a bound on any score in the block. Blocks are scored in the order of their bounds, until those
 fall below the k-th best score so far.
+
+The index is shuffled once, when it is built. A search brings bounded groups of queries to it, and
+carries each query's k-th score from segment to segment.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtide.llm import arrays
-from playtide.llm.execution import (
-    arrow_schema,
-    checkpoint,
-    record_batch,
-    ship_library,
-    shuffle_partitions,
-)
+from playtide.llm.execution import arrow_schema, checkpoint, map_batches, record_batch, ship_library
+from playtide.operators.frames import empty_table, union_all
 
 INDEX_SCHEMA = (
     "segment long, vec_ids array<long>, maxima array<long>, minima array<long>, "
@@ -35,6 +35,9 @@ WEIGHTS_PER_TASK = 1 << 20
 QUERIES_AT_ONCE = 1024
 LONG = np.iinfo(np.int64)
 
+# The first pass of a search covers so many segments, and each later one multiplies the number covered.
+FIRST_SEGMENTS, PASS_GROWTH = 4, 8
+
 
 def quantize(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
     """``vec_id`` and ``weights``: ``floor(scale * x)`` of each component of ``embedding``.
@@ -92,38 +95,65 @@ def search(
 ) -> DataFrame:
     """The ``k`` highest inner products of each query: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
-    ``queries`` are vectors as ``quantize`` returns them. Each group of queries meets each segment
-    of the index in a task of its own, so neither side is ever broadcast or held whole.
+    ``queries`` are vectors as ``quantize`` returns them. Their weights are counted, and they are
+    broadcast in groups of about ``weights_per_task``. Each group passes over ever more segments, of
+    which a task returns only what beats the k-th score of the passes before. The hits of a query
+    therefore grow with the logarithm of the number of segments.
 
     Ties go to the smaller id, and a query with fewer than ``k`` candidates returns them all. A
     shorter vector counts as filled with zeros. Scores are exact, and saturate at the range of a
     long. No queries or an empty index give no rows.
     """
-    ship_library(index.sparkSession)
-    index, schema = checkpoint(index), arrow_schema(HIT_SCHEMA)
+    spark, index, queries = index.sparkSession, checkpoint(index), checkpoint(queries)
     segments = (index.agg(F.max("segment")).first()[0] or 0) + 1
     groups = _parts(queries, weights_per_task)
+    rank = F.expr("row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)")
 
-    def search_segment(blocks: pa.Table, asked: pa.Table) -> pa.Table:
-        if not (blocks.num_rows and asked.num_rows):
-            return schema.empty_table()
-        segment = Segment(blocks)
-        found = (
-            segment.top_k(batch["vec_id"].to_numpy(), batch["weights"], k, skip_own_id)
-            for batch in asked.to_batches(QUERIES_AT_ONCE)
-        )
-        return pa.Table.from_batches([record_batch(hits, schema) for hits in found])
+    def best_of(group: int) -> DataFrame:
+        members = queries.where(_part_of(groups) == group).selectExpr("vec_id AS query_id", "weights")
+        best, done = empty_table(spark, f"{HIT_SCHEMA}, rank int"), 0
+        while done < segments:
+            kth = members.join(best.where(F.col("rank") == k), "query_id", "left")
+            asked, upto = spark.sparkContext.broadcast(kth.toArrow()), done * PASS_GROWTH or FIRST_SEGMENTS
+            hits = _hits(index.where(F.col("segment").between(done, upto - 1)), asked, k, skip_own_id)
+            ranked = best.drop("rank").union(hits).withColumn("rank", rank)
+            best, done = checkpoint(ranked.where(F.col("rank") <= k)), upto
+            asked.unpersist()
+        return best
+
+    return union_all(map(best_of, range(groups))).select("query_id", "rank", "vec_id", "score")
+
+
+def _hits(blocks: DataFrame, asked: Broadcast[pa.Table], k: int, skip_own_id: bool) -> DataFrame:
+    """Per task and query, the best ``k`` rows that beat the ``score`` and ``vec_id`` that it came with."""
+
+    def search_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
+        queries = asked.value.sort_by("query_id")
+        ids, to_beat = queries["query_id"].to_numpy(), queries["score"].fill_null(LONG.min).to_numpy()
+        tied_with = queries["vec_id"].fill_null(LONG.max).to_numpy()
+        best, floors = np.empty((3, 0), np.int64), to_beat.copy()
+        for segment in _segments(batches):
+            found = [best]
+            for start in range(0, len(ids), QUERIES_AT_ONCE):
+                some = slice(start, start + QUERIES_AT_ONCE)
+                found.append(segment.top_k(ids[some], queries["weights"][some], k, skip_own_id, floors[some]))
+            best, last = _best_per_query(np.hstack(found), k)
+            floors[np.searchsorted(ids, last[0])] = last[2]
+        query = np.searchsorted(ids, best[0])
+        yield list(best[:, (best[2] > to_beat[query]) | (best[1] <= tied_with[query])].copy())
 
-    def by_task(df: DataFrame, segment: Column, group: Column):
-        keyed = df.withColumn("segment", segment).withColumn("query_group", group)
-        dealt = keyed.repartition(shuffle_partitions(df), "segment", "query_group")
-        return dealt.groupBy("segment", "query_group")
+    return map_batches(blocks, search_segments, HIT_SCHEMA)
 
-    blocks = by_task(index, F.col("segment"), _every_part(groups))
-    asked = by_task(queries.select("vec_id", "weights"), _every_part(segments), _part_of(groups))
-    rank = F.expr("row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)")
-    hits = blocks.cogroup(asked).applyInArrow(search_segment, HIT_SCHEMA)
-    return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator["Segment"]:
+    """Each run of blocks of one segment. Blocks stand alone, so a segment may come in parts."""
+    runs = (
+        batch.slice(start, length)
+        for batch in batches
+        for start, length in zip(*arrays.runs(batch["segment"].to_numpy()), strict=True)
+    )
+    for _, parts in groupby(runs, lambda run: run["segment"][0].as_py()):
+        yield Segment(pa.Table.from_batches(list(parts)))
 
 
 class Segment:
@@ -138,9 +168,14 @@ class Segment:
         self.blocks_scored = 0
 
     def top_k(
-        self, query_ids: np.ndarray, weights: pa.Array, k: int, skip_own_id: bool
+        self,
+        query_ids: np.ndarray,
+        weights: pa.Array,
+        k: int,
+        skip_own_id: bool,
+        floors: np.ndarray | int = LONG.min,
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Query id, row id and score of each query's best ``k`` rows.
+        """Query id, row id and score of each query's best ``k`` rows that reach its score in ``floors``.
 
         The queries walk down their own orders of blocks together, in waves that double in length,
         so that one matrix product serves all queries that have reached the same block.
@@ -149,7 +184,7 @@ class Segment:
         products = _exact_products(queries, self.extremes)
         bounds = products(np.hstack([queries.clip(min=0), queries.clip(max=0)]), self.extremes)
         order = np.argsort(bounds, axis=1)[:, ::-1]
-        best, kth, done = np.empty((3, 0), np.int64), np.full(len(queries), LONG.min), 0
+        best, kth, done = np.empty((3, 0), np.int64), np.full(len(queries), floors), 0
         while True:
             wave = order[:, done : done + min(done + 1, 64)]
             asking, place = np.nonzero(np.take_along_axis(bounds, wave, 1) >= kth[:, None])
@@ -229,7 +264,3 @@ def _parts(vectors: DataFrame, weights_per_task: int) -> int:
 
 def _part_of(parts: int) -> Column:
     return F.pmod(F.xxhash64("vec_id"), F.lit(parts))
-
-
-def _every_part(parts: int) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1)))

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from playtide.llm import queries
+from playtide.llm import queries, vector_search
 from playtide.llm.vector_search import Segment, build_index, quantize, search
 from tests.llm import brute_force
 
@@ -38,6 +38,33 @@ def test_odd_rows_over_many_segments_and_query_groups(spark):
     assert sorted(map(tuple, found.collect())) == expected
 
 
+def test_segments_stay_in_place_and_return_only_what_beats_earlier_ones(spark, monkeypatch, plan_of):
+    points = np.random.default_rng(3).normal(size=(6400, 8))
+    points[::3] = points[0]
+    vectors = quantize(spark.createDataFrame(enumerate(points.tolist()), SCHEMA))
+    hits, find = [], vector_search._hits
+
+    def counting(*arguments):
+        found = find(*arguments)
+        assert "Exchange" not in plan_of(found)
+        hits.append(found.count())
+        return found
+
+    monkeypatch.setattr(vector_search, "_hits", counting)
+    segments, asked = 128, range(0, 6400, 100)
+    index = build_index(vectors, 8, weights_per_task=32 * 6400 // segments)
+    found = search(index.repartitionByRange(segments, "segment"), vectors.where("vec_id % 100 = 0"))
+    assert sorted(found.collect()) == brute_force.top_k(quantized(enumerate(points.tolist())), asked)
+    assert len(hits) == 3
+    assert sum(hits) < segments * len(asked) * 10 / 8
+
+
+def test_scores_beyond_a_long_saturate_and_then_tie(spark):
+    vectors = quantize(spark.createDataFrame([(1, [1e12]), (2, [1e12]), (3, [2e12]), (4, [-1e12])], SCHEMA))
+    found = search(build_index(vectors), vectors.where("vec_id = 1"))
+    assert sorted(found.collect()) == [(1, 1, 2, 2**63 - 1), (1, 2, 3, 2**63 - 1), (1, 3, 4, -(2**63))]
+
+
 def test_few_candidates_are_all_returned_and_none_give_no_rows(spark):
     vectors = quantize(spark.createDataFrame([(1, [1.0]), (2, [-1.0])], SCHEMA))
     index, nothing = build_index(vectors), vectors.limit(0)
