@@ -24,9 +24,14 @@ ROWS_PER_BAND = 2
 MAX_BROADCAST_ROWS = 500_000
 
 WINDOW = ["doc_id", "width", "stride", "window"]
-TEMPLATE_SCHEMA = (
-    "template int, license string, shingles array<string>, width int, stride int, bands int"
-)
+TEMPLATE_SCHEMA = """template int, license string, shingles array<string>, required array<array<string>>,
+                     width int, stride int, bands int"""
+
+# A number keeps a point that goes on to a minor version, so that "2.1" never passes for "2" or "2.0".
+WORD = r"[\p{L}\p{N}]++(?:\.(?<=\d\.)(?=\d)(?!0\b))?"
+
+# What an identifier adds to a shorter one that leaves the version, or the later versions, open.
+_CLOSER_NAMING = r"^-(\d+\.\d|only$|or-later$)"
 
 
 def scan_licenses(
@@ -39,10 +44,12 @@ def scan_licenses(
     """One row per document and license found in it, from ``templates`` of (license, notice).
 
     Words are runs of letters and digits, in lower case. A notice is found where one window holds
-    ``min_containment`` of its distinct shingles; a notice of fewer than ``shingle_words`` words is
-    one shingle. A copy up to a quarter longer than the notice always lies within a window, and the
-    bands miss a match with at most ``miss_probability``. Where matches overlap, as versions of a
-    license do, only those with the most shingles found less shingles missing stay, ties included.
+    ``min_containment`` of its distinct shingles, and those cover each phrase that it marks as
+    ``[[required]]``. A notice of fewer than ``shingle_words`` words is one shingle. A copy up to a
+    quarter longer than the notice always lies within a window, and the bands miss a match with at
+    most ``miss_probability``. Where matches overlap, only those with the most words found less
+    shingles missing stay, ties included. A name like ``GPL`` gives way to a closer one, like
+    ``GPL-2.0-only``, anywhere in the same document.
 
     Returns ``doc_id``, ``license``, ``containment``, and the words from ``start_word`` up to
     ``end_word`` of its best and then earliest match. Whole texts are scanned; a null or empty one
@@ -61,12 +68,13 @@ def scan_licenses(
     found, wanted = F.size(F.array_intersect("hits.shingle", "shingles")), F.size("shingles")
     verified = (
         retrieved.join(windows, WINDOW)
-        .join(library.table("template", "license", "shingles"), "template")
+        .join(library.table("template", "license", "shingles", "required"), "template")
+        .where(F.forall("required", lambda covering: F.arrays_overlap(covering, "hits.shingle")))
         .select(
             "doc_id",
             "template",
             F.struct(
-                (wanted - 2 * found).alias("misfit"),
+                (wanted - 2 * found - F.col("width")).alias("misfit"),
                 F.array_min(inside).cast("long").alias("start_word"),
                 (F.array_max(inside) + F.col("width")).cast("long").alias("end_word"),
                 (found / wanted).alias("containment"),
@@ -96,21 +104,22 @@ class _Library:
         miss_probability: float,
     ):
         notices = constant_table(spark, templates, "license string, text string")
-        split = notices.select("license", _words().alias("words")).where("size(words) > 0")
+        split = notices.select("license", F.transform(F.split("text", r"\[\[|\]\]"), _words).alias("parts"))
         classes = defaultdict(list)
-        for name, words in split.collect():
+        for name, parts in split.where("size(flatten(parts)) > 0").collect():
+            words = [word for part in parts for word in part]
             width = min(shingle_words, len(words))
             shingles = [" ".join(words[at : at + width]) for at in range(len(words) - width + 1)]
             stride = 2 ** math.ceil(math.log2(len(shingles) + len(words) / 4))
-            classes[width, stride].append((name, sorted(set(shingles))))
+            classes[width, stride].append((name, sorted(set(shingles)), _required(parts, shingles, width)))
         rows = []
         for (width, stride), members in classes.items():
             # The least similar match: the smallest template, barely contained in a full window.
-            smallest = min(len(shingles) for _, shingles in members)
-            fullest = min(2 * stride, len({each for _, shingles in members for each in shingles}))
+            smallest = min(len(shingles) for _, shingles, _ in members)
+            fullest = min(2 * stride, len({each for _, shingles, _ in members for each in shingles}))
             shared = min_containment * smallest
             bands = bands_needed(shared / (fullest + smallest - shared), miss_probability)
-            rows += [(name, shingles, width, stride, bands) for name, shingles in members]
+            rows += [(*member, width, stride, bands) for member in members]
         self._rows = constant_table(spark, ((n, *row) for n, row in enumerate(rows)), TEMPLATE_SCHEMA)
         self._is_small = sum(len(row[1]) + row[-1] for row in rows) <= MAX_BROADCAST_ROWS
 
@@ -120,8 +129,23 @@ class _Library:
         return F.broadcast(rows) if self._is_small else rows
 
 
-def _words() -> Column:
-    return F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), 0)
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(WORD), 0)
+
+
+def _required(parts: Sequence[Sequence[str]], shingles: list[str], width: int) -> list[list[str]]:
+    """Lists of shingles, of each of which a match must hold one. Every second of ``parts`` is required.
+
+    A list holds the shingles that cover a whole phrase. A phrase longer than a shingle needs all of its own.
+    """
+    required, start = [], 0
+    for number, part in enumerate(parts):
+        run = min(len(part), width)
+        if number % 2 and part:
+            firsts = range(start, start + len(part) - run + 1)
+            required += [shingles[max(first + run - width, 0) : first + 1] for first in firsts]
+        start += len(part)
+    return required
 
 
 def _windows(texts: DataFrame, library: _Library, shingle_words: int) -> DataFrame:
@@ -134,8 +158,9 @@ def _windows(texts: DataFrame, library: _Library, shingle_words: int) -> DataFra
     openers = F.transform("shingles", lambda shingle: F.substring_index(shingle, " ", 1))
     run = F.array(*(F.col(f"run.w{n}") for n in range(shingle_words)))
     latest = F.expr("position div stride")
+    runs = let(_words(F.col("text")), with_successors)
     return (
-        texts.select("doc_id", F.posexplode(let(_words(), with_successors)).alias("position", "run"))
+        texts.select("doc_id", F.posexplode(runs).alias("position", "run"))
         .join(library.table("width", F.explode(openers).alias("opener")), F.expr("run.w0 = opener"))
         .withColumn("shingle", F.concat_ws(" ", F.slice(run, 1, F.col("width"))))
         .join(
@@ -164,6 +189,11 @@ def _band_keys(shingles: Column) -> Column:
 
 def _best_matches(verified: DataFrame) -> DataFrame:
     """Of each stretch of overlapping matches the best fitting, and of those one per license."""
+
+    def is_closer(other: Column) -> Column:
+        added = F.substr(other, F.length("license") + 1)
+        return other.startswith(F.col("license")) & added.rlike(_CLOSER_NAMING)
+
     in_order = "PARTITION BY doc_id ORDER BY match.start_word, match.end_word, template"
     reach = f"max(match.end_word) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     return (
@@ -174,5 +204,7 @@ def _best_matches(verified: DataFrame) -> DataFrame:
         .where("match.misfit = best")
         .groupBy("doc_id", "match.license")
         .agg(F.min("match").alias("match"))
+        .withColumn("all_found", F.expr("collect_list(license) OVER (PARTITION BY doc_id)"))
+        .where(~F.exists("all_found", is_closer))
         .select("doc_id", "license", "match.containment", "match.start_word", "match.end_word")
     )

@@ -1,10 +1,17 @@
-"""The license notices that a scan looks for by default."""
+"""The license notices that a scan looks for by default.
 
-# Pairs of an SPDX identifier and a standard notice of that license, or a passage of its public text.
-TEMPLATES = (
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Licensed under the MIT License."),
-    ("MIT", "Distributed under the MIT License."),
+Each is a standard notice of a license or a passage of its public text, under its SPDX identifier.
+``[[...]]`` marks the words that tell it from its relatives, without which it is never found. A notice
+that does not say which version applies, or whether later ones do, has the identifier without that part.
+"""
+
+_BSD_BINARY_CLAUSE = (
+    "Redistributions in binary form must reproduce the above copyright notice, this list of conditions "
+    "and the following disclaimer in the documentation and/or other materials provided with the"
+)
+
+_SINGLE_NOTICES = (
+    *(("MIT", f"{verb} under the [[MIT]] License.") for verb in ("Released", "Licensed", "Distributed")),
     (
         "MIT",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
@@ -12,66 +19,102 @@ TEMPLATES = (
         "without restriction, including without limitation the rights to use, copy, modify, merge, "
         "publish, distribute, sublicense, and/or sell copies of the Software",
     ),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    (
-        "Apache-2.0",
-        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file '
-        "except in compliance with the License. You may obtain a copy of the License at",
-    ),
-    (
-        "BSD-2-Clause",
-        "Redistributions in binary form must reproduce the above copyright notice, this list of "
-        "conditions and the following disclaimer in the documentation and/or other materials "
-        "provided with the distribution. This software is provided by",
-    ),
+    ("MIT-0", "MIT No Attribution"),
+    ("BSD-2-Clause", f"{_BSD_BINARY_CLAUSE} [[distribution. This]] software is provided by"),
     (
         "BSD-3-Clause",
-        "Redistributions in binary form must reproduce the above copyright notice, this list of "
-        "conditions and the following disclaimer in the documentation and/or other materials "
-        "provided with the distribution. 3. Neither the name of the copyright holder nor the names "
-        "of its contributors may be used to endorse or promote products derived from this software "
+        f"{_BSD_BINARY_CLAUSE} distribution. 3. Neither the name of the copyright holder nor the names "
+        "of its contributors may be used to [[endorse or promote]] products derived from this software "
         "without specific prior written permission. This software is provided by",
     ),
+    (
+        "BSD-4-Clause",
+        f"{_BSD_BINARY_CLAUSE} distribution. 3. All [[advertising materials]] mentioning features or use "
+        "of this software must display the following acknowledgement: This product includes software",
+    ),
     (
         "ISC",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
-        "without fee is hereby granted, provided that the above copyright notice and this "
+        "without fee is hereby granted, [[provided that]] the above copyright notice and this "
         "permission notice appear in all copies.",
     ),
-    ("GPL-2.0-only", "Licensed under the GNU General Public License, version 2."),
-    ("GPL-3.0-only", "Licensed under the GNU General Public License, version 3."),
-    *(
-        (
-            f"{name}-or-later",
-            "you can redistribute it and/or modify it under the terms of the GNU "
-            f"{kind} Public License as published by the Free Software Foundation, either version "
-            f"{version} of the License, or (at your option) any later version.",
-        )
-        for name, kind, version in (
-            ("GPL-2.0", "General", "2"),
-            ("GPL-3.0", "General", "3"),
-            ("LGPL-2.1", "Lesser General", "2.1"),
-            ("LGPL-3.0", "Lesser General", "3"),
-            ("AGPL-3.0", "Affero General", "3"),
-        )
-    ),
     (
-        "MPL-2.0",
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "Apache-2.0",
+        'Licensed under the [[Apache]] License, [[Version 2.0]] (the "License"); you may not use this '
+        "file except in compliance with the License. You may obtain a copy of the License at",
     ),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
     ("CC0-1.0", "CC0 1.0 Universal"),
-    *(
-        (f"CC-{code}-4.0", notice)
-        for code, title in (
-            ("BY", "Attribution"),
-            ("BY-SA", "Attribution-ShareAlike"),
-            ("BY-ND", "Attribution-NoDerivatives"),
-            ("BY-NC", "Attribution-NonCommercial"),
-            ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
-            ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
-        )
-        for notice in (f"Licensed under CC {code} 4.0.", f"Creative Commons {title} 4.0 International")
-    ),
     ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
 )
+
+# Notices that end in one of these versions: the family, the notice up to there, and its word for version.
+_VERSIONS = ("1.0", "1.1", "2.0")
+_VERSIONED_NOTICES = (
+    ("Apache", "Licensed under the [[Apache]] License", "Version"),
+    ("MPL", "This Source Code Form is subject to the terms of the [[Mozilla]] Public License", "v."),
+    ("MPL", "The contents of this file are subject to the [[Mozilla]] Public License", "Version"),
+)
+
+# The GNU licenses: the family, the kind of public license, the version, and the date in its title.
+_GNU_LICENSES = (
+    ("GPL", "General", "1", "February 1989"),
+    ("GPL", "General", "2", "June 1991"),
+    ("GPL", "General", "3", "29 June 2007"),
+    ("LGPL", "Library General", "2", "June 1991"),
+    ("LGPL", "Lesser General", "2.1", "February 1999"),
+    ("LGPL", "Lesser General", "3", "29 June 2007"),
+    ("AGPL", "Affero General", "3", "19 November 2007"),
+)
+
+# The Creative Commons licenses, by their codes.
+_COMMONS_TITLES = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+
+
+def _gnu_notices(family: str, kind: str, number: str, date: str) -> list[tuple[str, str]]:
+    name, title = f"{family}-{float(number)}", f"[[GNU {kind}]] Public License"
+    version, published = f"[[version {number}]]", "as published by the Free Software Foundation"
+    firsts = (f"either {version} of the License", f"either {version}", f"{version} of the License")
+    later = ("or later", "or any later version", "or (at your option) any later version")
+    return [
+        (family, f"[[Licensed under]] the {title}"),
+        (family, f"[[under the terms]] of the {title}"),
+        (name, f"{title} {version}, [[{date}]]"),
+        (f"{name}-only", f"Licensed under the {title}, {version}."),
+        (f"{name}-only", f"under the terms of the {title} {version} [[{published}]]."),
+        (f"{name}-only", f"under the terms of the {title} [[{published}; version {number}]]."),
+        *((f"{name}-or-later", f"Licensed under the {title}, {version} [[{words}]].") for words in later),
+        *((f"{name}-or-later", f"under the terms of the {title} {version} [[{words}]].") for words in later),
+        *(
+            (
+                f"{name}-or-later",
+                f"you can redistribute it and/or modify it under the terms of the {title} {published}, "
+                f"{first}, or (at your option) any [[later version]].",
+            )
+            for first in firsts
+        ),
+    ]
+
+
+def _all_notices() -> list[tuple[str, str]]:
+    notices = list(_SINGLE_NOTICES)
+    for family, start, word in _VERSIONED_NOTICES:
+        notices += [(family, start), *((f"{family}-{n}", f"{start}, [[{word} {n}]].") for n in _VERSIONS)]
+    for gnu_license in _GNU_LICENSES:
+        notices += _gnu_notices(*gnu_license)
+    for code, title in _COMMONS_TITLES.items():
+        for version, scope in (("3.0", "Unported"), ("4.0", "International")):
+            name = f"CC-{code}-{version}"
+            notices.append((name, f"Licensed under [[CC {code} {version}]]."))
+            notices.append((name, f"Creative [[Commons {title} {version}]] {scope}"))
+    return notices + [(name, f"SPDX-License-[[Identifier: {name}]]") for name, _ in notices]
+
+
+TEMPLATES = tuple(dict.fromkeys(_all_notices()))

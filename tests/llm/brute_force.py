@@ -2,6 +2,7 @@
 
 import hashlib
 import itertools
+import math
 import os
 import re
 from collections import Counter, defaultdict
@@ -233,3 +234,54 @@ def link_scores(aligned: dict, counts: dict) -> dict[int, tuple[int, int, int]]:
         doc_id: (len(links), sum(is_best for _, is_best in links), sum(count for count, _ in links))
         for doc_id, links in found.items()
     }
+
+
+def license_words(text: str) -> tuple[str, ...]:
+    """Runs of letters and digits. The point before a minor version other than 0 stays on its number."""
+    marked = re.sub(r"(?<=[0-9])\.(?=[0-9])(?!0\b)", "\0 ", text.lower().replace("\0", " "))
+    return tuple(re.findall(r"[^\W_]+\0?", marked))
+
+
+def notice_matches(runs: dict[tuple, list[int]], notice: str, width: int) -> set[tuple]:
+    """Start, end, misfit and containment in each window that holds enough of the notice."""
+    wanted = windows(license_words(notice), width)
+    hits = [(at, shingle) for shingle in set(wanted) for at in runs.get(shingle, ())]
+    stride, matches = 2 ** math.ceil(math.log2(len(wanted) + (len(wanted) + width - 1) / 4)), set()
+    for window in {at // stride - back for at, _ in hits for back in (0, 1)}:
+        places, found = zip(*(hit for hit in hits if 0 <= hit[0] // stride - window <= 1), strict=True)
+        covered = [set(range(at, at + width)) for at, shingle in enumerate(wanted) if shingle in found]
+        phrases = (
+            range(len(license_words(notice[: mark.start()])), len(license_words(notice[: mark.end()])))
+            for mark in re.finditer(r"\[\[.*?\]\]", notice)
+        )
+        needed = [set(run) for phrase in phrases for run in windows(phrase, min(width, len(phrase)))]
+        have, of = len(set(found)), len(set(wanted))
+        if have / of >= 0.8 and all(any(run <= shingle for shingle in covered) for run in needed):
+            matches.add((min(places), max(places) + width, of - 2 * have - width, have / of))
+    return matches
+
+
+def licenses(rows: Rows, templates) -> list[tuple]:
+    """Id, license, containment, start and end, by trying every template on every document."""
+    result, widths = [], [min(5, len(license_words(notice))) for _, notice in templates]
+    for doc_id, text in documents(rows).items():
+        runs, stretches, best = defaultdict(list), [], {}
+        for width in set(widths):
+            for at, run in enumerate(windows(license_words(text), width)):
+                runs[run].append(at)
+        for match in sorted(
+            (*match, name)
+            for (name, notice), width in zip(templates, widths, strict=True)
+            for match in notice_matches(runs, notice, width)
+        ):
+            if not stretches or match[0] >= max(end for _, end, *_ in stretches[-1]):
+                stretches.append([])
+            stretches[-1].append(match)
+        for stretch in stretches:
+            for start, end, misfit, containment, name in stretch:
+                if misfit == min(other[2] for other in stretch):
+                    best[name] = min(best.get(name, (math.inf,)), (misfit, start, end, containment))
+        for name, (_, start, end, containment) in best.items():
+            if not any(re.match(re.escape(name) + r"-(\d\.\d|only|or-later)", other) for other in best):
+                result.append((doc_id, name, containment, start, end))
+    return sorted(result)

@@ -7,7 +7,7 @@ from playtide.llm import license_scan, queries
 from playtide.llm.license_scan import ROWS_PER_BAND, bands_needed, scan_licenses
 from playtide.llm.license_templates import TEMPLATES
 from tests.llm import brute_force
-from tests.llm.corpora import frame, prose
+from tests.llm.corpora import edited, frame, prose, table_rows
 
 NOTICES = {
     "Released under the MIT License.": "MIT",
@@ -28,6 +28,54 @@ def test_each_template_is_found_in_place_and_not_taken_for_a_relative(spark):
     assert sorted(scan_licenses(frame(spark, rows)).collect()) == expected
 
 
+def test_relatives_are_told_apart_and_an_unknown_version_is_not_guessed(spark):
+    header = (
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU "
+        "{} Public License as published by the Free Software Foundation; either version {} of the License, "
+        "or (at your option) any later version."
+    )
+    short = "Licensed under the GNU General Public License, version {}."
+    mozilla = "This Source Code Form is subject to the terms of the Mozilla Public License, v. {}."
+    filler = prose(random.Random(2), 300)
+    expected = {
+        short.format(1): "GPL-1.0-only",
+        short.format("2.0"): "GPL-2.0-only",
+        short.format("3 or later"): "GPL-3.0-or-later",
+        short.format("2.5"): "GPL",
+        short.format(4): "GPL",
+        header.format("General", 7): "GPL",
+        header.format("Lesser General", 2): "LGPL",
+        f"GNU LIBRARY GENERAL PUBLIC LICENSE\nVersion 2, June 1991\n{filler}"
+        + header.format("Library General", 2): "LGPL-2.0-or-later",
+        f"GNU LESSER GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\n{filler}": "LGPL-3.0",
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU "
+        "General Public License version 2 as published by the Free Software Foundation.": "GPL-2.0-only",
+        mozilla.format("1.1"): "MPL-1.1",
+        mozilla.format("3.0"): "MPL",
+        "// SPDX-License-Identifier: MIT\nint main": "MIT",
+        "SPDX-License-Identifier: GPL-2.0+": "GPL-2.0",
+    }
+    found = scan_licenses(frame(spark, list(enumerate(expected)))).select("doc_id", "license")
+    assert sorted(found.collect()) == list(enumerate(expected.values()))
+
+
+def test_licenses_that_fit_equally_well_are_all_reported(spark):
+    twins = [("one", "the very same notice"), ("other", "The very same notice."), ("less", "same notice")]
+    found = scan_licenses(frame(spark, [(1, "the very same notice")]), twins)
+    assert sorted(row.license for row in found.collect()) == ["one", "other"]
+
+
+def test_the_query_equals_a_scan_of_every_window_for_every_template(spark, tiny_data, tmp_path):
+    chance, rows = random.Random(5), table_rows(tiny_data)
+    for doc_id in range(10_000, 10_300):
+        notices = (edited(chance, notice, chance.randrange(3)) for _, notice in chance.sample(TEMPLATES, 3))
+        rows.append((doc_id, " ".join(prose(chance, chance.randrange(30)) + notice for notice in notices)))
+    frame(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = brute_force.licenses(rows, TEMPLATES)
+    assert sorted(queries.license_matches(spark, str(tmp_path)).collect()) == expected
+    assert sum(containment < 1 for _, _, containment, *_ in expected) > 10
+
+
 def test_damaged_copies_match_exactly_when_they_contain_enough(spark, monkeypatch):
     monkeypatch.setattr(license_scan, "MAX_BROADCAST_ROWS", 0)
     chance, notice = random.Random(7), [f"term{n}" for n in range(54)]
