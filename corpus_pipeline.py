@@ -3,7 +3,8 @@
 Each stage is a function of ``(spark, docs, sf_dir)`` that works on all that the one before it kept.
 All but the last return the columns that they were given, with ``n_chars`` following the text.
 Columns other than ``doc_id`` and ``text`` may be null or have any name, and an empty table passes
-through as an empty table.
+through as an empty table. No stage shortens a text for its length: each reads it whole, in one
+task, whose memory grows with it.
 """
 
 import argparse
@@ -11,45 +12,68 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playtide.functions.columns import computed_once
 from playtide.llm import corpus, packing
 from playtide.llm.jaccard_join import jaccard_groups
 from playtide.llm.line_dedup import dedup_lines
 from playtide.llm.quality_classifier import keep_accepted
 from playtide.llm.queries import read_table
 from playtide.llm.substring_dedup import dedup_substrings
+from playtide.llm.words import WORD_PATTERN
 from playtide.session import configure, create_session, work_folder
 from playtide.sources import filesystem
 
+# A document of which deduplication leaves this share or less was a copy, and the rest is its edits.
+SCRAP_SHARE = 0.2
+
+
+class OtherInputError(ValueError):
+    """The folder of the stages holds the results of other documents."""
+
 
 def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the rows that a classifier, trained on these documents, accepts. Wordless texts go."""
+    """Keep the rows that a classifier, trained on these documents, accepts.
+
+    Null and wordless texts go. A long text is scored by all its words, and repeated rows each alike.
+    """
     configure(spark)
     return keep_accepted(docs)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each shared line in its first document only. A document that loses all stays, empty.
+    """Leave each shared line in its first document only.
 
+    This takes the lines of a copy before the next stage could see it as one, so a document goes if
+    only ``SCRAP_SHARE`` of it or no word is left. A text may have any number of lines of any length.
     From this stage on, rows without an id go and rows that share one are a single document.
     """
     configure(spark)
-    return corpus.replace_texts(docs, dedup_lines(docs))
+    return _without_scraps(docs, dedup_lines(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near duplicates. A wordless text is a group alone."""
+    """Keep the smallest id of each group of near duplicates.
+
+    A null or wordless text is a group alone, and a long one is compared by all its shingles.
+    """
     configure(spark)
     return corpus.keep_documents(docs, jaccard_groups(docs).where("doc_id = component_id"))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the runs of 20 words that occurred earlier. A null text becomes empty."""
+    """Cut out the runs of 20 words that occurred earlier, also further up in one long text.
+
+    A document goes if only ``SCRAP_SHARE`` of it or no word is left, so a null text does too.
+    """
     configure(spark)
-    return corpus.replace_texts(docs, dedup_substrings(docs))
+    return _without_scraps(docs, dedup_substrings(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document: its token ids, their checksum and its place in a sequence."""
+    """One row per piece of a document: its token ids, their checksum and its place in a sequence.
+
+    A text too long for a sequence is cut into pieces, and a null or empty one is just its end id.
+    """
     configure(spark)
     packed = packing.pack(packing.cut_documents(docs))
     return packed.select(
@@ -59,6 +83,11 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     )
 
 
+def _without_scraps(docs: DataFrame, rewritten: DataFrame) -> DataFrame:
+    texts = rewritten.select("doc_id", computed_once("text").alias("text"))
+    return corpus.replace_texts(docs, texts.where(F.col("text").rlike(WORD_PATTERN)), SCRAP_SHARE)
+
+
 STAGES = [
     ("quality_classifier", drop_junk),
     ("line_dedup", drop_shared_lines),
@@ -72,10 +101,12 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Take ``<sf_dir>/documents.parquet`` through all stages and return the last one's table.
 
     Each stage is written as Parquet to ``<output>/<stage>`` and read from there by the next.
-    Given the same ``output`` again, a run that was stopped goes on after its last finished stage.
-    Without one, the tables go to a new folder under ``spark.checkpoint.dir``.
+    Given the same ``output`` again, a run that was stopped goes on after its last finished stage,
+    unless the input files are no longer the same. Without one, the tables go to a new folder under
+    ``spark.checkpoint.dir``.
     """
     docs, output = read_table(spark, sf_dir), output or work_folder(spark, "corpus")
+    _claim(spark, output, _input_record(docs))
     for name, stage in STAGES:
         attempts = filesystem.glob(spark, f"{output}/{name}/attempt-*")
         if not (attempts and filesystem.exists(spark, f"{attempts[-1]}/_SUCCESS")):
@@ -85,6 +116,25 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     return docs
 
 
+def _input_record(docs: DataFrame) -> str:
+    """A line that changes whenever a file of ``docs`` is added, removed, moved or written again."""
+    files = docs.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    summary = "min(file_path) AS first_file", "count(*) AS files", "bit_xor(xxhash64(*)) AS listing_hash"
+    return files.distinct().selectExpr(*summary).select(F.to_json(F.struct("*"))).first()[0]
+
+
+def _claim(spark: SparkSession, output: str, record: str) -> None:
+    """Note in ``output`` which input it is for, or make sure that it is for this one."""
+    path = f"{output}/input.json"
+    if filesystem.exists(spark, path):
+        if (earlier := filesystem.read_text(spark, path)) != record:
+            raise OtherInputError(f"{output} holds the stages of {earlier}, not of {record}")
+    elif filesystem.last_match(spark, f"{output}/*/attempt-*"):
+        raise OtherInputError(f"{output} holds stages, but does not say of which input")
+    else:
+        filesystem.create_file(spark, path, record.encode())
+
+
 def main() -> None:
     """Run the pipeline as a job, and write the training sequences."""
     parser = argparse.ArgumentParser(description=__doc__)

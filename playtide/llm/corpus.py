@@ -44,9 +44,17 @@ def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
     return rows.join(kept.select("doc_id"), "doc_id", "left_semi").select("row.*")
 
 
-def replace_texts(docs: DataFrame, rewritten: DataFrame) -> DataFrame:
-    """The documents in ``rewritten``, with its ``text`` and, if they have one, a new ``n_chars``."""
-    joined = identified(docs).drop("text").join(rewritten.select("doc_id", "text"), "doc_id")
+def replace_texts(docs: DataFrame, rewritten: DataFrame, scrap_share: float | None = None) -> DataFrame:
+    """The documents in ``rewritten``, with its ``text`` and, if they have one, a new ``n_chars``.
+
+    With ``scrap_share``, a document goes if no more than that share of its bytes is left.
+    """
+    others = F.struct("*").dropFields("text").alias("row")
+    before = identified(docs).select("doc_id", F.octet_length("text").alias("n_bytes"), others)
+    joined = before.join(rewritten.select("doc_id", "text"), "doc_id")
+    if scrap_share is not None:
+        joined = joined.where(F.try_divide(F.octet_length("text"), "n_bytes") > scrap_share)
+    joined = joined.select("row.*", "text")
     if "n_chars" in docs.columns:
         joined = joined.withColumn("n_chars", F.length("text").cast("long"))
     return joined.select(*(f"`{name.replace('`', '``')}`" for name in docs.columns))

@@ -1,5 +1,7 @@
 """The corpus pipeline, stage by stage."""
 
+import random
+
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
@@ -7,7 +9,21 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from playtide.llm.vocabulary import default_path
 from tests.llm import brute_force
-from tests.llm.corpora import CLASHING
+from tests.llm.corpora import CLASHING, edited, frame, prose
+
+
+def is_more_than_a_scrap(left, text):
+    return bool(brute_force.words(left)) and 5 * len(left.encode()) > len(text.encode())
+
+
+def after_line_dedup(rows):
+    texts, deduplicated = brute_force.documents(rows), brute_force.line_dedup(rows)
+    return [(n, left) for n, (*_, left) in deduplicated.items() if is_more_than_a_scrap(left, texts[n])]
+
+
+def words_after_substring_dedup(rows):
+    texts, left = brute_force.documents(rows), brute_force.substring_dedup(rows)
+    return {n: kept for n, (*_, kept) in left.items() if is_more_than_a_scrap(" ".join(kept), texts[n])}
 
 
 @pytest.fixture(scope="module")
@@ -32,12 +48,11 @@ def test_each_stage_acts_on_all_that_the_one_before_it_kept(spark, finished, odd
     assert set(accepted) < set(odd_rows)
     assert len(accepted) > 0.8 * len(odd_rows)
     assert all(brute_force.words(text) and text != "ka " * 300 for _, text in accepted)
-    assert sorted(lines) == [(n, text) for n, (_, _, text) in brute_force.line_dedup(accepted).items()]
+    assert sorted(lines) == after_line_dedup(accepted)
     roots = {root for _, root in brute_force.jaccard_groups(lines).values()}
     assert sorted(groups) == sorted(row for row in lines if row[0] in roots)
-    assert {n: brute_force.words(text) for n, text in passages} == {
-        n: kept for n, (*_, kept) in brute_force.substring_dedup(groups).items()
-    }
+    assert {n: brute_force.words(text) for n, text in passages} == words_after_substring_dedup(groups)
+    assert packed.where("piece = 0 AND length = 1").isEmpty()
     tokenizer = Tokenizer.from_file(default_path())
     ids = b"".join(row.ids for row in packed.orderBy("doc_id", "piece").collect())
     assert np.frombuffer(ids, "<u4").tolist() == [
@@ -58,8 +73,43 @@ def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, finished, mo
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[1:4])
 def test_later_stages_take_odd_rows_themselves(spark, odd_docs, odd_rows, name, stage):
     ids = [row.doc_id for row in stage(spark, odd_docs, "").collect()]
-    groups = brute_force.jaccard_groups(odd_rows)
-    assert sorted(ids) == sorted({root for _, root in groups.values()} if name == "jaccard_join" else groups)
+    expected = {
+        "line_dedup": dict(after_line_dedup(odd_rows)),
+        "jaccard_join": {root for _, root in brute_force.jaccard_groups(odd_rows).values()},
+        "substring_dedup": words_after_substring_dedup(odd_rows),
+    }
+    assert sorted(ids) == sorted(expected[name])
+
+
+def test_packing_takes_null_texts_repeated_ids_and_a_long_text_itself(spark, odd_docs, odd_rows):
+    packed = corpus_pipeline.pack_sequences(spark, odd_docs, "")
+    tokenizer = Tokenizer.from_file(default_path())
+    assert dict(packed.groupBy("doc_id").sum("length").collect()) == {
+        n: len(tokenizer.encode(text).ids) + 1 for n, text in brute_force.documents(odd_rows).items()
+    }
+
+
+def test_a_family_of_near_copies_leaves_one_document_whatever_its_lines(spark, tmp_path):
+    chance, footer = random.Random(9), "\nSubscribe to the made-up newsletter"
+
+    def in_lines_of(length):
+        words = prose(chance, 400).split()
+        return " \n".join(" ".join(words[at : at + length]) for at in range(0, len(words), length))
+
+    originals = [in_lines_of(length) for length in (10, 25, 100, 400)]
+    clean = [prose(chance, 12 + 10 * n) + footer for n in range(20)]
+    copies = [edited(chance, original, n % 3) for original in originals for n in range(15)]
+    frame(spark, list(enumerate(originals + clean + copies))).write.parquet(f"{tmp_path}/documents.parquet")
+    packed = corpus_pipeline.run(spark, str(tmp_path))
+    assert sorted(row.doc_id for row in packed.collect()) == list(range(len(originals) + len(clean)))
+
+
+def test_the_stages_of_other_documents_are_not_resumed(spark, finished, tiny_data, tmp_path):
+    with pytest.raises(corpus_pipeline.OtherInputError, match="not of"):
+        corpus_pipeline.run(spark, tiny_data, str(finished / "out"))
+    (tmp_path / "line_dedup/attempt-0000").mkdir(parents=True)
+    with pytest.raises(corpus_pipeline.OtherInputError, match="does not say"):
+        corpus_pipeline.run(spark, tiny_data, str(tmp_path))
 
 
 def test_an_empty_table_passes_through(spark, no_docs, tmp_path):
