@@ -10,7 +10,7 @@ from playtide.llm import quality_classifier, queries
 from playtide.llm.corpus import texts_of
 from playtide.llm.quality_classifier import classify, keep_accepted, train
 from playtide.llm.weak_labels import ABSTAIN, BAD, GOOD, fit_label_model
-from tests.llm import brute_force
+from tests.llm import brute_force, plain_classifier
 from tests.llm.corpora import by_id, frame, prose
 
 
@@ -40,6 +40,18 @@ def test_held_out_documents_agree_with_labels_that_training_never_saw(spark, sma
     assert kept[0] <= 0.05
 
 
+def test_the_query_matches_a_plain_label_model_and_an_unhashed_scorer(spark, tiny_data, tiny_rows):
+    texts = [text for _, text in tiny_rows]
+    share, on_good, on_bad, beliefs = plain_classifier.label_model(list(map(plain_classifier.votes, texts)))
+    fitted = train(queries.read_table(spark, tiny_data)).labels
+    assert [fitted.good_share, *fitted.accuracy_on_good, *fitted.accuracy_on_bad] == pytest.approx(
+        [share, *on_good, *on_bad], abs=1e-6
+    )
+    found = by_id(queries.quality_scores(spark, tiny_data), "quality_score", "kept")
+    for (doc_id, _), score in zip(tiny_rows, plain_classifier.scores(texts, beliefs, share), strict=True):
+        assert found[doc_id] == (pytest.approx(score, abs=0.01), score >= 0.5)
+
+
 def test_a_corpus_without_junk_is_kept_whole(spark):
     chance = random.Random(2)
     docs = frame(spark, [(n, prose(chance, chance.randint(3, 400))) for n in range(200)])

@@ -3,8 +3,11 @@
 import pytest
 
 from playtide.llm import execution, packing
+from playtide.llm.alignment import align
 from playtide.llm.jaccard_join import jaccard_groups
 from playtide.llm.line_dedup import dedup_lines
+from playtide.llm.merkle import build_manifest
+from playtide.llm.minhash_dedup import minhash_groups
 from playtide.llm.substring_dedup import dedup_substrings
 from playtide.llm.suffix_dedup import dedup_by_suffix_array
 from playtide.session import materialize
@@ -54,6 +57,7 @@ def test_a_loss_makes_spark_compute_a_shuffle_again(spark, through_losses):
     [
         (dedup_lines, ["n_lines", "dropped_lines", "text"], brute_force.line_dedup),
         (jaccard_groups, ["n_shingles", "component_id"], brute_force.jaccard_groups),
+        (minhash_groups, ["n_shingles", "component_id"], brute_force.jaccard_groups),
         (dedup_substrings, ["n_words", "n_removed", "repeats"], brute_force.substring_dedup),
         (dedup_by_suffix_array, ["n_bytes", "n_removed", "spans", "kept"], brute_force.byte_dedup),
     ],
@@ -67,3 +71,19 @@ def test_pieces_get_the_same_places_again(spark, through_losses):
     pieces = spark.range(500).selectExpr("id AS doc_id", "0 AS piece", "id % 7 * 600 + 1 AS length")
     packed = through_losses(packing.pack(pieces))
     assert len({(row.sequence_id, row.offset) for row in packed}) == 500
+
+
+def test_leaves_keep_their_positions(spark, through_losses):
+    rows = [(n // 2 * 40, f"s{n % 3}", f"text {n}") for n in range(300)] + [(0, "s0", "text 0")] * 20
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    found = through_losses(build_manifest(docs, docs.columns).proofs().drop("proof"))
+    assert found == sorted(row[:-1] for row in brute_force.manifest(rows))
+
+
+def test_linked_pairs_are_counted_once(spark, through_losses):
+    rows = [(n, f"the kalo of {n % 7} miren") for n in range(50)]
+    aligned = align(spark.createDataFrame(rows, "doc_id long, text string"))
+    found = through_losses(aligned.link_scores(aligned.pair_counts(), max_broadcast_pairs=8))
+    expected = brute_force.alignment(rows)
+    scores = brute_force.link_scores(expected, brute_force.pair_counts(expected))
+    assert found == [(n, *sums) for n, sums in scores.items()]
