@@ -121,6 +121,7 @@ class _Library:
             bands = bands_needed(shared / (fullest + smallest - shared), miss_probability)
             rows += [(*member, width, stride, bands) for member in members]
         self._rows = constant_table(spark, ((n, *row) for n, row in enumerate(rows)), TEMPLATE_SCHEMA)
+        self.least_width = min((width for width, _ in classes), default=1)
         self._is_small = sum(len(row[1]) + row[-1] for row in rows) <= MAX_BROADCAST_ROWS
 
     def table(self, *columns: Column | str) -> DataFrame:
@@ -155,13 +156,17 @@ def _windows(texts: DataFrame, library: _Library, shingle_words: int) -> DataFra
         shifted = (F.slice(words, n + 1, F.size(words)).alias(f"w{n}") for n in range(shingle_words))
         return F.arrays_zip(*shifted)
 
-    openers = F.transform("shingles", lambda shingle: F.substring_index(shingle, " ", 1))
+    def opening(words: Column) -> Column:
+        return F.xxhash64(*(words[n] for n in range(library.least_width)))
+
+    # A hash of its first words rules out nearly every place before a shingle is put together.
+    openers = F.transform("shingles", lambda shingle: opening(F.split(shingle, " ")))
     run = F.array(*(F.col(f"run.w{n}") for n in range(shingle_words)))
     latest = F.expr("position div stride")
     runs = let(_words(F.col("text")), with_successors)
     return (
         texts.select("doc_id", F.posexplode(runs).alias("position", "run"))
-        .join(library.table("width", F.explode(openers).alias("opener")), F.expr("run.w0 = opener"))
+        .join(library.table("width", F.explode(openers).alias("opener")), opening(run) == F.col("opener"))
         .withColumn("shingle", F.concat_ws(" ", F.slice(run, 1, F.col("width"))))
         .join(
             library.table("width", "stride", "bands", F.explode("shingles").alias("shingle")),
