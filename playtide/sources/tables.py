@@ -183,11 +183,15 @@ class KeyedTable(VersionedFolder):
         manifest = self.manifest()
         if not manifest:
             raise FileNotFoundError(f"No table has been written to {self.path}")
-        *smaller, largest = sorted(manifest["sizes"], key=manifest["sizes"].get)
-        base = self._rows(manifest["schema"], [largest], days)
+        schema, sizes = manifest["schema"], manifest["sizes"]
+        *smaller, largest = sorted(sizes, key=sizes.get)
+        base = self._rows(schema, [largest], days)
         if not smaller:
             return base.drop(VERSION)
-        batches = self._rows(manifest["schema"], smaller, days)
+        batches = self._rows(schema, smaller, days)
+        # Only a small table has batches this large beside its base, and listing their keys saves nothing.
+        if 2 * sum(map(sizes.get, smaller)) > sizes[largest]:
+            return self.winners(base.union(batches)).drop(VERSION)
         contested, settled = split_by_keys(base, batches, [self.keys, [self.arrives_by]])
         return settled.unionByName(self.winners(contested.union(batches))).drop(VERSION)
 
