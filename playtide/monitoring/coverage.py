@@ -11,6 +11,7 @@ from playtide.operators.dedup import best_per_key
 from playtide.operators.frames import side_by_side, union_all, with_all_labels
 from playtide.reports.anomalies import scorable_days
 from playtide.reports.trend import JUDGED_CLASSES
+from playtide.staging.prices import PRICE_KEY, price_records
 
 # Each count of ``game_source_coverage``, with the flag that says whether it is positive.
 SOURCE_FLAGS = {
@@ -104,6 +105,24 @@ def missing_sources(missing: DataFrame) -> DataFrame:
     )
 
 
+def vanished_price_changes(fetches: DataFrame) -> DataFrame:
+    """Per fetched game: how many of the price changes that were ever reported its newest fetch lacks.
+
+    A history can lose old changes while it grows, which its number of records does not show.
+    """
+    fetch = "max(struct(fetched_at_utc, source_file))"
+    changes = price_records(fetches).groupBy(GAME, *PRICE_KEY).agg(*named(last_seen=fetch))
+    tallies = changes.groupBy(GAME, "last_seen").agg(*named(changes="count(*)", oldest="min(observed_at)"))
+    newest, vanished = fetches.groupBy(GAME).agg(*named(newest=fetch)), "FILTER (WHERE last_seen != newest)"
+    return newest.join(tallies, GAME, "left").groupBy(GAME, *named(newest_file="newest.source_file")).agg(
+        *named(
+            known_changes="nvl(sum(changes), 0)",
+            vanished_changes=f"nvl(sum(changes) {vanished}, 0)",
+            oldest_vanished=f"min(oldest) {vanished}",
+        )
+    )
+
+
 def backfill_gap_audit(games: DataFrame, backfill: DataFrame, log: DataFrame) -> DataFrame:
     """Per game, its landed five-minute rows against what the backfill last logged for it.
 

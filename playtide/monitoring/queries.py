@@ -85,6 +85,11 @@ def backfill_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return at_collection_end(spark, data_dir)["backfill_gap_audit"]
 
 
+def vanished_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per game, the price changes that earlier fetches held and the newest one lacks."""
+    return at_collection_end(spark, data_dir)["vanished_price_changes"]
+
+
 def game_source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every tracked game has received from each source."""
     return at_collection_end(spark, data_dir)["game_source_coverage"]

@@ -211,6 +211,7 @@ MONITORING = {
     "backfill_gap_audit": Recipe(
         coverage.backfill_gap_audit, "active_games", "backfill_readings", "stage_ingestion_log"
     ),
+    "vanished_price_changes": Recipe(coverage.vanished_price_changes, "price_fetches"),
     "missing_sources": Recipe(coverage.missing_sources, "games_missing_sources"),
     "game_source_coverage": Recipe(
         coverage.game_source_coverage,

@@ -261,3 +261,17 @@ def test_the_two_monthly_sources_are_compared_where_both_have_an_average(spark):
     rows += [monthly(1, "kaggle", f"{name}-20", players) for name, players in archived]
     w = warehouse(spark, monthly_players=[*rows, monthly(2, "kaggle", "Jan-20")])
     assert tuples(w["monthly_source_reconciliation"]) == [(1, 1, 2, 3, 2, 1, 2.5), (2, 0, 1, 0, 0, 0, None)]
+
+
+def test_a_price_history_can_lose_changes_while_it_grows(spark):
+    def fetch(file, game, fetched, *years):
+        changes = [{"itad_game_id": "i", "timestamp": f"{year}-01-01", "shop": {"id": 61}} for year in years]
+        return (file, game, fetched, len(years), changes)
+
+    grown = [fetch("a", 1, EARLIER, 2018, 2019, 2020), fetch("b", 1, RUN, 2020, 2020, 2021, 2022)]
+    emptied, whole = [fetch("c", 2, RUN, 2020), fetch("d", 2, RUN)], [fetch("e", 3, RUN, 2020)]
+    assert tuples(warehouse(spark, price_fetches=grown + emptied + whole)["vanished_price_changes"]) == [
+        (1, "b", 5, 2, instant("2018-01-01")),
+        (2, "d", 1, 1, instant("2020-01-01")),
+        (3, "e", 1, 0, None),
+    ]
