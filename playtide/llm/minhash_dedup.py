@@ -9,6 +9,8 @@ A bucket may hold a third of the corpus, so its pairs are never listed, and none
    it for pages that share no more than a template.
 4. The rest form *families* around their best leader. A set visits each heavier family with which it
    shares a bucket, and parties of visitors are compared with blocks of hosts, both of bounded size.
+5. A visitor that has too few frequent shingles to link by those alone need not see all of a large
+   family. It meets just the few hosts that hold one of its rare shingles.
 """
 
 from collections.abc import Iterator, Sequence
@@ -62,8 +64,7 @@ def minhash_groups(
     sets = checkpoint(_sets(texts.join(leaders, "doc_id", "left_semi"), shingle_words))
     stars = checkpoint(_stars(leaders, sets, ratio))
     unsettled = checkpoint(_unsettled(buckets, stars))
-    members = checkpoint(_families(_reaching_out(unsettled, stars, sets, ratio), block_shingles))
-    further = _links(_meetings(members, _visits(unsettled, members, ratio), sets, block_shingles), ratio)
+    further = _links_between_stars(unsettled, stars, sets, ratio, block_shingles)
     roots = connected_components(stars.selectExpr("doc_id AS node", "star AS other").union(further))
     component = F.coalesce("root", "first_copy")
     return documents.join(roots.withColumnRenamed("node", "first_copy"), "first_copy", "left").select(
@@ -122,18 +123,25 @@ def _sets(texts: DataFrame, shingle_words: int) -> DataFrame:
 
 def _stars(leaders: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Per set its ``size``, its ``home`` and its ``star``: its partner if they link, else itself."""
+    compared = _compared(leaders, sets, threshold)
+    return compared.selectExpr("doc_id", "size", "home", "IF(is_link, partner, doc_id) AS star")
+
+
+def _compared(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Rows of ids with the ``size`` of the set of ``doc_id``, and if that and ``partner`` make a link."""
+    ids = pairs.columns
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         for rows in batches:
             own, other = _unpacked(rows["shingles"]), _unpacked(rows["of_partner"])
-            pairs = zip(own.each(), other.each(), strict=True)
-            common = np.array([len(np.intersect1d(*pair, assume_unique=True)) for pair in pairs])
-            is_link = is_similar(common, own.sizes, other.sizes, threshold)
-            yield rows["doc_id"], own.sizes, rows["home"], np.where(is_link, rows["partner"], rows["doc_id"])
+            both = zip(own.each(), other.each(), strict=True)
+            common = np.array([len(np.intersect1d(*two, assume_unique=True)) for two in both])
+            yield *rows.select(ids).columns, own.sizes, is_similar(common, own.sizes, other.sizes, threshold)
 
     # The partner is joined last, so that it is not shuffled once for each set that chose it.
-    paired = leaders.join(sets, "doc_id").join(sets.toDF("partner", "of_partner"), "partner")
-    return map_batches(paired, confirm, "doc_id long, size long, home long, star long")
+    paired = pairs.join(sets, "doc_id").join(sets.toDF("partner", "of_partner"), "partner")
+    schema = "".join(f"{name} long, " for name in ids) + "size long, is_link boolean"
+    return map_batches(paired, confirm, schema)
 
 
 def _unsettled(buckets: DataFrame, stars: DataFrame) -> DataFrame:
@@ -143,8 +151,25 @@ def _unsettled(buckets: DataFrame, stars: DataFrame) -> DataFrame:
     return join_summary(entries, verdicts.where("is_mixed"), "bucket").select("doc_id", "bucket")
 
 
+def _links_between_stars(
+    unsettled: DataFrame, stars: DataFrame, sets: DataFrame, threshold: Fraction, block_shingles: int
+) -> DataFrame:
+    """Links of ``node`` and ``other`` that connect whatever the unsettled buckets still can."""
+    sharing = _reaching_out(unsettled, stars, sets, threshold)
+    members = checkpoint(_families(sharing.drop("rare"), block_shingles))
+    visits, n_frequent = _visits(unsettled, members, threshold), F.col("n_frequent")
+    suffices = is_similar(n_frequent, F.col("size"), F.greatest(n_frequent, "host.smallest"), threshold)
+    sees_all = suffices | (F.col("host.members") <= shared_keys.CROWD)
+    pairs = _rare_pairs(visits.where(~sees_all), members, sharing.select("doc_id", "rare"), threshold)
+    in_blocks = _links(_meetings(members, visits.where(sees_all), sets, block_shingles), threshold)
+    return in_blocks.union(_compared(pairs, sets, threshold).where("is_link").select("doc_id", "partner"))
+
+
 def _reaching_out(unsettled: DataFrame, stars: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The ``stars`` rows of the sets that other stars hold enough of, with ``n_shared``, a bound on that."""
+    """The ``stars`` rows of the sets that other stars hold enough of.
+
+    Those hold ``n_shared`` of a set's shingles at most: ``n_frequent`` ones, and the ``rare`` ones.
+    """
 
     def places(rows: pa.RecordBatch) -> dict[str, np.ndarray]:
         elements, sizes = _unpacked(rows["text"])
@@ -154,9 +179,18 @@ def _reaching_out(unsettled: DataFrame, stars: DataFrame, sets: DataFrame, thres
     contested = checkpoint(stars.join(unsettled, "doc_id", "left_semi"))
     packed = contested.join(sets, "doc_id").selectExpr("doc_id", "star", "shingles AS text")
     n_places = contested.agg(F.sum("size")).first()[0] or 0
-    matches = shared_keys.matching_places(packed, places, n_places, shared_keys.across_tags)
-    counted = contested.join(matches.selectExpr("doc_id", "bigint(size(tags)) AS n_shared"), "doc_id")
-    return checkpoint(counted.where(is_similar(*map(F.col, ("n_shared", "size", "n_shared")), threshold)))
+    shared, frequent = (
+        shared_keys.matching_places(packed, places, n_places, rule).selectExpr("doc_id", f"keys AS {name}")
+        for name, rule in (("shared", shared_keys.across_tags), ("frequent", shared_keys.in_crowds))
+    )
+    counted = shared.join(frequent, "doc_id", "left").selectExpr(
+        "doc_id",
+        "bigint(size(shared)) AS n_shared",
+        "nvl(array_size(frequent), 0L) AS n_frequent",
+        "array_except(shared, nvl(frequent, array())) AS rare",
+    )
+    shares_enough = is_similar(*map(F.col, ("n_shared", "size", "n_shared")), threshold)
+    return checkpoint(contested.join(counted, "doc_id").where(shares_enough))
 
 
 def _families(members: DataFrame, block_shingles: int) -> DataFrame:
@@ -166,6 +200,7 @@ def _families(members: DataFrame, block_shingles: int) -> DataFrame:
         _weight().alias("weight"),
         F.min("doc_id").alias("id"),
         F.ceil(_weight() / block_shingles).alias("blocks"),
+        F.count("*").alias("members"),
         F.min("size").alias("smallest"),
         F.expr("min(star) != max(star)").alias("is_mixed"),
     )
@@ -181,11 +216,24 @@ def _visits(unsettled: DataFrame, members: DataFrame, threshold: Fraction) -> Da
         join_summary(entries, hosts, "bucket")
         .where("family < host OR (family = host AND host.is_mixed)")
         .where(is_similar(F.col("n_shared"), F.col("size"), F.col("host.smallest"), threshold))
-        .select("doc_id", "size", "star", "host")
+        .select("doc_id", "size", "n_shared", "n_frequent", "star", "host")
         .distinct()
     )
 
 
+def _rare_pairs(visits: DataFrame, members: DataFrame, rare: DataFrame, threshold: Fraction) -> DataFrame:
+    """Pairs of a visitor and a host. A visitor asks with more rare shingles than a partner can lack."""
+    shared, whole = threshold.as_integer_ratio()
+    probes = f"explode(slice(rare, 1, int(n_shared - size * {shared} div {whole}) + 1)) AS key"
+    asking = visits.join(rare, "doc_id").selectExpr("doc_id", "star", "host.id", probes)
+    visited = join_summary(members, visits.selectExpr("host AS family").distinct(), "family")
+    holding = visited.join(rare, "doc_id").selectExpr(
+        "doc_id AS partner", "star AS other_star", "family.id", "explode(rare) AS key"
+    )
+    met = asking.join(holding, ["id", "key"]).where("star != other_star")
+    return met.selectExpr("least(doc_id, partner) doc_id", "greatest(doc_id, partner) partner").distinct()
+
+
 def _meetings(members: DataFrame, visits: DataFrame, sets: DataFrame, block_shingles: int) -> DataFrame:
     """One row for each party of a family's ``visitors`` with each block of its ``hosts``."""
     crowds = visits.groupBy("host").agg(F.ceil(_weight() / block_shingles).alias("parties"))

@@ -36,7 +36,7 @@ FAN_OUT = 1 << 15
 
 MATCH_SCHEMA = "doc_id long, tags array<long>, keys array<long>"
 
-# Under ``across_tags``, more places of one key than this match anyway, so that no shard is flooded.
+# A key with more places than this is a frequent one.
 CROWD = 64
 
 _PARCEL_SCHEMA = "shard int, places binary"
@@ -64,12 +64,17 @@ def all_but_first(places: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -
     return arrays.ranges(0, lengths) > 0
 
 
+def in_crowds(places: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Match all places of a key that has more than ``CROWD`` of them."""
+    # A witness stands for places that have matched already.
+    has_witness = np.logical_or.reduceat(places["state"] == _WITNESS, starts)
+    return np.repeat(has_witness | (lengths > CROWD), lengths)
+
+
 def across_tags(places: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Match all places of a key that occurs with more than one ``tag``, or in a ``CROWD``."""
-    has_other_tag = places["tag"] != np.repeat(places["tag"][starts], lengths)
-    # A witness stands for places that matched, whatever its own tag is.
-    is_mixed = np.logical_or.reduceat(has_other_tag | (places["state"] == _WITNESS), starts)
-    return np.repeat(is_mixed | (lengths > CROWD), lengths)
+    """Match all places of a key with more than one ``tag``; a crowd too, so that no shard is flooded."""
+    is_mixed = np.logical_or.reduceat(places["tag"] != np.repeat(places["tag"][starts], lengths), starts)
+    return np.repeat(is_mixed, lengths) | in_crowds(places, starts, lengths)
 
 
 def matching_places(

@@ -37,13 +37,19 @@ def overlapping_pairs(count: int, common: int, own: int) -> FlatSets:
 @pytest.fixture
 def compared_pairs(monkeypatch):
     """Receives, for each run, how many pairs of sets were compared beyond the one partner of each."""
-    counts, links = [], minhash_dedup._links
+    counts, rare_pairs, links = [], minhash_dedup._rare_pairs, minhash_dedup._links
 
-    def counting(meetings, threshold):
-        counts.append(meetings.selectExpr("coalesce(sum(size(visitors) * size(hosts)), 0)").first()[0])
+    def counting_pairs(*arguments):
+        pairs = rare_pairs(*arguments)
+        counts.append(pairs.count())
+        return pairs
+
+    def counting_blocks(meetings, threshold):
+        counts[-1] += meetings.selectExpr("coalesce(sum(size(visitors) * size(hosts)), 0)").first()[0]
         return links(meetings, threshold)
 
-    monkeypatch.setattr(minhash_dedup, "_links", counting)
+    monkeypatch.setattr(minhash_dedup, "_rare_pairs", counting_pairs)
+    monkeypatch.setattr(minhash_dedup, "_links", counting_blocks)
     return counts
 
 
@@ -134,6 +140,18 @@ def test_pages_that_share_only_a_template_are_not_compared_even_if_each_has_a_ne
     assert compared_pairs == [0]
 
 
+def test_listings_whose_every_part_recurs_meet_only_through_rare_shingles(spark, compared_pairs):
+    def listing(number):
+        teasers = (f"t{part}-{at}" for part in range(number, number + 6) for at in range(20))
+        return " ".join([*(f"menu{at}" for at in range(200)), *teasers])
+
+    # Only neighbours link, so every gap in the numbers ends a chain.
+    for count in (2000, 4000):
+        rows = [(n, listing(n)) for n in range(count) if n % 10 != 9]
+        assert groups(frame(spark, rows)) == {n: (319, n - n % 10) for n, _ in rows}
+    assert compared_pairs[1] < 2.5 * compared_pairs[0]
+
+
 def test_a_shingle_that_one_task_saw_in_two_stars_is_shared_in_the_other_tasks_too(spark):
     def places(rows):
         doc_ids = rows["doc_id"].to_numpy()
