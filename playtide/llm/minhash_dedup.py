@@ -162,7 +162,8 @@ def _links_between_stars(
     sees_all = suffices | (F.col("host.members") <= shared_keys.CROWD)
     pairs = _rare_pairs(visits.where(~sees_all), members, sharing.select("doc_id", "rare"), threshold)
     in_blocks = _links(_meetings(members, visits.where(sees_all), sets, block_shingles), threshold)
-    return in_blocks.union(_compared(pairs, sets, threshold).where("is_link").select("doc_id", "partner"))
+    in_pairs = _compared(checkpoint(pairs), sets, threshold).where("is_link").select("doc_id", "partner")
+    return checkpoint(in_blocks).union(checkpoint(in_pairs))
 
 
 def _reaching_out(unsettled: DataFrame, stars: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
