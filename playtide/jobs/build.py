@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from playtide.bookkeeping import best_effort
 from playtide.domain import GAME, HOURLY_COMPONENT
 from playtide.functions.columns import named
+from playtide.jobs import outdated
 from playtide.jobs.history import RunHistory
 from playtide.marts.activity import activity_day_key, activity_key
 from playtide.marts.prices import price_day_key
@@ -117,12 +118,15 @@ def built_tables(spark: SparkSession, root: str) -> TableSet:
 def with_built_tables(warehouse: Warehouse, root: str, years: Collection[int] = ()) -> Warehouse:
     """``warehouse`` reading the tables of the last build under ``root``, if there was one.
 
-    With ``years``, only those years' folders of the facts in ``LAYOUTS`` are read.
+    It then also has ``data_tests`` and ``table_states``. With ``years``, only those years' folders
+    of the facts in ``LAYOUTS`` are read.
     """
     stored = built_tables(warehouse.spark, root)
-    tables, folders = stored.tables(years), stored.manifest().get("folders")
+    tables, manifest = stored.tables(years), stored.manifest()
     if results := tables.get(gate.RESULTS_TABLE):
-        tables[gate.RESULTS_TABLE] = lambda: gate.with_verdicts(results(), folders)
+        noted = outdated.noted_in(manifest)
+        tables[gate.RESULTS_TABLE] = lambda: gate.with_verdicts(results(), manifest["folders"])
+        tables[outdated.STATES_TABLE] = lambda: outdated.table_states(stored.spark, noted, BUILT_TABLES)
     return warehouse.with_tables(tables)
 
 
@@ -205,7 +209,7 @@ def rebuild(
     They may be raw, staged or stored. The other stored tables are read where they lie. Every stored
     rule that reads a replaced table runs again, and the rest keep their results. Of ``tests``, those
     run too that read anything on the way, staged tables included. ``sizes`` also has each table's
-    ``action`` and ``rows_before``.
+    ``action`` and ``rows_before``. Going upstream may leave kept tables outdated; see ``catch_up``.
     """
     if direction not in DIRECTIONS:
         raise ValueError(f"The direction must be {' or '.join(DIRECTIONS)}")
@@ -227,6 +231,15 @@ def rebuild(
     return replace(build, sizes=before.join(build.sizes, "table_name"))
 
 
+def catch_up(warehouse: Warehouse, root: str, tests: DataTests = NO_FURTHER_TESTS) -> Build:
+    """``rebuild`` exactly the tables that earlier partial rebuilds have left outdated.
+
+    All stored tables then agree with each other. Changes in raw data are not looked for.
+    """
+    left_behind = outdated.noted_in(built_tables(warehouse.spark, root).manifest())
+    return rebuild_downstream(warehouse, root, list(left_behind), tests)
+
+
 def retest(
     warehouse: Warehouse, root: str, tests: DataTests = NO_FURTHER_TESTS, forget: Collection[str] = ()
 ) -> Build:
@@ -281,8 +294,13 @@ def _build(
     def measure() -> DataFrame:
         return materialize(table_sizes({name: built[name] for name in BUILT_TABLES}))
 
-    sizes, tested_now, _ = run_together(spark, [measure, test, note_freshness])
-    draft.commit()
+    def find_changed_inputs() -> outdated.ChangedInputs:
+        noted, before = outdated.noted_in(draft.previous), warehouse.with_tables(earlier)
+        return outdated.after_rebuild(noted, before, built, names, kept)
+
+    jobs = [measure, test, find_changed_inputs, note_freshness]
+    sizes, tested_now, changed_inputs, _ = run_together(spark, jobs)
+    draft.commit(changed_inputs=changed_inputs)
     results = [
         outcomes.join(sizes.selectExpr("table_name AS name", "row_count"), "name"),
         tested_now.selectExpr("'test' AS resource_type", "rule_name AS name", "status", "failures"),

@@ -1,5 +1,6 @@
 """The public snapshot: only what the sources allow to be passed on."""
 
+import logging
 from datetime import datetime
 from functools import partial
 
@@ -9,12 +10,15 @@ from pyspark.sql import functions as F
 from playtide.domain import COLLECTION_START, GAME
 from playtide.functions.columns import lookup, named
 from playtide.jobs.build import BuildError, table_sizes
+from playtide.jobs.outdated import outdated_among
 from playtide.operators.frames import scalar
 from playtide.parallel import run_together
 from playtide.plans.warehouse import Warehouse
 from playtide.quality.gate import RESULTS_TABLE, publishing_blockers
 from playtide.sources.tables import Draft, TableSet
 
+logger = logging.getLogger(__name__)
+
 # An allow-list, so that a new table stays private until it is named here.
 PUBLIC_TABLES = {
     "dim_game": "marts",
@@ -61,11 +65,14 @@ def publish_snapshot(
 
     Readers switch to the new snapshot only when all of it is written. A build that failed a
     blocking data test, or changed since one ran, is refused, unless ``despite_failed_tests``.
+    Tables that a partial rebuild has left outdated go out as they are, with a warning.
     """
     if warehouse.is_supplied(RESULTS_TABLE) and not despite_failed_tests:
         failed = publishing_blockers(warehouse[RESULTS_TABLE])
         if failed:
             raise BuildError(f"Nothing was published, because data tests failed: {', '.join(failed)}")
+    if outdated := outdated_among(warehouse, PUBLIC_TABLES):
+        logger.warning("Publishing tables that are older than their inputs: %s", ", ".join(outdated))
     draft = Draft(TableSet(warehouse.spark, root))
     unchanged = [name for name in PUBLIC_TABLES if name not in PUBLIC_FORMS]
     partly = warehouse.keeping(unchanged, draft.write)

@@ -297,6 +297,12 @@ def tables_read(names: Collection[str], stored: Collection[str]) -> set[str]:
     return _reached(names, lambda name: set() if name in stored else inputs_of(name)).intersection(stored)
 
 
+def nearest_stored(name: str, stored: Collection[str]) -> set[str]:
+    """The ``stored`` tables that this one depends on with no other of them in between."""
+    reached = _reached(dependencies_of(name), lambda each: set() if each in stored else dependencies_of(each))
+    return reached.intersection(stored)
+
+
 def _reached(start: Collection[str], neighbours: Callable[[str], set[str]]) -> set[str]:
     reached, frontier = set(start), set(start)
     while frontier := set().union(*map(neighbours, frontier)) - reached:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from playtide import plain_sql
 from playtide.jobs import build, publish
+from playtide.jobs.outdated import after_rebuild
 from playtide.plans.lineage import ALSO_DEPENDS_ON, PLANS, affected_by, needed_by
 from playtide.plans.warehouse import UnknownTableError
 from playtide.quality.rules import InRange, RowRule, Rule
@@ -162,6 +163,42 @@ def test_a_report_is_rebuilt_with_all_that_it_needs_and_nothing_else(spark, root
     assert rebuilt.is_publishable()
 
 
+def test_tables_stay_outdated_until_they_are_caught_up(spark, root, tmp_path, caplog):
+    def outdated(built):
+        return by_key(built.warehouse["table_states"].where("is_outdated"), "table_name", "changed_inputs")
+
+    def rebuilt(built):
+        return {name for (name,) in tuples(built.sizes.where("action = 'rebuilt'"), "table_name")}
+
+    raw = sources(spark, price=5)
+    first = build.rebuild(raw, root, ["fact_price_snapshot"], "upstream")
+    direct = dict.fromkeys(["fact_price_daily", "fact_discount_episode"], ["fact_price_snapshot"])
+    assert rebuilt(first) == {"dim_game", "fact_price_snapshot"}
+    assert outdated(first) == direct | dict.fromkeys(DAY_REPORTS, [])
+    publish.publish_snapshot(first.warehouse, f"{tmp_path}/public")
+    assert re.search("older than their inputs: discount_by_depth, .*fact_price_daily", caplog.text)
+
+    assert outdated(build.rebuild(raw, root, ["fact_price_snapshot"], "upstream")) == outdated(first)
+    caught_up = build.catch_up(raw, root)
+    assert (rebuilt(caught_up), outdated(caught_up)) == (outdated(first).keys(), {})
+    assert tuples(caught_up.warehouse["fact_price_daily"]) == tuples(raw["fact_price_daily"]) != []
+    assert rebuilt(build.catch_up(raw, root)) == set()
+
+
+def test_only_an_input_that_differs_is_noted_and_only_for_its_direct_readers(spark):
+    def noted(earlier, rebuilt, old_rows, new_rows):
+        before, after = (supplied(spark, **{rebuilt: spark.range(*rows)}) for rows in (old_rows, new_rows))
+        return after_rebuild(earlier, before, after, [rebuilt], set(build.BUILT_TABLES) - {rebuilt})
+
+    behind = {"lifecycle_curve": ["game_lifecycle"], "fact_reviews": ["dim_game"]}
+    assert noted(behind, "lifecycle_curve", (0, 3), (0, 3)) == {"fact_reviews": ["dim_game"]}
+    for new_rows in ((0, 0), (1, 4)):
+        changed = noted({}, "lifecycle_curve", (0, 3), new_rows)
+        assert changed == {"lifecycle_typical_curve": ["lifecycle_curve"]}
+    both = noted(behind, "fact_activity_monthly", (0, 3), (0, 4))["lifecycle_curve"]
+    assert both == ["fact_activity_monthly", "game_lifecycle"]
+
+
 def test_a_corrected_staged_table_reaches_its_dependants(spark, root):
     raw = sources(spark, price=None)
     corrected = {"stage_monthly_scrape": raw["stage_monthly_scrape"].withColumn("avg_players", F.lit(9.0))}
