@@ -18,7 +18,7 @@ from playtide.domain import FAILED
 from playtide.ingest import critics, details, monthly_pages, player_counts, prices, reviews
 from playtide.ingest.backfill import ingest_backfill
 from playtide.ingest.source_ids import ingest_source_ids
-from playtide.jobs import build, copies, isolation, publish
+from playtide.jobs import build, copies, isolation, outdated, publish
 from playtide.jobs.history import RunHistory
 from playtide.jobs.incremental import ActivityStore, BatchOrderError
 from playtide.jobs.landed import with_history, with_landed
@@ -115,7 +115,7 @@ class Commands:
         return self._show(overrides.where("problem IS NOT NULL")).isEmpty()
 
     def build(self) -> bool:
-        """Rebuild and test the warehouse, or only the part that --changed or --needed-by selects."""
+        """Rebuild and test the warehouse, or the part that --changed, --needed-by or --outdated selects."""
         args, sources = self.args, with_landed(self.raw, self.zone)
         tests = build.FULL_SUITE if args.all_tests else build.QUICK_TESTS
         if args.from_copies:
@@ -125,9 +125,13 @@ class Commands:
         if tables := args.changed or args.needed_by:
             direction = "downstream" if args.changed else "upstream"
             result = build.rebuild(sources, self.store, tables, direction, tests)
+        elif args.outdated:
+            result = build.catch_up(sources, self.store, tests)
         else:
             result = build.build_warehouse(sources, self.store, tests)
         self._show(result.sizes)
+        if left_behind := outdated.outdated_among(result.warehouse, build.BUILT_TABLES):
+            logger.warning("Older than their inputs, until build --outdated: %s", ", ".join(left_behind))
         return self._tested(result)
 
     def test(self) -> bool:
@@ -170,6 +174,9 @@ class Commands:
         """Fold the files that have arrived in a folder into a stored table."""
         name, source = self.args.name, folds.Arrivals(self.args.folder, self.args.format)
         target = f"{self.args.home}/streams/{name}"
+        if self.args.with_late:
+            self._show(folds.stream_activity_reconciled(self.spark, source, target))
+            return True
         late = folds.late_readings(self.spark, target)
         late_before = late.manifest()
         self._show(STREAMS[name](self.spark, source, target))
@@ -286,6 +293,7 @@ def argument_parser() -> argparse.ArgumentParser:
     part = builder.add_mutually_exclusive_group()
     part.add_argument("--changed", nargs="+", metavar="TABLE", help="only these and what depends on them")
     part.add_argument("--needed-by", nargs="+", metavar="TABLE", help="only these and what they depend on")
+    part.add_argument("--outdated", action="store_true", help="only what partial builds have left behind")
     builder.add_argument("--from-copies", action="store_true", help="stage from the current copies")
     tester.add_argument("--forget", nargs="+", default=[], metavar="RULE", help="stored rules to drop")
     command("copies").add_argument("--since", type=_instant, help="read only fetches from this instant on")
@@ -303,6 +311,7 @@ def argument_parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("folder", help="where the files arrive, such as a feed of the landing zone")
     stream.add_argument("--format", choices=["parquet", "json"], default="parquet")
+    stream.add_argument("--with-late", action="store_true", help="count in what daily has set aside")
 
     fingerprint = command("fingerprint")
     fingerprint.add_argument("name", help="name to store the fingerprints under")
@@ -314,7 +323,7 @@ def argument_parser() -> argparse.ArgumentParser:
     fingerprint.add_argument("--rename", type=_pair, nargs="+", default=[], metavar="OLD=NEW")
 
     show, sql = command("show"), command("sql")
-    tables = sorted([*PLANS, *RAW_SCHEMAS, "data_tests"])
+    tables = sorted([*PLANS, *RAW_SCHEMAS, "data_tests", outdated.STATES_TABLE])
     show.add_argument("table", choices=tables, metavar="TABLE", help="%(choices)s")
     sql.add_argument("statement", help="SQL with :name parameters")
     sql.add_argument("--param", type=_pair, nargs="+", default=[], metavar="NAME=VALUE")
@@ -333,6 +342,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         parser.error("--data and --home are required")
     if args.command == "validate" and not args.tree:
         parser.error("validate needs --tree")
+    if args.command == "stream" and args.with_late and args.name != "daily":
+        parser.error("only the daily stream has late readings")
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     try:
         commands = Commands(create_session(args.master), args)

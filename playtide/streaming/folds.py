@@ -24,11 +24,13 @@ from playtide.sources.tables import KeyedTable
 from playtide.staging.logs import stage_ingestion_log
 from playtide.staging.prices import PRICE_KEY, PRICE_ORDER, price_records
 from playtide.staging.readings import READING_KEY, READING_ORDER, hourly_counts
+from playtide.streaming.reconcile import with_late_readings
 from playtide.streaming.watermark import HeldWatermark
 
 logger = logging.getLogger(__name__)
 
 STAGED_READINGS = f"{GAME} BIGINT, recorded_at TIMESTAMP, player_count BIGINT"
+DELAY_HOURS = 48
 
 
 class DroppedRowsError(RuntimeError):
@@ -74,7 +76,7 @@ def stream_activity_daily(
     spark: SparkSession,
     source: Arrivals,
     target: str,
-    delay_hours: int = 48,
+    delay_hours: int = DELAY_HOURS,
     state_partitions: int | None = None,
 ) -> DataFrame:
     """Daily statistics of deduplicated hourly readings, open days included.
@@ -115,6 +117,26 @@ def late_readings(spark: SparkSession, target: str) -> KeyedTable:
     return KeyedTable(spark, f"{target}/late", READING_KEY)
 
 
+def stream_late_readings(
+    spark: SparkSession, source: Arrivals, target: str, delay_hours: int = DELAY_HOURS
+) -> DataFrame:
+    """Run ``stream_activity_daily``, and return all readings that it has had to set aside so far."""
+    stream_activity_daily(spark, source, target, delay_hours)
+    return _set_aside(spark, target)
+
+
+def stream_activity_reconciled(
+    spark: SparkSession, source: Arrivals, target: str, delay_hours: int = DELAY_HOURS
+) -> DataFrame:
+    """``stream_activity_daily`` with its late readings counted in, and their number as ``late_count``.
+
+    This equals the batch result however late a reading comes, and even after one with a false date
+    in the future has closed every day.
+    """
+    days = stream_activity_daily(spark, source, target, delay_hours)
+    return with_late_readings(days, _set_aside(spark, target))
+
+
 def stream_ingestion_monitor(spark: SparkSession, source: Arrivals, target: str) -> DataFrame:
     """Each monitored source's outcome per clock hour.
 
@@ -154,6 +176,10 @@ def _fold(
     return _stored(table, stream)
 
 
+def _set_aside(spark: SparkSession, target: str) -> DataFrame:
+    return _stored(late_readings(spark, target), empty_table(spark, STAGED_READINGS))
+
+
 def _stored(table: KeyedTable, like: DataFrame) -> DataFrame:
     return table.read() if table.exists() else empty_table(table.spark, like.schema.toNullable().toDDL())
 

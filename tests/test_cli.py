@@ -5,6 +5,7 @@ import re
 import pytest
 
 from playtide.cli import main
+from playtide.jobs.build import BUILT_TABLES
 from playtide.jobs.copies import CurrentCopies
 
 
@@ -42,6 +43,10 @@ def test_a_build_keeps_its_tables_and_findings_although_a_data_test_failed(run,
     assert capsys.readouterr().out.count("rebuilt") == 1
     run("build", "--needed-by", "fact_reviews")
     assert capsys.readouterr().out.count("rebuilt") == 2
+    run("build", "--outdated")
+    assert capsys.readouterr().out.count("kept") == len(BUILT_TABLES)
+    assert run("show", "table_states") == 0
+    assert capsys.readouterr().out.count("false") == len(BUILT_TABLES)
     assert run("test", "--forget", "price_filled") == 1
     assert "price_filled" not in capsys.readouterr().out
     assert run("--year", "2019", "sql", "SELECT min(price_date), max(price_date) FROM fact_price_daily") == 0

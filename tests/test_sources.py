@@ -20,6 +20,7 @@ from tests.rows import (
     frame,
     instant,
     rows_on_disk,
+    shuffled_rows,
     supplied,
     tuples,
     warehouse,
@@ -27,23 +28,6 @@ from tests.rows import (
 )
 
 
-def shuffled_rows(df):
-    """Compute ``df``, and add up the rows that the shuffles of its final plan wrote."""
-
-    def below(node):
-        if node.nodeName() == "AdaptiveSparkPlan":
-            return below(node.executedPlan())
-        if "QueryStage" in node.nodeName():
-            return below(node.plan())
-        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
-        own = written.get().value() if written.isDefined() else 0
-        return own + sum(below(children.apply(n)) for n in range(children.size()))
-
-    execution = df._jdf.queryExecution()
-    execution.toRdd().count()
-    return below(execution.executedPlan())
-
-
 def hourly_rows(spark, count, days):
     """So many readings of as many games, spread evenly over some days and over 16 tasks."""
     return spark.range(count, numPartitions=16).selectExpr(

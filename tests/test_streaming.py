@@ -11,7 +11,8 @@ from playtide.plans.warehouse import at_collection_end
 from playtide.sources.landing import PRICE_FETCHES, LandingZone
 from playtide.sources.tables import KeyedTable
 from playtide.streaming import folds
-from tests.rows import frame, instant, rows_on_disk, tuples
+from playtide.streaming.reconcile import with_late_readings
+from tests.rows import frame, instant, rows_on_disk, shuffled_rows, tuples
 
 
 @pytest.fixture
@@ -135,6 +136,43 @@ def test_a_reading_for_a_closed_day_is_set_aside_and_reported(spark, tiny_data,
     assert tuples(days, *columns) == [(1, 1, True), (2, 1, False), (4, 1, False)]
 
 
+def test_late_readings_counted_in_give_the_batch_result_in_any_order(deliver, batch):
+    readings = batch["hourly_activity"]
+    comes_first = F.expr("hour(recorded_at) > 5 AND day(recorded_at) != 1")
+    on_time = deliver(folds.stream_activity_reconciled, readings.where(comes_first))
+    assert tuples(on_time, "max(late_count)", "bool_or(is_complete_day)") == [(0, False)]
+    streamed = deliver(folds.stream_activity_reconciled, readings.where(~comes_first), files_per_batch=1)
+    expected = batch["fact_activity_daily"].where("data_resolution = 'hourly'")
+    assert_same_rows(expected, streamed.drop("is_closed", "late_count"))
+    late = deliver(folds.stream_late_readings, readings.limit(0))
+    assert tuples(streamed.where("late_count > 0"), "sum(late_count)", "every(is_closed)") == [
+        (late.count(), True)
+    ]
+
+
+def test_a_reading_dated_in_the_future_costs_no_others(spark, tiny_data, tmp_path, capsys):
+    command = ["--data", tiny_data, "--home", str(tmp_path), "stream", "daily", f"{tmp_path}/landed"]
+    for instants in (["31 00:00"], ["01 10:00", "01 11:00"]):
+        readings_at(spark, *instants).write.mode("append").parquet(f"{tmp_path}/landed")
+        assert main([*command, "--with-late"]) == 0
+    assert "|1|2026-10-01|7.0|7|7|2|false|true|2|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_counting_in_late_readings_shuffles_only_their_days(spark):
+    days = spark.range(200_000).selectExpr(
+        *("id div 2 AS steam_app_id", "DATE '2026-10-01' + int(id % 2) AS activity_date"),
+        *("2D AS avg_players", "3L AS peak_players", "1L AS min_players", "18L AS observation_count"),
+        *("false AS is_complete_day", "true AS is_closed"),
+    )
+    reconciled = with_late_readings(days, readings_at(spark, "01 00:00", "01 23:00", "02 00:00"))
+    assert shuffled_rows(reconciled) < 20
+    assert tuples(reconciled.where("late_count > 0").drop("activity_date")) == [
+        (1, 43 / 19, 7, 1, 19, False, True, 1),
+        (1, 50 / 20, 7, 1, 20, True, True, 2),
+    ]
+    assert reconciled.count() == 200_000
+
+
 def test_a_row_that_spark_drops_is_an_error(spark, deliver):
     deliver(folds.stream_activity_daily, readings_at(spark, "09 00:00"))
     with pytest.raises(folds.DroppedRowsError, match="dropped 1 row"):
