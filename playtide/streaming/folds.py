@@ -1,4 +1,4 @@
-"""Four streams, each of which ends up equal to its batch twin.
+"""Streams, each of which ends up equal to its batch twin.
 
 A call handles the files that arrived since the last one, then stops and returns the table.
 ``target`` holds that table and the stream's checkpoint. Spark may hand over a batch again after a
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from playtide.domain import GAME
 from playtide.functions.clock import utc_day
 from playtide.functions.columns import named
+from playtide.jobs.incremental import ActivityStore
 from playtide.marts.activity import DAY_STATISTICS, with_completeness
 from playtide.monitoring.ingestion import hourly_outcomes
 from playtide.operators.frames import empty_table
@@ -137,6 +138,28 @@ def stream_activity_reconciled(
     return with_late_readings(days, _set_aside(spark, target))
 
 
+def stream_activity_corrected(
+    spark: SparkSession, source: Arrivals, target: str, games: DataFrame
+) -> DataFrame:
+    """Daily statistics of ``games`` straight from the hourly collector's files, with their copies.
+
+    A running minimum cannot give back a reading that a later file corrects. So this stream has no
+    state and no watermark: it stores the best reading per instant, and recomputes the game-days that a
+    batch touches. Files may come twice, in any order and however late. Other games' readings are kept
+    too, but the earlier days of a game that is added to ``games`` appear only once a file touches them.
+    """
+    store, schema = ActivityStore(spark, f"{target}/table"), RAW_SCHEMAS["hourly_readings"]
+
+    # The store does the numbering: after a lost checkpoint, Spark's numbers would pass for finished batches.
+    def take(counts: DataFrame) -> None:
+        store.apply(store.last_batch() + 1, counts, games)
+
+    _drain(hourly_counts(source.read(spark, schema)), target, take, None)
+    if not store.last_batch():
+        take(hourly_counts(empty_table(spark, schema)))
+    return store.daily().drop("data_resolution", "last_batch")
+
+
 def stream_ingestion_monitor(spark: SparkSession, source: Arrivals, target: str) -> DataFrame:
     """Each monitored source's outcome per clock hour.
 

@@ -12,7 +12,7 @@ from playtide.sources.landing import PRICE_FETCHES, LandingZone
 from playtide.sources.tables import KeyedTable
 from playtide.streaming import folds
 from playtide.streaming.reconcile import with_late_readings
-from tests.rows import frame, instant, rows_on_disk, shuffled_rows, tuples
+from tests.rows import frame, instant, raw, rows_on_disk, shuffled_rows, tuples, warehouse
 
 
 @pytest.fixture
@@ -183,3 +183,41 @@ def test_a_stream_without_files_gives_an_empty_table(spark, tmp_path):
     (tmp_path / "landed").mkdir()
     nothing = folds.Arrivals(f"{tmp_path}/landed")
     assert folds.stream_activity_daily(spark, nothing, f"{tmp_path}/target").isEmpty()
+    games = warehouse(spark, games=[1])["game_scope"]
+    assert folds.stream_activity_corrected(spark, nothing, f"{tmp_path}/corrected", games).isEmpty()
+
+
+def uploaded(spark, file, counts, game=1):
+    rows = [
+        {"appid": game, "recorded_at": instant(f"2026-10-{at}"), "player_count": count, "source_file": file}
+        for at, count in counts.items()
+    ]
+    return raw(spark, "hourly_readings", rows)
+
+
+def test_a_correction_takes_back_a_peak_weeks_later_and_across_a_stop(spark, deliver, monkeypatch):
+    fold = partial(folds.stream_activity_corrected, games=warehouse(spark, games=[1])["game_scope"])
+    columns = ("day(activity_date)", "avg_players", "peak_players", "min_players", "observation_count")
+    first = uploaded(spark, "b", {"01 10:00": 900, "01 11:00": 6, "01 12:00": None, "30 10:00": 5})
+    assert tuples(deliver(fold, first.union(first)), *columns) == [(1, 453, 900, 6, 2), (30, 5, 5, 5, 1)]
+
+    merge = KeyedTable.merge
+
+    def stop_between_readings_and_days(table, rows):
+        merge(table, rows)
+        raise OSError("stopped before the days were written")
+
+    correction, outdated = uploaded(spark, "c", {"01 10:00": 4}), uploaded(spark, "a", {"01 11:00": 99})
+    with monkeypatch.context() as stop, pytest.raises(StreamingQueryException):
+        stop.setattr(KeyedTable, "merge", stop_between_readings_and_days)
+        deliver(fold, correction.union(outdated))
+    days = deliver(fold, uploaded(spark, "d", {"01 10:00": 3}, game=2))
+    assert tuples(days, *columns) == [(1, 5, 6, 4, 2), (30, 5, 5, 5, 1)]
+
+
+def test_the_command_line_streams_the_raw_feed_into_days(spark, tiny_data, batch, tmp_path):
+    batch["hourly_readings"].write.parquet(landed := f"{tmp_path}/landed")
+    assert main(["--data", tiny_data, "--home", str(tmp_path), "stream", "corrected", landed]) == 0
+    target, games = f"{tmp_path}/streams/corrected", batch["game_scope"]
+    stored = folds.stream_activity_corrected(spark, folds.Arrivals(landed), target, games)
+    assert_same_rows(batch["fact_activity_daily"].where("data_resolution = 'hourly'"), stored)
