@@ -23,6 +23,7 @@ from playtide.plans.lineage import PLANS, STAR_SCHEMA, affected_by, needed_by, t
 from playtide.plans.warehouse import UnknownTableError, Warehouse
 from playtide.quality import gate
 from playtide.quality.gate import FAILED_TEST, NO_FURTHER_TESTS, DataTests
+from playtide.quality.offenders import offenders
 from playtide.quality.suite import ALL_RULES, BUILD_RULES
 from playtide.session import materialize
 from playtide.sources.files import BrokenFilesError, refuse_broken
@@ -175,7 +176,7 @@ def landed_files(spark: SparkSession, root: str) -> StoredTable:
 
 
 def check_landed_files(files: DatedTree, root: str) -> None:
-    """Store the report on every JSON file, and refuse a build if one is broken and not set aside.
+    """Store the report on the landed files, and refuse a build if one is broken and not set aside.
 
     The history then shows a failed build, and the stored warehouse stays as it was.
     """
@@ -254,6 +255,15 @@ def retest(
     return _build(warehouse, root, (), gate.due_tests(results, lambda _: True, tests), None, earlier)
 
 
+def stored_offenders(warehouse: Warehouse, root: str, rule_names: Collection[str] = ()) -> DataFrame:
+    """The ``offenders`` of the named stored rules, or of all with failures, in the warehouse at ``root``.
+
+    Each rule runs as it was stored, on the stored tables, and tables that passed their tests are not read.
+    """
+    rules = gate.rules_to_explain(_last_build(warehouse.spark, root)[gate.RESULTS_TABLE](), rule_names)
+    return offenders(warehouse.spark, with_built_tables(warehouse, root), rules)
+
+
 def _last_build(spark: SparkSession, root: str) -> dict[str, Callable[[], DataFrame]]:
     if tables := built_tables(spark, root).tables():
         return tables

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playtide.plans.lineage import STAR_SCHEMA
 from playtide.plans.warehouse import at_collection_end
 from playtide.quality.fingerprints import fingerprints
+from playtide.quality.offenders import failures_by_game, offenders
 from playtide.quality.rules import quality_report
 from playtide.quality.suite import BUILD_RULES
 from playtide.session import work_folder
@@ -22,6 +23,16 @@ def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.select("rule_name", "severity", "failures", "status")
 
 
+def data_test_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row or key that breaks one of the data tests of a build."""
+    return offenders(spark, at_collection_end(spark, data_dir), BUILD_RULES)
+
+
+def data_test_failures_by_game(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The failures of each data test of a build, per game."""
+    return failures_by_game(data_test_offenders(spark, data_dir))
+
+
 def duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per raw source: repeated rows, and keys whose copies disagree."""
     return at_collection_end(spark, data_dir)["duplicate_audit"]

@@ -35,8 +35,8 @@ class Rule(ABC):
     """A test of ``column``, a SQL expression, on the rows of ``table`` that match ``where``."""
 
     kind: ClassVar[str]
-    # The aggregate that turns the violations into a number of failures.
-    tally: ClassVar[str] = "count(*)"
+    # How many failures one of the violations stands for.
+    weight: ClassVar[str] = "1L"
     _kinds: ClassVar[dict[str, type["Rule"]]] = {}
 
     table: str
@@ -139,7 +139,7 @@ class Known(Rule):
     """Every filled value occurs in the same column of ``parent``. Each row without one fails."""
 
     kind = "relationship"
-    tally = "coalesce(sum(orphans), 0)"
+    weight = "orphans"
     parent: str
 
     def tables(self) -> set[str]:
@@ -175,8 +175,11 @@ def run_data_tests(spark: SparkSession, tables: Tables, rules: Sequence[Rule]) -
     return _with_status(rules, constant_table(spark, counts, FAILURE_COUNTS))
 
 
-def _count_failures(spark: SparkSession, tables: Tables, rules: Sequence[Rule]) -> DataFrame:
-    counts, row_rules = [empty_table(spark, FAILURE_COUNTS)], defaultdict(list)
+def evaluable_rules(
+    tables: Tables, rules: Sequence[Rule]
+) -> tuple[dict[str, list[RowRule]], list[tuple[Rule, DataFrame]]]:
+    """The row rules by table, and the other rules with their violations. A faulty rule is only logged."""
+    row_rules, others = defaultdict(list), []
     for rule in rules:
         try:
             violations = rule.violations(tables)
@@ -186,7 +189,15 @@ def _count_failures(spark: SparkSession, tables: Tables, rules: Sequence[Rule])
         if isinstance(rule, RowRule):
             row_rules[rule.table].append(rule)
         else:
-            counts.append(violations.agg(*named(rule_name=F.lit(rule.rule_name), failures=rule.tally)))
+            others.append((rule, violations))
+    return row_rules, others
+
+
+def _count_failures(spark: SparkSession, tables: Tables, rules: Sequence[Rule]) -> DataFrame:
+    counts, (row_rules, others) = [empty_table(spark, FAILURE_COUNTS)], evaluable_rules(tables, rules)
+    for rule, violations in others:
+        total = f"coalesce(sum({rule.weight}), 0)"
+        counts.append(violations.agg(*named(rule_name=F.lit(rule.rule_name), failures=total)))
     return union_all(counts + [_row_failures(tables[name], shared) for name, shared in row_rules.items()])
 
 

@@ -40,6 +40,7 @@ NOT_STATED = {
     "duplicate_audit_approx",
     "warehouse_fingerprints",
     "full_data_test_suite",
+    "data_test_offenders",
     "new_game_isolation_check",
 }
 
