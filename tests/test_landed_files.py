@@ -11,7 +11,7 @@ from playtide.jobs import build
 from playtide.jobs.history import RunHistory
 from playtide.jobs.landed import with_history
 from playtide.quality.totals import control_totals
-from playtide.sources import files
+from playtide.sources import files, footers, inventory
 from playtide.sources.tree import DatedTree
 from tests.rows import RUN, by_key, instant, raw, tuples, warehouse, write_parquet
 
@@ -178,3 +178,39 @@ def test_large_files_of_a_mixed_folder_are_scanned_by_layout(spark, tmp_path, mo
     write_parquet(tmp_path / "nanoseconds/a.parquet", n=[3.0], at=pa.array([at], pa.timestamp("ns", "UTC")))
     rows = files.scan_by_name(spark, str(tmp_path), "n BIGINT, at TIMESTAMP")
     assert tuples(rows, "n", "at") == [(1, at), (2, at), (3, at)]
+
+
+@pytest.mark.parametrize("small_file_bytes", [0, files.SMALL_FILE_BYTES])
+def test_unfinished_parquet_files_are_named_and_left_out(spark, tmp_path, monkeypatch, small_file_bytes):
+    monkeypatch.setattr(files, "SMALL_FILE_BYTES", small_file_bytes)
+    folder = tmp_path / "a b%20[c]"
+    write_parquet(folder / "whole.parquet", n=range(50_000))
+    write_parquet(folder / "rowless.parquet", n=pa.array([], pa.int64()))
+    write_parquet(tmp_path / "untouched/a.parquet", n=["7"])
+    whole = (folder / "whole.parquet").read_bytes()
+    damaged = {"short": whole[:99], "long": whole[:-1], "hollow": whole[:99] + whole[-8:]}
+    assert len(whole) > footers.ROWLESS_FILE_BYTES
+    for name, content in (damaged | {"empty": b""}).items():
+        (folder / f"{name}.parquet").write_bytes(content)
+    write_text(folder / "notes.txt", "no Parquet file")
+
+    broken = footers.broken_parquet_files(spark, str(tmp_path))
+    assert by_key(broken, FILE_NAME, "error_message") == {
+        **{f"{name}.parquet": "the file has no readable Parquet footer" for name in damaged},
+        "empty.parquet": "the file is empty",
+    }
+    rows = files.scan_by_name(spark, str(tmp_path), "n BIGINT", footers.paths_to_set_aside(broken, limit=4))
+    assert tuples(rows, "count(*)", "sum(n)") == [(50_001, sum(range(50_000)) + 7)]
+    with pytest.raises(files.BrokenFilesError, match="4 file"):
+        footers.paths_to_set_aside(broken, limit=3)
+
+
+def test_an_empty_reading_file_refuses_the_build_unless_it_is_set_aside(spark, tree, games, tmp_path):
+    write_text(tree / "player_counts/2026/10/02/a.parquet", "")
+    refused = build.try_build_from_tree(str(tree), games, str(tmp_path / "store"), COLLECTION_END)
+    faults = refused.where("status != 'ok'")
+    assert tuples(faults, "source_name", "build_status") == [("hourly_readings", "refused")]
+    lenient = DatedTree(spark, str(tree), set_aside=True)
+    assert tuples(lenient.tables()["hourly_readings"](), "player_count") == [(5,), (6,), (8,)]
+    stock = inventory.checked_reading_inventory(spark, f"{tree}/player_counts").where("feed = 'hourly'")
+    assert by_key(stock, "day(folder_date)", "row_count", "broken_files") == {1: (3, 0), 2: (0, 1)}
