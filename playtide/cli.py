@@ -26,7 +26,9 @@ from playtide.jobs.refresh import daily_refresh
 from playtide.plans.lineage import PLANS, STAR_SCHEMA
 from playtide.plans.warehouse import UnknownTableError, Warehouse
 from playtide.quality.fingerprints import fingerprint_diff, fingerprints
-from playtide.session import create_session
+from playtide.quality.gate import UnknownRuleError
+from playtide.quality.offenders import failures_by_game
+from playtide.session import create_session, materialize
 from playtide.sources.files import BrokenFilesError
 from playtide.sources.landing import RAW_FEEDS, LandingZone
 from playtide.sources.raw import uploads_and_gaps
@@ -49,6 +51,7 @@ STREAMS = {
     "readings": folds.stream_latest_readings,
     "prices": folds.stream_price_changes,
     "daily": folds.stream_activity_daily,
+    "corrected": folds.stream_activity_corrected,
     "monitor": folds.stream_ingestion_monitor,
 }
 READING_FEEDS = {"hourly_readings": hourly_counts, "backfill_readings": backfill_counts}
@@ -64,6 +67,7 @@ EXPECTED_ERRORS = (
     folds.DroppedRowsError,
     FileNotFoundError,
     InactiveGameError,
+    UnknownRuleError,
     UnknownTableError,
 )
 
@@ -140,8 +144,14 @@ class Commands:
         sources = with_landed(self.raw, self.zone)
         return self._tested(build.retest(sources, self.store, tests, self.args.forget))
 
+    def offenders(self) -> bool:
+        """Show the rows that break the stored data tests, or write them with --output."""
+        found = build.stored_offenders(with_landed(self.raw, self.zone), self.store, self.args.rules)
+        found = materialize(failures_by_game(found) if self.args.by_game else found)
+        return self._deliver(found.orderBy(F.desc("failures"), "rule_name"), width=0) and found.isEmpty()
+
     def validate(self) -> bool:
-        """Check every JSON file of --tree and show the broken ones, or write them with --output."""
+        """Check the JSON and Parquet files of --tree; show the broken ones, or write them with --output."""
         broken = self.tree.report().where("status != 'ok'").select("file_path", "status", "error_message")
         return self._deliver(broken.orderBy("file_path"), width=0) and broken.isEmpty()
 
@@ -179,7 +189,8 @@ class Commands:
             return True
         late = folds.late_readings(self.spark, target)
         late_before = late.manifest()
-        self._show(STREAMS[name](self.spark, source, target))
+        scope = {"games": materialize(self._current()["game_scope"])} if name == "corrected" else {}
+        self._show(STREAMS[name](self.spark, source, target, **scope))
         return late.manifest() == late_before or self._show(late.read()).isEmpty()
 
     def publish(self) -> bool:
@@ -263,7 +274,7 @@ def argument_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="playtide", description=__doc__)
     parser.add_argument("--data", help="folder of the raw tables")
     parser.add_argument("--tree", help="dated folders of files, read in place of those raw tables")
-    parser.add_argument("--set-aside", action="store_true", help="leave out the tree's broken JSON files")
+    parser.add_argument("--set-aside", action="store_true", help="leave out the tree's broken files")
     parser.add_argument("--home", help="folder that the jobs write to")
     parser.add_argument("--snapshot", help="a published snapshot, for show and sql to read alone")
     parser.add_argument("--as-of", type=_instant, default=datetime.now(UTC), help="default: now")
@@ -298,6 +309,10 @@ def argument_parser() -> argparse.ArgumentParser:
     tester.add_argument("--forget", nargs="+", default=[], metavar="RULE", help="stored rules to drop")
     command("copies").add_argument("--since", type=_instant, help="read only fetches from this instant on")
 
+    offenders = command("offenders")
+    offenders.add_argument("rules", nargs="*", metavar="RULE", help="default: all rules that found failures")
+    offenders.add_argument("--by-game", action="store_true", help="count them per rule and game")
+
     publisher = command("publish")
     publisher.add_argument("folder", help="where the snapshots go")
     publisher.add_argument("--despite-failed-tests", action="store_true")
@@ -327,7 +342,7 @@ def argument_parser() -> argparse.ArgumentParser:
     show.add_argument("table", choices=tables, metavar="TABLE", help="%(choices)s")
     sql.add_argument("statement", help="SQL with :name parameters")
     sql.add_argument("--param", type=_pair, nargs="+", default=[], metavar="NAME=VALUE")
-    for reader in (show, sql, command("validate")):
+    for reader in (show, sql, offenders, command("validate")):
         reader.add_argument("--output", help="new folder to write the result to, as Parquet")
     return parser
 
