@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from playtide.llm.bitmap_rank import with_ranks
 from playtide.llm.execution import checkpoint, join_summary
+from playtide.operators.joins import split_by_keys
 from playtide.operators.ranking import with_position
 from playtide.sources.tables import Draft, TableSet
 
@@ -132,6 +133,37 @@ def unlisted(manifest: Manifest, received: DataFrame) -> DataFrame:
     return _leaves(received, manifest.fields).select(columns).exceptAll(manifest.leaves.select(columns))
 
 
+def changes(before: Manifest, after: Manifest) -> DataFrame:
+    """What differs between two releases, from their manifests alone and so without a text.
+
+    Each such ``doc_id`` has its ``rows_lost`` and ``rows_gained``, and a ``change``: ``added`` if it
+    only gained rows, a further copy too, ``removed`` if it only lost some, and else ``changed``. Rows
+    without an id count as one document.
+
+    Blocks with the same digest in both trees hold the same leaves, which are not shuffled as long as
+    the other blocks, or their sources, can be broadcast. An edit or an append alters only its own
+    block, while a row that is inserted or removed shifts all later ones of its source.
+    """
+    if tuple(before.fields) != tuple(after.fields):
+        raise ValueError("Manifests of different fields have no leaf in common")
+    top = "tree", "position AS block", "element_at(levels, -1)[0] AS digest"
+    tops = before.blocks.selectExpr(*top).union(after.blocks.selectExpr(*top))
+    differing = checkpoint(tops.groupBy(*tops.columns).count().where("count = 1"))
+
+    def signed_leaves(manifest: Manifest, sign: int) -> DataFrame:
+        placed = manifest.leaves.withColumn("block", F.expr(f"position div {manifest.shape.slots}"))
+        suspect, _ = split_by_keys(placed, differing, [["tree", "block"], ["tree"]])
+        return suspect.selectExpr("doc_id", "leaf", f"{sign} AS sign")
+
+    both = signed_leaves(before, -1).union(signed_leaves(after, 1))
+    balances = both.groupBy("doc_id", "leaf").agg(F.expr("sum(sign) AS balance")).where("balance != 0")
+    totals = balances.groupBy("doc_id").agg(
+        F.expr("sum(greatest(-balance, 0)) AS rows_lost"), F.expr("sum(greatest(balance, 0)) AS rows_gained")
+    )
+    change = "CASE WHEN rows_lost = 0 THEN 'added' WHEN rows_gained = 0 THEN 'removed' ELSE 'changed' END"
+    return totals.withColumn("change", F.expr(change))
+
+
 def leaf_digest(fields: Sequence[str] = FIELDS) -> Column:
     """A row's digest. Each field goes in as ``<UTF-8 bytes>:<value>``, or as ``-`` if it is null."""
     values = (F.col(name).cast("string") for name in fields)

@@ -14,7 +14,7 @@ from playtide.llm.merkle import Manifest, Shape, build_manifest, unlisted, verif
 from playtide.session import materialize, session_settings
 from tests.llm import brute_force
 from tests.llm.corpora import CLASHING, by_id
-from tests.rows import BROADCAST_LIMIT
+from tests.rows import BROADCAST_LIMIT, shuffled_rows
 
 SCHEMA = "doc_id long, source string, lang string, n_chars long, text string"
 SOURCES = [None, "", "+", "-", "a", "B", "é", "～", "😀"]
@@ -118,3 +118,29 @@ def test_a_lone_row_is_its_own_root_and_no_rows_have_none(spark):
     assert (nothing.root(), verify(nothing, frame(spark, [row])).collect()) == (None, [])
     with pytest.raises(ValueError):
         Shape(arity=1)
+
+
+def test_two_manifests_tell_which_documents_changed(spark, rows, manifest):
+    edited, moved = (*rows[37][:-1], None), (38, None, *rows[38][2:])
+    newer = [*rows[1:37], edited, moved, rows[39], rows[39], (None, "s1", None, 0, "")]
+    after = build_manifest(frame(spark, newer))
+    for limit in ("10m", "-1"):
+        with session_settings(spark, {BROADCAST_LIMIT: limit}):
+            assert set(merkle.changes(manifest, after).collect()) == {
+                (0, 1, 0, "removed"),
+                (37, 1, 1, "changed"),
+                (38, 1, 1, "changed"),
+                (39, 0, 1, "added"),
+                (None, 0, 1, "added"),
+            }
+    assert merkle.changes(manifest, manifest).isEmpty()
+    with pytest.raises(ValueError, match="different fields"):
+        merkle.changes(manifest, Manifest(after.leaves, after.blocks, ["doc_id"], after.shape))
+
+
+def test_comparing_manifests_shuffles_only_the_block_of_an_edited_row(spark):
+    docs = spark.range(20_000).selectExpr("id AS doc_id", "'hot' AS source", "string(id) AS text")
+    edited = docs.withColumn("text", F.expr("IF(doc_id = 777, '', text)"))
+    found = merkle.changes(build_manifest(docs, docs.columns), build_manifest(edited, docs.columns))
+    assert shuffled_rows(found) < 3 * Shape().slots
+    assert found.collect() == [(777, 1, 1, "changed")]
