@@ -1,6 +1,8 @@
 """Building small frames and reading them back. All rows in these tests are made up for them."""
 
 import json
+import os
+from contextlib import suppress
 from datetime import UTC, date, datetime, timedelta
 from functools import partial
 from pathlib import Path
@@ -135,3 +137,25 @@ def shuffled_rows(df: DataFrame) -> int:
     execution = df._jdf.queryExecution()
     execution.toRdd().count()
     return below(execution.executedPlan())
+
+
+def long_history(spark: SparkSession, games: int = 3, days: int = 40) -> DataFrame:
+    """Raw five-minute readings without gaps or copies, of the games from 1 on."""
+    return spark.range(games * days * 288, numPartitions=2).selectExpr(
+        f"id DIV {days * 288} + 1 AS steam_app_id",
+        f"timestampadd(MINUTE, 5 * (id % {days * 288}), TIMESTAMP '{DAY_ZERO}') AS recorded_at",
+        "id % 997 AS player_count",
+        "'5min' AS data_resolution",
+        f"TIMESTAMP '{RUN}' AS ingested_at",
+        "'upload' AS source_file",
+    )
+
+
+def sizes_on_disk(folder: Path | str) -> dict[Path, int]:
+    """The bytes of each file under a folder, less any that Spark is just cleaning up."""
+    sizes = {}
+    for parent, _, names in os.walk(str(folder).removeprefix("file:")):
+        for path in (Path(parent, name) for name in names):
+            with suppress(FileNotFoundError):
+                sizes[path] = path.stat().st_size
+    return sizes
