@@ -28,3 +28,14 @@ def test_readings_to_be_stored_come_in_ranges_of_month_and_game(spark, broadcast
         stored = as_stored(w, "fact_player_activity")
         assert tuples(stored) == tuples(w["fact_player_activity"])
         assert_in_ranges(stored, "trunc(recorded_at, 'month')")
+
+
+def test_prices_to_be_stored_come_in_ranges_of_year_and_game(spark):
+    schema = """steam_app_id BIGINT, game_key STRING, span_start DATE, span_end DATE, price_amount INT,
+                regular_amount INT, discount_pct INT, is_on_sale BOOLEAN, currency STRING"""
+    periods = [("2018-03-01", "2020-12-31"), ("2021-01-01", "2021-01-01"), ("2021-01-02", "2022-01-01")]
+    spans = [(game, "key", *period, 5, 5, 0, False, "USD") for game in range(4) for period in periods]
+    w = warehouse(spark).with_tables({"price_spans": frame(spark, schema, spans)})
+    stored = as_stored(w, "fact_price_daily")
+    assert tuples(stored) == tuples(w["fact_price_daily"])
+    assert_in_ranges(stored, "year(price_date)")
