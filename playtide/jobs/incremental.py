@@ -7,9 +7,10 @@ from playtide.domain import GAME
 from playtide.functions.clock import utc_day
 from playtide.marts.activity import DAY_STATISTICS, activity_daily
 from playtide.marts.games import with_game_key
+from playtide.operators.joins import split_by_keys
 from playtide.session import materialize
-from playtide.sources.tables import KeyedTable
-from playtide.staging.readings import HOURLY_FIRST, READING_KEY, READING_ORDER
+from playtide.sources.tables import VERSION, KeyedTable
+from playtide.staging.readings import READING_KEY, best_readings
 
 DAY = "activity_date"
 
@@ -18,6 +19,14 @@ class BatchOrderError(ValueError):
     """A batch came before the one that it has to follow."""
 
 
+class _BestReadings(KeyedTable):
+    """Readings that are shuffled as hours. Copies that tie are equal, so their batch does not matter."""
+
+    def winners(self, rows: DataFrame) -> DataFrame:
+        best = best_readings(rows.drop(DAY, VERSION), in_ranges=True)
+        return best.withColumn(VERSION, F.lit(0).cast("long")).select(rows.columns)
+
+
 class ActivityStore:
     """Deduplicated readings of all games, and daily statistics of those in scope, under ``root``.
 
@@ -25,8 +34,8 @@ class ActivityStore:
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        best = [HOURLY_FIRST, *READING_ORDER]
-        self.readings = KeyedTable(spark, f"{root}/readings", [DAY, *READING_KEY], best, day_key=DAY)
+        keys = [DAY, *READING_KEY]
+        self.readings = _BestReadings(spark, f"{root}/readings", keys, day_key=DAY, arrives_by=GAME)
         # A row holds all resolutions of a game-day, because one can lose all its readings to the other.
         self.game_days = KeyedTable(spark, f"{root}/game_days", [DAY, GAME], day_key=DAY)
 
@@ -54,9 +63,11 @@ class ActivityStore:
         self.readings.merge(dated)
         touched = materialize(dated.select(DAY, GAME).distinct())
         days = [day for (day,) in touched.select(DAY).distinct().collect()]
-        stored = self.readings.read(days).join(touched, [DAY, GAME], "left_semi")
+        # Readings are narrowed down where they lie, and only their sums meet the exact list.
+        stored, _ = split_by_keys(self.readings.read(days), touched, [[DAY, GAME], [GAME]])
+        redone = activity_daily(stored).join(touched, [DAY, GAME], "left_semi")
         resolution = F.struct("data_resolution", *DAY_STATISTICS, "is_complete_day")
-        fresh = with_game_key(activity_daily(stored), games).groupBy(DAY, GAME).agg(
+        fresh = with_game_key(redone, games).groupBy(DAY, GAME).agg(
             F.collect_list(resolution).alias("resolutions"), F.lit(batch_no).alias("last_batch")
         )
         self.game_days.merge(fresh, last_batch=batch_no)
