@@ -1,8 +1,11 @@
 """Work that holds its rows in memory is cut by the size of its input."""
 
+import uuid
+
 import pytest
 
 from playtide.operators import frames
+from playtide.quality import duplicates
 from tests.rows import long_history, sizes_on_disk
 
 TASKS = 20
@@ -23,3 +26,17 @@ def test_small_tasks_last_only_for_their_block(readings):
     with frames.small_tasks(readings):
         assert min(tasks()) >= TASKS
     assert tasks() == before
+
+
+def test_an_audit_takes_as_many_tasks_as_its_source_asks_for(spark, readings):
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    source = duplicates.KeyedRows(readings, ["steam_app_id", "recorded_at"], ["player_count"])
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        (audit,) = duplicates.duplicate_audit({"readings": source}).collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = (stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds)
+    assert max(tracker.getStageInfo(stage).numTasks for stage in stages) >= TASKS
+    assert (audit.distinct_keys, audit.repeats) == (readings.count(), 0)
