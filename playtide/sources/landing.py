@@ -12,6 +12,7 @@ from playtide.domain import GAME
 from playtide.operators.frames import empty_table
 from playtide.session import configure
 from playtide.sources import filesystem
+from playtide.sources.parquet import COMPACT
 from playtide.sources.schemas import RAW_SCHEMAS
 
 # Spark's default for JSON stops at milliseconds.
@@ -88,7 +89,7 @@ class LandingZone:
     """Folders like ``<root>/<feed>/landed_date=2026-10-05/``. JSON feeds hold an envelope a line.
 
     An append leaves out the rows that have landed before, so a rerun adds only what a stop had lost.
-    Rows are rebalanced first, so a date gets as many files as its bytes need and no more.
+    Its rows are rebalanced first, so a date gets as many files as its bytes need and no more.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -105,13 +106,17 @@ class LandingZone:
         Only the folders of the rows' own dates are searched. Repeats within ``rows`` all land.
         """
         rows = self._not_yet_landed(feed, _labelled(feed, rows), writer)
+        rows = _dated(feed, rows).hint("rebalance", "landed_date").drop("landed_date")
         if feed.needs_commit:
             self.deliver({feed: rows})
         else:
             _write(feed, rows, f"{self.path(feed)}/writer={writer}" if feed.is_shared else self.path(feed))
 
     def deliver(self, parts: Mapping[Feed, DataFrame]) -> None:
-        """Add rows to feeds that need a commit. One marker, written last, shows all of them at once."""
+        """Add rows to feeds that need a commit. One marker, written last, shows all of them at once.
+
+        The rows are not shuffled: each task writes those that it has.
+        """
         delivery = f"load-{uuid.uuid4().hex}"
         for feed, rows in parts.items():
             _write(feed, _labelled(feed, rows), f"{self.path(feed)}/writer={delivery}")
@@ -172,10 +177,14 @@ def _digest(columns: list[str]) -> Column:
     return F.md5(F.to_json(F.struct(*columns), {"timestampFormat": JSON_INSTANT}))
 
 
+def _dated(feed: Feed, rows: DataFrame) -> DataFrame:
+    return rows.withColumn("landed_date", F.to_date(feed.dated_by))
+
+
 def _write(feed: Feed, rows: DataFrame, folder: str) -> None:
-    dated = rows.withColumn("landed_date", F.to_date(feed.dated_by)).hint("rebalance", "landed_date")
-    output = dated.write.format(feed.format).mode("append").partitionBy("landed_date")
-    output.option("timestampFormat", JSON_INSTANT).save(folder)
+    options = COMPACT if feed.format == "parquet" else {"timestampFormat": JSON_INSTANT}
+    output = _dated(feed, rows).write.format(feed.format).mode("append").partitionBy("landed_date")
+    output.options(**options).save(folder)
 
 
 def _delivery_name(feed: Feed, per_game: bool) -> Column:

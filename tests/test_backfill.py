@@ -3,8 +3,9 @@
 import pytest
 
 from playtide.ingest import backfill
+from playtide.session import session_settings, shared_folder
 from playtide.sources import filesystem, landing
-from tests.rows import by_game, instant, tuples, warehouse
+from tests.rows import BROADCAST_LIMIT, by_game, instant, shuffled_rows, sizes_on_disk, tuples, warehouse
 
 HEADER, GOOD_LINE = "Time,Playercount\n", "2018-01-01 00:00,1\n"
 
@@ -123,3 +124,19 @@ def test_counts_that_cannot_be_read_are_reported(spark, zone, tmp_path, caplog):
     outcomes = backfill.ingest_backfill(f"{tmp_path}/history", games, zone, instant("2026-10-01"))
     assert by_game(outcomes, "rows_loaded", "unreadable_counts") == {1: (1, 2), 2: (1, 0)}
     assert "2 line(s) of 1 game(s)" in caplog.text
+
+
+def test_a_load_neither_shuffles_its_lines_nor_keeps_them_at_full_size(spark, load, monkeypatch):
+    before, write, costs = sizes_on_disk(shared_folder(spark)), landing._write, []
+
+    def measured(feed, rows, folder):
+        kept = sum(size for path, size in sizes_on_disk(shared_folder(spark)).items() if path not in before)
+        costs.append((shuffled_rows(rows), kept))
+        write(feed, rows, folder)
+
+    monkeypatch.setattr(landing, "_write", measured)
+    with session_settings(spark, {BROADCAST_LIMIT: "-1"}):
+        assert load({1: HEADER + GOOD_LINE * 20_000}, [1]) == {1: ("success", 20_000, 20_000)}
+    shuffled, kept = costs[0]
+    assert shuffled == 0
+    assert kept < len(GOOD_LINE) * 20_000 / 4
