@@ -17,3 +17,8 @@ def test_a_stored_reading_takes_little_more_than_the_16_bytes_of_its_key(spark,
     assert sum(sizes_on_disk(tmp_path).values()) < 20 * len(expected)
     keys = pq.read_table(next(tmp_path.glob("data-*/fact")))["activity_key"]
     assert sorted(keys.to_pylist()) == sorted(row[2] for row in expected)
+
+
+def test_a_fact_that_the_caller_writes_is_smaller_than_the_text_of_its_keys(spark, tmp_path):
+    activity(spark).write.parquet(f"{tmp_path}/fact")
+    assert sum(sizes_on_disk(tmp_path).values()) < 30 * long_history(spark).count()
