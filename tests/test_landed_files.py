@@ -214,3 +214,14 @@ def test_an_empty_reading_file_refuses_the_build_unless_it_is_set_aside(spark, t
     assert tuples(lenient.tables()["hourly_readings"](), "player_count") == [(5,), (6,), (8,)]
     stock = inventory.checked_reading_inventory(spark, f"{tree}/player_counts").where("feed = 'hourly'")
     assert by_key(stock, "day(folder_date)", "row_count", "broken_files") == {1: (3, 0), 2: (0, 1)}
+
+
+def test_an_unfinished_file_does_not_send_its_folder_through_python(spark, tmp_path, capsys):
+    write_parquet(tmp_path / "day 1/sound.parquet", id=[1.0, 2.0])
+    (tmp_path / "day 1/cut.parquet").write_bytes(b"PAR1 and no footer")
+    (tmp_path / "day 1/empty.parquet").touch()
+    without = footers.paths_to_set_aside(footers.broken_parquet_files(spark, str(tmp_path)))
+    rows = files.scan_by_name(spark, str(tmp_path), "id BIGINT", without)
+    rows.explain()
+    assert "Arrow" not in capsys.readouterr().out
+    assert tuples(rows, "id") == [(1,), (2,)]
