@@ -18,6 +18,9 @@ from playtide.sources.schemas import RAW_SCHEMAS
 # Spark's default for JSON stops at milliseconds.
 JSON_INSTANT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
+# JSON repeats its field names in every record. A compressed file is read by one task, so each is kept short.
+COMPACT_JSON = {"timestampFormat": JSON_INSTANT, "compression": "gzip", "maxRecordsPerFile": "2000"}
+
 # An envelope may hold fields that no schema declares, so it carries a digest of all of them.
 DIGEST = "content_md5"
 
@@ -86,7 +89,7 @@ RAW_FEEDS = {
 
 
 class LandingZone:
-    """Folders like ``<root>/<feed>/landed_date=2026-10-05/``. JSON feeds hold an envelope a line.
+    """Folders like ``<root>/<feed>/landed_date=2026-10-05/``. JSON is gzipped, an envelope a line.
 
     An append leaves out the rows that have landed before, so a rerun adds only what a stop had lost.
     Its rows are rebalanced first, so a date gets as many files as its bytes need and no more.
@@ -182,7 +185,7 @@ def _dated(feed: Feed, rows: DataFrame) -> DataFrame:
 
 
 def _write(feed: Feed, rows: DataFrame, folder: str) -> None:
-    options = COMPACT if feed.format == "parquet" else {"timestampFormat": JSON_INSTANT}
+    options = COMPACT if feed.format == "parquet" else COMPACT_JSON
     output = _dated(feed, rows).write.format(feed.format).mode("append").partitionBy("landed_date")
     output.options(**options).save(folder)
 

@@ -2,7 +2,8 @@
 
 from playtide.plans.warehouse import at_collection_end
 from playtide.session import materialize
-from tests.rows import tuples
+from playtide.sources.landing import DETAIL_FETCHES, LandingZone
+from tests.rows import RUN, raw, sizes_on_disk, tuples
 
 
 def test_daily_prices_and_discounts_share_one_choice_of_closing_prices(spark, tiny_data, capsys):
@@ -15,3 +16,16 @@ def test_daily_prices_and_discounts_share_one_choice_of_closing_prices(spark, ti
         assert "observed_at" not in capsys.readouterr().out
         assert tuples(kept[name]) == tuples(w[name]) != []
     assert not kept.is_supplied("price_spans")
+
+
+def test_envelopes_land_compressed_beside_plain_ones(spark, tmp_path):
+    zone, data = LandingZone(spark, str(tmp_path)), "a long description " * 500
+    folder = tmp_path / DETAIL_FETCHES.folder / "landed_date=2026-01-01"
+    folder.mkdir(parents=True)
+    (folder / "plain.json").write_text('{"steam_app_id": 0, "data": "older"}')
+    envelopes = raw(spark, "detail_fetches", [(f"f{game}", game, RUN, data) for game in range(1, 21)])
+    for _ in range(2):
+        zone.append(DETAIL_FETCHES, envelopes)
+    landed = tuples(zone.read(DETAIL_FETCHES), "steam_app_id", "data")
+    assert landed == [(0, "older"), *((game, data) for game in range(1, 21))]
+    assert sum(sizes_on_disk(tmp_path).values()) < 20 * len(data) / 10
