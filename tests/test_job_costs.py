@@ -1,9 +1,10 @@
 """What whole jobs move and store. All rows are made up for the tests."""
 
 from playtide.plans.warehouse import at_collection_end
+from playtide.quality import rules
 from playtide.session import materialize
 from playtide.sources.landing import DETAIL_FETCHES, LandingZone
-from tests.rows import RUN, raw, sizes_on_disk, tuples
+from tests.rows import RUN, raw, shuffled_rows, sizes_on_disk, tuples, warehouse
 
 
 def test_daily_prices_and_discounts_share_one_choice_of_closing_prices(spark, tiny_data, capsys):
@@ -29,3 +30,15 @@ def test_envelopes_land_compressed_beside_plain_ones(spark, tmp_path):
     landed = tuples(zone.read(DETAIL_FETCHES), "steam_app_id", "data")
     assert landed == [(0, "older"), *((game, data) for game in range(1, 21))]
     assert sum(sizes_on_disk(tmp_path).values()) < 20 * len(data) / 10
+
+
+def test_a_rule_on_a_staged_key_shuffles_only_the_rows_that_break_it(spark, monkeypatch):
+    labels = [f"May {year}" for year in range(1900, 2000)] + ["no month"] * 2
+    months = [{"steam_app_id": 1, "source": "steamcharts", "month_label": label} for label in labels]
+    w, collected = warehouse(spark, monthly_players=months), []
+    frame_class = type(w["monthly_players"])
+    collect = frame_class.collect
+    monkeypatch.setattr(frame_class, "collect", lambda df: collected.append(df) or collect(df))
+    report = rules.run_data_tests(spark, w, [rules.NotNull("stage_monthly_scrape", "activity_month")])
+    assert tuples(report, "failures") == [(1,)]
+    assert 0 < sum(map(shuffled_rows, collected)) < 20
