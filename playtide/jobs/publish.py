@@ -75,7 +75,7 @@ def publish_snapshot(
         logger.warning("Publishing tables that are older than their inputs: %s", ", ".join(outdated))
     draft = Draft(TableSet(warehouse.spark, root))
     unchanged = [name for name in PUBLIC_TABLES if name not in PUBLIC_FORMS]
-    partly = warehouse.keeping(unchanged, draft.write)
+    partly = warehouse.in_bulk().keeping(unchanged, draft.write)
     exported = {name: partly[name] for name in unchanged}
     jobs = [partial(draft.write, name, form(partly)) for name, form in PUBLIC_FORMS.items()]
     exported.update(zip(PUBLIC_FORMS, run_together(warehouse.spark, jobs), strict=True))

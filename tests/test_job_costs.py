@@ -1,10 +1,11 @@
 """What whole jobs move and store. All rows are made up for the tests."""
 
+from playtide.jobs import publish
 from playtide.plans.warehouse import at_collection_end
 from playtide.quality import rules
 from playtide.session import materialize
 from playtide.sources.landing import DETAIL_FETCHES, LandingZone
-from tests.rows import RUN, raw, shuffled_rows, sizes_on_disk, tuples, warehouse
+from tests.rows import RUN, long_history, raw, shuffled_rows, sizes_on_disk, tuples, warehouse
 
 
 def test_daily_prices_and_discounts_share_one_choice_of_closing_prices(spark, tiny_data, capsys):
@@ -42,3 +43,20 @@ def test_a_rule_on_a_staged_key_shuffles_only_the_rows_that_break_it(spark, monk
     report = rules.run_data_tests(spark, w, [rules.NotNull("stage_monthly_scrape", "activity_month")])
     assert tuples(report, "failures") == [(1,)]
     assert 0 < sum(map(shuffled_rows, collected)) < 20
+
+
+def test_a_snapshot_shuffles_readings_by_the_day(spark, tmp_path, monkeypatch):
+    w = warehouse(spark, [1]).with_tables({"backfill_readings": long_history(spark, games=1, days=40)})
+    shuffled, write = {}, publish.Draft.write
+
+    def counted(draft, name, table):
+        shuffled[name] = shuffled_rows(table)
+        return write(draft, name, table)
+
+    monkeypatch.setattr(publish, "PUBLIC_TABLES", {"fact_activity_daily": "marts"})
+    monkeypatch.setattr(publish, "PUBLIC_FORMS", {})
+    monkeypatch.setattr(publish.Draft, "write", counted)
+    publish.publish_snapshot(w, str(tmp_path))
+    assert shuffled["fact_activity_daily"] < 4 * 40
+    public = publish.open_snapshot(spark, str(tmp_path))
+    assert tuples(public["fact_activity_daily"]) == tuples(w["fact_activity_daily"]) != []
