@@ -36,13 +36,14 @@ def test_envelopes_land_compressed_beside_plain_ones(spark, tmp_path):
 def test_a_rule_on_a_staged_key_shuffles_only_the_rows_that_break_it(spark, monkeypatch):
     labels = [f"May {year}" for year in range(1900, 2000)] + ["no month"] * 2
     months = [{"steam_app_id": 1, "source": "steamcharts", "month_label": label} for label in labels]
-    w, collected = warehouse(spark, monthly_players=months), []
+    scattered = materialize(raw(spark, "monthly_players", months).repartition(2))
+    w, collected = warehouse(spark).with_tables({"monthly_players": scattered}), []
     frame_class = type(w["monthly_players"])
     collect = frame_class.collect
     monkeypatch.setattr(frame_class, "collect", lambda df: collected.append(df) or collect(df))
     report = rules.run_data_tests(spark, w, [rules.NotNull("stage_monthly_scrape", "activity_month")])
     assert tuples(report, "failures") == [(1,)]
-    assert 0 < sum(map(shuffled_rows, collected)) < 20
+    assert 0 < sum(shuffled_rows(df.select("*")) for df in collected) < 20
 
 
 def test_a_snapshot_shuffles_readings_by_the_day(spark, tmp_path, monkeypatch):
