@@ -11,10 +11,11 @@ from playtide.domain import COLLECTION_START, GAME
 from playtide.functions.columns import lookup, named
 from playtide.jobs.build import BuildError, table_sizes
 from playtide.jobs.outdated import outdated_among
-from playtide.operators.frames import scalar
+from playtide.operators.frames import bounded_tasks, scalar
 from playtide.parallel import run_together
 from playtide.plans.warehouse import Warehouse
 from playtide.quality.gate import RESULTS_TABLE, publishing_blockers
+from playtide.session import narrow_rows
 from playtide.sources.tables import Draft, TableSet
 
 logger = logging.getLogger(__name__)
@@ -74,10 +75,16 @@ def publish_snapshot(
     if outdated := outdated_among(warehouse, PUBLIC_TABLES):
         logger.warning("Publishing tables that are older than their inputs: %s", ", ".join(outdated))
     draft = Draft(TableSet(warehouse.spark, root))
+
+    def export(name: str, table: DataFrame) -> DataFrame:
+        with bounded_tasks(table):
+            return draft.write(name, table)
+
     unchanged = [name for name in PUBLIC_TABLES if name not in PUBLIC_FORMS]
-    partly = warehouse.in_bulk().keeping(unchanged, draft.write)
+    with narrow_rows(warehouse.spark):
+        partly = warehouse.in_bulk().keeping(unchanged, draft.write)
     exported = {name: partly[name] for name in unchanged}
-    jobs = [partial(draft.write, name, form(partly)) for name, form in PUBLIC_FORMS.items()]
+    jobs = [partial(export, name, form(partly)) for name, form in PUBLIC_FORMS.items()]
     exported.update(zip(PUBLIC_FORMS, run_together(warehouse.spark, jobs), strict=True))
 
     fine_days = partly["fact_activity_daily"].where("data_resolution = '5min'")

@@ -4,6 +4,7 @@ from contextlib import ExitStack
 
 import pytest
 
+from playtide.jobs import publish
 from playtide.operators import frames
 from playtide.quality import fingerprints
 from playtide.session import materialize, session_settings, shared_folder, shared_settings
@@ -91,3 +92,23 @@ def test_shared_settings_last_until_the_last_block_ends(spark):
             first.close()
             assert spark.conf.get(SPLIT) == "1000"
     assert spark.conf.get(SPLIT) == before
+
+
+@pytest.mark.parametrize("forms", [{}, {"readings": lambda w: w["readings"].drop("source_file")}])
+def test_a_snapshot_takes_as_many_tasks_as_its_tables_ask_for(
+    spark, large_history, forms, tmp_path, monkeypatch
+):
+    before, tasks, write = spark.conf.get(SPLIT), {}, publish.Draft.write
+
+    def counted(draft, name, table):
+        tasks[name] = table.select("*").rdd.getNumPartitions()
+        return write(draft, name, table)
+
+    monkeypatch.setattr(publish, "PUBLIC_TABLES", {"readings": "marts"})
+    monkeypatch.setattr(publish, "PUBLIC_FORMS", forms)
+    monkeypatch.setattr(publish.Draft, "write", counted)
+    w = warehouse(spark, [1]).with_tables({"readings": large_history})
+    manifest = publish.publish_snapshot(w, f"{tmp_path}/public")
+    assert tuples(manifest, "table_name", "row_count") == [("readings", large_history.count())]
+    assert tasks["readings"] >= TASKS
+    assert spark.conf.get(SPLIT) == before
